@@ -12,7 +12,7 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
 
 
 def midnight(day: date) -> Column:
-    """The start of a day as a literal. Comparisons with it reach the Parquet scan."""
+    """The start of a day, as a literal time without a zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
@@ -60,8 +60,11 @@ def slot_start(time: Column, minutes: int) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """Wall-clock minutes from one time to another, with fractions."""
-    seconds = (F.col(end) - F.col(start)).cast("decimal(18,6)")
-    return seconds.cast("double") / 60
+    span = F.col(end) - F.col(start)
+    # An interval casts to whole seconds. Going through a decimal for the rest would be ten times slower.
+    seconds = span.cast("bigint")
+    microseconds = ((span - seconds.cast("interval second")) * 1_000_000).cast("bigint")
+    return (seconds + microseconds / 1_000_000) / 60
 
 
 def each_day(first: date, end: date) -> Column:

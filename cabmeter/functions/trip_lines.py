@@ -13,7 +13,6 @@ from cabmeter.functions.times import read_time
 from cabmeter.schemas import DROPOFF, LINE_FIELDS, PICKUP
 
 _NAMES = tuple(LINE_FIELDS)
-_FIRST_AFTER_TIMES = _NAMES.index("passenger_count")
 
 _INT = r"\A[+-]?\d++\z"
 _DOUBLE = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -54,23 +53,14 @@ def _is_readable(field: Column, kind: Column) -> Column:
     )
 
 
-def line_field(line: Column, name: str) -> Column:
-    """One field of a well-formed line in its type there, which leaves times as text. Empty is null.
-
-    Each field is cut out on its own, so a query pays only for the fields that it uses.
-    """
-    place = _NAMES.index(name)
-    # The two times fill half of a line; the fields after them are found sooner from its end.
-    if place < _FIRST_AFTER_TIMES:
-        text = F.substring_index(F.substring_index(line, ",", place + 1), ",", -1)
-    else:
-        text = F.substring_index(F.substring_index(line, ",", place - len(_NAMES)), ",", 1)
+def line_field(texts: Column, name: str) -> Column:
+    """One field of a well-formed line that was split at its commas. Times stay text; empty is null."""
+    text = texts[_NAMES.index(name)]
     if name == _NAMES[-1]:
         text = F.rtrim(text, F.lit("\r\n"))
-    return F.nullif(text, F.lit("")).try_cast(LINE_FIELDS[name])
+    return F.when(text != "", text).cast(LINE_FIELDS[name])
 
 
-def trip_field(line: Column, name: str) -> Column:
+def trip_field(texts: Column, name: str) -> Column:
     """Like ``line_field``, but a time is a timestamp, and null if it is unreadable."""
-    field = line_field(line, name)
-    return read_time(field) if name in (PICKUP, DROPOFF) else field
+    return read_time(texts[_NAMES.index(name)]) if name in (PICKUP, DROPOFF) else line_field(texts, name)

@@ -9,7 +9,7 @@ from cabmeter.functions.numbers import clamped
 from cabmeter.functions.times import hour_of_week
 from cabmeter.models.linear import LinearModel, ModelSpec, Penalty, error_measures
 from cabmeter.models.training import trainer_for
-from cabmeter.operators.features import RIDE_MINUTES
+from cabmeter.operators.features import LONGEST_RIDE_MINUTES
 from cabmeter.operators.sampling import SPLIT, TEST, TRAIN, ride_key, with_split
 from cabmeter.schemas import PICKUP
 
@@ -55,7 +55,7 @@ def fit_travel_time(trips: DataFrame) -> LinearModel:
 def predict_minutes(trips: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``predicted_minutes``, the typical time of such a trip: always positive and believable."""
     scored = model.transform(_with_features(trips))
-    bounded = clamped(F.col("prediction"), math.log(_SHORTEST_MINUTES), math.log(RIDE_MINUTES.below))
+    bounded = clamped(F.col("prediction"), math.log(_SHORTEST_MINUTES), math.log(LONGEST_RIDE_MINUTES))
     return scored.select(*trips.columns, F.exp(bounded).alias("predicted_minutes"))
 
 

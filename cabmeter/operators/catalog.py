@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabmeter.functions.payments import PAYMENT_LABELS
 from cabmeter.functions.times import WEEKDAYS
 from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile, clean
-from cabmeter.operators.zones import with_zones
+from cabmeter.operators.zones import BOTH_ZONES, analysis_columns, look_up
 
 _DAILY_PAYMENTS = """
     WITH labelled AS (
@@ -47,11 +47,12 @@ def register_tables(
     ``trips`` and ``zone`` are the raw tables, ``comb`` is every trip with its zone names, and ``cleaned``
     is the part of it that meets the profile.
     """
+    named = look_up(trips, zones, "zone", BOTH_ZONES)
     views = {
         "trips": trips,
         "zone": zones,
-        "comb": with_zones(trips, zones),
-        "cleaned": with_zones(clean(trips, profile), zones),
+        "comb": analysis_columns(named),
+        "cleaned": analysis_columns(clean(named, profile)),
     }
     for name, table in views.items():
         table.createOrReplaceTempView(name)

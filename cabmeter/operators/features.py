@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import truncated
-from cabmeter.functions.times import minutes_between, weekday_name
-from cabmeter.operators.cleaning import ANALYSIS, MODEL, STREAM, Bounds, CleaningProfile, clean
+from cabmeter.functions.times import duration, minutes_between, weekday_name
+from cabmeter.operators.cleaning import ANALYSIS, MODEL, STREAM, CleaningProfile, clean
 from cabmeter.schemas import DROPOFF, PICKUP
 
 # The trip fields behind the full fare model and behind the hour-and-distance price model.
 FARE_FIELDS = (PICKUP, "passenger_count", "trip_distance", "pulocationid", "dolocationid", "total_amount")
 PRICE_FIELDS = (PICKUP, "trip_distance", "total_amount")
 
-# A longer ride is a meter that was left running.
-RIDE_MINUTES = Bounds(180, above=0)
+# A ride of this length or more is a meter that was left running.
+LONGEST_RIDE_MINUTES = 180
 
 
 def fare_features() -> dict[str, Column]:
@@ -49,5 +49,7 @@ def price_rows(trips: DataFrame, profile: CleaningProfile = STREAM) -> DataFrame
 
 def timed_rows(trips: DataFrame, profile: CleaningProfile = ANALYSIS) -> DataFrame:
     """Clean trips with a believable travel time, in ``minutes``."""
-    timed = clean(trips, profile).withColumn("minutes", minutes_between(PICKUP, DROPOFF))
-    return with_trip_hour(timed.where(RIDE_MINUTES.hold_for("minutes")))
+    span = F.col(DROPOFF) - F.col(PICKUP)
+    is_believable = (F.col(DROPOFF) > F.col(PICKUP)) & (span < duration(minutes=LONGEST_RIDE_MINUTES))
+    timed = clean(trips, profile).where(is_believable).withColumn("minutes", minutes_between(PICKUP, DROPOFF))
+    return with_trip_hour(timed)

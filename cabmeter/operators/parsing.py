@@ -3,9 +3,9 @@
 The functions for messages and trip lines work alike on tables and on streams.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.trip_lines import line_fault, trip_field
@@ -17,11 +17,24 @@ from cabmeter.sources.routed import route
 _HEADER_LINE = 1
 
 
+def parse_lines(
+    rows: DataFrame, line: str, fields: Iterable[str], read: Callable[[Column, str], Column] = trip_field
+) -> DataFrame:
+    """Add some ``fields`` of the trip line in a column, and the ``reason`` why the line is malformed.
+
+    A well-formed line has a null reason; a malformed one has null fields.
+    """
+    judged = rows.withColumn("fault", line_fault(F.col(line)))
+    split = judged.withColumn("texts", F.when(F.isnull("fault"), F.split(line, ",")))
+    parsed = F.struct(F.col("fault").alias("reason"), *(read(split.texts, name).alias(name) for name in fields))
+    # Filters stay above a generator. Above a plain projection, Spark would push them down and parse the
+    # line anew for each comparison.
+    return split.select(*rows.columns, F.inline(F.array(parsed)))
+
+
 def message_trips(messages: DataFrame, fields: Iterable[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """The well-formed messages, with ``fields`` added under the names of the trip table."""
-    payload = F.col("payload")
-    well_formed = messages.where(line_fault(payload).isNull())
-    return well_formed.withColumns({name: trip_field(payload, name) for name in fields})
+    return parse_lines(messages, "payload", fields).where(F.isnull("reason")).drop("reason")
 
 
 def indexed_files(lines: DataFrame) -> DataFrame:
@@ -42,22 +55,20 @@ def trip_lines(lines: DataFrame, indexed: DataFrame) -> DataFrame:
     )
 
 
-def route_trip_csv(lines: DataFrame, fields: Iterable[str] = tuple(TRIP_FIELDS)) -> DataFrame:
+def route_trip_csv(lines: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """Route the lines of trip CSV files into typed trips and malformed lines, both with file and line."""
-    line = F.col("trip_line")
-    judged = trip_lines(lines, indexed_files(lines)).withColumn("reason", line_fault(line))
-    origin = {name: F.col(name) for name in ("file_name", "line_no")}
-    return route(judged, origin | {name: trip_field(line, name) for name in fields}, list(FILE_LINES))
+    parsed = parse_lines(trip_lines(lines, indexed_files(lines)), "trip_line", fields)
+    return route(parsed, ["file_name", "line_no", *fields], evidence=FILE_LINES)
 
 
 def route_zone_csv(lines: DataFrame) -> DataFrame:
     """Route the lines of a zone CSV file into typed records and invalid lines, both with their line."""
     line = F.col("line_text")
-    judged = lines.where(F.col("line_no") > _HEADER_LINE).withColumn(
-        "reason", F.when(~is_zone_record(line), "invalid_record")
-    )
-    record = {"line_no": F.col("line_no")} | {name: zone_field(line, name) for name in ZONES}
-    return route(judged, record, list(NUMBERED_LINES))
+    is_valid = is_zone_record(line)
+    fields = {name: F.when(is_valid, zone_field(line, name)) for name in ZONES}
+    records = lines.where(F.col("line_no") > _HEADER_LINE)
+    parsed = records.withColumns({**fields, "reason": F.when(~is_valid, "invalid_record")})
+    return route(parsed, ["line_no", *ZONES], evidence=NUMBERED_LINES)
 
 
 def flag_repeated_ids(records: DataFrame) -> DataFrame:

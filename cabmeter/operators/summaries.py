@@ -1,6 +1,7 @@
-"""Column statistics in long form. Each table is a single aggregate, so it costs one scan."""
+"""Column statistics in long form. One aggregate serves all columns, so they share a scan."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ BOUNDED_COLUMNS = ("total_amount", "trip_distance", "passenger_count")
 TAIL_PROBABILITIES = (0.001, 0.01, 0.25, 0.5, 0.75, 0.99, 0.999)
 
 _NUMBER_STATISTICS = {"mean_value": F.avg, "stdev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-_TEXT_STATISTICS = {"min_text": F.min, "max_text": F.max}
 
 
 def _one_row_each(rows: DataFrame, entries: Iterable[Sequence[Column]]) -> DataFrame:
@@ -37,18 +37,27 @@ def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_each(rows, (_name_and_count(name) + _number_statistics(F.col(name)) for name in columns))
 
 
+def summarize_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, first and last value of each text column, in code point order.
+
+    Values are counted first. A minimum of text over all rows would leave Spark's fast hash aggregate.
+    """
+    counts = rows.unpivot([], list(columns), "column_name", "text").groupBy("column_name", "text").count()
+    return counts.groupBy("column_name").agg(
+        F.sum(F.when(F.isnotnull("text"), F.col("count")).otherwise(0)).alias("value_count"),
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
+    )
+
+
 def summarize_table(rows: DataFrame) -> DataFrame:
-    """Statistics for every numeric and text column. Unlike ``describe``, they keep their types."""
-    no_numbers = [F.lit(None).cast("double").alias(name) for name in _NUMBER_STATISTICS]
-    no_texts = [F.lit(None).cast("string").alias(name) for name in _TEXT_STATISTICS]
-    entries = []
-    for field in rows.schema:
-        if isinstance(field.dataType, NumericType):
-            entries.append(_name_and_count(field.name) + _number_statistics(F.col(field.name)) + no_texts)
-        elif isinstance(field.dataType, StringType):
-            texts = [statistic(field.name).alias(name) for name, statistic in _TEXT_STATISTICS.items()]
-            entries.append(_name_and_count(field.name) + no_numbers + texts)
-    return _one_row_each(rows, entries)
+    """Statistics for every numeric and text column. Unlike those of ``describe``, they keep their types."""
+    summaries = (
+        summarize(rows, columns)
+        for kind, summarize in ((NumericType, summarize_numbers), (StringType, summarize_texts))
+        if (columns := [field.name for field in rows.schema if isinstance(field.dataType, kind)])
+    )
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), summaries)
 
 
 def summarize_profiles(

@@ -26,7 +26,12 @@ def look_up(rows: DataFrame, zones: DataFrame, attribute: str, names: Mapping[st
 
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The analysis table: each trip with its dates, hours, amounts and the names of both zones."""
-    return look_up(trips, zones, "zone", BOTH_ZONES).select(
+    return analysis_columns(look_up(trips, zones, "zone", BOTH_ZONES))
+
+
+def analysis_columns(named_trips: DataFrame) -> DataFrame:
+    """The columns of the analysis table, from trips that have both zone names."""
+    return named_trips.select(
         F.col("vendorid").alias("vender_id"),
         F.to_date(PICKUP).alias("pickup_date"),
         F.to_date(DROPOFF).alias("dropoff_date"),

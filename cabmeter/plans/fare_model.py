@@ -29,11 +29,9 @@ from cabmeter.operators.sampling import (
 )
 from cabmeter.schemas import MODEL_ROWS
 from cabmeter.sources.files import child
-from cabmeter.sources.reports import write_report
+from cabmeter.sources.reports import TEST_PREDICTIONS, write_report
 from cabmeter.sources.tables import read_table, write_table
-from cabmeter.sources.trips import read_checked_trips
-
-TEST_PREDICTIONS = "test_predictions"
+from cabmeter.sources.trips import read_trips
 
 
 def prepare(
@@ -49,7 +47,7 @@ def prepare(
     One scan and one commit write the folders ``split=train`` and ``split=test`` under ``sets_path``, so
     the two always belong to the same run. Without ``overwrite``, existing sets are an error.
     """
-    trips = with_split(read_checked_trips(spark, trips_path, FARE_FIELDS), record_key(), seed=seed)
+    trips = with_split(read_trips(spark, trips_path, FARE_FIELDS), record_key(), seed=seed)
     return write_table(model_rows(trips, SPLIT, profile=profile), sets_path, [SPLIT], overwrite)
 
 

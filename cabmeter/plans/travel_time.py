@@ -11,7 +11,9 @@ from cabmeter.models.travel_time import compare_with_baselines, fit_travel_time,
 from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile
 from cabmeter.operators.features import timed_rows
 from cabmeter.schemas import PICKUP
-from cabmeter.sources.reports import write_report
+from cabmeter.sources.files import child
+from cabmeter.sources.reports import TEST_PREDICTIONS, write_report
+from cabmeter.sources.tables import write_table
 from cabmeter.sources.trips import read_trips
 
 
@@ -20,13 +22,14 @@ def train_travel_time(
 ) -> DataFrame:
     """Learn from the trips before ``test_from``, save the model, and return the later trips' predictions.
 
-    The report beside the model sets the error on those trips against two simple baselines.
+    They are stored beside the model, with a report that sets their error against two simple baselines.
     """
     trips = timed_rows(read_trips(spark, trips_path), profile).where(F.col("trip_distance") > 0)
     train = trips.where(F.col(PICKUP) < midnight(test_from))
     test = trips.where(F.col(PICKUP) >= midnight(test_from))
     model = fit_travel_time(train)
     save_model(spark, model, model_path, overwrite=True)
-    predicted = predict_minutes(test.select(PICKUP, "pulocationid", "dolocationid", "trip_distance", "minutes"), model)
+    shown = test.select(PICKUP, "pulocationid", "dolocationid", "trip_distance", "minutes")
+    predicted = write_table(predict_minutes(shown, model), child(model_path, TEST_PREDICTIONS))
     write_report(spark, model_path, compare_with_baselines(train, predicted))
     return predicted

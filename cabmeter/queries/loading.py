@@ -12,14 +12,14 @@ from cabmeter.queries.sql_parts import CLEAN_TRIPS, CSV_TRIPS, TRIP_FIELD_LIST
 from cabmeter.schemas import PICKUP
 from cabmeter.sources.routed import accepted
 from cabmeter.sources.scratch import scratch_folder
-from cabmeter.sources.trips import read_checked_trips
+from cabmeter.sources.trips import read_trips
 
 
 def load_monthly_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips as monthly files, read those as one table, and count each file's late and misdated rows."""
     folder = scratch_folder(spark, "monthly-files")
     conversion.store_by_month(spark, table_path(data_dir, "trips"), folder)
-    return file_contents(read_checked_trips(spark, folder, [PICKUP]))
+    return file_contents(read_trips(spark, folder, [PICKUP]))
 
 
 LOAD_MONTHLY_TRIP_FILES_SQL = """

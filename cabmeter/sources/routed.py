@@ -4,7 +4,7 @@ A routed table is partitioned into the folders ``outcome=accepted`` and ``outcom
 and one commit write both, so every input row lands in exactly one of them, whatever fails in between.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,14 @@ def outcome_of(is_accepted: Column) -> Column:
     return F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED).alias(OUTCOME)
 
 
-def route(rows: DataFrame, result: Mapping[str, Column], evidence: Sequence[str]) -> DataFrame:
+def route(rows: DataFrame, result: Iterable[str], evidence: Iterable[str]) -> DataFrame:
     """Route rows by their ``reason`` column, which is null for a good row.
 
-    Good rows get the ``result`` columns. The others keep their reason and the ``evidence`` columns.
+    Good rows keep the ``result`` columns. The others keep their reason and the ``evidence`` columns.
     """
     good = F.col("reason").isNull()
     return rows.select(
-        *(F.when(good, value).alias(name) for name, value in result.items()),
+        *(F.when(good, F.col(name)).alias(name) for name in result),
         F.when(~good, F.struct(*evidence, "reason")).alias(_REJECTION),
         outcome_of(good),
     )

@@ -1,7 +1,6 @@
 """Parquet tables with declared schemas."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -21,7 +20,7 @@ _READS_AS = {
     "timestamp_ntz": {"timestamp"},
 }
 
-# What ``check_every_file`` reads for a column that a file lacks: values far outside any real range.
+# Markers for a column that a file lacks: values far outside any real range.
 _ABSENT = {
     "int": "-2147483647",
     "bigint": "-9223372036854775807L",
@@ -63,16 +62,21 @@ def _scan_columns(
 
 
 def read_table(
-    spark: SparkSession, path: str, columns: Mapping[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    optional: Collection[str] = (),
+    check_each_file: bool = False,
 ) -> DataFrame:
     """Read a Parquet file, folder or pattern as the declared columns, whatever the case of their names.
 
-    A missing column raises ``MissingColumnsError``, unless it is ``optional``; it is then left out.
+    A column that the first file lacks raises ``MissingColumnsError``; an ``optional`` one is left out.
+    One that only a later file lacks reads as nulls, unless ``check_each_file`` makes the scan fail there.
     Of a routed table, only the accepted rows are read.
     """
     needed = [name for name in columns if name not in optional]
     scanned = _scan_columns(spark, path, {**columns, OUTCOME: "string"}, needed)
-    table = spark.read.schema(ddl(scanned)).parquet(path)
+    table = _checked_scan(spark, path, scanned) if check_each_file else spark.read.schema(ddl(scanned)).parquet(path)
     if OUTCOME in scanned:
         table = accepted(table)
     spelling = {name.lower(): name for name in scanned}
@@ -81,23 +85,19 @@ def read_table(
     )
 
 
-def check_every_file(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
-    """Raise ``MissingColumnsError`` if any single file lacks one of these number or time columns.
+def _checked_scan(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """A scan that fails, naming file and column, where a number or time column is absent.
 
-    ``read_table`` looks at one file; a column that a later file lacks would read as nulls, and cleaning
-    would drop that file without a word. Here such a column reads as a marker value instead. Searching for
-    the marker costs only the footers, since the statistics of a complete file rule it out.
+    Spark fills an absent column with its default value. The default is set to a marker, and a filter in
+    the same scan looks out for it, so the check costs no pass of its own.
     """
-    scanned = _scan_columns(spark, path, columns, columns)
-    fields = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[scanned[field.name]]})
-        for field in StructType.fromDDL(ddl(scanned))
-        if scanned[field.name] in _ABSENT
-    ]
-    marked = " OR ".join(f"`{field.name}` = {field.metadata['EXISTS_DEFAULT']}" for field in fields)
-    suspects = spark.read.schema(StructType(fields)).parquet(path).where(marked or "false")
-    if suspect := suspects.select("_metadata.file_path").first():
-        _scan_columns(spark, unquote(suspect.file_path), columns, columns)
+    schema, checks = StructType.fromDDL(ddl(columns)), []
+    for field in schema:
+        if marker := _ABSENT.get(columns[field.name]):
+            field.metadata = {"EXISTS_DEFAULT": marker}
+            message = F.concat("_metadata.file_path", F.lit(f" lacks the needed column {field.name}"))
+            checks.append(F.when(F.col(field.name) == F.expr(marker), F.raise_error(message)))
+    return spark.read.schema(schema).parquet(path).where(F.coalesce(*checks, F.lit(True)))
 
 
 def write_table(

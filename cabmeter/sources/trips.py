@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from cabmeter.schemas import DELIVERIES, TRIP_FIELDS, TRIPS, ZONES, ddl
 from cabmeter.sources.csv_files import is_csv
-from cabmeter.sources.tables import check_every_file, read_table
+from cabmeter.sources.tables import read_table
 
 _LAST_MONTH_IN_PATH = r".*(?<!\d)(\d{4}-(?:0[1-9]|1[0-2]))(?!\d)"
 
 
-def read_trips(spark: SparkSession, path: str, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
-    """Read all trip files under a path or pattern as one table of ``fields`` and ``file_month``.
+def read_trips(spark: SparkSession, path: str, needed: Sequence[str] | None = None) -> DataFrame:
+    """Read all trip files under a path or pattern as one table of the trip fields and ``file_month``.
 
+    A job that names its ``needed`` fields gets only those, and fails if any single file lacks one.
     Files that don't store their month take it from their path, as in ``trips_2021-03.parquet``.
     """
-    columns = {name: TRIPS[name] for name in (*fields, "file_month")}
-    trips = read_table(spark, path, columns, optional=["file_month"])
+    columns = {name: TRIPS[name] for name in (*(needed or TRIP_FIELDS), "file_month")}
+    trips = read_table(spark, path, columns, optional=["file_month"], check_each_file=bool(needed))
     if "file_month" in trips.columns:
         return trips
     file = F.col("_metadata.file_path")
@@ -27,12 +28,6 @@ def read_trips(spark: SparkSession, path: str, fields: Sequence[str] = tuple(TRI
     return trips.withColumn("file_month", F.coalesce(month, unknown))
 
 
-def read_checked_trips(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """Like ``read_trips``, after making sure that not one of the files lacks a field."""
-    check_every_file(spark, path, {name: TRIP_FIELDS[name] for name in fields})
-    return read_trips(spark, path, fields)
-
-
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read monthly files that were delivered later, each with its ``edition``."""
     return read_table(spark, path, DELIVERIES)

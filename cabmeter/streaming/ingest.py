@@ -1,11 +1,16 @@
 """Jobs that land the feed: typed rows, the quarantine, the monthly archive, and each trip only once."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.times import month_start
-from cabmeter.functions.trip_lines import line_fault, line_field, trip_field, without_line_end
-from cabmeter.schemas import LINE_FIELDS, MESSAGES, PICKUP, TRIP_FIELDS
+from cabmeter.functions.times import month_start, read_time
+from cabmeter.functions.trip_lines import line_field, without_line_end
+from cabmeter.operators.parsing import message_trips, parse_lines
+from cabmeter.schemas import LINE_FIELDS, MESSAGES, PICKUP, TRIP_FIELDS, TRIPS
 from cabmeter.sources.routed import OUTCOME, route
 from cabmeter.streaming.job import StreamJob
 from cabmeter.streaming.sinks import AppendSink
@@ -16,25 +21,26 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def _route_well_formed(messages: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    judged = messages.withColumn("reason", line_fault(F.col("payload")))
-    return route(judged, {"message_id": F.col("message_id"), **columns}, list(MESSAGES))
+def route_messages(judged: DataFrame, *columns: str) -> DataFrame:
+    """Route messages by their ``reason``: good ones show id and ``columns``, the others stay as they came."""
+    return route(judged, ["message_id", *columns], evidence=MESSAGES)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Route messages into malformed ones and typed rows, whose times stay text beside ``pickup_ts``."""
-    payload = F.col("payload")
-    fields = {name: line_field(payload, name) for name in LINE_FIELDS}
-    return _route_well_formed(messages, {**fields, "pickup_ts": trip_field(payload, PICKUP)})
+    parsed = parse_lines(messages, "payload", LINE_FIELDS, read=line_field)
+    return route_messages(parsed.withColumn("pickup_ts", read_time(F.col(PICKUP))), *LINE_FIELDS, "pickup_ts")
 
 
 def archive_messages(messages: DataFrame) -> DataFrame:
     """Route messages into malformed ones and rows of the trip table, filed under their month of arrival."""
-    fields = {name: trip_field(F.col("payload"), name).cast(kind) for name, kind in TRIP_FIELDS.items()}
-    return _route_well_formed(messages, {**fields, "file_month": month_start("sent_at")})
+    columns = {name: F.col(name).cast(kind) for name, kind in TRIP_FIELDS.items()}
+    parsed = parse_lines(messages, "payload", TRIP_FIELDS)
+    return route_messages(parsed.withColumns({**columns, "file_month": month_start("sent_at")}), *TRIPS)
 
 
 def first_sightings(messages: DataFrame) -> DataFrame:
@@ -42,18 +48,25 @@ def first_sightings(messages: DataFrame) -> DataFrame:
 
     A resend may come at any later time, so there is no watermark: a digest of every line is remembered.
     """
-    line = F.col("trip_line")
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch["trip_line"]
+            yield batch.take(pc.index_in(lines.unique(), lines))
+
+    trips = message_trips(messages, (PICKUP, "total_amount")).select(
+        without_line_end(F.col("payload")).alias("trip_line"),
+        F.col(PICKUP).alias("pickup_ts"),
+        "total_amount",
+        "message_id",
+    )
+    # A stream's dropDuplicates shuffles every row. Thinning them out first keeps a feeder that is stuck
+    # on one line from flooding a single task.
     return (
-        messages.where(line_fault(F.col("payload")).isNull())
-        .select(without_line_end(F.col("payload")).alias("trip_line"), "message_id")
-        .withColumn("digest", F.unhex(F.sha2(line, 256)))
+        trips.mapInArrow(without_local_copies, trips.schema)
+        .withColumn("digest", F.unhex(F.sha2("trip_line", 256)))
         .dropDuplicates(["digest"])
-        .select(
-            line,
-            trip_field(line, PICKUP).alias("pickup_ts"),
-            trip_field(line, "total_amount").alias("total_amount"),
-            "message_id",
-        )
+        .drop("digest")
     )
 
 

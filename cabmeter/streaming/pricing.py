@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.times import month_start
-from cabmeter.functions.trip_lines import line_fault, trip_field
 from cabmeter.models.fares import FARE_SPEC, PRICE_SPEC, score_trips
 from cabmeter.models.linear import LinearModel, ModelSpec
 from cabmeter.models.store import list_versions, load_model, load_version
 from cabmeter.models.travel_time import QUICK_SPEC
 from cabmeter.operators.features import with_trip_hour
-from cabmeter.schemas import MESSAGES, PICKUP
-from cabmeter.sources.routed import route
+from cabmeter.operators.parsing import parse_lines
+from cabmeter.schemas import PICKUP
+from cabmeter.streaming.ingest import route_messages
 from cabmeter.streaming.job import StreamJob
 from cabmeter.streaming.sinks import AppendSink, BatchSink, console_sink
 
@@ -35,18 +35,10 @@ def judge_messages(messages: DataFrame, extra_fields: Sequence[str] = ()) -> Dat
 
     The reason is null for a good message, else the first fault of its line or the first missing field.
     """
-    payload, names = F.col("payload"), (PICKUP, "trip_distance", *extra_fields)
+    names = (PICKUP, "trip_distance", *extra_fields)
     missing = (F.when(F.isnull(name), reason) for name, reason in _REASON_IF_MISSING.items() if name in names)
-    return (
-        messages.withColumn("reason", line_fault(payload))
-        .withColumns({name: F.when(F.isnull("reason"), trip_field(payload, name)) for name in names})
-        .withColumns({"reason": F.coalesce("reason", *missing), "pickup_ts": F.col(PICKUP)})
-    )
-
-
-def route_messages(judged: DataFrame, *columns: str) -> DataFrame:
-    """Route judged messages: good ones show ``columns``, the others stay as they came, with their reason."""
-    return route(judged, {name: F.col(name) for name in ("message_id", *columns)}, list(MESSAGES))
+    parsed = parse_lines(messages, "payload", names)
+    return parsed.withColumns({"reason": F.coalesce("reason", *missing), "pickup_ts": F.col(PICKUP)})
 
 
 def unpriceable_messages(messages: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ from cabmeter.schemas import PICKUP
 from cabmeter.sources.files import child
 from cabmeter.sources.snapshots import read_snapshot, write_snapshot
 from cabmeter.sources.trips import read_zones
+from cabmeter.streaming.ingest import route_messages
 from cabmeter.streaming.job import StreamJob
-from cabmeter.streaming.pricing import judge_messages, route_messages, with_saved_model
+from cabmeter.streaming.pricing import judge_messages, with_saved_model
 from cabmeter.streaming.sinks import BatchSink
 from cabmeter.streaming.zone_demand import FRESH, STALE_AFTER_HOURS, timeliness
 

@@ -12,7 +12,7 @@ from cabmeter.functions.times import duration, slot_start
 from cabmeter.operators.parsing import message_trips
 from cabmeter.operators.usage import trip_count
 from cabmeter.operators.zones import PICKUP_ZONE, look_up
-from cabmeter.schemas import LINE_FIELDS, PICKUP
+from cabmeter.schemas import PICKUP
 from cabmeter.streaming.job import StreamJob
 from cabmeter.streaming.sinks import BatchSink
 
@@ -43,7 +43,7 @@ def count_slots(trips: DataFrame) -> DataFrame:
         .groupBy(
             "timeliness",
             F.when(is_fresh, slot_start(F.col(PICKUP), SLIDE_MINUTES)).alias("slot"),
-            F.when(is_fresh, F.col("pulocationid").cast(LINE_FIELDS["pulocationid"])).alias("pulocationid"),
+            F.when(is_fresh, F.col("pulocationid")).alias("pulocationid"),
         )
         .agg(trip_count())
     )
