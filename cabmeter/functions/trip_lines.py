@@ -5,6 +5,7 @@ pads short lines, so a damaged line could be priced with the wrong values.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from cabmeter.functions.times import read_time
 from cabmeter.schemas import DROPOFF, LINE_FIELDS, PICKUP
 
 _NAMES = tuple(LINE_FIELDS)
+# The two times make the front of a line long, so the fields from this one on lie closer to its end.
+_MIDDLE_FIELD = _NAMES.index("trip_distance")
 
 _INT = r"\A[+-]?\d++\z"
 _DOUBLE = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-# Everyday spellings that are too short to overflow. One match clears nearly every line of a feed.
-_PLAIN_FIELD = {"int": r"\d{0,9}+", "double": r"(?:-?+\d{1,15}+\.?+\d*+|)", "string": r"[^,]*+"}
+# Everyday spellings, in a line too short for a number to overflow. One match clears nearly all of a feed.
+_PLAIN_LINE_BYTES = 300
+_PLAIN_FIELD = {"int": r"\d{0,9}", "double": r"(?:-?\d+(?:\.\d*)?)?", "string": r"[^,]*"}
 _PLAIN_LINE = r"\A" + ",".join(_PLAIN_FIELD[kind] for kind in LINE_FIELDS.values()) + r"(?:\r?\n)?\z"
 
 
@@ -34,11 +38,12 @@ def line_fault(line: Column) -> Column:
     A line is well-formed if it has every field and each number is empty or fits its type. Its times may
     be unreadable, and it may still carry its line end.
     """
+    is_plain = (F.octet_length(line) <= _PLAIN_LINE_BYTES) & line.rlike(_PLAIN_LINE)
     text = without_line_end(line)
     fields = F.split(text, ",")
     readable = F.zip_with(fields, F.lit(list(LINE_FIELDS.values())), _is_readable)
     return (
-        F.when(line.rlike(_PLAIN_LINE), F.lit(None).cast("string"))
+        F.when(is_plain, F.lit(None).cast("string"))
         .when(line.isNull() | (text == ""), "empty")
         .when(F.size(fields) != len(_NAMES), "field_count")
         .when(F.array_contains(readable, False), "bad_number")
@@ -53,14 +58,29 @@ def _is_readable(field: Column, kind: Column) -> Column:
     )
 
 
-def line_field(texts: Column, name: str) -> Column:
-    """One field of a well-formed line that was split at its commas. Times stay text; empty is null."""
-    text = texts[_NAMES.index(name)]
+def field_texts(line: Column, names: Sequence[str]) -> Column:
+    """The texts of some fields of a well-formed line, as an array in the order of their names.
+
+    Splitting a line costs as much as cutting out ten single fields, so only a whole record is split.
+    """
+    if tuple(names) == _NAMES:
+        return F.split(line, ",")
+    return F.array(*(_cut_out(line, _NAMES.index(name)) for name in names))
+
+
+def _cut_out(line: Column, place: int) -> Column:
+    if place < _MIDDLE_FIELD:
+        return F.substring_index(F.substring_index(line, ",", place + 1), ",", -1)
+    return F.substring_index(F.substring_index(line, ",", place - len(_NAMES)), ",", 1)
+
+
+def line_field(text: Column, name: str) -> Column:
+    """The value of one of the ``field_texts``. Times stay text; empty is null."""
     if name == _NAMES[-1]:
         text = F.rtrim(text, F.lit("\r\n"))
     return F.when(text != "", text).cast(LINE_FIELDS[name])
 
 
-def trip_field(texts: Column, name: str) -> Column:
+def trip_field(text: Column, name: str) -> Column:
     """Like ``line_field``, but a time is a timestamp, and null if it is unreadable."""
-    return read_time(texts[_NAMES.index(name)]) if name in (PICKUP, DROPOFF) else line_field(texts, name)
+    return read_time(text) if name in (PICKUP, DROPOFF) else line_field(text, name)

@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# Spark estimates a stored table by the size of its files. Up to this size, it is small even when unpacked.
+_PLAINLY_SMALL_BYTES = 2 * 2**20
+
 
 def broadcast_if_small(lookup: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Mark a lookup for broadcast if its size allows it, so that the other side isn't shuffled.
 
-    The size is measured, unless the lookup is narrow and the caller has counted it. A larger lookup comes
-    back unmarked and joins by shuffle, where adaptive execution splits the partitions of hot keys.
+    The size is measured, unless the lookup is plainly small, or is narrow and the caller has counted it.
+    A larger one comes back unmarked and joins by shuffle, where adaptive execution splits hot keys.
     """
-    rows, size = (known_rows, 0) if known_rows is not None else _measure(lookup)
+    if known_rows is None and _estimated_bytes(lookup) <= _PLAINLY_SMALL_BYTES:
+        return F.broadcast(lookup)
+    rows, size = _measure(lookup) if known_rows is None else (known_rows, 0)
     return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else lookup
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The figure that ``explain("cost")`` prints. Asking for it runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _measure(lookup: DataFrame) -> tuple[int, int]:
     texts = [name for name, kind in lookup.dtypes if kind == "string"]
     width = 8 * len(lookup.columns) + F.octet_length(F.concat_ws("", *texts))

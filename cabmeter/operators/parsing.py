@@ -3,44 +3,48 @@
 The functions for messages and trip lines work alike on tables and on streams.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.trip_lines import line_fault, trip_field
+from cabmeter.functions.trip_lines import field_texts, line_fault, trip_field
 from cabmeter.functions.zone_lines import is_zone_record, zone_field
 from cabmeter.operators.joins import broadcast_if_small
 from cabmeter.schemas import FILE_LINES, NUMBERED_LINES, TRIP_FIELDS, ZONES
 from cabmeter.sources.routed import route
+from cabmeter.sources.scratch import materialize
 
 _HEADER_LINE = 1
 
 
 def parse_lines(
-    rows: DataFrame, line: str, fields: Iterable[str], read: Callable[[Column, str], Column] = trip_field
+    rows: DataFrame, line: str, fields: Collection[str], read: Callable[[Column, str], Column] = trip_field
 ) -> DataFrame:
     """Add some ``fields`` of the trip line in a column, and the ``reason`` why the line is malformed.
 
     A well-formed line has a null reason; a malformed one has null fields.
     """
     judged = rows.withColumn("fault", line_fault(F.col(line)))
-    split = judged.withColumn("texts", F.when(F.isnull("fault"), F.split(line, ",")))
-    parsed = F.struct(F.col("fault").alias("reason"), *(read(split.texts, name).alias(name) for name in fields))
+    cut = judged.withColumn("texts", F.when(F.isnull("fault"), field_texts(F.col(line), list(fields))))
+    values = (read(F.col("texts")[place], name).alias(name) for place, name in enumerate(fields))
     # Filters stay above a generator. Above a plain projection, Spark would push them down and parse the
     # line anew for each comparison.
-    return split.select(*rows.columns, F.inline(F.array(parsed)))
+    return cut.select(*rows.columns, F.inline(F.array(F.struct(F.col("fault").alias("reason"), *values))))
 
 
-def message_trips(messages: DataFrame, fields: Iterable[str] = tuple(TRIP_FIELDS)) -> DataFrame:
+def message_trips(messages: DataFrame, fields: Collection[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """The well-formed messages, with ``fields`` added under the names of the trip table."""
     return parse_lines(messages, "payload", fields).where(F.isnull("reason")).drop("reason")
 
 
 def indexed_files(lines: DataFrame) -> DataFrame:
-    """The names of the CSV files whose lines start with a row index: their header starts with a comma."""
+    """The names of the CSV files whose lines start with a row index: their header starts with a comma.
+
+    They are stored, so that checking their size and joining them don't each search all lines for headers.
+    """
     is_indexed = (F.col("line_no") == _HEADER_LINE) & F.col("line_text").startswith(",")
-    return lines.where(is_indexed).select("file_name")
+    return materialize(lines.where(is_indexed).select("file_name").distinct(), "indexed-files")
 
 
 def trip_lines(lines: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def trip_lines(lines: DataFrame, indexed: DataFrame) -> DataFrame:
     )
 
 
-def route_trip_csv(lines: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
+def route_trip_csv(lines: DataFrame, fields: Collection[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """Route the lines of trip CSV files into typed trips and malformed lines, both with file and line."""
     parsed = parse_lines(trip_lines(lines, indexed_files(lines)), "trip_line", fields)
     return route(parsed, ["file_name", "line_no", *fields], evidence=FILE_LINES)

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmeter.functions.sketches import quantile_sketch, quantiles
 from cabmeter.functions.times import HOURS_PER_WEEK, hour_of_week, month_text, name_of_weekday
 from cabmeter.operators.cleaning import year_span
 from cabmeter.operators.usage import trip_count
@@ -100,12 +101,13 @@ def _dates_per_weekday(year: int) -> list[int]:
     return [counts[weekday] for weekday in range(7)]
 
 
-def route_fare_guide(trips: DataFrame, accuracy: int = 400) -> DataFrame:
-    """Each route's median and 90th-percentile total, to within 1/``accuracy`` of its trips in rank."""
-    quantiles = F.percentile_approx("total_amount", [0.5, 0.9], accuracy)
-    return _with_route(trips).groupBy(*ROUTE).agg(
-        trip_count(), quantiles[0].alias("median_total_amount"), quantiles[1].alias("p90_total_amount")
+def route_fare_guide(trips: DataFrame, sketch_size: int = 1024) -> DataFrame:
+    """Each route's median and 90th-percentile total; at the default size, to 0.3% of its trips in rank."""
+    routes = _with_route(trips).groupBy(*ROUTE).agg(
+        trip_count(), quantiles(quantile_sketch("total_amount", sketch_size), 0.5, 0.9).alias("totals")
     )
+    median, high = routes.totals[0], routes.totals[1]
+    return routes.select(*ROUTE, "trips", median.alias("median_total_amount"), high.alias("p90_total_amount"))
 
 
 def routes_served(trips: DataFrame, precision: int = 14) -> DataFrame:

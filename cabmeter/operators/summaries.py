@@ -1,20 +1,24 @@
 """Column statistics in long form. One aggregate serves all columns, so they share a scan."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 from cabmeter.functions.numbers import varies
+from cabmeter.functions.sketches import merged_sketch, quantile_sketch, quantiles, value_count
 from cabmeter.operators.cleaning import PROFILES, CleaningProfile
+from cabmeter.operators.zones import BOTH_ZONES, analysis_columns, look_up
 
 # The columns in which outliers show, and which the cleaning profiles bound.
 BOUNDED_COLUMNS = ("total_amount", "trip_distance", "passenger_count")
 TAIL_PROBABILITIES = (0.001, 0.01, 0.25, 0.5, 0.75, 0.99, 0.999)
 
+# The tasks' sketches are first merged in this many groups, so that no single task has to fetch them all.
+_SKETCH_GROUPS = 256
+
 _NUMBER_STATISTICS = {"mean_value": F.avg, "stdev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
 
 
@@ -37,27 +41,24 @@ def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_each(rows, (_name_and_count(name) + _number_statistics(F.col(name)) for name in columns))
 
 
-def summarize_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, first and last value of each text column, in code point order.
+def summarize_analysis_table(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Statistics for every numeric and text column of the analysis table. Unlike in ``describe``, they are typed.
 
-    Values are counted first. A minimum of text over all rows would leave Spark's fast hash aggregate.
+    Zone names are looked up once per route rather than per trip. Their order is that of code points.
     """
-    counts = rows.unpivot([], list(columns), "column_name", "text").groupBy("column_name", "text").count()
-    return counts.groupBy("column_name").agg(
-        F.sum(F.when(F.isnotnull("text"), F.col("count")).otherwise(0)).alias("value_count"),
-        F.min("text").alias("min_text"),
-        F.max("text").alias("max_text"),
-    )
-
-
-def summarize_table(rows: DataFrame) -> DataFrame:
-    """Statistics for every numeric and text column. Unlike those of ``describe``, they keep their types."""
-    summaries = (
-        summarize(rows, columns)
-        for kind, summarize in ((NumericType, summarize_numbers), (StringType, summarize_texts))
-        if (columns := [field.name for field in rows.schema if isinstance(field.dataType, kind)])
+    table = analysis_columns(trips)
+    numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    routes = look_up(trips.groupBy(*BOTH_ZONES).count(), zones, "zone", BOTH_ZONES)
+    texts = (
+        [
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum(F.when(F.isnotnull(name), F.col("count")))).alias("value_count"),
+            F.min(name).alias("min_text"),
+            F.max(name).alias("max_text"),
+        ]
+        for name in BOTH_ZONES.values()
     )
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), summaries)
+    return summarize_numbers(table, numbers).unionByName(_one_row_each(routes, texts), allowMissingColumns=True)
 
 
 def summarize_profiles(
@@ -82,17 +83,18 @@ def estimate_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = TAIL_PROBABILITIES,
-    accuracy: int = 5000,
+    sketch_size: int = 32_768,
 ) -> DataFrame:
-    """Quantiles from mergeable sketches. An estimate's rank is off by at most 1/``accuracy`` of the rows."""
-    entries = (
-        [*_name_and_count(name), F.percentile_approx(name, list(probabilities), accuracy).alias("estimates")]
-        for name in columns
+    """Quantiles of each column. At the default size, an estimate's rank is off by under 0.01% of the values."""
+    groups = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        *(quantile_sketch(name, sketch_size).alias(name) for name in columns)
     )
-    each_probability = F.posexplode(F.lit(list(probabilities))).alias("place", "probability")
+    entries = ([F.lit(name).alias("column_name"), merged_sketch(name, sketch_size).alias("sketch")] for name in columns)
+    sketch = F.col("sketch")
     return (
-        _one_row_each(rows, entries)
-        .select("*", each_probability)
+        _one_row_each(groups, entries)
+        .withColumns({"value_count": value_count(sketch), "estimates": quantiles(sketch, *probabilities)})
+        .select("*", F.posexplode(F.lit(list(probabilities))).alias("place", "probability"))
         .select("column_name", "probability", "value_count", F.get("estimates", "place").alias("estimate"))
     )
 

@@ -26,12 +26,12 @@ def look_up(rows: DataFrame, zones: DataFrame, attribute: str, names: Mapping[st
 
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The analysis table: each trip with its dates, hours, amounts and the names of both zones."""
-    return analysis_columns(look_up(trips, zones, "zone", BOTH_ZONES))
+    return analysis_columns(look_up(trips, zones, "zone", BOTH_ZONES), *BOTH_ZONES.values())
 
 
-def analysis_columns(named_trips: DataFrame) -> DataFrame:
-    """The columns of the analysis table, from trips that have both zone names."""
-    return named_trips.select(
+def analysis_columns(trips: DataFrame, *kept: str) -> DataFrame:
+    """The columns of the analysis table that a trip has by itself, followed by the ``kept`` columns."""
+    return trips.select(
         F.col("vendorid").alias("vender_id"),
         F.to_date(PICKUP).alias("pickup_date"),
         F.to_date(DROPOFF).alias("dropoff_date"),
@@ -44,5 +44,5 @@ def analysis_columns(named_trips: DataFrame) -> DataFrame:
         "tolls_amount",
         "total_amount",
         "payment_type",
-        *BOTH_ZONES.values(),
+        *kept,
     )

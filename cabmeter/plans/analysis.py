@@ -6,9 +6,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.operators.catalog import register_tables
-from cabmeter.operators.cleaning import ANALYSIS, DEFAULT_YEAR, CleaningProfile
+from cabmeter.operators.cleaning import ANALYSIS, DEFAULT_YEAR, CleaningProfile, clean
 from cabmeter.operators.quality import pickups_before_year
-from cabmeter.operators.summaries import BOUNDED_COLUMNS, summarize_numbers, summarize_table
+from cabmeter.operators.summaries import BOUNDED_COLUMNS, summarize_analysis_table, summarize_numbers
 from cabmeter.operators.usage import usage_report
 from cabmeter.sources.files import child
 from cabmeter.sources.tables import write_table
@@ -23,13 +23,13 @@ def analyze_usage(
     The raw, joined and cleaned trips stay registered for SQL, for the questions that the reports raise.
     The reports read different columns and don't depend on each other, so they run side by side.
     """
-    trips = read_trips(spark, trips_path)
-    tables = register_tables(trips, read_zones(spark, zones_path), profile)
+    trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
+    register_tables(trips, zones, profile)
     reports = {
         "usage": usage_report(trips, profile),
         "early_pickups": pickups_before_year(trips, profile.year or DEFAULT_YEAR),
         "raw_summary": summarize_numbers(trips, BOUNDED_COLUMNS),
-        "clean_summary": summarize_table(tables["cleaned"]),
+        "clean_summary": summarize_analysis_table(clean(trips, profile), zones),
     }
     with ThreadPoolExecutor(len(reports)) as pool:
         written = {

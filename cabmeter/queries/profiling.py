@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cabmeter.operators import summaries
 from cabmeter.operators.cleaning import audit_rules, clean
 from cabmeter.operators.features import model_rows
-from cabmeter.operators.zones import with_zones
 from cabmeter.queries.folder import trips_in, zones_in
 from cabmeter.queries.sql_parts import MEETS, MODEL_ROWS, RULES
 from cabmeter.queries.usage import CLEAN_TRIPS_SQL
@@ -27,7 +26,7 @@ RAW_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
 
 def clean_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every numeric and text column of the cleaned analysis table."""
-    return summaries.summarize_table(with_zones(clean(trips_in(spark, data_dir)), zones_in(spark, data_dir)))
+    return summaries.summarize_analysis_table(clean(trips_in(spark, data_dir)), zones_in(spark, data_dir))
 
 
 CLEAN_TABLE_SUMMARY_SQL = f"WITH cleaned AS ({CLEAN_TRIPS_SQL}) " + " UNION ALL ".join(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.schemas import FILE_LINES, TRIPS, ddl
+from cabmeter.schemas import DROPOFF, FILE_LINES, PICKUP, TRIPS, ddl
 from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import read_table
 
@@ -41,7 +41,10 @@ def write_monthly_csv(trips: DataFrame, path: str) -> None:
 
 def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_monthly_csv`` wrote. A line that doesn't fit the schema fails the query."""
-    return spark.read.schema(ddl(TRIPS)).options(**_EXPORT_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
+    # A cast reads a time several times faster than the CSV parser's formatter does.
+    times = dict.fromkeys((PICKUP, DROPOFF), "string")
+    reader = spark.read.schema(ddl(TRIPS | times)).options(**_EXPORT_OPTIONS, multiLine=True, mode="FAILFAST")
+    return reader.csv(path).withColumns({name: F.col(name).cast(TRIPS[name]) for name in times})
 
 
 def read_csv_lines(spark: SparkSession, path: str, columns: Mapping[str, str] = FILE_LINES) -> DataFrame:
