@@ -9,6 +9,7 @@ Each layer uses only the ones listed before it:
 - ``plans``: batch jobs that read and write paths.
 - ``streaming``: jobs on the live feed.
 - ``queries``: named results over a folder of tables.
+- ``cli``: the command line.
 """
 
 __version__ = "0.1.0"

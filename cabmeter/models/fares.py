@@ -3,14 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.models.linear import NO_PENALTY, Errors, LinearModel, ModelSpec, Penalty
-from cabmeter.models.training import trainer_for
+from cabmeter.functions.numbers import whole_miles
+from cabmeter.models.linear import NO_PENALTY, Errors, LinearModel, ModelSpec, Penalty, error_measures
+from cabmeter.models.training import fit_model, trainer_for
 from cabmeter.operators.cleaning import DISTANCE, clean
 from cabmeter.operators.features import fare_features, model_rows
 from cabmeter.operators.sampling import SPLIT, TEST, TRAIN
+from cabmeter.operators.usage import trip_count
 from cabmeter.sources.tables import local_table
 
 DISTANCE_SPEC = ModelSpec("total_amount", numbers=("trip_distance",))
@@ -73,6 +75,27 @@ def compare_models(split_trips: DataFrame, tuned: Penalty = STANDING_PENALTY) ->
     return local_table(split_trips.sparkSession, rows, f"model string, split string, {measures}")
 
 
+def errors_per_mile_band(rows: DataFrame, is_held_out: Column, penalty: Penalty = STANDING_PENALTY) -> DataFrame:
+    """Fit the fare model on some model rows, and measure its error on the others by whole miles.
+
+    ``bias`` is positive where the model quotes too much; ``relative_mae`` is the error per unit charged.
+    """
+    model = fit_model(rows.where(~is_held_out), FARE_SPEC, penalty)
+    measures = error_measures(FARE_SPEC.target, "prediction")
+    return (
+        model.transform(rows.where(is_held_out))
+        .groupBy(whole_miles(F.col("trip_distance")).alias("miles"))
+        .agg(
+            trip_count(),
+            F.avg("total_amount").alias("mean_total_amount"),
+            F.avg(F.col("prediction") - F.col("total_amount")).alias("bias"),
+            measures["mae"],
+            measures["rmse"],
+        )
+        .withColumn("relative_mae", F.try_divide("mae", "mean_total_amount"))
+    )
+
+
 def weight_table(spark: SparkSession, model: LinearModel) -> DataFrame:
     """The intercept and every weight of a model, zeros included."""
     rows = [("intercept", "", model.intercept), *((*term, weight) for term, weight in model.weights.items())]

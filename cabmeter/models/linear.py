@@ -39,6 +39,16 @@ class Penalty:
         if not (0 <= self.alpha <= 1 and 0 <= self.reg_param < math.inf):
             raise ValueError(f"alpha must lie in [0, 1] and reg_param must not be negative: {self}")
 
+    @property
+    def lasso(self) -> float:
+        """The strength of the L1 part."""
+        return self.reg_param * self.alpha
+
+    @property
+    def ridge(self) -> float:
+        """The strength of the L2 part."""
+        return self.reg_param * (1 - self.alpha)
+
 
 NO_PENALTY = Penalty()
 
@@ -118,10 +128,8 @@ class LinearModel:
     def objective(self, train_mse: float) -> float:
         """The value that training minimises: half the mean squared error plus the penalty."""
         standardised = [abs(weight) * self.scales[term] for term, weight in self.weights.items()]
-        lasso = sum(standardised)
-        ridge = sum(weight**2 for weight in standardised) / (2 * (self.fit.target_scale or 1))
-        alpha = self.penalty.alpha
-        return train_mse / 2 + self.penalty.reg_param * (alpha * lasso + (1 - alpha) * ridge)
+        squares = sum(weight**2 for weight in standardised) / (2 * (self.fit.target_scale or 1))
+        return train_mse / 2 + self.penalty.lasso * sum(standardised) + self.penalty.ridge * squares
 
 
 def error_measures(target: str, prediction: str) -> dict[str, Column]:

@@ -76,8 +76,8 @@ def _elastic_net(
     """
     if not penalties:
         return []
-    lasso = np.array([penalty.reg_param * penalty.alpha for penalty in penalties])
-    ridge = np.array([penalty.reg_param * (1 - penalty.alpha) for penalty in penalties]) / target_scale
+    lasso = np.array([penalty.lasso for penalty in penalties])
+    ridge = np.array([penalty.ridge for penalty in penalties]) / target_scale
     step = 1 / (np.linalg.eigvalsh(correlation)[-1] + ridge)
     weights = ahead = np.zeros((len(with_target), len(penalties)))
     run_length = np.zeros(len(penalties))

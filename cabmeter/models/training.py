@@ -1,26 +1,19 @@
 """Trainers: fit and score models on any combination of a table's parts, such as folds, splits or months."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Hashable, Mapping, Sequence
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.models.linear import (
-    NO_PENALTY,
-    Errors,
-    FitSummary,
-    LinearModel,
-    ModelSpec,
-    Penalty,
-    Term,
-    measure_errors,
-)
+from cabmeter.models import spark_ml
+from cabmeter.models.linear import NO_PENALTY, Errors, FitSummary, LinearModel, ModelSpec, Penalty, measure_errors
 from cabmeter.models.moments import MAX_LABELS, Moments, TooManyLabelsError, measure, number_terms
 from cabmeter.models.solvers import solve
-from cabmeter.operators.encoding import VectorEncoder
+from cabmeter.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,11 +58,8 @@ class MomentTrainer(Trainer):
         return self._moments_of(parts).errors(model)
 
 
-class IterativeTrainer(Trainer):
-    """Runs Spark ML's distributed solver on feature vectors: many passes, but any number of labels."""
-
-    MAX_ITERATIONS = 300
-    TOLERANCE = 1e-9
+class SparkMlTrainer(Trainer):
+    """Runs Spark ML on feature vectors: passes over the rows for every fit, but any number of labels."""
 
     def __init__(self, spec: ModelSpec, rows: DataFrame):
         super().__init__(spec, [row.part for row in rows.select("part").distinct().collect()])
@@ -80,24 +70,20 @@ class IterativeTrainer(Trainer):
 
     def fit_each(self, penalties: Sequence[Penalty], parts: Parts) -> list[LinearModel]:
         spec, rows = self.spec, self._rows_of(parts)
-        count, target_mean, target_scale, *number_scales = rows.agg(
-            F.count("*"), F.avg(spec.target), *map(F.stddev_pop, (spec.target, *spec.numbers))
+        encoder = spark_ml.feature_pipeline(spec).fit(rows)
+        terms, units = spark_ml.vector_slots(spec, encoder)
+        vectors = materialize(encoder.transform(rows).select(spark_ml.FEATURES, spec.target), "vectors")
+        count, target_mean, target_scale, sample_deviations = vectors.agg(
+            F.count("*"), F.avg(spec.target), F.stddev_pop(spec.target), Summarizer.std(F.col(spark_ml.FEATURES))
         ).first()
-        encoder = VectorEncoder.fit(rows, spec.categories, spec.numbers)
-        scales = _indicator_scales(encoder, count) | dict(zip(number_terms(spec), number_scales))
-        vectors = encoder.store_for_ml(rows, spec.target)
-        regression = LinearRegression(
-            labelCol=spec.target, solver="l-bfgs", maxIter=self.MAX_ITERATIONS, tol=self.TOLERANCE
-        )
+        scales = dict(zip(terms, (sample_deviations.toArray() * units * math.sqrt(1 - 1 / count)).tolist()))
         models = []
         for penalty in penalties:
-            fitted = regression.setParams(elasticNetParam=penalty.alpha, regParam=penalty.reg_param).fit(vectors)
-            weights = dict(zip(scales, fitted.coefficients.toArray().tolist(), strict=True))
-            for name, deviation in encoder.scaler.deviations.items():
-                weights[Term(name)] /= deviation or 1
+            fitted = spark_ml.regression(spec, penalty).fit(vectors)
+            weights = dict(zip(terms, (fitted.coefficients.toArray() / units).tolist()))
             iterations = fitted.summary.totalIterations
-            converged, has_ridge = iterations < self.MAX_ITERATIONS, penalty.reg_param * (1 - penalty.alpha) > 0
-            fit = FitSummary(count, target_mean, target_scale, iterations, converged, is_unique=has_ridge)
+            converged = iterations < spark_ml.MAX_ITERATIONS
+            fit = FitSummary(count, target_mean, target_scale, iterations, converged, is_unique=penalty.ridge > 0)
             models.append(LinearModel(spec, penalty, fitted.intercept, weights, scales, fit))
         return models
 
@@ -105,15 +91,6 @@ class IterativeTrainer(Trainer):
         return measure_errors(model.transform(self._rows_of(parts)), self.spec.target)
 
 
-def _indicator_scales(encoder: VectorEncoder, rows: int) -> dict[Term, float]:
-    """The deviation of each label's indicator, in the order of the vector's slots."""
-    share = F.col("trips") / rows
-    block = F.array_position(F.lit(list(encoder.categories.sizes)), F.col("feature"))
-    slots = encoder.categories.index.orderBy(block, "label_index")
-    labels = slots.select("feature", "label", F.sqrt(share * (1 - share))).collect()
-    return {Term(feature, label): scale for feature, label, scale in labels}
-
-
 def trainer_for(
     rows: DataFrame, spec: ModelSpec, part: Column | None = None, max_labels: int = MAX_LABELS
 ) -> Trainer:
@@ -122,8 +99,8 @@ def trainer_for(
     try:
         return MomentTrainer(spec, measure(parted, spec, max_labels))
     except TooManyLabelsError as reason:
-        log.warning("Training iteratively: %s", reason)
-        return IterativeTrainer(spec, parted)
+        log.warning("Training with Spark ML: %s", reason)
+        return SparkMlTrainer(spec, parted)
 
 
 def fit_model(rows: DataFrame, spec: ModelSpec, penalty: Penalty = NO_PENALTY) -> LinearModel:

@@ -17,6 +17,17 @@ from cabmeter.schemas import DROPOFF, PICKUP, RIDE, TRIP_FIELDS
 # What the feed and the files must agree on for a ride to be the same.
 RECONCILED_FIELDS = (PICKUP, DROPOFF, "trip_distance", "total_amount")
 
+# The amounts that should add up to a trip's total.
+PARTS_OF_TOTAL = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
 
 def pickups_before_year(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Date and hour of the pickups that predate a year. Rides from its eve are real and aren't listed."""
@@ -77,18 +88,52 @@ def repeated_records(trips: DataFrame) -> DataFrame:
     )
 
 
-def match_reversals(trips: DataFrame) -> DataFrame:
-    """Per ride and amount with a negative record, its charges, its reversals and how many cancel out.
-
-    Both signs are counted in one aggregate. A self-join would pair every copy with every other.
-    """
+def _charges_and_reversals(trips: DataFrame) -> DataFrame:
+    """Both signs of each ride and amount, counted in one aggregate. A self-join would pair all their copies."""
     total = F.col("total_amount")
     return (
         trips.where(total != 0)
         .groupBy(*RIDE, F.abs(total).alias("amount"))
         .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("reversals"))
-        .where(F.col("reversals") > 0)
-        .withColumn("cancelled", F.least("charges", "reversals"))
+    )
+
+
+def match_reversals(trips: DataFrame) -> DataFrame:
+    """Per ride and amount with a negative record, its charges, its reversals and how many cancel out."""
+    reversed_amounts = _charges_and_reversals(trips).where(F.col("reversals") > 0)
+    return reversed_amounts.withColumn("cancelled", F.least("charges", "reversals"))
+
+
+def net_revenue(trips: DataFrame) -> DataFrame:
+    """Per pickup date, the sum of all positive totals, and how much of it was really earned.
+
+    A ride's amount counts once however often it was recorded, and not at all if it was reversed.
+    """
+    amount, charges, is_reversed = F.col("amount"), F.col("charges"), F.col("reversals") > 0
+    return (
+        _charges_and_reversals(trips)
+        .where(charges > 0)
+        .groupBy(F.to_date(PICKUP).alias("pickup_date"))
+        .agg(
+            F.sum(amount * charges).alias("recorded_revenue"),
+            F.sum(amount * (charges - 1)).alias("repeated_revenue"),
+            F.sum(F.when(is_reversed, amount).otherwise(0)).alias("reversed_revenue"),
+            F.sum(F.when(is_reversed, 0).otherwise(amount)).alias("net_revenue"),
+        )
+    )
+
+
+def totals_against_parts(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per file and meter company, the totals that lie above or below the sum of their parts, and by how much.
+
+    A missing part counts as nothing. A trip without a total is neither above nor below.
+    """
+    gap = F.col("total_amount") - sum(map(F.zeroifnull, PARTS_OF_TOTAL))
+    return trips.groupBy("file_month", "vendorid").agg(
+        trip_count(),
+        F.count_if(gap > tolerance).alias("above_parts"),
+        F.count_if(gap < -tolerance).alias("below_parts"),
+        F.sum(F.when(F.abs(gap) > tolerance, gap).otherwise(0)).alias("unexplained_amount"),
     )
 
 

@@ -37,3 +37,14 @@ def analyze_usage(
             for name, report in reports.items()
         }
     return {name: future.result() for name, future in written.items()}
+
+
+def answer_sql(
+    spark: SparkSession, trips_path: str, zones_path: str, statement: str, profile: CleaningProfile = ANALYSIS
+) -> DataFrame:
+    """Run SQL over the tables ``trips``, ``zone``, ``comb`` and ``cleaned``.
+
+    The statement may call ``get_weekday(date)`` and ``parse_payment_type(code)``.
+    """
+    register_tables(read_trips(spark, trips_path), read_zones(spark, zones_path), profile)
+    return spark.sql(statement)

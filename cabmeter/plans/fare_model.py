@@ -3,14 +3,17 @@
 The stages hand over by files alone, so each can run as a job of its own.
 """
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.draws import position_key
 from cabmeter.models.fares import FARE_SPEC, Evaluation
 from cabmeter.models.linear import NO_PENALTY, Penalty, measure_errors
+from cabmeter.models.spark_ml import model_pipeline
 from cabmeter.models.store import read_penalty, save_model, write_penalty
 from cabmeter.models.training import trainer_for
 from cabmeter.models.tuning import FOLDS, GRID, CrossValidation, cross_validate
@@ -27,12 +30,18 @@ from cabmeter.operators.sampling import (
     sample,
     with_split,
 )
-from cabmeter.schemas import MODEL_ROWS
-from cabmeter.sources.files import child
+from cabmeter.schemas import MODEL_ROWS, ddl
+from cabmeter.sources.files import child, exists
 from cabmeter.sources.reports import TEST_PREDICTIONS, write_report
 from cabmeter.sources.tables import read_table, write_table
 from cabmeter.sources.trips import read_trips
 
+log = logging.getLogger(__name__)
+
+SPARK_ML_MODEL = "spark_ml"
+
+_SHOWN_WITH_PREDICTION = ("trip_distance", "day_of_week", "total_amount", "prediction")
+
 
 def prepare(
     spark: SparkSession,
@@ -52,9 +61,13 @@ def prepare(
 
 
 def read_set(spark: SparkSession, sets_path: str, split: str) -> DataFrame:
-    """One of the stored sets. The other's files aren't scanned."""
-    sets = read_table(spark, sets_path, {**MODEL_ROWS, SPLIT: "string"})
-    return sets.where(F.col(SPLIT) == split)
+    """One of the stored sets. The other's files aren't opened."""
+    folder = child(sets_path, f"{SPLIT}={split}")
+    if exists(spark, folder):
+        return read_table(spark, folder, MODEL_ROWS)
+    # A set without rows has no folder of its own.
+    sets = spark.read.schema(ddl({**MODEL_ROWS, SPLIT: "string"})).parquet(sets_path)
+    return sets.where(F.col(SPLIT) == split).select(*MODEL_ROWS)
 
 
 def tune(
@@ -72,6 +85,7 @@ def tune(
     rows = sample(read_set(spark, sets_path, TRAIN).withColumn("key", key), F.col("key"), sample_share, seed)
     scores = cross_validate(rows, FARE_SPEC, fold_number(F.col("key"), folds, seed), grid)
     write_penalty(spark, scores.best, record_path)
+    log.info("Best of %d settings on %d rows: %s", len(grid), scores.rows, scores.best)
     return scores
 
 
@@ -87,9 +101,19 @@ def train(spark: SparkSession, sets_path: str, model_path: str, record_path: str
     save_model(spark, model, model_path, overwrite=True)
 
     scored = model.transform(read_set(spark, sets_path, TEST))
-    shown = scored.select("trip_distance", "day_of_week", FARE_SPEC.target, "prediction")
-    predictions = write_table(shown, child(model_path, TEST_PREDICTIONS))
+    predictions = write_table(scored.select(*_SHOWN_WITH_PREDICTION), child(model_path, TEST_PREDICTIONS))
     errors = {TRAIN: trainer.errors(model, trainer.parts), TEST: measure_errors(predictions, FARE_SPEC.target)}
     evaluation = Evaluation(model, errors)
     write_report(spark, model_path, evaluation.report())
     return evaluation
+
+
+def train_spark_ml(spark: SparkSession, sets_path: str, model_path: str, record_path: str | None = None) -> DataFrame:
+    """Fit the fare model as a Spark ML ``PipelineModel``, for tools that expect one, and predict the test set.
+
+    The model is saved with its encodings in the folder ``spark_ml``, and predicts as loaded from there.
+    """
+    penalty = read_penalty(spark, record_path) if record_path else NO_PENALTY
+    folder = child(model_path, SPARK_ML_MODEL)
+    model_pipeline(FARE_SPEC, penalty).fit(read_set(spark, sets_path, TRAIN)).write().overwrite().save(folder)
+    return PipelineModel.load(folder).transform(read_set(spark, sets_path, TEST)).select(*_SHOWN_WITH_PREDICTION)

@@ -26,6 +26,7 @@ class Recipe:
 FARE = Recipe(FARE_SPEC, model_rows)
 PRICE = Recipe(PRICE_SPEC, price_rows)
 MINUTES = Recipe(QUICK_SPEC, timed_rows)
+RECIPES = {"fare": FARE, "price": PRICE, "minutes": MINUTES}
 
 
 def fit_and_save(

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.models.backtest import backtest_months
-from cabmeter.models.fares import FARE_SPEC, STANDING_PENALTY, compare_models, weight_table
+from cabmeter.models.fares import FARE_SPEC, STANDING_PENALTY, compare_models, errors_per_mile_band, weight_table
 from cabmeter.models.store import load_model, save_model, write_penalty
 from cabmeter.models.training import fit_model
 from cabmeter.models.tuning import penalty_path
 from cabmeter.operators.cleaning import DEFAULT_YEAR, MODEL, clean
 from cabmeter.operators.features import model_rows
-from cabmeter.operators.sampling import SPLIT, TRAIN, record_key, with_split
+from cabmeter.operators.sampling import SPLIT, TEST, TRAIN, record_key, with_split
 from cabmeter.plans import fare_model
 from cabmeter.plans.distance_model import train_distance_model
 from cabmeter.plans.refresh import RefreshFolder, refresh
@@ -50,6 +50,14 @@ def train_tuned_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_model.train(spark, folder.sets, folder.model, folder.record).model.transform(sets)
 
 
+def spark_ml_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned fare model as a saved Spark ML ``PipelineModel``, and its predictions for the test set."""
+    folder = RefreshFolder(scratch_folder(spark, "spark-ml-model"))
+    fare_model.prepare(spark, table_path(data_dir, "trips"), folder.sets)
+    write_penalty(spark, STANDING_PENALTY, folder.record)
+    return fare_model.train_spark_ml(spark, folder.sets, folder.model, folder.record)
+
+
 def refresh_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job from raw trips to a saved model. One row: the sets' sizes, the parameters, the errors."""
     output = scratch_folder(spark, "refresh")
@@ -71,6 +79,12 @@ def compare_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(with_split(trips_in(spark, data_dir), record_key()))
 
 
+def fare_error_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's held-out error per mile band, which shows for which trips a quote can be trusted."""
+    rows = model_rows(with_split(trips_in(spark, data_dir), record_key()), SPLIT)
+    return errors_per_mile_band(rows, is_held_out=rows[SPLIT] == TEST)
+
+
 def score_delivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest edition of each delivered month, priced with the saved full fare model."""
     deliveries, model = table_path(data_dir, "trip_deliveries"), saved_model(spark, data_dir, FARE)

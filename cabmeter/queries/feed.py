@@ -5,7 +5,7 @@ Each query runs a stream job until it has caught up, and returns what its sink t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.queries.folder import table_path, topic_in, zones_in
+from cabmeter.queries.folder import table_path, topic_in
 from cabmeter.queries.sql_parts import (
     CSV_LINES,
     JUDGED_MESSAGES,
@@ -16,7 +16,6 @@ from cabmeter.queries.sql_parts import (
 )
 from cabmeter.schemas import ddl
 from cabmeter.sources.files import child
-from cabmeter.sources.reports import write_report
 from cabmeter.sources.routed import accepted
 from cabmeter.sources.scratch import scratch_folder
 from cabmeter.streaming import feeder, ingest, monitoring, zone_demand
@@ -120,9 +119,8 @@ FROM {MESSAGE_TRIPS} GROUP BY ALL
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live pickups per zone in one-hour windows that start every 15 minutes. Stale messages are reported."""
     folder = scratch_folder(spark, "zone-demand")
-    counts = zone_demand.zone_demand_job(folder).catch_up(spark, topic_in(data_dir))
-    write_report(spark, folder, zone_demand.timeliness_totals(counts))
-    return zone_demand.demand_windows(counts, zones_in(spark, data_dir))
+    zone_demand.zone_demand_job(folder).start(spark, topic_in(data_dir)).awaitTermination()
+    return zone_demand.report_demand(spark, folder, table_path(data_dir, "zones"))
 
 
 STREAM_ZONE_DEMAND_SQL = f"""

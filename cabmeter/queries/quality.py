@@ -101,6 +101,46 @@ FROM trips GROUP BY 1, 2, 3, 4, 5, 6 HAVING reversals > 0
 """
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's recorded revenue, and what is left of it without repeated records and reversed charges."""
+    return quality.net_revenue(trips_in(spark, data_dir))
+
+
+NET_DAILY_REVENUE_SQL = """
+SELECT tpep_pickup_datetime::DATE AS pickup_date, sum(total_amount) AS recorded_revenue,
+       sum(if(copy_no > 1, total_amount, 0)) AS repeated_revenue,
+       sum(if(copy_no = 1 AND is_reversed, total_amount, 0)) AS reversed_revenue,
+       sum(if(copy_no = 1 AND NOT is_reversed, total_amount, 0)) AS net_revenue
+FROM (
+    SELECT *, row_number() OVER (same_charge ORDER BY total_amount DESC) AS copy_no,
+           min(total_amount) OVER same_charge < 0 AS is_reversed
+    FROM trips
+    WINDOW same_charge AS (
+        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+                     abs(total_amount)
+    )
+)
+WHERE total_amount > 0 GROUP BY ALL
+"""
+
+
+def unbalanced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which meter companies, in which files, charge totals that aren't the sum of fare and additions."""
+    return quality.totals_against_parts(trips_in(spark, data_dir))
+
+
+UNBALANCED_TOTALS_SQL = """
+SELECT file_month, vendorid, count(*) AS trips, count(*) FILTER (gap > 0.005) AS above_parts,
+       count(*) FILTER (gap < -0.005) AS below_parts, sum(if(abs(gap) > 0.005, gap, 0)) AS unexplained_amount
+FROM (
+    SELECT *, total_amount - list_sum([0, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+                                       improvement_surcharge, congestion_surcharge]) AS gap
+    FROM trips
+)
+GROUP BY ALL
+"""
+
+
 def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the live feed and the monthly files hold the same rides."""
     feed = message_trips(messages_in(spark, data_dir), quality.RECONCILED_FIELDS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.schemas import DROPOFF, FILE_LINES, PICKUP, TRIPS, ddl
+from cabmeter.sources.files import check_replaceable
 from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import read_table
 
@@ -28,7 +29,8 @@ def is_csv(path: str) -> bool:
 
 
 def write_monthly_csv(trips: DataFrame, path: str) -> None:
-    """Write trips as CSV with headers and no index, one folder per ``file_month``, replacing what is there."""
+    """Write trips as CSV with headers and no index, one folder per ``file_month``, replacing an earlier export."""
+    check_replaceable(trips.sparkSession, path)
     (
         trips.select(*TRIPS)
         .write.mode("overwrite")

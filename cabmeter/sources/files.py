@@ -15,7 +15,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,6 +37,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless a path is free or holds nothing but a table as Spark writes it.
+
+    Spark empties a folder before it writes there, so a mistyped output path would cost whatever it held.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    table_entries = file_system.globStatus(location.suffix("/{_*,.*,part-*,*=*}")) or ()
+    if len(table_entries) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} holds something other than a table, so it isn't replaced")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the application ends."""
     path = child(parent, f"{prefix}-{uuid.uuid4().hex}")

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from cabmeter.schemas import ddl
+from cabmeter.sources.files import check_replaceable
 from cabmeter.sources.routed import OUTCOME, accepted
 
 # Stored types that the Parquet reader turns into a declared type by itself, file by file.
@@ -108,6 +109,8 @@ def write_table(
     The rows aren't shuffled: each task writes its own share of a partition, so a large month or set
     is spread over as many tasks as read it.
     """
+    if overwrite:
+        check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite" if overwrite else "errorifexists")
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)

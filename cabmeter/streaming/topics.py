@@ -14,6 +14,9 @@ from cabmeter.sources.files import is_file
 # A backlog is worked off in steps of this size, each of them committed.
 BYTES_PER_BATCH = 256 * 2**30
 
+# A Kafka partition with more new messages than this is read by several tasks.
+MESSAGES_PER_TASK = 2_000_000
+
 # A Kafka message's id holds its offset in the low bits and its partition above them.
 _OFFSET_BITS = 48
 
@@ -71,6 +74,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest" if self.from_latest else "earliest",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)

@@ -5,14 +5,18 @@ arrival would make the result depend on the order of messages. So the stream kee
 Each batch stores its counts per quarter hour, and the windows are sums of those counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.functions.times import duration, slot_start
+from cabmeter.functions.times import duration, midnight, slot_start
 from cabmeter.operators.parsing import message_trips
 from cabmeter.operators.usage import trip_count
 from cabmeter.operators.zones import PICKUP_ZONE, look_up
 from cabmeter.schemas import PICKUP
+from cabmeter.sources.reports import write_report
+from cabmeter.sources.trips import read_zones
 from cabmeter.streaming.job import StreamJob
 from cabmeter.streaming.sinks import BatchSink
 
@@ -68,8 +72,19 @@ def timeliness_totals(slot_counts: DataFrame) -> dict[str, int]:
 
 
 def zone_demand_job(folder: str) -> StreamJob:
-    """Store the counts from which ``demand_windows`` and ``timeliness_totals`` are read."""
+    """Count fresh pickups per quarter hour and location, and stale or misdated messages."""
     return StreamJob(
         lambda messages: message_trips(messages, (PICKUP, "pulocationid")),
         BatchSink(folder, lambda trips, _batch_id: count_slots(trips)),
     )
+
+
+def report_demand(spark: SparkSession, folder: str, zones_path: str, since: date | None = None) -> DataFrame:
+    """The one-hour windows of a zone demand job so far, or from a date on. Stale messages are reported."""
+    counts = zone_demand_job(folder).sink.read(spark)
+    write_report(spark, folder, timeliness_totals(counts))
+    zones = read_zones(spark, zones_path)
+    if since is None:
+        return demand_windows(counts, zones)
+    windows = demand_windows(counts.where(F.col("slot") >= midnight(since)), zones)
+    return windows.where(F.col("window_start") >= midnight(since))
