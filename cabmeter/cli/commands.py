@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.cli.arguments import TOPIC_HELP, add_arguments, arguments_for
@@ -26,6 +27,7 @@ from cabmeter.plans import (
 )
 from cabmeter.queries.by_name import run_query
 from cabmeter.session import build_session
+from cabmeter.sources.results import read_result
 from cabmeter.streaming import feeder, ingest, learning, monitoring, pricing, surge, zone_demand
 from cabmeter.streaming.topics import topic_at
 
@@ -33,6 +35,7 @@ BATCH_JOBS = {
     "analyze": analysis.analyze_usage,
     "sql": analysis.answer_sql,
     "query": run_query,
+    "show": read_result,
     "store-by-month": conversion.store_by_month,
     "export-csv": conversion.export_csv,
     "import-trip-csv": conversion.import_trip_csv,
@@ -127,5 +130,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cabmeter").setLevel(logging.INFO)
     try:
         given.run(SparkSession.getActiveSession() or build_session(), given)
-    except (FileExistsError, FileNotFoundError, ValueError) as fault:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as fault:
         sys.exit(f"cabmeter: {fault}")

@@ -9,7 +9,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Spark estimates a stored table by the size of its files. Up to this size, it is small even when unpacked.
-_PLAINLY_SMALL_BYTES = 2 * 2**20
+PLAINLY_SMALL_BYTES = 2 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame, known_rows: int | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def broadcast_if_small(lookup: DataFrame, known_rows: int | None = None) -> Data
     The size is measured, unless the lookup is plainly small, or is narrow and the caller has counted it.
     A larger one comes back unmarked and joins by shuffle, where adaptive execution splits hot keys.
     """
-    if known_rows is None and _estimated_bytes(lookup) <= _PLAINLY_SMALL_BYTES:
+    if known_rows is None and _estimated_bytes(lookup) <= PLAINLY_SMALL_BYTES:
         return F.broadcast(lookup)
     rows, size = _measure(lookup) if known_rows is None else (known_rows, 0)
     return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else lookup

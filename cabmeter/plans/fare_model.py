@@ -114,6 +114,8 @@ def train_spark_ml(spark: SparkSession, sets_path: str, model_path: str, record_
     The model is saved with its encodings in the folder ``spark_ml``, and predicts as loaded from there.
     """
     penalty = read_penalty(spark, record_path) if record_path else NO_PENALTY
-    folder = child(model_path, SPARK_ML_MODEL)
-    model_pipeline(FARE_SPEC, penalty).fit(read_set(spark, sets_path, TRAIN)).write().overwrite().save(folder)
+    rows, folder = read_set(spark, sets_path, TRAIN), child(model_path, SPARK_ML_MODEL)
+    if rows.isEmpty():
+        raise ValueError(f"The train set in {sets_path} has no rows, and Spark ML needs some")
+    model_pipeline(FARE_SPEC, penalty).fit(rows).write().overwrite().save(folder)
     return PipelineModel.load(folder).transform(read_set(spark, sets_path, TEST)).select(*_SHOWN_WITH_PREDICTION)

@@ -16,7 +16,7 @@ from cabmeter.queries.sql_parts import (
     RULES,
     TRIP_FIELD_LIST,
 )
-from cabmeter.sources.routed import OUTCOME, QUARANTINED, with_outcome
+from cabmeter.sources.routed import quarantined
 from cabmeter.sources.scratch import scratch_folder
 
 
@@ -49,8 +49,7 @@ QUALIFY place <= 20
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean and rejected trips apart, and return the rejected ones with the rules that they fail."""
-    table = separate_rejects(spark, table_path(data_dir, "trips"), scratch_folder(spark, "rejects"))
-    return with_outcome(table, QUARANTINED).drop(OUTCOME)
+    return quarantined(separate_rejects(spark, table_path(data_dir, "trips"), scratch_folder(spark, "rejects")))
 
 
 _FAILED_RULES = ", ".join(

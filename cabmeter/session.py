@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 # Tuning only: every job gives the same result in a session without these settings.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task that writes a few partition folders keeps a file open in each instead of sorting its rows.

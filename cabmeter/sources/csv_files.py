@@ -29,10 +29,16 @@ def is_csv(path: str) -> bool:
 
 
 def write_monthly_csv(trips: DataFrame, path: str) -> None:
-    """Write trips as CSV with headers and no index, one folder per ``file_month``, replacing an earlier export."""
+    """Write trips as CSV with headers and no index, one folder per ``file_month``, replacing an earlier export.
+
+    A whole number of passengers is written without a fraction, as the trainer and the feed expect it.
+    """
     check_replaceable(trips.sparkSession, path)
+    count = F.col("passenger_count")
+    whole = count.try_cast("int")
     (
         trips.select(*TRIPS)
+        .withColumn("passenger_count", F.when(count == whole, whole.cast("string")).otherwise(count.cast("string")))
         .write.mode("overwrite")
         .options(**_EXPORT_OPTIONS, emptyValue="", partitionOverwriteMode="static")
         .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)

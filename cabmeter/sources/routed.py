@@ -45,5 +45,6 @@ def accepted(table: DataFrame) -> DataFrame:
 
 
 def quarantined(table: DataFrame) -> DataFrame:
-    """The evidence and the reason for each row that ``route`` set aside."""
-    return with_outcome(table, QUARANTINED).select(f"{_REJECTION}.*")
+    """The rows of a routed table that were set aside, each with its reason."""
+    rows = with_outcome(table, QUARANTINED).drop(OUTCOME)
+    return rows.select(f"{_REJECTION}.*") if _REJECTION in rows.columns else rows

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabmeter.sources.files import child, read_json, write_json
+from cabmeter.sources.files import child, matching_paths, read_json, write_json
 from cabmeter.sources.tables import write_table
 
 _SLOTS = 3
@@ -25,8 +25,8 @@ class Snapshot:
 
 def read_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
     """The newest complete version of a table, or None if it has never been written."""
-    markers = filter(None, (read_json(spark, child(_slot(path, slot), _MARKER)) for slot in range(_SLOTS)))
-    newest = max(markers, key=lambda marker: marker["version"], default=None)
+    markers = (read_json(spark, marker) for marker in matching_paths(spark, child(path, "slot-*", _MARKER)))
+    newest = max(filter(None, markers), key=lambda marker: marker["version"], default=None)
     if newest is None:
         return None
     rows = spark.read.schema(StructType.fromJson(newest["schema"])).parquet(_slot(path, newest["version"]))

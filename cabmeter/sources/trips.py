@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.schemas import DELIVERIES, TRIP_FIELDS, TRIPS, ZONES, ddl
 from cabmeter.sources.csv_files import is_csv
+from cabmeter.sources.snapshots import read_snapshot
 from cabmeter.sources.tables import read_table
 
 _LAST_MONTH_IN_PATH = r".*(?<!\d)(\d{4}-(?:0[1-9]|1[0-2]))(?!\d)"
@@ -34,7 +35,8 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """Read the zone lookup from Parquet, or from a CSV file with a header if the path ends in ``.csv``."""
+    """Read the zone lookup from a ``.csv`` file with a header, from Parquet, or as it was last revised."""
     if is_csv(path):
         return spark.read.csv(path, schema=ddl(ZONES), header=True, escape='"', mode="FAILFAST")
-    return read_table(spark, path, ZONES)
+    revised = read_snapshot(spark, path)
+    return revised.rows if revised else read_table(spark, path, ZONES)
