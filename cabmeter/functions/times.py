@@ -60,11 +60,7 @@ def slot_start(time: Column, minutes: int) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """Wall-clock minutes from one time to another, with fractions."""
-    span = F.col(end) - F.col(start)
-    # An interval casts to whole seconds. Going through a decimal for the rest would be ten times slower.
-    seconds = span.cast("bigint")
-    microseconds = ((span - seconds.cast("interval second")) * 1_000_000).cast("bigint")
-    return (seconds + microseconds / 1_000_000) / 60
+    return F.expr(f"(`{end}` - `{start}`) div INTERVAL 1 MICROSECOND") / 60e6
 
 
 def each_day(first: date, end: date) -> Column:

@@ -85,15 +85,16 @@ def weekly_pattern(trips: DataFrame, weeks: int) -> DataFrame:
     )
     counts = trips.select(F.inline(ends)).dropna().groupBy("locationid", "hour_of_week", "is_pickup").count()
     is_pickup, is_before = F.col("is_pickup"), F.col("hours_later") == 1
-    means = {
+    counted_in = {
         "usual_pickups": is_pickup & ~is_before,
         "usual_dropoffs": ~is_pickup & ~is_before,
         "usual_pickups_before": is_pickup & is_before,
         "usual_dropoffs_before": ~is_pickup & is_before,
     }
+    means = {name: F.sum(F.when(chosen, F.col("count")).otherwise(0)) / weeks for name, chosen in counted_in.items()}
     return (
         counts.withColumn("hours_later", F.explode(F.lit([0, 1])))
         .withColumn("hour_of_week", (F.col("hour_of_week") + F.col("hours_later")) % HOURS_PER_WEEK)
         .groupBy("locationid", "hour_of_week")
-        .agg(*((F.sum(F.when(chosen, F.col("count")).otherwise(0)) / weeks).alias(name) for name, chosen in means.items()))
+        .agg(*(mean.alias(name) for name, mean in means.items()))
     )

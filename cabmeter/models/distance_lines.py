@@ -17,6 +17,7 @@ from cabmeter.models.solvers import solve
 from cabmeter.operators.medians import describe_groups
 from cabmeter.operators.usage import trip_count
 from cabmeter.operators.zones import PICKUP_ZONE, look_up
+from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import local_table
 
 # The distances, in miles, that are quoted unless the caller names others.
@@ -103,21 +104,17 @@ def trimmed_fits(trips: DataFrame, deviations: float = 3.0, max_fits: int = 10)
     The trips are read once and reduced to their distinct pairs of distance and total, which are few
     because meters count in hundredths. Each refit is then one aggregate over those pairs.
     """
-    pairs = trips.groupBy(_DISTANCE, _TOTAL).agg(trip_count()).persist()
-    fits = []
-    was_kept, is_kept = F.lit(False), F.lit(True)
-    try:
-        for number in range(1, max_fits + 1):
-            totals = pairs.withColumn("kept_distance", F.when(is_kept, F.col(_DISTANCE))).agg(
-                (F.bool_or(is_kept != was_kept) & varies("kept_distance")).alias("is_new_line"),
-                *sum_aggregates(DISTANCE_SPEC, copies=F.when(is_kept, F.col("trips"))),
-            ).first()
-            if not totals.is_new_line:
-                break
-            line = _line_from(from_sums(DISTANCE_SPEC, totals))
-            fits.append((number, totals.rows, line.model.intercept, line.model.weight(_DISTANCE), line.rmse))
-            was_kept, is_kept = is_kept, F.abs(line.residual) <= deviations * line.rmse
-    finally:
-        pairs.unpersist()
+    pairs = materialize(trips.groupBy(_DISTANCE, _TOTAL).agg(trip_count()), "distance-totals")
+    sums = sum_aggregates(DISTANCE_SPEC, copies="kept_trips")
+    fits, was_kept, is_kept = [], F.lit(False), F.lit(True)
+    for number in range(1, max_fits + 1):
+        kept = {"kept_trips": F.when(is_kept, F.col("trips")), "kept_distance": F.when(is_kept, F.col(_DISTANCE))}
+        is_new_line = F.bool_or(is_kept != was_kept) & varies("kept_distance")
+        totals = pairs.withColumns(kept).agg(is_new_line.alias("is_new_line"), *sums).first()
+        if not totals.is_new_line:
+            break
+        line = _line_from(from_sums(DISTANCE_SPEC, totals))
+        fits.append((number, totals.rows, line.model.intercept, line.model.weight(_DISTANCE), line.rmse))
+        was_kept, is_kept = is_kept, F.abs(line.residual) <= deviations * line.rmse
     columns = "round_no int, kept bigint, intercept double, slope double, rmse double"
     return local_table(trips.sparkSession, fits, columns)

@@ -6,7 +6,7 @@ many models are then fitted or scored, the rows are read once, and what leaves t
 number of terms, not of rows.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 from typing import Self
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabmeter.models.linear import Errors, LinearModel, ModelSpec, Term
+from cabmeter.sources.scratch import materialize
 
 # With this many labels a part's matrix takes 32 MB. Wider models are trained on the rows instead.
 MAX_LABELS = 2048
@@ -75,8 +76,12 @@ def number_terms(spec: ModelSpec) -> list[Term]:
     return [Term(name) for name in spec.numbers]
 
 
-def _values(spec: ModelSpec) -> list[Column]:
-    return [F.col(name).cast("double") for name in (*spec.numbers, spec.target)]
+def _values(spec: ModelSpec) -> list[str]:
+    return [f"double(`{name}`)" for name in (*spec.numbers, spec.target)]
+
+
+def _array_of(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
 
 
 def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
@@ -88,11 +93,11 @@ def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
 def covariance_aggregates(spec: ModelSpec) -> list[Column]:
     """Aggregates for a model without categories, for tables and streams. See ``from_covariances``."""
     values = _values(spec)
-    covariances = (F.covar_pop(*pair) for pair in combinations_with_replacement(values, 2))
+    covariances = (f"covar_pop({first}, {second})" for first, second in combinations_with_replacement(values, 2))
     return [
         F.count("*").alias("rows"),
-        F.array(*map(F.avg, values)).alias("means"),
-        F.array(*covariances).alias("covariances"),
+        _array_of(f"avg({value})" for value in values).alias("means"),
+        _array_of(covariances).alias("covariances"),
     ]
 
 
@@ -104,15 +109,15 @@ def from_covariances(spec: ModelSpec, row: Row) -> Moments:
     return Moments(tuple(number_terms(spec)), row.rows, np.array(row.means), scatter)
 
 
-def _summands(spec: ModelSpec) -> list[Column]:
+def _summands(spec: ModelSpec) -> list[str]:
     values = _values(spec)
-    return [*values, *(first * second for first, second in combinations_with_replacement(values, 2))]
+    return [*values, *(f"{first} * {second}" for first, second in combinations_with_replacement(values, 2))]
 
 
-def sum_aggregates(spec: ModelSpec, copies: Column) -> list[Column]:
-    """Sums of the numbers and their products, where a row stands for ``copies`` rows. See ``from_sums``."""
-    sums = (F.sum(summand * copies) for summand in _summands(spec))
-    return [F.sum(copies).alias("rows"), F.array(*sums).alias("sums")]
+def sum_aggregates(spec: ModelSpec, copies: str = "1") -> list[Column]:
+    """Sums of the numbers and their products. ``copies`` may name a column of row weights. See ``from_sums``."""
+    sums = _array_of(f"sum({summand} * {copies})" for summand in _summands(spec))
+    return [F.sum(F.expr(copies)).alias("rows"), sums.alias("sums")]
 
 
 def from_sums(spec: ModelSpec, row: Row) -> Moments:
@@ -130,14 +135,11 @@ def measure(rows: DataFrame, spec: ModelSpec, max_labels: int = MAX_LABELS) -> d
     if not spec.categories:
         parts = rows.groupBy("part").agg(*covariance_aggregates(spec)).collect()
         return {row.part: from_covariances(spec, row) for row in parts}
-    cells = _pair_cells(rows, spec).persist()
-    try:
-        labels = _label_totals(cells, spec).take(max_labels + 1)
-        if len(labels) > max_labels:
-            raise TooManyLabelsError(f"{', '.join(spec.categories)} have over {max_labels} labels")
-        pairs = _pair_counts(cells).collect()
-    finally:
-        cells.unpersist()
+    cells = materialize(_pair_cells(rows, spec), "label-pairs")
+    labels = _label_totals(cells, spec).take(max_labels + 1)
+    if len(labels) > max_labels:
+        raise TooManyLabelsError(f"{', '.join(spec.categories)} have over {max_labels} labels")
+    pairs = _pair_counts(cells).collect()
     indicators = sorted(Term(row.feature, row.label) for row in labels if row.label is not None)
     places = {term: place for place, term in enumerate([*indicators, *number_terms(spec)])}
     parts = {part for row in labels for part in row.by_part}
@@ -159,18 +161,18 @@ def _pair_cells(rows: DataFrame, spec: ModelSpec) -> DataFrame:
         )
         for name in spec.categories
     )
-    totals = cells.agg(F.array(*terms).alias("terms"), *sum_aggregates(spec, copies=F.lit(1)))
+    totals = cells.agg(F.array(*terms).alias("terms"), *sum_aggregates(spec))
     return totals.select("part", F.array_compact("terms").alias("terms"), "rows", "sums")
 
 
 def _label_totals(cells: DataFrame, spec: ModelSpec) -> DataFrame:
     """One row per label, null included: for each part, its count followed by its sums."""
     sets_per_category = max(len(spec.categories) - 1, 1)
-    measures = [F.col("rows"), *(F.get("sums", place) for place in range(len(_summands(spec))))]
+    measures = ["rows", *(f"sums[{place}]" for place in range(len(_summands(spec))))]
     return (
         cells.select("part", F.inline("terms"), "rows", "sums")
         .groupBy("feature", "label", "part")
-        .agg(F.array(*(F.sum(measure) / sets_per_category for measure in measures)).alias("totals"))
+        .agg(_array_of(f"sum({measure}) / {sets_per_category}" for measure in measures).alias("totals"))
         .groupBy("feature", "label")
         .agg(F.map_from_entries(F.collect_list(F.struct("part", "totals"))).alias("by_part"))
     )

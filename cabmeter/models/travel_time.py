@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import clamped
+from cabmeter.functions.sketches import quantile_sketch, quantiles
 from cabmeter.functions.times import hour_of_week
 from cabmeter.models.linear import LinearModel, ModelSpec, Penalty, error_measures
 from cabmeter.models.training import trainer_for
@@ -26,6 +27,7 @@ TRAVEL_SPEC = ModelSpec(
 
 _PENALTIES = tuple(Penalty(0.5, strength) for strength in (0.0003, 0.001, 0.003, 0.01, 0.03))
 _SHORTEST_MINUTES = 1 / 60
+_SKETCH_SIZE = 256
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def predict_minutes(trips: DataFrame, model: LinearModel) -> DataFrame:
 def compare_with_baselines(train: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
     """The mean absolute error of the predictions, of the training median and of a line on distance."""
     median, intercept, slope = train.agg(
-        F.percentile_approx("minutes", 0.5, 1000),
+        quantiles(quantile_sketch("minutes", _SKETCH_SIZE), 0.5)[0],
         F.regr_intercept("minutes", "trip_distance"),
         F.regr_slope("minutes", "trip_distance"),
     ).first()

@@ -3,7 +3,7 @@
 The functions for messages and trip lines work alike on tables and on streams.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from cabmeter.sources.scratch import materialize
 
 _HEADER_LINE = 1
 
+# Converting more fields in one step would generate a method that is too long for the JVM to optimise.
+_FIELDS_PER_STEP = 7
+
 
 def parse_lines(
     rows: DataFrame, line: str, fields: Collection[str], read: Callable[[Column, str], Column] = trip_field
@@ -27,10 +30,18 @@ def parse_lines(
     """
     judged = rows.withColumn("fault", line_fault(F.col(line)))
     cut = judged.withColumn("texts", F.when(F.isnull("fault"), field_texts(F.col(line), list(fields))))
-    values = (read(F.col("texts")[place], name).alias(name) for place, name in enumerate(fields))
-    # Filters stay above a generator. Above a plain projection, Spark would push them down and parse the
-    # line anew for each comparison.
-    return cut.select(*rows.columns, F.inline(F.array(F.struct(F.col("fault").alias("reason"), *values))))
+    values = [read(F.col("texts")[place], name).alias(name) for place, name in enumerate(fields)]
+    return _add_once(cut, [F.col("fault").alias("reason"), *values]).drop("fault", "texts")
+
+
+def _add_once(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Add costly columns through a generator, above which later filters stay.
+
+    Spark would push them below a plain projection, and so parse a line anew for each comparison.
+    """
+    for first in range(0, len(columns), _FIELDS_PER_STEP):
+        rows = rows.select("*", F.inline(F.array(F.struct(*columns[first : first + _FIELDS_PER_STEP]))))
+    return rows
 
 
 def message_trips(messages: DataFrame, fields: Collection[str] = tuple(TRIP_FIELDS)) -> DataFrame:

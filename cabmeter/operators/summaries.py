@@ -5,12 +5,11 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from cabmeter.functions.numbers import varies
 from cabmeter.functions.sketches import merged_sketch, quantile_sketch, quantiles, value_count
 from cabmeter.operators.cleaning import PROFILES, CleaningProfile
-from cabmeter.operators.zones import BOTH_ZONES, analysis_columns, look_up
+from cabmeter.operators.zones import ANALYSIS_NUMBERS, BOTH_ZONES, analysis_columns, look_up
 
 # The columns in which outliers show, and which the cleaning profiles bound.
 BOUNDED_COLUMNS = ("total_amount", "trip_distance", "passenger_count")
@@ -22,7 +21,7 @@ _SKETCH_GROUPS = 256
 _NUMBER_STATISTICS = {"mean_value": F.avg, "stdev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
 
 
-def _one_row_each(rows: DataFrame, entries: Iterable[Sequence[Column]]) -> DataFrame:
+def one_row_each(rows: DataFrame, entries: Iterable[Sequence[Column]]) -> DataFrame:
     """Compute all entries' aggregates together, then give each entry a row."""
     gathered = F.array(*(F.struct(*entry) for entry in entries))
     return rows.agg(gathered.alias("entries")).select(F.inline("entries"))
@@ -38,16 +37,14 @@ def _name_and_count(column: str) -> list[Column]:
 
 def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of each column's non-null values."""
-    return _one_row_each(rows, (_name_and_count(name) + _number_statistics(F.col(name)) for name in columns))
+    return one_row_each(rows, (_name_and_count(name) + _number_statistics(F.col(name)) for name in columns))
 
 
-def summarize_analysis_table(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Statistics for every numeric and text column of the analysis table. Unlike in ``describe``, they are typed.
+def with_zone_summary(numbers: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Extend a summary of numbers by both zone names: their count, and the first and last by code point.
 
-    Zone names are looked up once per route rather than per trip. Their order is that of code points.
+    Names are looked up once per route rather than per trip.
     """
-    table = analysis_columns(trips)
-    numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
     routes = look_up(trips.groupBy(*BOTH_ZONES).count(), zones, "zone", BOTH_ZONES)
     texts = (
         [
@@ -58,7 +55,12 @@ def summarize_analysis_table(trips: DataFrame, zones: DataFrame) -> DataFrame:
         ]
         for name in BOTH_ZONES.values()
     )
-    return summarize_numbers(table, numbers).unionByName(_one_row_each(routes, texts), allowMissingColumns=True)
+    return numbers.unionByName(one_row_each(routes, texts), allowMissingColumns=True)
+
+
+def summarize_analysis_table(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Statistics for every numeric and text column of the analysis table. Unlike in ``describe``, they are typed."""
+    return with_zone_summary(summarize_numbers(analysis_columns(trips), ANALYSIS_NUMBERS), trips, zones)
 
 
 def summarize_profiles(
@@ -76,7 +78,7 @@ def summarize_profiles(
         for profile, is_kept in conditions.items()
         for name in columns
     )
-    return _one_row_each(trips, entries)
+    return one_row_each(trips, entries)
 
 
 def estimate_quantiles(
@@ -92,7 +94,7 @@ def estimate_quantiles(
     entries = ([F.lit(name).alias("column_name"), merged_sketch(name, sketch_size).alias("sketch")] for name in columns)
     sketch = F.col("sketch")
     return (
-        _one_row_each(groups, entries)
+        one_row_each(groups, entries)
         .withColumns({"value_count": value_count(sketch), "estimates": quantiles(sketch, *probabilities)})
         .select("*", F.posexplode(F.lit(list(probabilities))).alias("place", "probability"))
         .select("column_name", "probability", "value_count", F.get("estimates", "place").alias("estimate"))
@@ -110,4 +112,4 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         ]
         for first, second in combinations(columns, 2)
     )
-    return _one_row_each(rows, entries)
+    return one_row_each(rows, entries)

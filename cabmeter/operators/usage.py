@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.payments import payment_label
-from cabmeter.functions.times import each_day, month_start, month_text, weekday_name, weekday_number
-from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile, year_span
+from cabmeter.functions.times import each_day, month_start, weekday_name, weekday_number
+from cabmeter.operators.cleaning import year_span
 from cabmeter.schemas import PICKUP
 
 
@@ -23,13 +23,6 @@ def revenue() -> Column:
     return F.sum("total_amount").alias("revenue")
 
 
-def _fare_spread() -> list[Column]:
-    return [
-        F.avg("fare_amount").alias("mean_fare_amount"),
-        F.stddev_samp("fare_amount").alias("stdev_fare_amount"),
-    ]
-
-
 def per_month(trips: DataFrame) -> DataFrame:
     """Trips per pickup month, newest first. Trips without a pickup time form a null month."""
     counts = trips.groupBy(month_start(PICKUP).alias("month")).agg(trip_count())
@@ -89,7 +82,11 @@ def payment_stats(trips: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a code without a label fails the query.
     """
-    stats = trips.groupBy("payment_type").agg(trip_count(), *_fare_spread())
+    stats = trips.groupBy("payment_type").agg(
+        trip_count(),
+        F.avg("fare_amount").alias("mean_fare_amount"),
+        F.stddev_samp("fare_amount").alias("stdev_fare_amount"),
+    )
     label = payment_label(F.col("payment_type"), strict).alias("payment_label")
     return stats.select("payment_type", label, *stats.columns[1:])
 
@@ -101,37 +98,3 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     ).agg(trip_count(), revenue(), F.avg("tip_amount").alias("mean_tip_amount"))
     share = (F.col("trips") / F.sum("trips").over(Window.partitionBy("pickup_month"))).alias("share")
     return mix.select("pickup_month", "payment_label", "trips", share, "revenue", "mean_tip_amount")
-
-
-def usage_report(trips: DataFrame, profile: CleaningProfile = ANALYSIS) -> DataFrame:
-    """The ``month``, ``day``, ``weekday`` and ``payment`` reports in one table, from one scan.
-
-    Months count raw trips, to show stray dates; the other reports count clean ones.
-    """
-    marked = trips.withColumns(
-        {"month": month_start(PICKUP), "day": F.to_date(PICKUP), "is_clean": profile.condition()}
-    )
-    sets = [["month"], ["is_clean", "day"], ["is_clean", "payment_type"]]
-
-    def item(report: str, text: Column) -> Column:
-        return F.struct(F.lit(report).alias("report"), F.coalesce(text, F.lit("none")).alias("item"))
-
-    day_items = F.array(item("day", F.col("day").cast("string")), item("weekday", weekday_name("day")))
-    items = (
-        F.when(F.grouping("month") == 0, F.array(item("month", month_text(F.col("month")))))
-        .when(F.col("is_clean") & (F.grouping("day") == 0), day_items)
-        .when(F.col("is_clean"), F.array(item("payment", F.col("payment_type").cast("string"))))
-    )
-    groups = marked.groupingSets(sets, "month", "is_clean", "day", "payment_type").agg(
-        items.alias("items"), trip_count(), *_fare_spread()
-    )
-    # A weekday gathers its days here. Every other item has a single row, which is its own median.
-    fares = ("mean_fare_amount", "stdev_fare_amount")
-    return (
-        groups.select(F.inline("items"), "trips", *fares)
-        .groupBy("report", "item")
-        .agg(
-            F.median("trips").alias("trips"),
-            *(F.max(F.when(F.col("report") == "payment", F.col(name))).alias(name) for name in fares),
-        )
-    )

@@ -11,6 +11,9 @@ from cabmeter.schemas import DROPOFF, PICKUP
 PICKUP_ZONE = {"pulocationid": "pickup_zone"}
 BOTH_ZONES = {**PICKUP_ZONE, "dolocationid": "dropoff_zone"}
 
+_MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount")
+ANALYSIS_NUMBERS = ("vender_id", "pickup_time", "dropoff_time", *_MEASURES, "payment_type")
+
 
 def look_up(rows: DataFrame, zones: DataFrame, attribute: str, names: Mapping[str, str]) -> DataFrame:
     """Add a zone attribute for each location column; ``names`` maps those columns to the new ones.
@@ -37,12 +40,7 @@ def analysis_columns(trips: DataFrame, *kept: str) -> DataFrame:
         F.to_date(DROPOFF).alias("dropoff_date"),
         F.hour(PICKUP).alias("pickup_time"),
         F.hour(DROPOFF).alias("dropoff_time"),
-        "passenger_count",
-        "trip_distance",
-        "fare_amount",
-        "tip_amount",
-        "tolls_amount",
-        "total_amount",
+        *_MEASURES,
         "payment_type",
         *kept,
     )

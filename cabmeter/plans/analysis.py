@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.operators.catalog import register_tables
 from cabmeter.operators.cleaning import ANALYSIS, DEFAULT_YEAR, CleaningProfile, clean
+from cabmeter.operators.digest import daily_digest, pooled_summary, usage_report
 from cabmeter.operators.quality import pickups_before_year
-from cabmeter.operators.summaries import BOUNDED_COLUMNS, summarize_analysis_table, summarize_numbers
-from cabmeter.operators.usage import usage_report
+from cabmeter.operators.summaries import BOUNDED_COLUMNS, with_zone_summary
 from cabmeter.sources.files import child
+from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import write_table
 from cabmeter.sources.trips import read_trips, read_zones
 
@@ -21,15 +22,16 @@ def analyze_usage(
     """Write each report to a folder of its name under ``output``, and return them as read back.
 
     The raw, joined and cleaned trips stay registered for SQL, for the questions that the reports raise.
-    The reports read different columns and don't depend on each other, so they run side by side.
+    Most reports come from one small digest, so they run side by side to keep the cluster busy.
     """
     trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
     register_tables(trips, zones, profile)
+    digest = materialize(daily_digest(trips, profile), "digest")
     reports = {
-        "usage": usage_report(trips, profile),
+        "usage": usage_report(digest),
         "early_pickups": pickups_before_year(trips, profile.year or DEFAULT_YEAR),
-        "raw_summary": summarize_numbers(trips, BOUNDED_COLUMNS),
-        "clean_summary": summarize_analysis_table(clean(trips, profile), zones),
+        "raw_summary": pooled_summary(digest, BOUNDED_COLUMNS),
+        "clean_summary": with_zone_summary(pooled_summary(digest.where("is_clean")), clean(trips, profile), zones),
     }
     with ThreadPoolExecutor(len(reports)) as pool:
         written = {

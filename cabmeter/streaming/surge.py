@@ -57,7 +57,9 @@ class SurgePolicy:
 def base_prices(messages: DataFrame, model: LinearModel) -> DataFrame:
     """Judged messages with both locations, the model's ``base_price`` and whether they are fresh."""
     judged = with_trip_hour(judge_messages(messages, ("pulocationid", "dolocationid")))
-    return model.transform(judged, "base_price").withColumn("is_fresh", timeliness() == FRESH)
+    # A batch is cached for its several uses, and only the quarantine still needs the text.
+    evidence = F.when(F.isnotnull("reason"), F.col("payload"))
+    return model.transform(judged, "base_price").withColumns({"is_fresh": timeliness() == FRESH, "payload": evidence})
 
 
 def hourly_activity(trips: DataFrame) -> DataFrame:

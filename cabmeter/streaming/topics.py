@@ -1,8 +1,10 @@
 """Where trip messages come from and go to: a folder of Parquet files, or a Kafka topic."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,30 +61,31 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Messages in Kafka, through Spark's ``spark-sql-kafka`` package. Publishing to it is at-least-once."""
+    """Messages in Kafka, through Spark's ``spark-sql-kafka`` package. Publishing to it is at-least-once.
+
+    ``options`` go to the connector as they are, for instance ``kafka.group.id`` or ``maxOffsetsPerTrigger``.
+    """
 
     servers: str
     name: str
     from_latest: bool = False
-    messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return messages_from_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def read_options(self) -> dict[str, str]:
-        options = {
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest" if self.from_latest else "earliest",
             "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+            **self.options,
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         records = messages.select(F.col("payload").cast("binary").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         return records.writeStream.format("kafka").options(**options)
 
 
@@ -97,7 +100,8 @@ def messages_from_records(records: DataFrame) -> DataFrame:
 
 
 def topic_at(address: str, from_latest: bool = False) -> Topic:
-    """The topic at ``kafka://servers/name``, or else the folder at that path."""
-    if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", address):
-        return KafkaTopic(*kafka.groups(), from_latest=from_latest)
+    """The topic at ``kafka://servers/name?option=value&...``, or else the folder at that path."""
+    if kafka := re.fullmatch(r"kafka://([^/]+)/([^?]+)\??(.*)", address):
+        servers, name, options = kafka.groups()
+        return KafkaTopic(servers, name, from_latest, dict(parse_qsl(options)))
     return FolderTopic(address, from_latest)

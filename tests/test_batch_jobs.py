@@ -15,11 +15,12 @@ from cabmeter.plans.distance_model import train_distance_model
 from cabmeter.plans.price_model import publish_monthly_versions, train_from_csv
 from cabmeter.plans.refresh import RefreshFolder, refresh
 from cabmeter.plans.zone_lookup import revise_zones
+from cabmeter.queries import profiling, quality, usage
 from cabmeter.schemas import DELIVERIES, PICKUP, ZONES
 from cabmeter.sources.routed import quarantined
 from cabmeter.sources.trips import read_trips, read_zones
 from tests.builders import HEADER, ZONE_ROWS, column, line, line_of, random_trips, trip, write_rows
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import ODD_TRIPS
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
@@ -46,11 +47,17 @@ def trips_path(odd_dir) -> str:
     return f"{odd_dir}/trips.parquet"
 
 
-def test_the_analysis_stores_all_its_reports(spark, odd_dir, trips_path, tmp_path):
-    reports = analyze_usage(spark, trips_path, f"{odd_dir}/zones.parquet", str(tmp_path))
-    sizes = {name: spark.read.parquet(str(tmp_path / name)).count() for name in reports}
-    assert sizes == {"usage": reports["usage"].count(), "early_pickups": 2, "raw_summary": 3, "clean_summary": 12}
-    assert spark.table("comb").count() == len(ODD_TRIPS)
+def test_the_analysis_stores_all_its_reports(spark, each_dir, tmp_path):
+    analyze_usage(spark, f"{each_dir}/trips.parquet", f"{each_dir}/zones.parquet", str(tmp_path))
+    statements = {
+        "usage": usage.TRIP_USAGE_ANALYSIS_SQL,
+        "early_pickups": quality.EARLY_PICKUPS_SQL,
+        "raw_summary": profiling.RAW_COLUMN_SUMMARY_SQL,
+        "clean_summary": profiling.CLEAN_TABLE_SUMMARY_SQL,
+    }
+    for name, statement in statements.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), run_sql(each_dir, statement))
+    assert_same_rows(spark.table("comb"), run_sql(each_dir, usage.TRIPS_WITH_ZONES_SQL))
 
 
 def test_every_trip_is_either_clean_or_rejected_also_after_a_rerun(spark, trips_path, tmp_path):

@@ -194,10 +194,10 @@ def test_the_learned_model_is_saved_once_it_is_determined(spark, topic, sink):
 
 
 def test_a_kafka_address_gives_the_connectors_options():
-    topic = topic_at("kafka://first:9092,second:9092/trips", from_latest=True)
-    assert topic == KafkaTopic("first:9092,second:9092", "trips", from_latest=True)
-    expected = {"kafka.bootstrap.servers": topic.servers, "subscribe": "trips", "startingOffsets": "latest"}
-    assert expected.items() <= topic.read_options().items()
+    assert topic_at("kafka://first:9092,second:9092/trips") == KafkaTopic("first:9092,second:9092", "trips")
+    options = topic_at("kafka://first:9092/trips?kafka.group.id=pricing", from_latest=True).read_options()
+    expected = {"subscribe": "trips", "startingOffsets": "latest", "kafka.group.id": "pricing"}
+    assert expected.items() <= options.items()
 
 
 def test_kafka_records_become_messages_with_unique_ids(spark):
