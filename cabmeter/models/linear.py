@@ -106,12 +106,14 @@ class LinearModel:
 
     def numeric_part(self) -> Column:
         """The intercept plus the weighted numbers: the whole prediction if there are no categories."""
-        return sum((F.col(name) * self.weight(name) for name in self.spec.numbers), F.lit(self.intercept))
+        intercept = F.lit(self.intercept if self.fit.train_rows else None).cast("double")
+        return sum((F.col(name) * self.weight(name) for name in self.spec.numbers), intercept)
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction to a table or a stream.
 
-        A null or unseen category adds nothing to it. A null number makes it null.
+        A null or unseen category adds nothing to it. A null number makes it null, and so does a model
+        that had no rows to learn from.
         """
         columns, prediction = rows.columns, self.numeric_part()
         for name in self.spec.categories:

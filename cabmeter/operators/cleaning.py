@@ -32,6 +32,9 @@ class Bounds:
     below: float
     above: float | None = None
 
+    def __str__(self) -> str:
+        return f"below {self.below:g}" if self.above is None else f"between {self.above:g} and {self.below:g}"
+
     def hold_for(self, column: str) -> Column:
         value = F.col(column)
         return value < self.below if self.above is None else (value > self.above) & (value < self.below)
@@ -61,6 +64,10 @@ class CleaningProfile:
     passengers: Bounds | None = None
     year: int | None = None
 
+    def describe(self) -> str:
+        """The bounds in words. Equal bounds give equal text."""
+        return f"amount {self.amount}, distance {self.distance}, passengers {self.passengers}, year {self.year}"
+
     def rules(self) -> list[Rule]:
         bounded = [
             ("amount", "total_amount", self.amount),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile
 from cabmeter.operators.usage import revenue, trip_count
 from cabmeter.schemas import PICKUP
+from cabmeter.sources.files import pin
 from cabmeter.sources.scratch import materialize
 from cabmeter.sources.snapshots import read_snapshot, write_snapshot
 from cabmeter.sources.trips import read_trips
@@ -24,6 +25,7 @@ def update_daily_counts(
     Loaded months are filtered out at the scan, and all new ones are summed up in that one scan. Each is
     then merged in a commit that also records it as loaded, so no stop can make a file count twice.
     """
+    pin(spark, summary_path, rules=profile.describe())
     summary = read_snapshot(spark, summary_path)
     loaded = list(summary.notes["loaded_files"]) if summary else []
     is_new = ~F.col("file_month").isin([date.fromisoformat(month) for month in loaded])

@@ -54,7 +54,7 @@ def refresh(
         "tune": lambda: fare_model.tune(spark, folder.sets, folder.record),
         "train": lambda: fare_model.train(spark, folder.sets, folder.model, folder.record),
     }
-    run = {"id": run_id, "trips": trips_path, "profile": repr(profile)}
+    run = {"id": run_id, "trips": trips_path, "rules": profile.describe()}
     progress = read_json(spark, folder.progress)
     if progress is None or progress["run"] != run:
         progress = {"run": run, "finished": []}

@@ -26,9 +26,9 @@ def revise_zones(
     before = stored.rows if stored else read_zones(spark, zones_path)
     _check_unique_ids(before)
     records = accepted(import_zone_csv(spark, revision_path, child(lookup_path, LAST_REVISION)))
-    changes = latest_per_key(records, ["locationid"], "line_no")
-    after = write_snapshot(upsert(before, changes, ["locationid"]), lookup_path, stored).rows
-    _check_unique_ids(after)
+    merged = upsert(before, latest_per_key(records, ["locationid"], "line_no"), ["locationid"])
+    _check_unique_ids(merged)
+    after = write_snapshot(merged, lookup_path, stored).rows
     return _describe_changes(before, after, read_trips(spark, trips_path, ["pulocationid"]))
 
 

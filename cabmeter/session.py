@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader and a larger cache, generated code is compiled once rather than per job and stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task that writes a few partition folders keeps a file open in each instead of sorting its rows.

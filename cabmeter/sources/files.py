@@ -103,3 +103,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a JSON file in one step."""
     write_text(spark, path, json.dumps(content, indent=1) + "\n")
+
+
+def pin(spark: SparkSession, folder: str, **choices: str | bool) -> None:
+    """Note the choices with which a folder is first used, and raise ``ValueError`` if a later run differs."""
+    path = child(folder, "_choices.json")
+    first = read_json(spark, path)
+    if first is None:
+        write_json(spark, path, choices)
+    elif first != choices:
+        raise ValueError(f"{folder} was started with {first} and can't go on with {choices}; use a new folder")

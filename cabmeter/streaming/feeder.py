@@ -9,15 +9,17 @@ from cabmeter.operators.parsing import indexed_files, trip_lines
 from cabmeter.plans.price_model import train_from_csv
 from cabmeter.schemas import FILE_LINES, MESSAGES, ddl
 from cabmeter.sources.csv_files import is_csv, number_lines
-from cabmeter.sources.files import child, exists
+from cabmeter.sources.files import child, exists, pin
 from cabmeter.sources.tables import read_table, write_table
-from cabmeter.streaming.job import start_writer
 from cabmeter.streaming.pricing import pricing_job
-from cabmeter.streaming.topics import FolderTopic, Topic, stream_files
+from cabmeter.streaming.topics import FolderTopic, Topic, start_writer, stream_files
 
 # In a folder, the feeder's messages also say which line they came from.
 REPLAYED_MESSAGES = {**MESSAGES, "file_name": "string", "line_no": "bigint"}
 
+# At a limited pace, this many intervals' worth of messages are made ready at a time.
+INTERVALS_PER_PAGE = 600
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,34 +46,51 @@ def replay(spark: SparkSession, csv_path: str, topic: Topic, folder: str, pace:
 
     ``csv_path`` is a table of numbered lines, which may grow between calls, or a fixed set of CSV files.
     """
+    pin(spark, folder, paced=pace is not None)
     lines_path = _as_line_table(spark, csv_path, child(folder, "lines"))
     lines = stream_files(spark, lines_path, ddl(FILE_LINES))
     messages = lines_as_messages(lines, indexed_files(read_table(spark, lines_path, FILE_LINES)))
     if pace is None:
-        start_writer(topic.writer(messages), child(folder, "checkpoint")).awaitTermination()
+        topic.publish(messages, child(folder, "checkpoint")).awaitTermination()
     else:
         _publish_slowly(messages, topic, folder, pace)
 
 
+def _is_written(spark: SparkSession, table: str) -> bool:
+    return exists(spark, child(table, "_SUCCESS"))
+
+
 def _as_line_table(spark: SparkSession, csv_path: str, copy_path: str) -> str:
     if not is_csv(csv_path):
         return csv_path
-    if not exists(spark, child(copy_path, "_SUCCESS")):
+    if not _is_written(spark, copy_path):
         write_table(number_lines(spark, csv_path), copy_path)
     return copy_path
 
 
 def _publish_slowly(messages: DataFrame, topic: Topic, folder: str, pace: Pace) -> None:
-    """A stream can't take less than a file per batch, so the messages are first cut into small files."""
-    queue = FolderTopic(child(folder, "queue"), files_per_batch=1)
-    portions = queue.writer(messages).option("maxRecordsPerFile", pace.messages)
-    start_writer(portions, child(folder, "checkpoint")).awaitTermination()
-    writer = topic.writer(stream_files(messages.sparkSession, queue.path, ddl(REPLAYED_MESSAGES), 1))
-    query = start_writer(writer, child(folder, "queue-checkpoint"), pace.interval)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    """A stream can't take less than a file per batch, so the messages are cut into a file per interval.
+
+    They are queued in larger pages first. Cutting up a whole month at once would take millions of files.
+    """
+    spark, pages, portions = messages.sparkSession, child(folder, "pages"), child(folder, "portions")
+
+    def file_by_file(path: str) -> DataFrame:
+        return stream_files(spark, path, ddl(REPLAYED_MESSAGES), files_per_batch=1)
+
+    def publish_page(page: DataFrame, page_no: int) -> None:
+        cut_page = child(portions, f"page-{page_no}")
+        if not _is_written(spark, cut_page):
+            page.write.mode("overwrite").option("maxRecordsPerFile", pace.messages).parquet(cut_page)
+        query = topic.publish(file_by_file(child(portions, "page-*")), child(folder, "checkpoint"), pace.interval)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    paging = {"path": pages, "maxRecordsPerFile": pace.messages * INTERVALS_PER_PAGE}
+    start_writer(messages.writeStream.format("parquet").options(**paging), child(folder, "queued")).awaitTermination()
+    start_writer(file_by_file(pages).writeStream.foreachBatch(publish_page), child(folder, "sent")).awaitTermination()
 
 
 def train_replay_and_price(spark: SparkSession, csv_path: str, folder: str) -> DataFrame:

@@ -6,18 +6,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cabmeter.session import session_settings
 from cabmeter.sources.files import child, read_json, write_json
 from cabmeter.streaming.sinks import Sink
-from cabmeter.streaming.topics import Topic
-
-
-def start_writer(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start a stream that runs a batch every ``interval``, or without one, ends when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+from cabmeter.streaming.topics import Topic, start_writer
 
 
 @dataclass(frozen=True)

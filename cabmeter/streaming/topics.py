@@ -8,10 +8,10 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabmeter.schemas import MESSAGES, ddl
-from cabmeter.sources.files import is_file
+from cabmeter.sources.files import is_file, pin
 
 # A backlog is worked off in steps of this size, each of them committed.
 BYTES_PER_BATCH = 256 * 2**30
@@ -31,8 +31,14 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The stream of ``message_id``, ``topic_partition``, ``sent_at`` and ``payload``."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of messages."""
+    def publish(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Start or resume publishing a stream of messages, as ``start_writer`` does."""
+
+
+def start_writer(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Start a stream that runs a batch every ``interval``, or without one, ends when it has caught up."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,7 +52,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files that appear in a folder. Publishing to it is exactly-once."""
+    """Messages as Parquet files that appear in a folder. One stream may publish to it, exactly-once."""
 
     path: str
     from_latest: bool = False
@@ -55,8 +61,10 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, ddl(MESSAGES), self.files_per_batch)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
+    def publish(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        # The file sink knows batches by number alone, and would skip those of a second publisher as done.
+        pin(messages.sparkSession, self.path, publisher=checkpoint)
+        return start_writer(messages.writeStream.format("parquet").option("path", self.path), checkpoint, interval)
 
 
 @dataclass(frozen=True)
@@ -83,10 +91,10 @@ class KafkaTopic:
             **self.options,
         }
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def publish(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         records = messages.select(F.col("payload").cast("binary").alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        return records.writeStream.format("kafka").options(**options)
+        return start_writer(records.writeStream.format("kafka").options(**options), checkpoint, interval)
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from cabmeter.models.linear import Penalty
 from cabmeter.models.store import load_model, read_penalty, write_penalty
+from cabmeter.operators.cleaning import MODEL
 from cabmeter.plans import conversion, daily_counts, fare_model, monthly_table
 from cabmeter.plans.analysis import analyze_usage
 from cabmeter.plans.distance_model import train_distance_model
@@ -211,6 +212,11 @@ class TestDailyCounts:
             offer(FEBRUARY, MARCH)
         assert offer() == self.EXPECTED
 
+    def test_other_bounds_cannot_be_mixed_into_a_summary(self, spark, tmp_path, offer):
+        offer(MARCH)
+        with pytest.raises(ValueError, match="amount between 0 and 1000"):
+            daily_counts.update_daily_counts(spark, str(tmp_path / "trips"), str(tmp_path / "summary"), MODEL)
+
 
 class TestZoneRevision:
     def test_merging_again_changes_nothing(self, spark, odd_dir, trips_path, tmp_path):

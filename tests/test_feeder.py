@@ -3,7 +3,11 @@
 import json
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from cabmeter.schemas import FILE_LINES
+from cabmeter.streaming import feeder
 from cabmeter.streaming.feeder import Pace, replay
 from cabmeter.streaming.topics import FolderTopic
 from tests.builders import HEADER, column, file_lines, with_index, write_rows
@@ -26,12 +30,32 @@ def test_a_restart_sends_only_the_new_lines(spark, tmp_path):
         assert payloads(spark, topic) == ["\n", "first\n", "second\n", "third\n", "x,y\n"]
 
 
-def test_the_pace_limits_each_batch_and_everything_is_delivered_once(spark, tmp_path):
-    texts = [f"line {number}" for number in range(7)]
+def test_a_second_feeder_or_another_mode_is_refused_rather_than_ignored(spark, odd_dir, tmp_path):
+    lines, topic = f"{odd_dir}/trip_csv_lines.parquet", FolderTopic(str(tmp_path / "topic"))
+    replay(spark, lines, topic, str(tmp_path / "first"))
+    for folder, pace in (("second", None), ("first", Pace(5))):
+        with pytest.raises(ValueError, match="use a new folder"):
+            replay(spark, lines, topic, str(tmp_path / folder), pace)
+
+
+class FailsOnItsSecondPage(FolderTopic):
+    def publish(self, messages, checkpoint, interval=None):
+        if Path(checkpoint).exists():
+            raise RuntimeError("made-up failure")
+        return super().publish(messages, checkpoint, interval)
+
+
+def test_the_pace_limits_each_batch_and_a_stop_neither_loses_nor_doubles_a_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeder, "INTERVALS_PER_PAGE", 2)
+    texts = [f"line {number:02}" for number in range(14)]
     csv, topic = tmp_path / "trips.csv", FolderTopic(str(tmp_path / "topic"))
     csv.write_text("\n".join([HEADER, *texts]))
+    folder, pace = str(tmp_path / "feeder"), Pace(3, "10 milliseconds")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        replay(spark, str(csv), FailsOnItsSecondPage(topic.path), folder, pace)
+    assert len(payloads(spark, topic)) == 6
     for _ in range(2):
-        replay(spark, str(csv), topic, str(tmp_path / "feeder"), Pace(3, "10 milliseconds"))
+        replay(spark, str(csv), topic, folder, pace)
     assert payloads(spark, topic) == [f"{text}\n" for text in texts]
     for batch in Path(topic.path, "_spark_metadata").glob("[0-9]*"):
         files = [json.loads(entry)["path"] for entry in batch.read_text().splitlines()[1:]]

@@ -123,6 +123,11 @@ def test_unseen_and_null_labels_add_nothing_and_a_null_number_gives_no_price(spa
     assert unpriced == [None, None]
 
 
+def test_a_model_that_learned_from_nothing_gives_no_price(spark, rows):
+    model = fit_model(rows.limit(0), FARE_SPEC)
+    assert column(score_trips(frame(spark, [trip()]), model), "prediction") == [None]
+
+
 @pytest.mark.parametrize(
     ("hours_and_miles", "is_unique"),
     [
