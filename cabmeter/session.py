@@ -15,17 +15,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task that writes a few partition folders keeps a file open in each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A year of daily sketches fits in a task's hash table, again without a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
+# For partitioned writes: a task keeps a file open in each of a few folders, instead of first sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+# This part of Spark warns of every path pattern with the stack trace of a missing file, and then reads it.
+_NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def build_session(app_name: str = "cabmeter", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Master, memory and parallelism are left to the cluster."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_NOISY_LOGGER, "ERROR")
+    return spark
 
 
 @contextmanager

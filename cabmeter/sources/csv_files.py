@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.schemas import DROPOFF, FILE_LINES, PICKUP, TRIPS, ddl
+from cabmeter.session import UNSORTED_WRITES, session_settings
 from cabmeter.sources.files import check_replaceable
 from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import read_table
@@ -36,15 +37,12 @@ def write_monthly_csv(trips: DataFrame, path: str) -> None:
     check_replaceable(trips.sparkSession, path)
     count = F.col("passenger_count")
     whole = count.try_cast("int")
-    (
-        trips.select(*TRIPS)
-        .withColumn("passenger_count", F.when(count == whole, whole.cast("string")).otherwise(count.cast("string")))
-        .write.mode("overwrite")
-        .options(**_EXPORT_OPTIONS, emptyValue="", partitionOverwriteMode="static")
-        .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
-        .partitionBy("file_month")
-        .csv(path)
+    passengers = F.when(count == whole, whole.cast("string")).otherwise(count.cast("string"))
+    writer = trips.select(*TRIPS).withColumn("passenger_count", passengers).write.options(
+        **_EXPORT_OPTIONS, emptyValue="", partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_CSV_FILE
     )
+    with session_settings(trips.sparkSession, UNSORTED_WRITES):
+        writer.mode("overwrite").partitionBy("file_month").csv(path)
 
 
 def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:

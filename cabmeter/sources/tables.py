@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabmeter.schemas import ddl
+from cabmeter.session import UNSORTED_WRITES, session_settings
 from cabmeter.sources.files import check_replaceable
 from cabmeter.sources.routed import OUTCOME, accepted
 
@@ -101,9 +102,7 @@ def _checked_scan(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     return spark.read.schema(schema).parquet(path).where(F.coalesce(*checks, F.lit(True)))
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: bool = True
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: bool = True) -> DataFrame:
     """Write rows as a Parquet folder and return them as read back.
 
     The rows aren't shuffled: each task writes its own share of a partition, so a large month or set
@@ -111,9 +110,7 @@ def write_table(
     """
     if overwrite:
         check_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite" if overwrite else "errorifexists")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return read_like(rows, path)
+    return _write(rows, path, partition_by, "overwrite" if overwrite else "errorifexists", replaces="static")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
@@ -121,14 +118,14 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
     Spark stages the new files and moves them in only after every task has succeeded.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_like(rows, path)
+    return _write(rows, path, partition_by, "overwrite", replaces="dynamic")
 
 
-def read_like(rows: DataFrame, path: str) -> DataFrame:
-    """Read a Parquet folder that has the columns of ``rows``. It may be empty."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, replaces: str) -> DataFrame:
+    spark = rows.sparkSession
+    with session_settings(spark, UNSORTED_WRITES if partition_by else {}):
+        rows.write.mode(mode).option("partitionOverwriteMode", replaces).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabmeter.session import session_settings
+from cabmeter.session import UNSORTED_WRITES, session_settings
 from cabmeter.sources.files import child, read_json, write_json
 from cabmeter.streaming.sinks import Sink
 from cabmeter.streaming.topics import Topic, start_writer
@@ -47,5 +47,5 @@ class StreamJob:
         rows = self.transform(messages)
         writer = self.sink.writer(rows.withColumn("run_no", F.lit(run_no)) if self.numbers_runs else rows)
         # A stream takes a copy of the session's settings when it starts.
-        with session_settings(messages.sparkSession, self.settings):
+        with session_settings(messages.sparkSession, {**UNSORTED_WRITES, **self.settings}):
             return start_writer(writer, self.sink.checkpoint, interval)

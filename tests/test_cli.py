@@ -11,7 +11,9 @@ from cabmeter.models.linear import Penalty
 from cabmeter.models.store import load_model
 from cabmeter.queries.by_name import QUERIES
 from cabmeter.sources.routed import accepted
+from cabmeter.sources.trips import read_trips
 from tests.builders import column, random_trips, trip, write_rows
+from tests.comparison import assert_same_rows
 
 README = (Path(__file__).parent.parent / "README.md").read_text()
 
@@ -55,6 +57,14 @@ def test_exported_files_can_be_learned_from_replayed_and_priced(spark, tmp_path)
     assert sorted(column(prices, "trip_distance")) == sorted(each["trip_distance"] for each in trips)
 
 
+def test_the_archived_feed_can_be_compacted_and_learned_from(spark, odd_dir, tmp_path):
+    run(f"stream archive {odd_dir}/trip_messages.parquet {tmp_path}/archive")
+    run(f"store-by-month {tmp_path}/archive/table {tmp_path}/compact")
+    assert_same_rows(read_trips(spark, f"{tmp_path}/compact"), read_trips(spark, f"{tmp_path}/archive/table"))
+    run(f"refresh {tmp_path}/archive/table {tmp_path}/daily monday")
+    assert load_model(spark, f"{tmp_path}/daily/model").fit.train_rows > 100
+
+
 def test_cleaning_options_change_the_profile(tmp_path, odd_dir, capsys):
     trips = [trip(), trip("2024-05-01 08:00", total_amount=7), trip("2024-05-02 08:00", total_amount=9)]
     statement = "SELECT get_weekday(pickup_date), parse_payment_type(payment_type), total_amount FROM cleaned"
