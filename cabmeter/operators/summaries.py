@@ -101,13 +101,19 @@ def estimate_quantiles(
     )
 
 
+def _correlation(first: str, second: str) -> Column:
+    """Spark's ``corr`` fails on a constant column in ANSI mode, even inside a condition."""
+    coefficient = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return F.when(varies(first) & varies(second), coefficient)
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of columns; null where one of the two is constant."""
     entries = (
         [
             F.lit(first).alias("column_a"),
             F.lit(second).alias("column_b"),
-            F.when(varies(first) & varies(second), F.corr(first, second)).alias("correlation"),
+            _correlation(first, second).alias("correlation"),
             F.count("*").alias("trips"),
         ]
         for first, second in combinations(columns, 2)

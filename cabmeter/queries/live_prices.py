@@ -130,7 +130,9 @@ FROM (SELECT 1) LEFT JOIN {hour_and_distance_fit(f"{MESSAGE_TRIPS} WHERE {IS_PRI
 def demand_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's price, raised or lowered by the demand and supply forecast for its zone and hour.
 
-    The weekly pattern is learned only from the trips before the feed's first day.
+    ``adjusted_price`` is the model's ``base_price`` times a ``multiplier``, which follows from the expected
+    pickups (``forecast_demand``) and dropoffs (``forecast_supply``). The weekly pattern behind those is
+    learned only from the trips before the feed's first day.
     """
     feed_start = messages_in(spark, data_dir).agg(F.to_date(F.min("sent_at"))).first()[0] or date.today()
     pattern = scratch_folder(spark, "weekly-pattern")

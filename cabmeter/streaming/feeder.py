@@ -28,6 +28,10 @@ class Pace:
     messages: int
     interval: str = "1 second"
 
+    def __post_init__(self) -> None:
+        if self.messages < 1:
+            raise ValueError(f"A pace must allow at least one message: {self}")
+
 
 def lines_as_messages(lines: DataFrame, indexed: DataFrame) -> DataFrame:
     """A message for every line below a header: the line without its row index, and a line feed."""

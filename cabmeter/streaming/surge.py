@@ -43,6 +43,10 @@ class SurgePolicy:
     lowest: float = 0.8
     highest: float = 2.0
 
+    def __post_init__(self) -> None:
+        if not (self.inertia > 0 and 0 < self.lowest <= 1 <= self.highest):
+            raise ValueError(f"inertia must be positive, and the limits must lie on both sides of 1: {self}")
+
     def forecast(self, side: str) -> Column:
         """This hour's expected ``pickups`` or ``dropoffs``."""
         usual, usual_before, live = map(F.zeroifnull, (f"usual_{side}", f"usual_{side}_before", side))

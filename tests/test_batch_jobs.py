@@ -17,7 +17,7 @@ from cabmeter.plans.price_model import publish_monthly_versions, train_from_csv
 from cabmeter.plans.refresh import RefreshFolder, refresh
 from cabmeter.plans.zone_lookup import revise_zones
 from cabmeter.queries import profiling, quality, usage
-from cabmeter.schemas import DELIVERIES, PICKUP, ZONES
+from cabmeter.schemas import DELIVERIES, PICKUP, TRIP_FIELDS, ZONES
 from cabmeter.sources.routed import quarantined
 from cabmeter.sources.trips import read_trips, read_zones
 from tests.builders import HEADER, ZONE_ROWS, column, line, line_of, random_trips, trip, write_rows
@@ -212,6 +212,15 @@ class TestDailyCounts:
             offer(FEBRUARY, MARCH)
         assert offer() == self.EXPECTED
 
+    @pytest.mark.parametrize("layout", ["file_month={}/trips.parquet", "trips_{:%Y-%m}.parquet"])
+    def test_a_loaded_file_is_not_read_again(self, tmp_path, offer, layout):
+        february, march = (tmp_path / "trips" / layout.format(month) for month in (FEBRUARY, MARCH))
+        write_rows(march, self.FILES[MARCH], TRIP_FIELDS)
+        offer()
+        march.write_text("made unreadable for this test")
+        write_rows(february, self.FILES[FEBRUARY], TRIP_FIELDS)
+        assert offer() == self.EXPECTED
+
     def test_other_bounds_cannot_be_mixed_into_a_summary(self, spark, tmp_path, offer):
         offer(MARCH)
         with pytest.raises(ValueError, match="amount between 0 and 1000"):

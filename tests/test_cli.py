@@ -100,3 +100,17 @@ def test_stored_reports_and_quarantines_can_be_shown(odd_dir, tmp_path, capsys):
 def test_faulty_input_ends_with_a_message(tmp_path, command, message):
     with pytest.raises(SystemExit, match=message):
         run(command.format(folder=tmp_path))
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "replay lines topic feeder --pace 0",
+        "fit-on-all trips model fare --penalty 2,0.1",
+        "fit-on-all trips model weather",
+        "stream price-by-demand topic sink model pattern zones --policy 0.5,0",
+    ],
+)
+def test_impossible_options_are_refused_before_any_work(command):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(command.split())

@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from cabmeter.functions.times import WEEKDAYS
-from cabmeter.models.distance_lines import quote_distances
-from cabmeter.operators import catalog, quality, routes, usage
+from cabmeter.models.distance_lines import lines_per_zone, quote_distances
+from cabmeter.operators import catalog, quality, routes, summaries, usage
 from cabmeter.operators.cleaning import ANALYSIS, DISTANCE, MODEL, PROFILES, STREAM, Bounds, clean, failed_rules
 from cabmeter.schemas import ZONES
 from tests.builders import ZONE_ROWS, at, column, frame, random_trips, trip
@@ -93,3 +93,19 @@ def test_quotes_are_for_the_callers_distances_and_need_a_line(spark):
     assert column(quote_distances(frame(spark, on_a_line), [0, 10]), "prediction") == pytest.approx([3, 23])
     one_distance = [trip(trip_distance=0.1, total_amount=total) for total in (5, 6, 8)]
     assert column(quote_distances(frame(spark, one_distance), [1]), "prediction") == [None]
+
+
+def test_a_constant_column_has_no_correlation(spark):
+    trips = frame(spark, [trip(trip_distance=miles, total_amount=9 - miles, extra=0.1) for miles in (1, 2, 5)])
+    pairs = summaries.correlations(trips, ["trip_distance", "total_amount", "extra"])
+    assert column(pairs, "correlation") == [pytest.approx(-1), None, None]
+
+
+def test_a_zone_needs_two_distances_for_a_line_and_two_totals_for_its_r2(spark):
+    trips = [
+        *(trip(pulocationid=1, trip_distance=0.1, total_amount=total) for total in (5, 6, 8)),
+        *(trip(pulocationid=2, trip_distance=miles, total_amount=10.1) for miles in (1, 2, 5)),
+    ]
+    one_distance, one_total = sorted(lines_per_zone(frame(spark, trips), frame(spark, ZONE_ROWS, ZONES)).collect())
+    assert one_distance[-3:] == (None, None, None)
+    assert one_total[-3:] == (pytest.approx(10.1), pytest.approx(0), None)
