@@ -3,7 +3,7 @@
 Each layer uses only the ones listed before it:
 
 - ``functions``: column expressions.
-- ``sources``: schemas, readers and writers.
+- ``sources``: readers and writers.
 - ``operators``: functions from DataFrames to DataFrames.
 - ``models``: training, tuning, storing and applying linear models.
 - ``plans``: batch jobs that read and write paths.

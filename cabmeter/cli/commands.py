@@ -91,8 +91,6 @@ def _run_batch(spark: SparkSession, given: Namespace) -> None:
 
 def _run_stream(spark: SparkSession, given: Namespace) -> None:
     job = given.job(**arguments_for(given.job, given))
-    if given.number_runs:
-        job = job.with_run_numbers()
     job.start(spark, topic_at(given.topic, given.from_latest), given.interval).awaitTermination()
 
 
@@ -120,7 +118,6 @@ def build_parser() -> ArgumentParser:
         stream.add_argument("topic", help=TOPIC_HELP)
         add_arguments(stream, job)
         stream.add_argument("--from-latest", action="store_true", help="skip the backlog on the first start")
-        stream.add_argument("--number-runs", action="store_true", help="note which start wrote each row")
         stream.add_argument("--interval", help="such as '10 seconds'; without it, the job ends when it has caught up")
         stream.set_defaults(run=_run_stream)
     return parser

@@ -1,7 +1,7 @@
-"""Quantiles from KLL sketches (Karnin, Lang and Liberty, 2016), which are small and merge in any order.
+"""Estimates from sketches, which are small and merge in any order.
 
-A sketch of size k is exact for up to k values. Beyond that it gives a value of the input whose rank is off
-by less than 3/k of the values, 99 times in 100.
+Quantiles come from KLL sketches (Karnin, Lang and Liberty, 2016). One of size k is exact for up to k values.
+Beyond that it gives a value of the input whose rank is off by less than 3/k of the values, 99 times in 100.
 """
 
 from pyspark.sql import Column
@@ -26,3 +26,9 @@ def value_count(sketch: Column) -> Column:
 def quantiles(sketch: Column, *probabilities: float) -> Column:
     """An array with a sketch's quantile for each probability; null for a sketch without values."""
     return F.when(value_count(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(probabilities))))
+
+
+def distinct_count(hll_sketch: Column) -> Column:
+    """The estimate of a HyperLogLog sketch, as a function of its set of values alone."""
+    # A sketch keeps a running estimate that depends on the order of its values. A union discards that one.
+    return F.hll_sketch_estimate(F.hll_union(hll_sketch, hll_sketch))

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.sketches import quantile_sketch, quantiles
+from cabmeter.functions.sketches import distinct_count, quantile_sketch, quantiles
 from cabmeter.functions.times import HOURS_PER_WEEK, hour_of_week, month_text, name_of_weekday
 from cabmeter.operators.cleaning import year_span
 from cabmeter.operators.usage import trip_count
@@ -120,13 +120,11 @@ def routes_served(trips: DataFrame, precision: int = 14) -> DataFrame:
         .groupBy(F.to_date(PICKUP).alias("day"))
         .agg(trip_count(), F.hll_sketch_agg(F.xxhash64(*ROUTE), precision).alias("sketch"))
     )
-    periods = F.create_map(
-        F.lit("day"), F.col("day").cast("string"),
-        F.lit("month"), month_text(F.col("day")),
-        F.lit("year"), F.year("day").cast("string"),
-    )
+    day = F.col("day")
+    periods = {"day": day.cast("string"), "month": month_text(day), "year": F.year(day).cast("string")}
     return (
-        days.select(F.explode(periods).alias("grain", "period"), "trips", "sketch")
+        days.withColumns(periods)
+        .unpivot(["trips", "sketch"], list(periods), "grain", "period")
         .groupBy("grain", "period")
-        .agg(F.sum("trips").alias("trips"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("routes"))
+        .agg(F.sum("trips").alias("trips"), distinct_count(F.hll_union_agg("sketch")).alias("routes"))
     )

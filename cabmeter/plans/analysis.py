@@ -19,7 +19,7 @@ from cabmeter.sources.trips import read_trips, read_zones
 def analyze_usage(
     spark: SparkSession, trips_path: str, zones_path: str, output: str, profile: CleaningProfile = ANALYSIS
 ) -> dict[str, DataFrame]:
-    """Write each report to a folder of its name under ``output``, and return them as read back.
+    """Store the usage reports and column summaries, each in a folder under ``output``, and return them.
 
     The raw, joined and cleaned trips stay registered for SQL, for the questions that the reports raise.
     Most reports come from one small digest, so they run side by side to keep the cluster busy.

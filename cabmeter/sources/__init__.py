@@ -1 +1 @@
-"""Schemas, readers and writers. Paths may lie on any file system that Spark can reach."""
+"""Readers and writers. Paths may lie on any file system that Spark can reach."""

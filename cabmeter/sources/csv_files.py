@@ -58,7 +58,7 @@ def read_csv_lines(spark: SparkSession, path: str, columns: Mapping[str, str] =
     return number_lines(spark, path).select(*columns) if is_csv(path) else read_table(spark, path, columns)
 
 
-def number_lines(spark: SparkSession, path: str) -> DataFrame:
+def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     A large file is read by many tasks. Each gives the lines of its block consecutive serial numbers, and

@@ -9,7 +9,7 @@ from cabmeter.operators.parsing import indexed_files, trip_lines
 from cabmeter.plans.price_model import train_from_csv
 from cabmeter.schemas import FILE_LINES, MESSAGES, ddl
 from cabmeter.sources.csv_files import is_csv, number_lines
-from cabmeter.sources.files import child, exists, pin
+from cabmeter.sources.files import child, exists, matching_paths, pin, read_json, write_json
 from cabmeter.sources.tables import read_table, write_table
 from cabmeter.streaming.pricing import pricing_job
 from cabmeter.streaming.topics import FolderTopic, Topic, start_writer, stream_files
@@ -48,10 +48,10 @@ def lines_as_messages(lines: DataFrame, indexed: DataFrame) -> DataFrame:
 def replay(spark: SparkSession, csv_path: str, topic: Topic, folder: str, pace: Pace | None = None) -> None:
     """Publish the lines that no earlier call with this ``folder`` has sent, and return when all are out.
 
-    ``csv_path`` is a table of numbered lines, which may grow between calls, or a fixed set of CSV files.
+    ``csv_path`` names CSV files or a table of their numbered lines. Files may be added between calls.
     """
-    pin(spark, folder, paced=pace is not None)
-    lines_path = _as_line_table(spark, csv_path, child(folder, "lines"))
+    lines_path = _copy_new_files(spark, csv_path, child(folder, "lines")) if is_csv(csv_path) else csv_path
+    pin(spark, folder, lines=lines_path, paced=pace is not None)
     lines = stream_files(spark, lines_path, ddl(FILE_LINES))
     messages = lines_as_messages(lines, indexed_files(read_table(spark, lines_path, FILE_LINES)))
     if pace is None:
@@ -60,16 +60,16 @@ def replay(spark: SparkSession, csv_path: str, topic: Topic, folder: str, pace:
         _publish_slowly(messages, topic, folder, pace)
 
 
-def _is_written(spark: SparkSession, table: str) -> bool:
-    return exists(spark, child(table, "_SUCCESS"))
-
-
-def _as_line_table(spark: SparkSession, csv_path: str, copy_path: str) -> str:
-    if not is_csv(csv_path):
-        return csv_path
-    if not _is_written(spark, copy_path):
-        write_table(number_lines(spark, csv_path), copy_path)
-    return copy_path
+def _copy_new_files(spark: SparkSession, pattern: str, folder: str) -> str:
+    """Add the CSV files that no earlier call has seen to a table of numbered lines, and return its path."""
+    files, ledger = matching_paths(spark, pattern), child(folder, "_copies.json")
+    if not files:
+        raise FileNotFoundError(f"No file matches {pattern}")
+    copies = read_json(spark, ledger) or []
+    if new_files := sorted(set(files).difference(*copies)):
+        write_table(number_lines(spark, new_files), child(folder, f"copy-{len(copies)}"))
+        write_json(spark, ledger, [*copies, new_files])
+    return child(folder, "copy-*")
 
 
 def _publish_slowly(messages: DataFrame, topic: Topic, folder: str, pace: Pace) -> None:
@@ -84,7 +84,7 @@ def _publish_slowly(messages: DataFrame, topic: Topic, folder: str, pace: Pace)
 
     def publish_page(page: DataFrame, page_no: int) -> None:
         cut_page = child(portions, f"page-{page_no}")
-        if not _is_written(spark, cut_page):
+        if not exists(spark, child(cut_page, "_SUCCESS")):
             page.write.mode("overwrite").option("maxRecordsPerFile", pace.messages).parquet(cut_page)
         query = topic.publish(file_by_file(child(portions, "page-*")), child(folder, "checkpoint"), pace.interval)
         try:

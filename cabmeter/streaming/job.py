@@ -1,8 +1,7 @@
 """Running a transformation of the trip feed into a sink."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
-from typing import Self
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +15,15 @@ from cabmeter.streaming.topics import Topic, start_writer
 
 @dataclass(frozen=True)
 class StreamJob:
-    """What to do with the messages, where the result goes, and any SQL settings for just this stream."""
+    """What to do with the messages, where the result goes, and any SQL settings for just this stream.
+
+    With ``number_runs``, a column ``run_no`` tells which start of the job, from 1, wrote each row.
+    """
 
     transform: Callable[[DataFrame], DataFrame]
     sink: Sink
     settings: Mapping[str, str] = field(default_factory=dict)
-    numbers_runs: bool = False
-
-    def with_run_numbers(self) -> Self:
-        """The same job, with a column ``run_no`` that tells which start, from 1, wrote each row."""
-        return replace(self, numbers_runs=True)
+    number_runs: bool = False
 
     def start(self, spark: SparkSession, topic: Topic, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. With an ``interval`` such as ``"10 seconds"``, it runs until stopped."""
@@ -45,7 +43,7 @@ class StreamJob:
 
     def _run(self, messages: DataFrame, run_no: int, interval: str | None) -> StreamingQuery:
         rows = self.transform(messages)
-        writer = self.sink.writer(rows.withColumn("run_no", F.lit(run_no)) if self.numbers_runs else rows)
+        writer = self.sink.writer(rows.withColumn("run_no", F.lit(run_no)) if self.number_runs else rows)
         # A stream takes a copy of the session's settings when it starts.
         with session_settings(messages.sparkSession, {**UNSORTED_WRITES, **self.settings}):
             return start_writer(writer, self.sink.checkpoint, interval)

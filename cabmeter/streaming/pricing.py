@@ -103,10 +103,14 @@ def quarantine_job(folder: str) -> StreamJob:
     return StreamJob(unpriceable_messages, AppendSink(folder, partition_by=()))
 
 
-def pricing_job(folder: str, model_path: str, to_console: bool = False) -> StreamJob:
-    """Price the feed by hour and distance. With ``to_console``, only the quarantine goes to the folder."""
+def pricing_job(folder: str, model_path: str, to_console: bool = False, number_runs: bool = False) -> StreamJob:
+    """Price the feed by hour and distance.
+
+    With ``to_console``, only the quarantine goes to the folder. With ``number_runs``, each row notes which
+    start of the job wrote it.
+    """
     sink = console_sink(folder) if to_console else AppendSink(folder)
-    return StreamJob(with_saved_model(price_messages, model_path, PRICE_SPEC), sink)
+    return StreamJob(with_saved_model(price_messages, model_path, PRICE_SPEC), sink, number_runs=number_runs)
 
 
 def fare_model_job(folder: str, model_path: str) -> StreamJob:

@@ -30,6 +30,16 @@ def test_a_restart_sends_only_the_new_lines(spark, tmp_path):
         assert payloads(spark, topic) == ["\n", "first\n", "second\n", "third\n", "x,y\n"]
 
 
+def test_next_months_file_is_sent_after_the_first(spark, tmp_path):
+    pattern, topic = f"{tmp_path}/*.csv", FolderTopic(str(tmp_path / "topic"))
+    with pytest.raises(FileNotFoundError, match="No file matches"):
+        replay(spark, pattern, topic, str(tmp_path / "feeder"))
+    for name, lines in (("january", [HEADER, "first"]), ("february", with_index(["second"]))):
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+        replay(spark, pattern, topic, str(tmp_path / "feeder"))
+    assert payloads(spark, topic) == ["first\n", "second\n"]
+
+
 def test_a_second_feeder_or_another_mode_is_refused_rather_than_ignored(spark, odd_dir, tmp_path):
     lines, topic = f"{odd_dir}/trip_csv_lines.parquet", FolderTopic(str(tmp_path / "topic"))
     replay(spark, lines, topic, str(tmp_path / "first"))

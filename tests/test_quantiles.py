@@ -7,12 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cabmeter.operators.cleaning import clean
 from cabmeter.operators.medians import describe_groups
-from cabmeter.operators.routes import route_fare_guide
+from cabmeter.operators.routes import route_fare_guide, routes_served
 from cabmeter.queries import places, profiling
+from cabmeter.queries.folder import trips_in
 from cabmeter.queries.sql_parts import CLEAN_TRIPS
 from tests.builders import frame
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 ROUTE = ["pulocationid", "dolocationid"]
 
@@ -95,3 +97,9 @@ def test_served_routes_are_close_to_their_exact_count(spark, sketched_dir):
     for row in estimates:
         count, distinct = exact[row.grain, row.period]
         assert (row.trips, row.routes) == (count, pytest.approx(distinct, rel=0.05, abs=3))
+
+
+def test_served_routes_do_not_change_when_trips_are_repeated_or_reordered(spark, large_dir):
+    trips = clean(trips_in(spark, large_dir))
+    once, twice = (routes_served(rows).drop("trips") for rows in (trips, trips.union(trips).repartition(7)))
+    assert_same_rows(twice, once)

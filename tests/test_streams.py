@@ -123,7 +123,7 @@ def test_each_distinct_line_is_passed_on_with_a_message_that_carried_it(spark, e
 
 
 def test_the_backlog_is_skipped_on_the_first_start_only(spark, models, topic, sink):
-    job, latest = pricing.pricing_job(sink, models["price"]).with_run_numbers(), topic_at(topic.path, from_latest=True)
+    job, latest = pricing.pricing_job(sink, models["price"], number_runs=True), topic_at(topic.path, from_latest=True)
     publish(topic, [message(1, line()), message(2, "")])
     running = job.start(spark, latest, interval="50 milliseconds")
     try:
