@@ -34,7 +34,7 @@ def write_monthly_csv(trips: DataFrame, path: str) -> None:
 
     A whole number of passengers is written without a fraction, as the trainer and the feed expect it.
     """
-    check_replaceable(trips.sparkSession, path)
+    check_replaceable(path, trips)
     count = F.col("passenger_count")
     whole = count.try_cast("int")
     passengers = F.when(count == whole, whole.cast("string")).otherwise(count.cast("string"))

@@ -3,10 +3,11 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -37,17 +38,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` unless a path is free or holds nothing but a table as Spark writes it.
+def check_replaceable(path: str, rows: DataFrame) -> None:
+    """Raise ``FileExistsError`` unless a path is free, or holds just a table that the rows don't come from.
 
     Spark empties a folder before it writes there, so a mistyped output path would cost whatever it held.
     """
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(rows.sparkSession, path)
     if not file_system.exists(location):
         return
-    table_entries = file_system.globStatus(location.suffix("/{_*,.*,part-*,*=*}")) or ()
-    if len(table_entries) < len(file_system.listStatus(location)):
+    table_entries = len(file_system.globStatus(location.suffix("/{_*,.*,part-*,*=*}")) or ())
+    if table_entries < len(file_system.listStatus(location)):
         raise FileExistsError(f"{path} holds something other than a table, so it isn't replaced")
+    folder = child(_plain(file_system.makeQualified(location).toUri().toString()), "")
+    if table_entries and any(_plain(file).startswith(folder) for file in rows.inputFiles()):
+        raise FileExistsError(f"{path} holds the job's own input, so it isn't replaced")
+
+
+def _plain(uri: str) -> str:
+    """A URI in one spelling, whether it came as ``file:/a%20b`` or as ``file:///a%20b``."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

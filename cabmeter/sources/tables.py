@@ -109,7 +109,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), ov
     is spread over as many tasks as read it.
     """
     if overwrite:
-        check_replaceable(rows.sparkSession, path)
+        check_replaceable(path, rows)
     return _write(rows, path, partition_by, "overwrite" if overwrite else "errorifexists", replaces="static")
 
 

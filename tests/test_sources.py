@@ -100,6 +100,17 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("write", [write_table, write_monthly_csv])
+def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_path, write):
+    table = str(tmp_path / "my trips")
+    trips = write_table(frame(spark, [trip()]), table, ["file_month"])
+    with pytest.raises(FileExistsError, match="input"):
+        write(trips, f"{table}/")
+    assert trips.count() == 1
+    for _ in range(2):
+        write(trips, table.removesuffix("s"))
+
+
 def test_control_files_are_replaced_whole(spark, tmp_path):
     path = str(tmp_path / "folder" / "state.json")
     assert files.read_json(spark, path) is None
