@@ -34,6 +34,16 @@ def build_session(app_name: str = "cabmeter", settings: Mapping[str, str] | None
     return spark
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one, on the same cluster, with settings that no other job gets to see."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    return own
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the earlier ones back."""

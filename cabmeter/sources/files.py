@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -26,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return _plain(file_system.makeQualified(location).toUri().toString())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file."""
     file_system, location = _locate(spark, path)
@@ -49,7 +57,7 @@ def check_replaceable(path: str, rows: DataFrame) -> None:
     table_entries = len(file_system.globStatus(location.suffix("/{_*,.*,part-*,*=*}")) or ())
     if table_entries < len(file_system.listStatus(location)):
         raise FileExistsError(f"{path} holds something other than a table, so it isn't replaced")
-    folder = child(_plain(file_system.makeQualified(location).toUri().toString()), "")
+    folder = child(full_uri(rows.sparkSession, path), "")
     if table_entries and any(_plain(file).startswith(folder) for file in rows.inputFiles()):
         raise FileExistsError(f"{path} holds the job's own input, so it isn't replaced")
 
@@ -69,6 +77,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that goes away at the end of a ``with`` block."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file. Raises ``FileNotFoundError`` if there is none."""
     file_system, location = _locate(spark, path)
@@ -85,13 +105,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a UTF-8 file in one step."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file in one step: it gets its name only when it is complete, so no reader sees a part."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _locate(spark, path)
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.exists(location) and file_system.rename(draft, location):

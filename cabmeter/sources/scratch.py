@@ -1,27 +1,37 @@
 """Working space on shared storage, which survives the loss of an executor."""
 
+import re
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.sources.files import child, make_temporary_folder
+from cabmeter.sources.files import child, make_temporary_folder, temporary_folder
 from cabmeter.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application.
 
-    Only a local session may leave the setting out; it then works in the machine's temporary folder.
+    Only a session of one process may leave the setting out; it then works in the machine's temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = f"file://{tempfile.gettempdir()}"
-    return make_temporary_folder(spark, shared, f"cabmeter-{purpose}")
+    return make_temporary_folder(spark, _shared_folder(spark), f"cabmeter-{purpose}")
+
+
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, but freed at the end of a ``with`` block."""
+    return temporary_folder(spark, _shared_folder(spark), f"cabmeter-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
