@@ -1,0 +1,47 @@
+"""Tables that stay where they are while other rows are shuffled to them, and shuffles that are freed early."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabmeter.session import own_session
+from cabmeter.sources.files import full_uri
+
+# Spark's limit for the buckets of one table.
+MAX_BUCKETS = 100_000
+
+# A job's shuffle files go when it ends, not when the application happens to collect its garbage.
+_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def _new_name() -> str:
+    return f"cabmeter_{uuid.uuid4().hex}"
+
+
+def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Store rows of compressed values, bucketed by a key. The catalog keeps no entry for them."""
+    name, spark = _new_name(), rows.sparkSession
+    writer = rows.write.bucketBy(min(buckets, MAX_BUCKETS), key)
+    writer.saveAsTable(name, format="parquet", path=full_uri(spark, path), compression="none")
+    spark.sql(f"DROP TABLE {name}")
+
+
+def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """What ``write_buckets`` stored. Grouping or joining it by its key doesn't shuffle it."""
+    name, location = _new_name(), full_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"USING parquet CLUSTERED BY ({key}) INTO {min(buckets, MAX_BUCKETS)} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION '{location}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def with_early_cleanup(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, for a chain of jobs that each store their result."""
+    name, spark = _new_name(), rows.sparkSession
+    rows.createGlobalTempView(name)
+    try:
+        return own_session(spark, _EARLY_CLEANUP).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
