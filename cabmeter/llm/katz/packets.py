@@ -1,0 +1,158 @@
+"""Many n-grams, or answers about them, as one compressed value.
+
+A shuffled row per n-gram would cost many times the text that it came from. Instead, a sender deals its distinct n-grams
+out by hash and sends each part of the table one packet. A frequent n-gram is in a packet only once, so no part is hot.
+"""
+
+import struct
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import zstandard
+
+# A letter carries a packet to a part of the table or to a block of text, and says which of those sent it.
+LETTER = "address long, sender long, packet binary"
+
+_LETTER = pa.schema({"address": pa.int64(), "sender": pa.int64(), "packet": pa.binary()})
+
+# Whole numbers are stored in three bytes. This value stands for a larger one, which follows in full.
+_ESCAPE = 2**24 - 1
+
+# The numbers of entries, of rows of words, of rows of counts and of rows of reals.
+_HEADER = struct.Struct("<IBBB")
+
+_MATCHING, _DEALING = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
+
+@dataclass(frozen=True)
+class Entries:
+    """Columns of equal length: n-grams, whole numbers and reals. Any of the three may have no rows."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    reals: np.ndarray
+
+
+def pack(grams: Iterable[np.ndarray] = (), counts: Iterable[np.ndarray] = (), reals: Iterable[np.ndarray] = ()) -> bytes:
+    """Compress rows of numbers. First words are stored as differences, and each byte of a number with its like."""
+    grams, counts, reals = list(grams), list(counts), list(reals)
+    size = len((grams + counts + reals)[0])
+    whole = np.array(grams + counts, np.uint64).reshape(len(grams) + len(counts), size)
+    short = np.minimum(whole, np.uint64(_ESCAPE)).astype("<u4")
+    large = whole[short == _ESCAPE]
+    if grams:
+        short[0, 1:] = np.diff(short[0])
+    planes = short.view(np.uint8).reshape(len(short), size, 4)[:, :, :3].transpose(0, 2, 1).reshape(3 * len(short), size)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size + 8 * (len(large) + len(reals) * size))
+    chunks = [_HEADER.pack(size, len(grams), len(counts), len(reals))]
+    for section in (*planes, large, *reals):
+        chunks += stream.compress(section.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join((*chunks, stream.flush()))
+
+
+def unpack(packet: bytes) -> Entries:
+    """What ``pack`` was given."""
+    size, order, counts, reals = _HEADER.unpack_from(packet)
+    content = np.frombuffer(zstandard.decompress(memoryview(packet)[_HEADER.size :]), np.uint8)
+    planes, large, floats = np.split(content, [3 * (order + counts) * size, len(content) - 8 * reals * size])
+    low, middle, high = planes.reshape(order + counts, 3, size).astype(np.uint32).transpose(1, 0, 2)
+    short = low | middle << 8 | high << 16
+    if order:
+        short[0] = np.cumsum(short[0], dtype=np.uint32) & _ESCAPE
+    whole = short.astype(np.uint64)
+    whole[short == _ESCAPE] = large.view(np.uint64)
+    return Entries(whole[:order], whole[order:].view(np.int64), floats.view(np.float64).reshape(reals, size))
+
+
+def unpack_all(letters: pa.Table) -> Entries:
+    """The entries of some letters' packets, in the order of their senders."""
+    order = np.argsort(letters["sender"].to_numpy(), kind="stable")
+    entries = [unpack(letters["packet"][int(place)].as_py()) for place in order]
+    return Entries(*(np.concatenate([getattr(part, name) for part in entries], axis=1) for name in vars(entries[0])))
+
+
+def letters(sent: Iterable[tuple[int, int, bytes]]) -> pa.Table:
+    """Addresses, senders and packets as a table."""
+    return pa.Table.from_pylist([dict(zip(_LETTER.names, letter)) for letter in sent], _LETTER)
+
+
+def _hash(grams: np.ndarray, multiplier: np.uint64) -> np.ndarray:
+    hashes = np.ones(grams.shape[1], np.uint64)
+    for words in grams:
+        hashes += words
+        hashes *= multiplier
+        hashes ^= hashes >> np.uint64(32)
+    return hashes * multiplier
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """Hashes by which n-grams are told apart. They need to be unique only within one block or part."""
+    return _hash(grams, _MATCHING)
+
+
+class Routing:
+    """The distinct ones of some n-grams, in the order in which they are sent, and the ``slots`` of the given ones.
+
+    The order follows from the n-grams alone, so answers needn't repeat them: the asker works it out again.
+    """
+
+    def __init__(self, grams: np.ndarray, parts: int):
+        keys = keys_of(grams)
+        by_key = np.argsort(keys)
+        is_new = np.ones(len(keys), bool)
+        is_new[1:] = np.diff(keys[by_key]) != 0
+        firsts = by_key[is_new]
+
+        # Sort by part, then by first word, in one number whose lowest bits say which n-gram it is.
+        place_bits = len(firsts).bit_length()
+        word_bits = min(24, 63 - place_bits - parts.bit_length())
+        part = (_hash(grams, _DEALING) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        rank = (part << np.uint64(word_bits) | np.minimum(grams[0], np.uint64(2**word_bits - 1))).view(np.int64)
+        ranks = np.sort(rank[firsts] << place_bits | np.arange(len(firsts)))
+        layout = ranks & 2**place_bits - 1
+
+        slot_of_first = np.empty(len(firsts), np.int32)
+        slot_of_first[layout] = np.arange(len(firsts), dtype=np.int32)
+        self.slots = np.empty(len(keys), np.int32)
+        self.slots[by_key] = slot_of_first[np.cumsum(is_new) - 1]
+        self.grams = grams.take(firsts[layout], axis=1)
+        self._addresses = (ranks >> place_bits + word_bits) + (len(grams) - 1) * parts
+
+    def totals(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """For each distinct n-gram, the number of the given ones that equal it, or the sum of their weights."""
+        return np.bincount(self.slots, weights, minlength=self.grams.shape[1])
+
+    def send(
+        self, sender: int, counts: Iterable[np.ndarray] = (), reals: Iterable[np.ndarray] = ()
+    ) -> Iterator[tuple[int, int, bytes]]:
+        """A letter to every part that any of the n-grams belongs to, with their share of the given numbers."""
+        starts = np.flatnonzero(np.diff(self._addresses, prepend=-1)).tolist()
+        for some in map(slice, starts, [*starts[1:], None]):
+            packet = pack(self.grams[:, some], [row[some] for row in counts], [row[some] for row in reals])
+            yield int(self._addresses[some.start]), sender, packet
+
+
+def find(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where n-grams stand among distinct others; -1 for those that aren't there."""
+    return pd.Index(keys_of(among)).get_indexer(keys_of(grams))
+
+
+def answer(questions: pa.Table, part: pa.Table) -> pa.Table:
+    """Tell each sender the counts of its n-grams, and their backoff weights if the part has any. Unseen ones get zeros."""
+    if not questions.num_rows:
+        return letters([])
+    asked = [unpack(packet.as_py()).grams for packet in questions["packet"]]
+    grams, row = np.concatenate(asked, axis=1), (part.to_pylist() or [{}])[0]
+    counts, weights = np.zeros(grams.shape[1], np.int64), np.zeros(grams.shape[1])
+    if row:
+        known = unpack(row["entries"])
+        places = find(grams, known.grams)
+        counts = np.append(known.counts[0], 0)[places]
+        if row.get("weights"):
+            weights = np.append(unpack(row["weights"]).reals[0], 0)[places]
+    cuts = np.cumsum([some.shape[1] for some in asked])[:-1]
+    packets = (pack((), [some], [theirs]) for some, theirs in zip(np.split(counts, cuts), np.split(weights, cuts)))
+    return letters(zip(questions["sender"].to_pylist(), questions["address"].to_pylist(), packets))
