@@ -1,7 +1,6 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A year of daily sketches fits in a task's hash table, again without a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # In a partitioned write, a task keeps a file open in each of a few folders, instead of first sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
-# For partitioned writes: a task keeps a file open in each of a few folders, instead of first sorting its rows.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
-
 # This part of Spark warns of every path pattern with the stack trace of a missing file, and then reads it.
 _NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
@@ -42,19 +40,3 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
         if inherited.get(key) != value:
             own.conf.set(key, value)
     return own
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

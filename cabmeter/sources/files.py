@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -54,12 +52,22 @@ def check_replaceable(path: str, rows: DataFrame) -> None:
     file_system, location = _locate(rows.sparkSession, path)
     if not file_system.exists(location):
         return
-    table_entries = len(file_system.globStatus(location.suffix("/{_*,.*,part-*,*=*}")) or ())
-    if table_entries < len(file_system.listStatus(location)):
-        raise FileExistsError(f"{path} holds something other than a table, so it isn't replaced")
     folder = child(full_uri(rows.sparkSession, path), "")
-    if table_entries and any(_plain(file).startswith(folder) for file in rows.inputFiles()):
+    if any(_plain(file).startswith(folder) for file in rows.inputFiles()):
         raise FileExistsError(f"{path} holds the job's own input, so it isn't replaced")
+    if file_system.isFile(location) or not _holds_just_a_table(file_system, location):
+        raise FileExistsError(f"{path} holds something other than a table, so it isn't replaced")
+
+
+def _holds_just_a_table(file_system: JavaObject, folders: JavaObject) -> bool:
+    """Whether some folders hold nothing but Spark's own files, and partition folders that do the same."""
+
+    def count(pattern: str) -> int:
+        return len(file_system.globStatus(folders.suffix(pattern)) or ())
+
+    if not (entries := count("/*")):
+        return True
+    return entries == count("/{_*,.*,part-*,*=*}") and _holds_just_a_table(file_system, folders.suffix("/*=*"))
 
 
 def _plain(uri: str) -> str:
@@ -68,25 +76,28 @@ def _plain(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder that goes away when the application ends."""
-    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A new folder with a unique name. What the library deletes, it has made this way, in the same run."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = child(parent, self.name)
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a new, uniquely named folder that goes away at the end of a ``with`` block."""
-    path = make_temporary_folder(spark, parent, prefix)
-    try:
-        yield path
-    finally:
-        file_system, location = _locate(spark, path)
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_failure: object) -> None:
+        self.remove()
+
+    def remove(self, entry: str = "") -> None:
+        """Delete the folder, or one entry of it."""
+        self._file_system.delete(self._location.suffix(f"/{entry}"), True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

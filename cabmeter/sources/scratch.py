@@ -2,11 +2,10 @@
 
 import re
 import tempfile
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.sources.files import child, make_temporary_folder, temporary_folder
+from cabmeter.sources.files import OwnFolder, child
 from cabmeter.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,12 +25,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a session of one process may leave the setting out; it then works in the machine's temporary folder.
     """
-    return make_temporary_folder(spark, _shared_folder(spark), f"cabmeter-{purpose}")
+    folder = working_folder(spark, purpose)
+    folder.remove_at_exit()
+    return folder.path
 
 
-def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Like ``scratch_folder``, but freed at the end of a ``with`` block."""
-    return temporary_folder(spark, _shared_folder(spark), f"cabmeter-{purpose}")
+    return OwnFolder(spark, _shared_folder(spark), f"cabmeter-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,51 +1,146 @@
-"""Small tables that are replaced as a whole, again and again, while others read them."""
+"""Tables that change again and again while others read them.
 
-from collections.abc import Mapping
+Every version writes its files to a folder of its own, and counts once its marker file is there. The marker lists the
+table's parts, such as days, and the folder that holds each. A version that replaces some parts therefore shares the
+others with its predecessor, a stop at any point leaves the current version whole, and no file is ever rewritten.
+
+Replaced files stay for ``RETENTION_SECONDS``, which is how long a reader may hold on to a version. After that they are
+removed, but only by the process that wrote them: what an earlier run left behind is never touched.
+"""
+
+import time
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabmeter.sources.files import child, matching_paths, read_json, write_json
-from cabmeter.sources.tables import write_table
+from cabmeter.sources.files import OwnFolder, child, matching_paths, read_json, write_json
+from cabmeter.sources.scratch import working_folder
+from cabmeter.sources.tables import local_table, write_table
+
+RETENTION_SECONDS = 3600
 
-_SLOTS = 3
 _MARKER = "_snapshot.json"
+_PART = "part"
+_WHOLE = "whole"
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table, with the notes that were committed together with its rows."""
 
+    spark: SparkSession
+    path: str
     version: int
-    rows: DataFrame
+    schema: StructType
+    parts: Mapping[str, str]
     notes: Mapping[str, Any]
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self.rows_of(self.parts)
+
+    def rows_of(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of some parts. No other part's files are listed or opened."""
+        folders = [child(self.path, self.parts[name]) for name in parts if name in self.parts]
+        if not folders:
+            return local_table(self.spark, [], self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
 
 def read_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
     """The newest complete version of a table, or None if it has never been written."""
-    markers = (read_json(spark, marker) for marker in matching_paths(spark, child(path, "slot-*", _MARKER)))
-    newest = max(filter(None, markers), key=lambda marker: marker["version"], default=None)
-    if newest is None:
-        return None
-    rows = spark.read.schema(StructType.fromJson(newest["schema"])).parquet(_slot(path, newest["version"]))
-    return Snapshot(newest["version"], rows, newest["notes"])
+    for folder in reversed(matching_paths(spark, child(path, "version-*"))):
+        if marker := read_json(spark, child(folder, _MARKER)):
+            return Snapshot(spark, path, **marker | {"schema": StructType.fromJson(marker["schema"])})
+    return None
 
 
 def write_snapshot(rows: DataFrame, path: str, current: Snapshot | None, **notes: Any) -> Snapshot:
-    """Commit the version after ``current``, from which the rows may be computed. One writer at a time.
+    """Commit the rows as the whole of the version after ``current``, from which they may be computed."""
+    folder = _new_version(rows.sparkSession, path, current)
+    rows.write.parquet(child(folder.path, _WHOLE))
+    return _commit(rows, path, current, folder, {_WHOLE: child(folder.name, _WHOLE)}, notes)
 
-    Versions take turns in three folders, and a version counts once its marker file is there. A stop at any
-    point leaves the current version whole, readers of it aren't disturbed, and old versions don't pile up.
+
+def replace_parts(
+    rows: DataFrame, part: Column, path: str, current: Snapshot | None, emptied: Collection[str] = (), **notes: Any
+) -> Snapshot:
+    """Commit a version in which the rows replace the parts that they name, and the ``emptied`` ones. Others stay.
+
+    A part's name is made of letters, digits, ``-``, ``+`` and ``_``, as that of a date is.
     """
+    folder = _new_version(rows.sparkSession, path, current)
+    rows.withColumn(_PART, part.cast("string")).write.mode("append").partitionBy(_PART).parquet(folder.path)
+    written = (entry.rpartition("=")[2] for entry in matching_paths(rows.sparkSession, child(folder.path, "*=*")))
+    kept = {name: place for name, place in (current.parts if current else {}).items() if name not in emptied}
+    parts = kept | {name: child(folder.name, f"{_PART}={name}") for name in written}
+    return _commit(rows, path, current, folder, parts, notes)
+
+
+def merge_into_parts(
+    changes: DataFrame,
+    part: Column,
+    merge: Callable[[DataFrame], DataFrame],
+    path: str,
+    current: Snapshot | None,
+    **notes: Any,
+) -> Snapshot:
+    """Commit what ``merge`` makes of the changes together with the stored rows of the parts that they fall in."""
+    with working_folder(changes.sparkSession, "changes") as folder:
+        rows = write_table(changes, child(folder, "rows"), overwrite=False)
+        touched = part_names(rows, part) if current else []
+        both = rows.unionByName(current.rows_of(touched)) if current else rows
+        return replace_parts(by_part(merge(both), part), part, path, current, touched, **notes)
+
+
+def part_names(rows: DataFrame, part: Column) -> list[str]:
+    """The parts that some rows fall in."""
+    return sorted(name for (name,) in rows.select(part.cast("string")).dropna().distinct().collect())
+
+
+def by_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Gather rows so that a small part becomes one file. A large one is still written by many tasks."""
+    return rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+
+
+# Per table, the folders that this process has written, and since when each of their entries has been out of use.
+_own_versions: dict[str, dict[OwnFolder, dict[str, float | None]]] = defaultdict(dict)
+
+
+def _new_version(spark: SparkSession, path: str, current: Snapshot | None) -> OwnFolder:
+    return OwnFolder(spark, path, f"version-{current.version + 1 if current else 0:010}")
+
+
+def _commit(
+    rows: DataFrame, path: str, current: Snapshot | None, folder: OwnFolder, parts: dict[str, str], notes: dict
+) -> Snapshot:
+    spark, schema = rows.sparkSession, rows.schema.toNullable()
+    newest = read_snapshot(spark, path)
+    if (newest and newest.version) != (current and current.version):
+        raise RuntimeError(f"Another job has changed {path} meanwhile; a table takes one writer at a time")
     version = current.version + 1 if current else 0
-    folder = _slot(path, version)
-    stored = write_table(rows, folder)
-    marker = {"version": version, "schema": rows.schema.jsonValue(), "notes": notes}
-    write_json(rows.sparkSession, child(folder, _MARKER), marker)
-    return Snapshot(version, stored, notes)
+    marker = {"version": version, "schema": schema.jsonValue(), "parts": parts, "notes": notes}
+    write_json(spark, child(folder.path, _MARKER), marker)
+
+    own = _own_versions[path]
+    own[folder] = dict.fromkeys(place for place in parts.values() if place.startswith(folder.name))
+    _expire(own, set(parts.values()), newest=folder)
+    return Snapshot(spark, path, version, schema, parts, notes)
 
 
-def _slot(path: str, version: int) -> str:
-    return child(path, f"slot-{version % _SLOTS}")
+def _expire(own: dict[OwnFolder, dict[str, float | None]], in_use: set[str], newest: OwnFolder) -> None:
+    now = time.monotonic()
+    for folder, entries in list(own.items()):
+        for place in entries.keys() - in_use:
+            entries[place] = entries[place] or now
+            if now - entries[place] >= RETENTION_SECONDS:
+                folder.remove(place.partition("/")[2])
+                del entries[place]
+        if not entries and folder is not newest:
+            folder.remove()
+            del own[folder]

@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabmeter.schemas import ddl
-from cabmeter.session import UNSORTED_WRITES, session_settings
 from cabmeter.sources.files import check_replaceable
 from cabmeter.sources.routed import OUTCOME, accepted
 
@@ -108,8 +107,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), ov
     The rows aren't shuffled: each task writes its own share of a partition, so a large month or set
     is spread over as many tasks as read it.
     """
-    if overwrite:
-        check_replaceable(path, rows)
     return _write(rows, path, partition_by, "overwrite" if overwrite else "errorifexists", replaces="static")
 
 
@@ -122,10 +119,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, replaces: str) -> DataFrame:
-    spark = rows.sparkSession
-    with session_settings(spark, UNSORTED_WRITES if partition_by else {}):
-        rows.write.mode(mode).option("partitionOverwriteMode", replaces).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    if mode == "overwrite":
+        check_replaceable(path, rows)
+    rows.write.mode(mode).option("partitionOverwriteMode", replaces).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabmeter.session import UNSORTED_WRITES, session_settings
+from cabmeter.session import own_session
 from cabmeter.sources.files import child, read_json, write_json
 from cabmeter.streaming.sinks import Sink
 from cabmeter.streaming.topics import Topic, start_writer
@@ -27,7 +27,8 @@ class StreamJob:
 
     def start(self, spark: SparkSession, topic: Topic, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. With an ``interval`` such as ``"10 seconds"``, it runs until stopped."""
-        messages, runs_path = topic.read(spark), child(self.sink.checkpoint, "runs.json")
+        messages = topic.read(own_session(spark, self.settings) if self.settings else spark)
+        runs_path = child(self.sink.checkpoint, "runs.json")
         run_no = (read_json(spark, runs_path) or 0) + 1
         if run_no == 1 and topic.from_latest:
             # A pass that lets no message through moves the checkpoint past the backlog. No id is null,
@@ -44,6 +45,4 @@ class StreamJob:
     def _run(self, messages: DataFrame, run_no: int, interval: str | None) -> StreamingQuery:
         rows = self.transform(messages)
         writer = self.sink.writer(rows.withColumn("run_no", F.lit(run_no)) if self.number_runs else rows)
-        # A stream takes a copy of the session's settings when it starts.
-        with session_settings(messages.sparkSession, {**UNSORTED_WRITES, **self.settings}):
-            return start_writer(writer, self.sink.checkpoint, interval)
+        return start_writer(writer, self.sink.checkpoint, interval)

@@ -40,7 +40,7 @@ class Sink(ABC):
 
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
-        """What has been committed so far. Safe to call while the stream runs."""
+        """What has been committed so far. While the stream runs, the rows stay readable for at least an hour."""
 
     def _describe(self, rows: DataFrame, **facts: int) -> None:
         """Note the table's columns, so that it can be read even while it has no files."""

@@ -15,8 +15,11 @@ from cabmeter.plans.analysis import analyze_usage
 from cabmeter.plans.distance_model import train_distance_model
 from cabmeter.plans.price_model import publish_monthly_versions, train_from_csv
 from cabmeter.plans.refresh import RefreshFolder, refresh
+from cabmeter.plans.scoring import score_deliveries
+from cabmeter.plans.serving_models import FARE
 from cabmeter.plans.zone_lookup import revise_zones
 from cabmeter.queries import profiling, quality, usage
+from cabmeter.queries.folder import saved_model
 from cabmeter.schemas import DELIVERIES, PICKUP, TRIP_FIELDS, ZONES
 from cabmeter.sources.routed import quarantined
 from cabmeter.sources.trips import read_trips, read_zones
@@ -139,6 +142,15 @@ def test_the_price_trainer_reads_csv_files_and_can_be_strict_about_times(spark,
     assert 0 < report_in(model)["test"]["mse"] < 5
 
 
+def test_scoring_refuses_to_replace_its_deliveries(spark, odd_dir, tmp_path):
+    deliveries = str(tmp_path / "deliveries")
+    spark.read.parquet(f"{odd_dir}/trip_deliveries.parquet").write.partitionBy("file_month").parquet(deliveries)
+    files = data_files(deliveries)
+    with pytest.raises(FileExistsError, match="input"):
+        score_deliveries(spark, deliveries, saved_model(spark, odd_dir, FARE), deliveries)
+    assert data_files(deliveries) == files
+
+
 def test_only_new_months_get_a_model_version(spark, tmp_path):
     trips, versions = tmp_path / "trips", str(tmp_path / "versions")
     write_rows(trips / "january.parquet", random_trips(30, days=31))

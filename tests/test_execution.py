@@ -9,9 +9,9 @@ from cabmeter.operators import joins
 from cabmeter.operators.zones import with_zones
 from cabmeter.queries.by_name import QUERIES
 from cabmeter.queries.folder import trips_in, zones_in
-from cabmeter.session import session_settings
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tests.settings import session_settings
 
 # Without automatic broadcasts, small tables are planned like large ones.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}

@@ -11,8 +11,8 @@ from cabmeter.functions.numbers import truncated, whole_miles
 from cabmeter.functions.payments import payment_label
 from cabmeter.operators.usage import payment_stats
 from cabmeter.schemas import DROPOFF, PICKUP
-from cabmeter.session import session_settings
 from tests.builders import at, column, frame, trip
+from tests.settings import session_settings
 
 
 def evaluate(spark, function, values, kind):

@@ -12,10 +12,10 @@ from cabmeter.queries import features
 from cabmeter.queries.folder import trips_in
 from cabmeter.queries.sql_parts import MODEL_ROWS
 from cabmeter.schemas import RIDE
-from cabmeter.session import session_settings
 from cabmeter.sources.trips import read_trips
 from tests.builders import frame, random_trips, trip, write_rows
 from tests.comparison import assert_same_rows, run_sql
+from tests.settings import session_settings
 
 
 def assert_share(part: int, whole: int, share: float) -> None:

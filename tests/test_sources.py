@@ -1,21 +1,25 @@
 """Readers, writers, control files and working space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from cabmeter.queries.by_name import QUERIES
 from cabmeter.schemas import PICKUP, TRIP_FIELDS, TRIPS
-from cabmeter.session import session_settings
-from cabmeter.sources import files, scratch
+from cabmeter.session import own_session
+from cabmeter.sources import files, scratch, snapshots
 from cabmeter.sources.csv_files import number_lines, read_monthly_csv, write_monthly_csv
-from cabmeter.sources.snapshots import read_snapshot, write_snapshot
-from cabmeter.sources.tables import MissingColumnsError, write_table
+from cabmeter.sources.snapshots import read_snapshot, replace_parts, write_snapshot
+from cabmeter.sources.tables import MissingColumnsError, replace_partitions, write_table
 from cabmeter.sources.trips import read_trips, read_zones
 from tests.builders import HEADER, column, frame, trip, write_rows
 from tests.comparison import assert_same_rows
+from tests.settings import session_settings
 
 WITHOUT_TOTAL = {name: kind for name, kind in TRIPS.items() if name != "total_amount"}
 
@@ -100,7 +104,19 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
-@pytest.mark.parametrize("write", [write_table, write_monthly_csv])
+WRITERS = [write_table, write_monthly_csv, partial(replace_partitions, partition_by=["file_month"])]
+
+
+@pytest.mark.parametrize("write", WRITERS)
+def test_a_folder_of_model_versions_is_not_taken_for_a_table(spark, tmp_path, write):
+    model = tmp_path / "valid_from=2021-03-01" / "model.json"
+    files.write_json(spark, str(model), {})
+    with pytest.raises(FileExistsError, match="other than a table"):
+        write(frame(spark, [trip()]), str(tmp_path))
+    assert model.exists()
+
+
+@pytest.mark.parametrize("write", WRITERS)
 def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_path, write):
     table = str(tmp_path / "my trips")
     trips = write_table(frame(spark, [trip()]), table, ["file_month"])
@@ -131,6 +147,30 @@ def test_a_snapshot_stays_readable_when_its_successor_fails(spark, tmp_path):
     assert (sorted(column(survivor.rows, "id")), survivor.notes) == ([0, 1, 2, 3, 4], {"step": 4})
 
 
+def test_a_reader_outlives_many_commits_and_a_second_writer_is_refused(spark, tmp_path):
+    first = current = write_snapshot(spark.range(1), str(tmp_path), None)
+    held = first.rows
+    for size in range(2, 8):
+        current = write_snapshot(spark.range(size), str(tmp_path), current)
+    assert (held.count(), current.rows.count()) == (1, 7)
+    with pytest.raises(RuntimeError, match="one writer"):
+        write_snapshot(spark.range(9), str(tmp_path), first)
+
+
+def test_only_replaced_parts_of_this_run_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "RETENTION_SECONDS", 0)
+    left_behind = tmp_path / "version-0000000000-earlier"
+    left_behind.mkdir()
+    current = None
+    for ids, emptied in (([1, 11, 21], []), ([12], []), ([13], ["2"])):
+        rows = spark.range(30).where(F.col("id").isin(ids))
+        current = replace_parts(rows, F.expr("id DIV 10"), str(tmp_path), current, emptied)
+    assert sorted(column(read_snapshot(spark, str(tmp_path)).rows, "id")) == [1, 13]
+    assert sorted(part.name for part in tmp_path.glob("*/part=*")) == ["part=0", "part=1"]
+    assert len(list(tmp_path.iterdir())) == 3
+    assert left_behind.exists()
+
+
 def test_working_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     first, second = (scratch.scratch_folder(spark, "test") for _ in range(2))
@@ -146,9 +186,24 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch.scratch_folder(spark, "test")
 
 
-def test_settings_are_put_back(spark):
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    with session_settings(spark, {key: "77"}):
-        assert spark.conf.get(key) == "77"
-    assert spark.conf.get(key) == before
+def test_a_working_folder_is_freed_at_once(spark):
+    with scratch.working_folder(spark, "test") as folder:
+        write_table(spark.range(1), f"{folder}/rows")
+    assert not files.exists(spark, folder)
+
+
+def test_a_session_of_ones_own_inherits_settings_and_leaks_none(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "77"}):
+        before = spark.conf.getAll
+        own = own_session(spark, {"spark.sql.ansi.enabled": "false"})
+        assert own.conf.getAll == before | {"spark.sql.ansi.enabled": "false"}
+        assert spark.conf.getAll == before
+
+
+def test_jobs_run_side_by_side_without_touching_the_sessions_settings(spark, odd_dir, monkeypatch):
+    names = ["read_trip_csv_files", "reload_delivered_months", "export_monthly_csv", "stream_daily_trips"]
+    alone = [QUERIES[name](spark, odd_dir).count() for name in names]
+    for change in ("set", "unset"):
+        monkeypatch.setattr(spark.conf, change, lambda key, *_value: pytest.fail(f"{key} was changed"))
+    with ThreadPoolExecutor(len(names)) as pool:
+        assert list(pool.map(lambda name: QUERIES[name](spark, odd_dir).count(), names * 2)) == alone * 2
