@@ -1,7 +1,7 @@
 """The fare and price models, and what is done with them as a whole."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,10 @@ class Evaluation:
     errors: Mapping[str, Errors]
 
     def report(self) -> dict:
-        """Sizes and errors of both sets, and the parameters, for a job's report."""
-        penalty = self.model.penalty
+        """Sizes and errors of both sets, the parameters and whether the fit converged, for a job's report."""
+        fit = {"converged": self.model.fit.converged, "iterations": self.model.fit.iterations}
         errors = {split: each.as_dict() for split, each in self.errors.items()}
-        return {"alpha": penalty.alpha, "reg_param": penalty.reg_param, **errors}
+        return asdict(self.model.penalty) | fit | errors
 
 
 def evaluate_each(rows: DataFrame, spec: ModelSpec, penalties: Sequence[Penalty]) -> list[Evaluation]:

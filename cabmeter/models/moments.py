@@ -3,40 +3,40 @@
 A least-squares or elastic-net fit depends on its rows only through their count, means and cross products.
 One aggregation yields those for every part of the data (fold, split or month), and parts add up. However
 many models are then fitted or scored, the rows are read once, and what leaves the cluster grows with the
-number of terms, not of rows.
+number of pairs of labels that occur, not of rows.
 """
 
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabmeter.models.linear import Errors, LinearModel, ModelSpec, Term
-from cabmeter.sources.scratch import materialize
-
-# With this many labels a part's matrix takes 32 MB. Wider models are trained on the rows instead.
-MAX_LABELS = 2048
+from cabmeter.models.pair_counts import NO_PAIRS, PairCounts
 
 # A variance below this share of the squared mean is floating-point noise on a constant column.
 _NOISE = 1e-10
 
 
-class TooManyLabelsError(Exception):
-    """The categories have too many labels for their cross products to be held in memory."""
-
-
 @dataclass(frozen=True)
 class Moments:
-    """Count, means and centred cross products of some rows. The target comes after the terms."""
+    """Count, means and cross products of some rows, over their labels, then their numbers, then the target.
+
+    ``scatter`` has the centred products of every column with the numbers and the target. Those among labels follow
+    from ``pairs``, which lists only labels that occur together, so nothing here grows with the square of the labels.
+    """
 
     terms: tuple[Term, ...]
     count: int
     mean: np.ndarray
     scatter: np.ndarray
+    pairs: PairCounts = NO_PAIRS
 
     @classmethod
     def empty(cls, terms: Sequence[Term]) -> Self:
@@ -44,29 +44,45 @@ class Moments:
         return cls(tuple(terms), 0, np.zeros(size), np.zeros((size, size)))
 
     @classmethod
-    def from_sums(cls, terms: Sequence[Term], count: int, sums: np.ndarray, products: np.ndarray) -> Self:
-        return cls(tuple(terms), count, sums / count, products - np.outer(sums, sums) / count)
+    def from_sums(
+        cls, terms: Sequence[Term], count: int, sums: np.ndarray, products: np.ndarray, pairs: PairCounts = NO_PAIRS
+    ) -> Self:
+        scatter = products - np.outer(sums, sums[-products.shape[1] :]) / count
+        return cls(tuple(terms), count, sums / count, scatter, pairs)
+
+    @property
+    def labels(self) -> int:
+        """How many of the terms are labels."""
+        return self.scatter.shape[0] - self.scatter.shape[1]
 
     def __add__(self, other: Self) -> Self:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         if not (self.count and other.count):
             return self if self.count else other
         count, shift = self.count + other.count, other.mean - self.mean
-        between = np.outer(shift, shift) * (self.count * other.count / count)
+        between = np.outer(shift, shift[self.labels :]) * (self.count * other.count / count)
         mean = self.mean + shift * (other.count / count)
-        return Moments(self.terms, count, mean, self.scatter + other.scatter + between)
+        return Moments(self.terms, count, mean, self.scatter + other.scatter + between, self.pairs + other.pairs)
 
     def deviations(self) -> np.ndarray:
         """Population standard deviations, exactly 0 for a constant column."""
-        variances = np.diag(self.scatter) / max(self.count, 1)
+        shares = self.mean[: self.labels]
+        variances = np.append(shares * (1 - shares), np.diag(self.scatter[self.labels :]) / max(self.count, 1))
         return np.sqrt(np.where(variances > _NOISE * self.mean**2, variances, 0))
 
+    def covariance_times(self, vectors: np.ndarray) -> np.ndarray:
+        """The covariance matrix of all columns times some vectors, without forming that matrix."""
+        shares, on_labels, rows = self.mean[: self.labels], vectors[: self.labels], max(self.count, 1)
+        of_labels = (self.pairs.times(on_labels) + self.scatter[: self.labels] @ vectors[self.labels :]) / rows
+        of_labels += shares[:, None] * (on_labels - shares @ on_labels)
+        return np.concatenate([of_labels, self.scatter.T @ vectors / rows])
+
     def errors(self, model: LinearModel) -> Errors:
         """A model's errors on these rows. Terms that the model doesn't know count with no weight."""
         if not self.count:
             return Errors()
         residual = np.array([*(-model.weights.get(term, 0.0) for term in self.terms), 1.0])
-        spread = max(residual @ self.scatter @ residual / self.count, 0.0)
+        spread = max(residual @ self.covariance_times(residual[:, None])[:, 0], 0.0)
         bias = residual @ self.mean - model.intercept
         return Errors(self.count, float(spread + bias**2), float(self.deviations()[-1] ** 2))
 
@@ -127,85 +143,80 @@ def from_sums(spec: ModelSpec, row: Row) -> Moments:
     return Moments.from_sums(number_terms(spec), row.rows, sums, products)
 
 
-def measure(rows: DataFrame, spec: ModelSpec, max_labels: int = MAX_LABELS) -> dict[Hashable, Moments]:
-    """The moments of the rows for each value of their ``part`` column, all over the same terms. One scan.
-
-    Raises ``TooManyLabelsError`` before anything of unbounded size is gathered.
-    """
+def measure(rows: DataFrame, spec: ModelSpec) -> dict[Hashable, Moments]:
+    """The moments of the rows for each value of their ``part`` column, all over the same terms. One scan."""
     if not spec.categories:
         parts = rows.groupBy("part").agg(*covariance_aggregates(spec)).collect()
         return {row.part: from_covariances(spec, row) for row in parts}
-    cells = materialize(_pair_cells(rows, spec), "label-pairs")
-    labels = _label_totals(cells, spec).take(max_labels + 1)
-    if len(labels) > max_labels:
-        raise TooManyLabelsError(f"{', '.join(spec.categories)} have over {max_labels} labels")
-    pairs = _pair_counts(cells).collect()
-    indicators = sorted(Term(row.feature, row.label) for row in labels if row.label is not None)
-    places = {term: place for place, term in enumerate([*indicators, *number_terms(spec)])}
-    parts = {part for row in labels for part in row.by_part}
-    return {part: _assemble(spec, places, part, labels, pairs) for part in parts}
+    cells = _pair_cells(rows, spec).toArrow()
+    terms: list[Term] = []
+    for name in sorted(spec.categories):
+        labels = cells[name].drop_null().unique().sort()
+        places = pc.add(pc.index_in(cells[name], labels), len(terms)).fill_null(-1)
+        cells = cells.set_column(cells.column_names.index(name), name, places)
+        terms += (Term(name, label) for label in labels.to_pylist())
+    in_order = cells.sort_by([(name, "ascending") for name in ("pairing", *spec.categories)])
+    return {
+        part.as_py(): _assemble(spec, terms, in_order.filter(pc.equal(in_order["part"], part)))
+        for part in cells["part"].unique()
+    }
+
+
+def _pairings(spec: ModelSpec) -> list[tuple[str, ...]]:
+    """Every two categories, those with the last category first. A single category stands alone."""
+    return list(combinations(reversed(spec.categories), 2)) or [spec.categories]
+
+
+def _summing_pairing(spec: ModelSpec, category: str) -> int:
+    """The pairing whose cells hold a category's sums of numbers. The others need only be counted."""
+    return next(number for number, names in enumerate(_pairings(spec)) if category in names)
 
 
 def _pair_cells(rows: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Sums per part and pair of labels, for every two categories.
+    """The ``rows`` per part, pairing and pair of labels, with ``sums`` and ``products`` of numbers where needed.
 
     Tasks combine their rows into these cells before the shuffle, so a hot location costs nothing extra.
-    A model with a single category has one label per cell.
     """
-    sets = list(combinations(spec.categories, 2)) or [spec.categories]
-    cells = rows.groupingSets([["part", *names] for names in sets], "part", *spec.categories)
-    terms = (
-        F.when(
-            F.grouping(name) == 0,
-            F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("label")),
-        )
-        for name in spec.categories
-    )
-    totals = cells.agg(F.array(*terms).alias("terms"), *sum_aggregates(spec))
-    return totals.select("part", F.array_compact("terms").alias("terms"), "rows", "sums")
-
-
-def _label_totals(cells: DataFrame, spec: ModelSpec) -> DataFrame:
-    """One row per label, null included: for each part, its count followed by its sums."""
-    sets_per_category = max(len(spec.categories) - 1, 1)
-    measures = ["rows", *(f"sums[{place}]" for place in range(len(_summands(spec))))]
-    return (
-        cells.select("part", F.inline("terms"), "rows", "sums")
-        .groupBy("feature", "label", "part")
-        .agg(_array_of(f"sum({measure}) / {sets_per_category}" for measure in measures).alias("totals"))
-        .groupBy("feature", "label")
-        .agg(F.map_from_entries(F.collect_list(F.struct("part", "totals"))).alias("by_part"))
+    types, pairings, numbers = dict(rows.dtypes), _pairings(spec), len(spec.numbers) + 1
+    stacked = ", ".join(
+        ", ".join([str(number), *(name if name in names else f"CAST(NULL AS {types[name]})" for name in spec.categories)])
+        for number, names in enumerate(pairings)
     )
+    keys = f"stack({len(pairings)}, {stacked}) AS (pairing, {', '.join(spec.categories)})"
+    is_summing = f"pairing IN ({', '.join(str(_summing_pairing(spec, name)) for name in spec.categories)})"
 
+    def sums_if(condition: str, summands: list[str]) -> Column:
+        return F.when(F.expr(condition), _array_of(f"sum(if({condition}, {each}, NULL))" for each in summands))
 
-def _pair_counts(cells: DataFrame) -> DataFrame:
-    """Per part, label and other category: how often each label of that category occurs with it."""
-    return (
-        cells.select("part", F.get("terms", 0).alias("term"), F.get("terms", 1).alias("other"), "rows")
-        .where(F.isnotnull("term.label") & F.isnotnull("other.label"))
-        .groupBy("part", "term.feature", "term.label", F.col("other.feature").alias("other_feature"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("other.label", "rows"))).alias("counts"))
-    )
-
-
-def _assemble(
-    spec: ModelSpec, places: Mapping[Term, int], part: Hashable, labels: Sequence[Row], pairs: Sequence[Row]
-) -> Moments:
-    """Lay one part's totals out as a matrix: indicators first, then the numbers and the target."""
-    size, numeric = len(places) + 1, len(spec.numbers) + 1
-    sums, products = np.zeros(size), np.zeros((size, size))
-    totals = {Term(row.feature, row.label): row.by_part[part] for row in labels if part in row.by_part}
-    for term in totals.keys() & places.keys():
-        place, (count, *label_sums) = places[term], totals[term]
-        sums[place] = products[place, place] = count
-        products[place, -numeric:] = products[-numeric:, place] = label_sums[:numeric]
-    for row in pairs:
-        if row.part == part:
-            place = places[row.feature, row.label]
-            others = [places[row.other_feature, label] for label in row.counts]
-            products[place, others] = products[others, place] = list(row.counts.values())
-    # Every row has exactly one label, or null, in the first category.
-    count, *all_sums = np.sum([totals[term] for term in totals if term.feature == spec.categories[0]], axis=0)
-    sums[-numeric:] = all_sums[:numeric]
-    products[-numeric:, -numeric:] = _symmetric(all_sums[numeric:], numeric)
-    return Moments.from_sums(list(places), int(count), sums, products)
+    cells = rows.selectExpr("part", keys, *spec.numbers, spec.target).groupBy("part", "pairing", *spec.categories)
+    return cells.agg(
+        F.count("*").alias("rows"),
+        sums_if(is_summing, _summands(spec)[:numbers]).alias("sums"),
+        sums_if("pairing = 0", _summands(spec)[numbers:]).alias("products"),
+    ).withColumns({name: F.col(name).cast("string") for name in spec.categories})
+
+
+def _assemble(spec: ModelSpec, labels: Sequence[Term], cells: pa.Table) -> Moments:
+    """One part's moments from its cells, in which labels are given by their place, and null by -1."""
+    numbers = len(spec.numbers) + 1
+    by_pairing = [cells.filter(pc.equal(cells["pairing"], number)) for number in range(len(_pairings(spec)))]
+
+    def matrix(some: pa.Table, name: str) -> np.ndarray:
+        return pc.list_flatten(some[name]).to_numpy().reshape(len(some), -1)
+
+    sums, products = np.zeros(len(labels) + numbers), np.zeros((len(labels) + numbers, numbers))
+    for name in spec.categories:
+        some = by_pairing[_summing_pairing(spec, name)]
+        places = some[name].to_numpy()
+        np.add.at(sums, places[places >= 0], some["rows"].to_numpy()[places >= 0])
+        np.add.at(products, places[places >= 0], matrix(some, "sums")[places >= 0])
+    # Every row is in exactly one cell of each pairing.
+    sums[-numbers:] = matrix(by_pairing[0], "sums").sum(axis=0)
+    products[-numbers:] = _symmetric(matrix(by_pairing[0], "products").sum(axis=0), numbers)
+
+    pairs = NO_PAIRS
+    for some, names in zip(by_pairing, combinations(reversed(spec.categories), 2)):
+        entries = np.array([some[name].to_numpy() for name in (*names, "rows")])
+        pairs += PairCounts(entries[:, (entries >= 0).all(axis=0)])
+    count = pc.sum(by_pairing[0]["rows"]).as_py()
+    return Moments.from_sums([*labels, *number_terms(spec)], count, sums, products, pairs)

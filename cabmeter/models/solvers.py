@@ -1,6 +1,10 @@
-"""From moments to weights. The problems here have the size of the model, not of the data."""
+"""From moments to weights. The problems here have the size of the model, not of the data.
 
-from collections.abc import Sequence
+The solvers only ever multiply by the correlation matrix and never form it, so they serve any number of labels.
+"""
+
+import logging
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,12 +12,19 @@ import numpy as np
 from cabmeter.models.linear import NO_PENALTY, FitSummary, LinearModel, ModelSpec, Penalty
 from cabmeter.models.moments import Moments
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 20_000
 
 # Directions in which standardised features spread less than this are taken as collinear.
 _COLLINEAR = 1e-10
 # Iteration ends when no standardised weight moves by more than this share of the target's deviation.
 _TOLERANCE = 1e-10
+# Least squares ends when the normal equations hold to this share of their right side.
+_RESIDUAL = 1e-13
+_POWER_STEPS = 60
+
+_Multiply = Callable[[np.ndarray], np.ndarray]
 
 
 class _Solution(NamedTuple):
@@ -27,16 +38,23 @@ def solve(spec: ModelSpec, moments: Moments, penalties: Sequence[Penalty] = (NO_
     """One model per penalty, minimising the same objective as Spark ML's ``LinearRegression``.
 
     Labels that don't occur in the rows are left out of the models, and constant features get no weight.
+    A fit that doesn't converge says so in its summary, and in a warning.
     """
     deviations = moments.deviations()
     scales, target_scale = deviations[:-1], float(deviations[-1])
     varying = np.flatnonzero(scales)
-    covariance = moments.scatter / max(moments.count, 1)
-    correlation = covariance[np.ix_(varying, varying)] / np.outer(scales[varying], scales[varying])
-    with_target = covariance[varying, -1] / scales[varying]
 
+    def covariances(places: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+        vectors = np.zeros((len(deviations), values.shape[-1]))
+        vectors[places] = values
+        return moments.covariance_times(vectors)[varying] / scales[varying, None]
+
+    def correlation_times(weights: np.ndarray) -> np.ndarray:
+        return covariances(varying, weights / scales[varying, None])
+
+    with_target = covariances(-1, np.ones(1))
     penalised = [penalty for penalty in penalties if penalty.reg_param and target_scale and varying.size]
-    solutions = dict(zip(penalised, _elastic_net(correlation, with_target, target_scale, penalised)))
+    solutions = dict(zip(penalised, _elastic_net(correlation_times, with_target, target_scale, penalised)))
     known = {
         term: place
         for place, term in enumerate(moments.terms)
@@ -48,7 +66,9 @@ def solve(spec: ModelSpec, moments: Moments, penalties: Sequence[Penalty] = (NO_
 
     models = []
     for penalty in penalties:
-        solution = solutions.get(penalty) or _least_squares(correlation, with_target)
+        solution = solutions.get(penalty) or _least_squares(correlation_times, with_target * bool(target_scale))
+        if not solution.converged:
+            log.warning("The fit with %s hasn't converged after %d iterations", penalty, solution.iterations)
         weights = np.zeros(len(scales))
         weights[varying] = solution.weights / scales[varying]
         target_mean = float(moments.mean[-1])
@@ -59,16 +79,43 @@ def solve(spec: ModelSpec, moments: Moments, penalties: Sequence[Penalty] = (NO_
     return models
 
 
-def _least_squares(correlation: np.ndarray, with_target: np.ndarray) -> _Solution:
-    """The exact solution with the smallest weights, which prices an unseen label like an average one."""
-    spreads, directions = np.linalg.eigh(correlation)
-    usable = spreads > _COLLINEAR
-    weights = directions[:, usable] @ (with_target @ directions[:, usable] / spreads[usable])
-    return _Solution(weights, iterations=0, converged=True, is_unique=bool(usable.all()))
+def _any_direction(like: np.ndarray) -> np.ndarray:
+    return np.random.default_rng(0).normal(size=like.shape)
+
+
+def _least_squares(correlation_times: _Multiply, with_target: np.ndarray) -> _Solution:
+    """The solution with the smallest weights, which prices an unseen label like an average one.
+
+    It is the only one if arbitrary weights can be recovered from their effects.
+    """
+    weights, iterations, converged = _conjugate_gradients(correlation_times, with_target)
+    probe = _any_direction(with_target)
+    recovered, _, _ = _conjugate_gradients(correlation_times, correlation_times(probe))
+    return _Solution(weights[:, 0], iterations, converged, np.allclose(recovered, probe, rtol=0, atol=1e-4))
+
+
+def _conjugate_gradients(times: _Multiply, wanted: np.ndarray) -> tuple[np.ndarray, int, bool]:
+    """Starting from zero, the steps never enter a collinear direction, so they end at the shortest solution."""
+    solution, residual, direction = np.zeros_like(wanted), wanted, wanted
+    for iterations in range(MAX_ITERATIONS):
+        left, effect = np.vdot(residual, residual), times(direction)
+        spread = np.vdot(direction, effect)
+        if left <= _RESIDUAL**2 * np.vdot(wanted, wanted) or spread <= _COLLINEAR * np.vdot(direction, direction):
+            return solution, iterations, True
+        solution, residual = solution + left / spread * direction, residual - left / spread * effect
+        direction = residual + np.vdot(residual, residual) / left * direction
+    return solution, MAX_ITERATIONS, False
+
+
+def _greatest_spread(times: _Multiply, direction: np.ndarray) -> float:
+    """The largest eigenvalue by power iteration, with a margin because that approaches it from below."""
+    for _ in range(_POWER_STEPS):
+        direction = times(direction / np.linalg.norm(direction))
+    return 1.05 * float(np.linalg.norm(direction))
 
 
 def _elastic_net(
-    correlation: np.ndarray, with_target: np.ndarray, target_scale: float, penalties: Sequence[Penalty]
+    correlation_times: _Multiply, with_target: np.ndarray, target_scale: float, penalties: Sequence[Penalty]
 ) -> list[_Solution]:
     """Accelerated proximal gradient descent with restarts (O'Donoghue and Candes, 2015).
 
@@ -78,11 +125,11 @@ def _elastic_net(
         return []
     lasso = np.array([penalty.lasso for penalty in penalties])
     ridge = np.array([penalty.ridge for penalty in penalties]) / target_scale
-    step = 1 / (np.linalg.eigvalsh(correlation)[-1] + ridge)
+    step = 1 / (_greatest_spread(correlation_times, _any_direction(with_target)) + ridge)
     weights = ahead = np.zeros((len(with_target), len(penalties)))
     run_length = np.zeros(len(penalties))
     for iterations in range(1, MAX_ITERATIONS + 1):
-        descended = ahead - step * (correlation @ ahead + ridge * ahead - with_target[:, None])
+        descended = ahead - step * (correlation_times(ahead) + ridge * ahead - with_target)
         shrunk = np.sign(descended) * np.maximum(np.abs(descended) - step * lasso, 0)
         correction, move = shrunk - ahead, shrunk - weights
         run_length = np.where((correction * move).sum(axis=0) < 0, 0, run_length + 1)

@@ -1,14 +1,10 @@
-"""The same models as standard Spark ML pipelines.
+"""The same models as standard Spark ML pipelines, for teams whose tools expect a ``PipelineModel``."""
 
-They serve teams whose tools expect a ``PipelineModel``, and models with more labels than moments can hold.
-"""
-
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from cabmeter.models.linear import NO_PENALTY, ModelSpec, Penalty, Term
+from cabmeter.models.linear import NO_PENALTY, ModelSpec, Penalty
 
 FEATURES = "feature_vector"
 MAX_ITERATIONS = 300
@@ -49,11 +45,3 @@ def regression(spec: ModelSpec, penalty: Penalty = NO_PENALTY) -> LinearRegressi
 def model_pipeline(spec: ModelSpec, penalty: Penalty = NO_PENALTY) -> Pipeline:
     """Encoding and regression together, so that the saved model applies to raw rows."""
     return Pipeline(stages=[*feature_pipeline(spec).getStages(), regression(spec, penalty)])
-
-
-def vector_slots(spec: ModelSpec, encoder: PipelineModel) -> tuple[list[Term], np.ndarray]:
-    """The term in each slot of a fitted ``feature_pipeline``, and what its values were divided by."""
-    indexer, _, _, scaler, _ = encoder.stages
-    labels = [Term(name, label) for name, seen in zip(spec.categories, indexer.labelsArray) for label in seen]
-    deviations = [deviation or 1.0 for deviation in scaler.std]
-    return [*labels, *map(Term, spec.numbers)], np.concatenate([np.ones(len(labels)), deviations])

@@ -1,50 +1,23 @@
-"""Trainers: fit and score models on any combination of a table's parts, such as folds, splits or months."""
+"""Fitting and scoring models on any combination of a table's parts, such as folds, splits or months."""
 
-import logging
-import math
-from abc import ABC, abstractmethod
 from collections.abc import Collection, Hashable, Mapping, Sequence
 
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.models import spark_ml
-from cabmeter.models.linear import NO_PENALTY, Errors, FitSummary, LinearModel, ModelSpec, Penalty, measure_errors
-from cabmeter.models.moments import MAX_LABELS, Moments, TooManyLabelsError, measure, number_terms
+from cabmeter.models.linear import NO_PENALTY, Errors, LinearModel, ModelSpec, Penalty
+from cabmeter.models.moments import Moments, measure, number_terms
 from cabmeter.models.solvers import solve
-from cabmeter.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 Parts = Collection[Hashable]
 
 
-class Trainer(ABC):
-    """Fits models on some parts of a table and scores them on others."""
-
-    def __init__(self, spec: ModelSpec, parts: Parts):
-        self.spec = spec
-        self.parts = sorted(parts)
-
-    @abstractmethod
-    def fit_each(self, penalties: Sequence[Penalty], parts: Parts) -> list[LinearModel]:
-        """One model per penalty. Weights, labels and scales all come from the given parts alone."""
-
-    @abstractmethod
-    def errors(self, model: LinearModel, parts: Parts) -> Errors:
-        """A model's errors on the given parts together."""
-
-    def fit(self, parts: Parts, penalty: Penalty = NO_PENALTY) -> LinearModel:
-        """The model for a single penalty."""
-        return self.fit_each([penalty], parts)[0]
-
-
-class MomentTrainer(Trainer):
-    """Answers everything from the moments of a single scan."""
+class Trainer:
+    """Fits models on some parts of a table and scores them on others, all from the moments of a single scan."""
 
     def __init__(self, spec: ModelSpec, moments: Mapping[Hashable, Moments]):
-        super().__init__(spec, moments.keys())
+        self.spec = spec
+        self.parts = sorted(moments)
         self._moments = moments
 
     def _moments_of(self, parts: Parts) -> Moments:
@@ -52,55 +25,21 @@ class MomentTrainer(Trainer):
         return sum(chosen, Moments.empty(number_terms(self.spec)))
 
     def fit_each(self, penalties: Sequence[Penalty], parts: Parts) -> list[LinearModel]:
+        """One model per penalty. Weights, labels and scales all come from the given parts alone."""
         return solve(self.spec, self._moments_of(parts), penalties)
 
-    def errors(self, model: LinearModel, parts: Parts) -> Errors:
-        return self._moments_of(parts).errors(model)
-
-
-class SparkMlTrainer(Trainer):
-    """Runs Spark ML on feature vectors: passes over the rows for every fit, but any number of labels."""
-
-    def __init__(self, spec: ModelSpec, rows: DataFrame):
-        super().__init__(spec, [row.part for row in rows.select("part").distinct().collect()])
-        self._rows = rows
-
-    def _rows_of(self, parts: Parts) -> DataFrame:
-        return self._rows.where(F.col("part").isin(list(parts)))
-
-    def fit_each(self, penalties: Sequence[Penalty], parts: Parts) -> list[LinearModel]:
-        spec, rows = self.spec, self._rows_of(parts)
-        encoder = spark_ml.feature_pipeline(spec).fit(rows)
-        terms, units = spark_ml.vector_slots(spec, encoder)
-        vectors = materialize(encoder.transform(rows).select(spark_ml.FEATURES, spec.target), "vectors")
-        count, target_mean, target_scale, sample_deviations = vectors.agg(
-            F.count("*"), F.avg(spec.target), F.stddev_pop(spec.target), Summarizer.std(F.col(spark_ml.FEATURES))
-        ).first()
-        scales = dict(zip(terms, (sample_deviations.toArray() * units * math.sqrt(1 - 1 / count)).tolist()))
-        models = []
-        for penalty in penalties:
-            fitted = spark_ml.regression(spec, penalty).fit(vectors)
-            weights = dict(zip(terms, (fitted.coefficients.toArray() / units).tolist()))
-            iterations = fitted.summary.totalIterations
-            converged = iterations < spark_ml.MAX_ITERATIONS
-            fit = FitSummary(count, target_mean, target_scale, iterations, converged, is_unique=penalty.ridge > 0)
-            models.append(LinearModel(spec, penalty, fitted.intercept, weights, scales, fit))
-        return models
+    def fit(self, parts: Parts, penalty: Penalty = NO_PENALTY) -> LinearModel:
+        """The model for a single penalty."""
+        return self.fit_each([penalty], parts)[0]
 
     def errors(self, model: LinearModel, parts: Parts) -> Errors:
-        return measure_errors(model.transform(self._rows_of(parts)), self.spec.target)
+        """A model's errors on the given parts together."""
+        return self._moments_of(parts).errors(model)
 
 
-def trainer_for(
-    rows: DataFrame, spec: ModelSpec, part: Column | None = None, max_labels: int = MAX_LABELS
-) -> Trainer:
-    """The cheapest trainer that suits the rows. ``part`` divides them, and has a few non-null values."""
-    parted = rows.withColumn("part", F.lit(0) if part is None else part)
-    try:
-        return MomentTrainer(spec, measure(parted, spec, max_labels))
-    except TooManyLabelsError as reason:
-        log.warning("Training with Spark ML: %s", reason)
-        return SparkMlTrainer(spec, parted)
+def trainer_for(rows: DataFrame, spec: ModelSpec, part: Column | None = None) -> Trainer:
+    """Scan the rows once. ``part`` divides them, and has a few non-null values."""
+    return Trainer(spec, measure(rows.withColumn("part", F.lit(0) if part is None else part), spec))
 
 
 def fit_model(rows: DataFrame, spec: ModelSpec, penalty: Penalty = NO_PENALTY) -> LinearModel:

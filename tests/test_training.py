@@ -9,10 +9,10 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from cabmeter.models import spark_ml
+from cabmeter.models import pair_counts, solvers, spark_ml
 from cabmeter.models.fares import FARE_SPEC, PRICE_SPEC, STANDING_PENALTY, evaluate, score_trips
-from cabmeter.models.linear import Penalty, measure_errors
-from cabmeter.models.training import MomentTrainer, SparkMlTrainer, fit_model, trainer_for
+from cabmeter.models.linear import NO_PENALTY, Penalty, measure_errors
+from cabmeter.models.training import fit_model, trainer_for
 from cabmeter.models.tuning import CrossValidation, cross_validate
 from cabmeter.operators.encoding import Scaler, VectorEncoder
 from cabmeter.operators.features import model_rows, with_trip_hour
@@ -52,13 +52,50 @@ def test_elastic_net_equals_coordinate_descent(rows, penalty):
     assert model.objective(mse) == pytest.approx(brute_force.objective(table, FARE_SPEC, penalty, model.weights))
 
 
-def test_too_many_labels_fall_back_to_spark_ml_with_the_same_model(rows):
-    usual, wide = (trainer_for(rows, FARE_SPEC, F.col(SPLIT), max_labels) for max_labels in (100, 5))
-    assert (type(usual), type(wide)) == (MomentTrainer, SparkMlTrainer)
-    expected, model = (trainer.fit([TRAIN], STANDING_PENALTY) for trainer in (usual, wide))
-    assert model.weights == pytest.approx(expected.weights, abs=5e-3)
-    assert model.scales == pytest.approx(expected.scales)
-    assert wide.errors(model, [TEST]).mse == pytest.approx(usual.errors(expected, [TEST]).mse, rel=1e-3)
+@pytest.mark.parametrize("penalty", [NO_PENALTY, STANDING_PENALTY])
+def test_how_the_pairs_are_laid_out_changes_no_weight(rows, penalty, monkeypatch):
+    expected = fit_model(rows, FARE_SPEC, penalty)
+    monkeypatch.setattr(pair_counts, "_BLOCK_LABELS", 5)
+    assert fit_model(rows, FARE_SPEC, penalty).weights == pytest.approx(expected.weights, abs=1e-7)
+
+
+def test_weights_equal_those_of_spark_ml(rows):
+    scored = fit_model(rows, FARE_SPEC, STANDING_PENALTY).transform(rows, "own")
+    both = spark_ml.model_pipeline(FARE_SPEC, STANDING_PENALTY).fit(rows).transform(scored)
+    assert both.agg(F.max(F.abs(both.own - both.prediction))).first()[0] < 5e-3
+
+
+def test_the_full_grid_is_tuned_on_thousands_of_labels_in_one_scan(spark, caplog):
+    wide = spark.range(30_000).selectExpr(
+        "id % 3000 AS pickup_location_id",
+        "pmod(hash(id), 40) AS dropoff_location_id",
+        "string(pmod(hash(id, 1), 7)) AS day_of_week",
+        "pmod(hash(id, 2), 3) AS passenger_count",
+        "pmod(hash(id, 3), 24) AS pickup_time",
+        "pmod(hash(id, 4), 90) / 10 AS trip_distance",
+        "2 * trip_distance + pickup_location_id % 30 AS total_amount",
+        "pmod(hash(id, 5), 5) AS fold",
+    )
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "wide tuning")
+    scores = cross_validate(wide, FARE_SPEC, F.col("fold"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 1 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("wide tuning")) <= 2
+    assert len(scores.rmse) == 25
+    assert max(scores.rmse.values()) < 0.2 * scores.baseline_rmse
+    assert "converged" not in caplog.text
+
+    exact = trainer_for(wide, FARE_SPEC)
+    model = exact.fit(exact.parts)
+    assert len(model.weights) == 3000 + 40 + 7 + 3
+    assert exact.errors(model, exact.parts).rmse < 1e-5
+
+
+def test_a_fit_that_has_not_converged_says_so(rows, monkeypatch, caplog):
+    monkeypatch.setattr(solvers, "MAX_ITERATIONS", 2)
+    for penalty in (NO_PENALTY, STANDING_PENALTY):
+        report = evaluate(rows, FARE_SPEC, penalty).report()
+        assert (report["converged"], report["iterations"]) == (False, 2)
+    assert caplog.text.count("hasn't converged") == 2
 
 
 def test_vectors_equal_those_of_spark_ml_also_for_unseen_labels(rows):
