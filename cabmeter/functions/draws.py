@@ -24,6 +24,6 @@ def value_key(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
 
 
-def position_key(file_id: Column) -> Column:
+def position_key() -> Column:
     """A key for a row's place in its Parquet file. Repeated rows get keys of their own."""
-    return F.xxhash64(file_id, "_metadata.file_size", "_metadata.row_index")
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.draws import position_key, uniform, value_key
-from cabmeter.schemas import RIDE
+from cabmeter.functions.draws import uniform, value_key
+from cabmeter.schemas import RECORD_KEY, RIDE
 
 SPLIT = "split"
 TRAIN = "train"
@@ -16,8 +16,8 @@ SAMPLE_SHARE = 0.1
 
 
 def record_key() -> Column:
-    """A key for each record of the trip files, so that repeated records are drawn independently."""
-    return position_key(F.col("_metadata.file_name"))
+    """The key of each record of trips that were read ``keyed``, so that repeated records are drawn independently."""
+    return F.col(RECORD_KEY)
 
 
 def ride_key() -> Column:

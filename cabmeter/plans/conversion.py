@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile, failed_rules
 from cabmeter.operators.parsing import route_trip_csv, route_zone_csv
-from cabmeter.schemas import NUMBERED_LINES
+from cabmeter.schemas import NUMBERED_LINES, TRIP_FIELDS
 from cabmeter.sources.csv_files import read_csv_lines, read_monthly_csv, write_monthly_csv
 from cabmeter.sources.routed import OUTCOME, outcome_of
 from cabmeter.sources.tables import write_table
@@ -14,12 +14,12 @@ from cabmeter.sources.trips import read_trips
 
 def store_by_month(spark: SparkSession, trips_path: str, output: str) -> DataFrame:
     """Store trips as Parquet with one folder per ``file_month``, so that a month can be read on its own."""
-    return write_table(read_trips(spark, trips_path), output, ["file_month"])
+    return write_table(read_trips(spark, trips_path, TRIP_FIELDS), output, ["file_month"])
 
 
 def export_csv(spark: SparkSession, trips_path: str, output: str) -> DataFrame:
     """Write all trips as CSV, one folder per month, and return them as read back."""
-    write_monthly_csv(read_trips(spark, trips_path), output)
+    write_monthly_csv(read_trips(spark, trips_path, TRIP_FIELDS), output)
     return read_monthly_csv(spark, output)
 
 
@@ -37,5 +37,6 @@ def separate_rejects(
     spark: SparkSession, trips_path: str, output: str, profile: CleaningProfile = ANALYSIS
 ) -> DataFrame:
     """Store trips as a routed table: the clean ones, and the others with the ``reasons`` why they aren't."""
-    judged = read_trips(spark, trips_path).withColumn("reasons", F.nullif(failed_rules(profile), F.lit("")))
+    trips = read_trips(spark, trips_path, TRIP_FIELDS)
+    judged = trips.withColumn("reasons", F.nullif(failed_rules(profile), F.lit("")))
     return write_table(judged.select("*", outcome_of(F.isnull("reasons"))), output, [OUTCOME])

@@ -1,42 +1,48 @@
 """A summary of trips and revenue per day and pickup location, kept current file by file."""
 
-from datetime import date
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.functions.times import month_text
 from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile
 from cabmeter.operators.usage import revenue, trip_count
 from cabmeter.schemas import PICKUP
 from cabmeter.sources.files import pin
+from cabmeter.sources.layouts import file_sizes
 from cabmeter.sources.scratch import materialize
-from cabmeter.sources.snapshots import read_snapshot, write_snapshot
+from cabmeter.sources.snapshots import merge_into_parts, part_names, read_snapshot
 from cabmeter.sources.trips import read_trips
 
-_KEY = ("pickup_date", "pulocationid")
-_COLUMNS = (*_KEY, "trips", "revenue", "last_file_month")
+log = logging.getLogger(__name__)
 
 
 def update_daily_counts(
     spark: SparkSession, trips_path: str, summary_path: str, profile: CleaningProfile = ANALYSIS
 ) -> DataFrame:
-    """Merge each monthly file that isn't loaded yet into the stored summary, and return the summary.
+    """Merge the monthly files that aren't loaded yet into the stored summary, and return the summary.
 
-    Loaded months are filtered out at the scan, and all new ones are summed up in that one scan. Each is
-    then merged in a commit that also records it as loaded, so no stop can make a file count twice.
+    The summary records the files and months that it holds. Only other files are opened, and a month that comes again
+    under another name is skipped. One commit adds all new months together with that record, so no stop can make a file
+    count twice. It rewrites only the calendar months in which the new trips began.
     """
     pin(spark, summary_path, rules=profile.describe())
     summary = read_snapshot(spark, summary_path)
-    loaded = list(summary.notes["loaded_files"]) if summary else []
-    is_new = ~F.col("file_month").isin([date.fromisoformat(month) for month in loaded])
-    counts = materialize(_counts_per_file(read_trips(spark, trips_path).where(is_new), profile), "file-counts")
-    clean_counts = counts.where(F.col("is_clean")).select(*_COLUMNS)
-    for (month,) in sorted(counts.select("last_file_month").distinct().collect()):
-        additions = clean_counts.where(F.col("last_file_month") == month)
-        merged = _merge(summary.rows, additions) if summary else additions
-        loaded.append(month.isoformat())
-        summary = write_snapshot(merged, summary_path, summary, loaded_files=loaded)
-    return summary.rows if summary else clean_counts
+    files, months = (summary.notes["files"], summary.notes["months"]) if summary else ({}, [])
+    new_files = {file: size for file, size in file_sizes(spark, trips_path).items() if files.get(file) != size}
+    if summary and not new_files:
+        return summary.rows
+
+    counts = materialize(_counts_per_file(read_trips(spark, trips_path, only=new_files), profile), "file-counts")
+    file_month = F.col("last_file_month").cast("string")
+    offered = set(part_names(counts, file_month))
+    if repeated := sorted(offered.intersection(months)):
+        log.warning("These months are loaded already, so their new files are skipped: %s", ", ".join(repeated))
+    additions = counts.where(F.col("is_clean") & ~file_month.isin(repeated)).drop("is_clean")
+    part = F.coalesce(month_text(F.col("pickup_date")), F.lit("undated"))
+    ledger = {"files": files | new_files, "months": sorted(offered.union(months))}
+    return merge_into_parts(additions, part, _merge, summary_path, summary, **ledger).rows
 
 
 def _counts_per_file(trips: DataFrame, profile: CleaningProfile) -> DataFrame:
@@ -49,13 +55,9 @@ def _counts_per_file(trips: DataFrame, profile: CleaningProfile) -> DataFrame:
     ).agg(trip_count(), revenue())
 
 
-def _merge(summary: DataFrame, additions: DataFrame) -> DataFrame:
-    return (
-        summary.unionByName(additions)
-        .groupBy(*_KEY)
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("revenue").alias("revenue"),
-            F.max("last_file_month").alias("last_file_month"),
-        )
+def _merge(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("pickup_date", "pulocationid").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_file_month").alias("last_file_month"),
     )

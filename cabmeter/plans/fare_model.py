@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.functions.draws import position_key
 from cabmeter.models.fares import FARE_SPEC, Evaluation
 from cabmeter.models.linear import NO_PENALTY, Penalty, measure_errors
 from cabmeter.models.spark_ml import model_pipeline
@@ -30,7 +29,7 @@ from cabmeter.operators.sampling import (
     sample,
     with_split,
 )
-from cabmeter.schemas import MODEL_ROWS, ddl
+from cabmeter.schemas import MODEL_ROWS, RECORD_KEY, ddl
 from cabmeter.sources.files import child, exists
 from cabmeter.sources.reports import TEST_PREDICTIONS, write_report
 from cabmeter.sources.tables import read_table, write_table
@@ -40,6 +39,7 @@ log = logging.getLogger(__name__)
 
 SPARK_ML_MODEL = "spark_ml"
 
+_STORED = {**MODEL_ROWS, RECORD_KEY: "bigint"}
 _SHOWN_WITH_PREDICTION = ("trip_distance", "day_of_week", "total_amount", "prediction")
 
 
@@ -54,20 +54,22 @@ def prepare(
     """Clean trips, derive the model's columns, split them 80/20, and return both sets as read back.
 
     One scan and one commit write the folders ``split=train`` and ``split=test`` under ``sets_path``, so
-    the two always belong to the same run. Without ``overwrite``, existing sets are an error.
+    the two always belong to the same run. Without ``overwrite``, existing sets are an error. Each row is stored
+    with its record's key, so that later draws don't depend on how the sets fell into files.
     """
-    trips = with_split(read_trips(spark, trips_path, FARE_FIELDS), record_key(), seed=seed)
-    return write_table(model_rows(trips, SPLIT, profile=profile), sets_path, [SPLIT], overwrite)
+    trips = with_split(read_trips(spark, trips_path, FARE_FIELDS, keyed=True), record_key(), seed=seed)
+    rows = model_rows(trips, RECORD_KEY, SPLIT, profile=profile)
+    return write_table(rows, sets_path, [SPLIT], overwrite).drop(RECORD_KEY)
 
 
 def read_set(spark: SparkSession, sets_path: str, split: str) -> DataFrame:
     """One of the stored sets. The other's files aren't opened."""
     folder = child(sets_path, f"{SPLIT}={split}")
     if exists(spark, folder):
-        return read_table(spark, folder, MODEL_ROWS)
+        return read_table(spark, folder, _STORED)
     # A set without rows has no folder of its own.
-    sets = spark.read.schema(ddl({**MODEL_ROWS, SPLIT: "string"})).parquet(sets_path)
-    return sets.where(F.col(SPLIT) == split).select(*MODEL_ROWS)
+    sets = spark.read.schema(ddl({**_STORED, SPLIT: "string"})).parquet(sets_path)
+    return sets.where(F.col(SPLIT) == split).select(*_STORED)
 
 
 def tune(
@@ -80,10 +82,8 @@ def tune(
     seed: int = SEED,
 ) -> CrossValidation:
     """Cross-validate the grid on a sample of the train set, and write the winner as the parameter record."""
-    # Spark names its files part-<task>-<random id>. Without the id, equal sets give equal samples.
-    key = position_key(F.substring_index("_metadata.file_name", "-", 2))
-    rows = sample(read_set(spark, sets_path, TRAIN).withColumn("key", key), F.col("key"), sample_share, seed)
-    scores = cross_validate(rows, FARE_SPEC, fold_number(F.col("key"), folds, seed), grid)
+    rows = sample(read_set(spark, sets_path, TRAIN), record_key(), sample_share, seed)
+    scores = cross_validate(rows, FARE_SPEC, fold_number(record_key(), folds, seed), grid)
     write_penalty(spark, scores.best, record_path)
     log.info("Best of %d settings on %d rows: %s", len(grid), scores.rows, scores.best)
     return scores

@@ -66,7 +66,7 @@ def refresh_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row priced by the tuned model before it is saved, and by the model as loaded afresh."""
-    rows = model_rows(with_split(trips_in(spark, data_dir), record_key()), SPLIT)
+    rows = model_rows(with_split(trips_in(spark, data_dir, keyed=True), record_key()), SPLIT)
     model = fit_model(rows.where(rows[SPLIT] == TRAIN), FARE_SPEC, STANDING_PENALTY)
     folder = scratch_folder(spark, "saved-model")
     save_model(spark, model, folder)
@@ -76,12 +76,12 @@ def fare_model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fare models side by side, with their errors on training and on held-out rows."""
-    return compare_models(with_split(trips_in(spark, data_dir), record_key()))
+    return compare_models(with_split(trips_in(spark, data_dir, keyed=True), record_key()))
 
 
 def fare_error_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned model's held-out error per mile band, which shows for which trips a quote can be trusted."""
-    rows = model_rows(with_split(trips_in(spark, data_dir), record_key()), SPLIT)
+    rows = model_rows(with_split(trips_in(spark, data_dir, keyed=True), record_key()), SPLIT)
     return errors_per_mile_band(rows, is_held_out=rows[SPLIT] == TEST)
 
 

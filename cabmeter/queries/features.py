@@ -27,7 +27,7 @@ def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded tenth of the model rows, for quick experiments."""
-    return model_rows(sample(trips_in(spark, data_dir), record_key()))
+    return model_rows(sample(trips_in(spark, data_dir, keyed=True), record_key()))
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
     return child(str(data_dir), f"{name}.parquet")
 
 
-def trips_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips."""
-    return read_trips(spark, table_path(data_dir, "trips"))
+def trips_in(spark: SparkSession, data_dir: str, keyed: bool = False) -> DataFrame:
+    """The raw trips, with their record keys if wanted."""
+    return read_trips(spark, table_path(data_dir, "trips"), keyed=keyed)
 
 
 def zones_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,9 @@ LINE_FIELDS = {
 # What identifies a ride. Repeats and reversals of a record agree in these columns.
 RIDE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
+# What identifies a record: a hash of its place in its monthly file.
+RECORD_KEY = "record_key"
+
 TRIPS = {**TRIP_FIELDS, "file_month": "date"}
 DELIVERIES = {**TRIPS, "edition": "int"}
 ZONES = {"locationid": "bigint", "borough": "string", "zone": "string", "service_zone": "string"}

@@ -29,7 +29,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from the root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
-    return _plain(file_system.makeQualified(location).toUri().toString())
+    return plain_uri(file_system.makeQualified(location).toUri().toString())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -53,7 +53,7 @@ def check_replaceable(path: str, rows: DataFrame) -> None:
     if not file_system.exists(location):
         return
     folder = child(full_uri(rows.sparkSession, path), "")
-    if any(_plain(file).startswith(folder) for file in rows.inputFiles()):
+    if any(plain_uri(file).startswith(folder) for file in rows.inputFiles()):
         raise FileExistsError(f"{path} holds the job's own input, so it isn't replaced")
     if file_system.isFile(location) or not _holds_just_a_table(file_system, location):
         raise FileExistsError(f"{path} holds something other than a table, so it isn't replaced")
@@ -70,7 +70,7 @@ def _holds_just_a_table(file_system: JavaObject, folders: JavaObject) -> bool:
     return entries == count("/{_*,.*,part-*,*=*}") and _holds_just_a_table(file_system, folders.suffix("/*=*"))
 
 
-def _plain(uri: str) -> str:
+def plain_uri(uri: str) -> str:
     """A URI in one spelling, whether it came as ``file:/a%20b`` or as ``file:///a%20b``."""
     parts = urlsplit(uri)
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

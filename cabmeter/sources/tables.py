@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,14 +21,6 @@ _READS_AS = {
     "timestamp_ntz": {"timestamp"},
 }
 
-# Markers for a column that a file lacks: values far outside any real range.
-_ABSENT = {
-    "int": "-2147483647",
-    "bigint": "-9223372036854775807L",
-    "double": "-1.0E308D",
-    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-02 03:04:05.678901'",
-}
-
 
 class MissingColumnsError(ValueError):
     """Input files lack columns that a job needs."""
@@ -37,7 +29,7 @@ class MissingColumnsError(ValueError):
         super().__init__(f"{path} lacks the needed columns: {', '.join(columns)}")
 
 
-def _stored_columns(spark: SparkSession, path: str) -> dict[str, str] | None:
+def stored_columns(spark: SparkSession, path: str) -> dict[str, str] | None:
     """The names and types in the first file under a path, or None for a table without files."""
     try:
         return dict(spark.read.parquet(path).dtypes)
@@ -47,58 +39,33 @@ def _stored_columns(spark: SparkSession, path: str) -> dict[str, str] | None:
         raise
 
 
-def _scan_columns(
-    spark: SparkSession, path: str, declared: Mapping[str, str], needed: Collection[str]
-) -> dict[str, str]:
-    """The declared columns that the files have, spelled as there and typed as they can be scanned."""
-    stored = _stored_columns(spark, path) or declared
-    present = {name.lower() for name in stored}
-    if missing := [name for name in needed if name not in present]:
-        raise MissingColumnsError(path, missing)
-    return {
+def scan_as(spark: SparkSession, path: str, stored: Mapping[str, str], declared: Mapping[str, str]) -> DataFrame:
+    """Scan those ``stored`` columns that are declared, in any case. Of a routed table, only accepted rows are read."""
+    scanned = {
         name: wanted if kind in _READS_AS.get(wanted, ()) else kind
         for name, kind in stored.items()
         if (wanted := declared.get(name.lower()))
     }
+    table = spark.read.schema(ddl(scanned or stored)).parquet(path)
+    return accepted(table) if OUTCOME in table.columns else table
 
 
-def read_table(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str],
-    optional: Collection[str] = (),
-    check_each_file: bool = False,
-) -> DataFrame:
-    """Read a Parquet file, folder or pattern as the declared columns, whatever the case of their names.
+def declared_values(table: DataFrame, declared: Mapping[str, str]) -> dict[str, Column]:
+    """The declared columns that a table has, each cast to its type."""
+    spelling = {name.lower(): name for name in table.columns}
+    return {name: F.expr(f"CAST(`{spelling[name]}` AS {kind})") for name, kind in declared.items() if name in spelling}
 
-    A column that the first file lacks raises ``MissingColumnsError``; an ``optional`` one is left out.
-    One that only a later file lacks reads as nulls, unless ``check_each_file`` makes the scan fail there.
-    Of a routed table, only the accepted rows are read.
-    """
-    needed = [name for name in columns if name not in optional]
-    scanned = _scan_columns(spark, path, {**columns, OUTCOME: "string"}, needed)
-    table = _checked_scan(spark, path, scanned) if check_each_file else spark.read.schema(ddl(scanned)).parquet(path)
-    if OUTCOME in scanned:
-        table = accepted(table)
-    spelling = {name.lower(): name for name in scanned}
-    return table.selectExpr(
-        *(f"CAST(`{spelling[name]}` AS {kind}) AS {name}" for name, kind in columns.items() if name in spelling)
-    )
-
-
-def _checked_scan(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """A scan that fails, naming file and column, where a number or time column is absent.
-
-    Spark fills an absent column with its default value. The default is set to a marker, and a filter in
-    the same scan looks out for it, so the check costs no pass of its own.
+
+def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a Parquet file, folder or pattern whose files are all alike as the declared columns.
+
+    A column that they lack raises ``MissingColumnsError``.
     """
-    schema, checks = StructType.fromDDL(ddl(columns)), []
-    for field in schema:
-        if marker := _ABSENT.get(columns[field.name]):
-            field.metadata = {"EXISTS_DEFAULT": marker}
-            message = F.concat("_metadata.file_path", F.lit(f" lacks the needed column {field.name}"))
-            checks.append(F.when(F.col(field.name) == F.expr(marker), F.raise_error(message)))
-    return spark.read.schema(schema).parquet(path).where(F.coalesce(*checks, F.lit(True)))
+    table = scan_as(spark, path, stored_columns(spark, path) or columns, columns)
+    values = declared_values(table, columns)
+    if missing := [name for name in columns if name not in values]:
+        raise MissingColumnsError(path, missing)
+    return table.select(*values.values()).toDF(*values)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: bool = True) -> DataFrame:

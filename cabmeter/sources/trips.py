@@ -1,37 +1,51 @@
 """The monthly trip files and the zone lookup."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.schemas import DELIVERIES, TRIP_FIELDS, TRIPS, ZONES, ddl
+from cabmeter.functions.draws import position_key
+from cabmeter.schemas import DELIVERIES, RECORD_KEY, TRIP_FIELDS, TRIPS, ZONES, ddl
 from cabmeter.sources.csv_files import is_csv
+from cabmeter.sources.layouts import read_each_file
 from cabmeter.sources.snapshots import read_snapshot
 from cabmeter.sources.tables import read_table
 
 _LAST_MONTH_IN_PATH = r".*(?<!\d)(\d{4}-(?:0[1-9]|1[0-2]))(?!\d)"
 
 
-def read_trips(spark: SparkSession, path: str, needed: Sequence[str] | None = None) -> DataFrame:
-    """Read all trip files under a path or pattern as one table of the trip fields and ``file_month``.
-
-    A job that names its ``needed`` fields gets only those, and fails if any single file lacks one.
-    Files that don't store their month take it from their path, as in ``trips_2021-03.parquet``.
-    """
-    columns = {name: TRIPS[name] for name in (*(needed or TRIP_FIELDS), "file_month")}
-    trips = read_table(spark, path, columns, optional=["file_month"], check_each_file=bool(needed))
-    if "file_month" in trips.columns:
-        return trips
+def month_in_path() -> Column:
+    """The month of a file that doesn't store it, as in ``trips_2021-03.parquet``."""
     file = F.col("_metadata.file_path")
     month = F.nullif(F.regexp_extract(file, _LAST_MONTH_IN_PATH, 1), F.lit("")).cast("date")
     unknown = F.raise_error(F.format_string("%s has no file_month column and no yyyy-MM in its path", file))
-    return trips.withColumn("file_month", F.coalesce(month, unknown))
+    return F.coalesce(month, unknown)
+
+
+def read_trips(
+    spark: SparkSession,
+    path: str,
+    needed: Collection[str] = (),
+    keyed: bool = False,
+    only: Collection[str] | None = None,
+) -> DataFrame:
+    """Read the trip files under a path or pattern, or ``only`` some, as one table of trip fields and ``file_month``.
+
+    A job that names its ``needed`` fields gets only those, and is stopped at once if any file lacks one. Any other
+    is stopped when it uses such a field. ``keyed`` adds ``record_key``, a hash of each record's place in its file,
+    from which repeated records are drawn independently.
+    """
+    columns = {name: TRIPS[name] for name in (*(needed or TRIP_FIELDS), "file_month")}
+    fallbacks = {"file_month": month_in_path()}
+    if keyed:
+        columns[RECORD_KEY], fallbacks[RECORD_KEY] = "bigint", position_key()
+    return read_each_file(spark, path, columns, needed, fallbacks, only)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read monthly files that were delivered later, each with its ``edition``."""
-    return read_table(spark, path, DELIVERIES)
+    return read_each_file(spark, path, DELIVERIES)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

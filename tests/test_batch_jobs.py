@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from cabmeter.models.linear import Penalty
 from cabmeter.models.store import load_model, read_penalty, write_penalty
 from cabmeter.operators.cleaning import MODEL
-from cabmeter.plans import conversion, daily_counts, fare_model, monthly_table
+from cabmeter.plans import conversion, daily_counts, fare_model, file_schemas, monthly_table
 from cabmeter.plans.analysis import analyze_usage
 from cabmeter.plans.distance_model import train_distance_model
 from cabmeter.plans.price_model import publish_monthly_versions, train_from_csv
@@ -26,6 +26,7 @@ from cabmeter.sources.trips import read_trips, read_zones
 from tests.builders import HEADER, ZONE_ROWS, column, line, line_of, random_trips, trip, write_rows
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import ODD_TRIPS
+from tests.settings import session_settings
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
 
@@ -100,6 +101,36 @@ def test_tuning_never_opens_the_test_set(spark, trips_path, tmp_path):
     assert fare_model.tune(spark, folder.sets, folder.record).best == read_penalty(spark, folder.record)
 
 
+def test_tuning_does_not_depend_on_how_many_tasks_prepared_the_sets(spark, tmp_path):
+    for month in range(6):
+        write_rows(tmp_path / "trips" / f"{month}.parquet", random_trips(300, seed=month))
+    outcomes = []
+    for tasks in ("1", "6"):
+        folder = RefreshFolder(str(tmp_path / tasks))
+        with session_settings(spark, {f"spark.sql.files.{bound}PartitionNum": tasks for bound in ("min", "max")}):
+            fare_model.prepare(spark, str(tmp_path / "trips"), folder.sets)
+        assert (len(data_files(folder.sets)) == 2) == (tasks == "1")
+        outcomes.append(fare_model.tune(spark, folder.sets, folder.record))
+    assert outcomes[0].rows == outcomes[1].rows
+    assert outcomes[0].rmse == pytest.approx(outcomes[1].rmse)
+
+
+def test_the_schema_report_names_every_departure(spark, tmp_path, capsys):
+    write_rows(tmp_path / "trips_2021-01.parquet", [trip(), trip(extra=None)], TRIP_FIELDS)
+    changed = {"VendorID": "int", "fee": "double"} | {name: TRIP_FIELDS[name] for name in list(TRIP_FIELDS)[1:-1]}
+    write_rows(tmp_path / "trips_2021-02.parquet", [trip(VendorID=1)], changed)
+    report = file_schemas.describe_trip_files(spark, f"{tmp_path}/*.parquet")
+    assert sorted(map(tuple, report.where("status != 'ok' OR value_count < row_count").collect())) == [
+        (JANUARY, "extra", "extra", 12, "double", "double", "ok", 2, 1),
+        (FEBRUARY, "congestion_surcharge", None, None, None, "double", "missing", 1, 0),
+        (FEBRUARY, "fee", "fee", 2, "double", None, "surplus", 1, 0),
+        (FEBRUARY, "vendorid", "VendorID", 1, "int", "bigint", "retyped", 1, 1),
+    ]
+    assert report.count() == 2 * len(TRIP_FIELDS) + 1
+    file_schemas.print_schemas(spark, str(tmp_path))
+    assert {"  vendorid: bigint", "  VendorID: int"} < set(capsys.readouterr().out.splitlines())
+
+
 def test_training_takes_its_parameters_from_the_record_and_replaces_the_model(spark, trips_path, tmp_path):
     folder = RefreshFolder(str(tmp_path))
     fare_model.prepare(spark, trips_path, folder.sets)
@@ -229,10 +260,27 @@ class TestDailyCounts:
         february, march = (tmp_path / "trips" / layout.format(month) for month in (FEBRUARY, MARCH))
         write_rows(march, self.FILES[MARCH], TRIP_FIELDS)
         offer()
-        march.write_text("made unreadable for this test")
+        march.write_text("made unreadable for this test".ljust(march.stat().st_size))
         write_rows(february, self.FILES[FEBRUARY], TRIP_FIELDS)
         assert offer() == self.EXPECTED
 
+    def test_of_thirteen_files_only_the_new_one_is_read_and_only_its_month_rewritten(self, tmp_path, offer):
+        months = [date(2021, month, 1) for month in range(1, 13)]
+        loaded = [Path(write_rows(tmp_path / "trips" / f"{month}.parquet", [trip(str(month), file_month=month)])) for month in months]
+        before, stored = offer(), data_files(tmp_path / "summary")
+        for file in loaded:
+            # Made unreadable for this test.
+            file.write_bytes(bytes(file.stat().st_size))
+        write_rows(tmp_path / "trips" / "next.parquet", [trip("2021-12-31 23:00", file_month=date(2022, 1, 1))])
+        assert offer() == before | {(date(2021, 12, 31), 1, 1, 10.0, date(2022, 1, 1))}
+        assert [file.parent.name for file in data_files(tmp_path / "summary") - stored] == ["part=2021-12"]
+
+    def test_a_month_that_comes_again_under_another_name_is_skipped(self, tmp_path, offer, caplog):
+        offer(FEBRUARY, MARCH)
+        write_rows(tmp_path / "trips" / "again.parquet", self.FILES[MARCH])
+        assert offer() == self.EXPECTED
+        assert "2021-03-01" in caplog.text
+
     def test_other_bounds_cannot_be_mixed_into_a_summary(self, spark, tmp_path, offer):
         offer(MARCH)
         with pytest.raises(ValueError, match="amount between 0 and 1000"):

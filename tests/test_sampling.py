@@ -35,14 +35,14 @@ def test_the_split_of_the_same_files_ignores_the_number_of_tasks(spark, tmp_path
 
     def split_rows(settings):
         with session_settings(spark, settings):
-            return with_split(read_trips(spark, str(tmp_path)), record_key()).toArrow()
+            return with_split(read_trips(spark, str(tmp_path), keyed=True), record_key()).toArrow()
 
     in_one_task = split_rows({"spark.sql.files.maxPartitionNum": "1"})
     assert_same_rows(split_rows({"spark.sql.files.maxPartitionBytes": "4096"}), in_one_task)
 
 
 def test_copies_of_a_record_are_drawn_one_by_one(spark, tmp_path):
-    copies = read_trips(spark, write_rows(tmp_path / "copies.parquet", [trip()] * 5000))
+    copies = read_trips(spark, write_rows(tmp_path / "copies.parquet", [trip()] * 5000), keyed=True)
     assert_share(with_split(copies, record_key()).where("split = 'train'").count(), 5000, 0.8)
 
 

@@ -48,8 +48,31 @@ def test_a_column_that_only_a_later_file_lacks_stops_the_scan(spark, tmp_path):
     write_rows(tmp_path / "a.parquet", [trip(total_amount=None)])
     assert column(read_trips(spark, str(tmp_path), ["total_amount"]), "total_amount") == [None]
     write_rows(tmp_path / "b.parquet", [trip()], WITHOUT_TOTAL)
-    with pytest.raises(PySparkException, match="b.parquet lacks the needed column total_amount"):
-        read_trips(spark, str(tmp_path), ["total_amount"]).where("total_amount > 0").collect()
+    with pytest.raises(MissingColumnsError, match="b.parquet lacks the needed columns: total_amount"):
+        read_trips(spark, str(tmp_path), ["total_amount"])
+    with pytest.raises(PySparkException, match="b.parquet lacks the needed columns: total_amount"):
+        read_trips(spark, str(tmp_path)).where("total_amount > 0").select(PICKUP).collect()
+    assert column(read_trips(spark, str(tmp_path)), "trip_distance") == [2.0, 2.0]
+
+
+@pytest.mark.parametrize("name", ["load_monthly_trip_files", "export_monthly_csv", "trips_by_day"])
+def test_no_query_loses_a_month_that_lacks_its_pickups(spark, tmp_path, name):
+    write_rows(tmp_path / "trips.parquet" / "2021-01.parquet", [trip()])
+    without_pickup = {field: kind for field, kind in TRIPS.items() if field != PICKUP}
+    write_rows(tmp_path / "trips.parquet" / "2021-02.parquet", [trip()], without_pickup)
+    with pytest.raises((MissingColumnsError, PySparkException), match=f"2021-02.parquet lacks .*{PICKUP}"):
+        QUERIES[name](spark, str(tmp_path)).collect()
+
+
+def test_months_of_other_types_and_spellings_read_as_one_table(spark, tmp_path):
+    retyped = [{}, {"payment_type": "bigint", "vendorid": "int"}, {"ratecodeid": "double", "passenger_count": "bigint"}]
+    for number, (changes, spell) in enumerate(zip(retyped, (str.lower, str.upper, str.title))):
+        stored_as = {spell(name): kind for name, kind in (TRIPS | changes).items()}
+        row = {spell(name): value for name, value in trip(payment_type=number).items()}
+        write_rows(tmp_path / f"month [{number}] 100%.parquet", [row], stored_as)
+    trips = read_trips(spark, str(tmp_path), keyed=True)
+    assert_same_rows(trips.drop("record_key"), frame(spark, [trip(payment_type=number) for number in range(3)]))
+    assert len(set(column(trips, "record_key"))) == 3
 
 
 def test_the_zone_lookup_reads_from_a_csv_file(spark, tmp_path):
