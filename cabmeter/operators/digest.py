@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.times import month_text, weekday_name
-from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile
-from cabmeter.operators.summaries import one_row_each
+from cabmeter.operators.cleaning import ANALYSIS, DEFAULT_YEAR, CleaningProfile
+from cabmeter.operators.quality import predates
+from cabmeter.operators.summaries import SUMMARIZED_COLUMNS, one_row_each, with_zone_ranks
 from cabmeter.operators.usage import trip_count
-from cabmeter.operators.zones import ANALYSIS_NUMBERS, analysis_columns
+from cabmeter.operators.zones import BOTH_ZONES, analysis_columns
+from cabmeter.schemas import PICKUP
+
+_ROWS_PER_RUN = 1_000_000
 
 _SUMMARY = """struct(
     count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance, double(min({0})) AS low, double(max({0})) AS high
@@ -35,20 +39,33 @@ _POOLED = {
 }
 
 
-def daily_digest(trips: DataFrame, profile: CleaningProfile = ANALYSIS) -> DataFrame:
-    """The digest of raw trips."""
+def daily_digest(trips: DataFrame, zones: DataFrame, profile: CleaningProfile = ANALYSIS) -> DataFrame:
+    """The digest of raw trips. Pickups that predate the profile's year are also told apart by their hour."""
+    keys = {
+        "is_clean": profile.condition().eqNullSafe(True),
+        "early_hour": F.when(predates(profile.year or DEFAULT_YEAR), F.hour(PICKUP)),
+    }
     return (
-        analysis_columns(trips.withColumn("is_clean", profile.condition().eqNullSafe(True)), "is_clean")
-        .groupBy("pickup_date", F.col("payment_type").alias("payment_code"), "is_clean")
-        .agg(trip_count(), *(F.expr(_SUMMARY.format(name)) for name in ANALYSIS_NUMBERS))
+        analysis_columns(with_zone_ranks(trips, zones).withColumns(keys), *BOTH_ZONES.values(), *keys)
+        .groupBy("pickup_date", F.col("payment_type").alias("payment_code"), *keys)
+        .agg(trip_count(), *(F.expr(_SUMMARY.format(name)) for name in SUMMARIZED_COLUMNS))
     )
 
 
+def early_pickups(digest: DataFrame) -> DataFrame:
+    """Date and hour of each pickup that predates the year. A stuck clock's many rows are spread over tasks."""
+    hours = digest.where(F.isnotnull("early_hour")).select("pickup_date", F.col("early_hour").alias("pickup_time"), "trips")
+    runs = hours.withColumn("first", F.explode(F.sequence(F.lit(1), "trips", F.lit(_ROWS_PER_RUN))))
+    last = F.least(F.col("first") + _ROWS_PER_RUN - 1, "trips")
+    spread = runs.repartition(digest.sparkSession.sparkContext.defaultParallelism, "first")
+    return spread.withColumn("number", F.explode(F.sequence("first", last))).select("pickup_date", "pickup_time")
+
+
 def _pooled(column: str, statistic: str) -> Column:
     return F.expr(_POOLED[statistic].format(column))
 
 
-def pooled_summary(digest: DataFrame, columns: Sequence[str] = ANALYSIS_NUMBERS) -> DataFrame:
+def pooled_summary(digest: DataFrame, columns: Sequence[str] = SUMMARIZED_COLUMNS) -> DataFrame:
     """What ``summarize_numbers`` would give for the trips behind some rows of a digest."""
     entries = (
         [F.lit(name).alias("column_name"), *(_pooled(name, statistic).alias(statistic) for statistic in _POOLED)]

@@ -1,4 +1,6 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians and quantiles of groups that are too large for one task."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,3 +78,31 @@ def _rank_within_buckets(values: DataFrame, middles: DataFrame) -> DataFrame:
         .where(_holds_rank(F.col("rank")))
         .select(*middles.columns, "value")
     )
+
+
+def values_at_shares(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per key, the ``count`` of a column's values and, under each name, the least one that has its share at or below it.
+
+    Equal values are counted in a hash aggregate. A group's histogram of whole units then shows which unit holds each
+    rank, and only that unit's values are ranked, so no task gets all the values of a large group.
+    """
+    counts = (
+        rows.where(F.isnotnull(column))
+        .groupBy(*keys, F.col(column).alias("value"))
+        .agg(F.count("*").alias("size"))
+        .select(F.struct(*keys).alias("group"), F.floor("value").alias("bucket"), "value", "size")
+    )
+    group, size = Window.partitionBy("group"), F.col("size")
+    wanted = (
+        counts.groupBy("group", "bucket")
+        .agg(F.sum(size).alias("size"))
+        .withColumns({"count": F.sum(size).over(group), "before": F.sum(size).over(group.orderBy("bucket")) - size})
+        .withColumn("share", F.explode(F.lit(list(shares.values()))))
+        .withColumn("rank", F.greatest(F.ceil(F.col("share") * F.col("count")) - 1, F.lit(0)))
+        .where(_holds_rank(F.col("rank")))
+        .select("group", "bucket", "count", "share", (F.col("rank") - F.col("before")).alias("rank"))
+    )
+    in_bucket = Window.partitionBy("group", "bucket", "share").orderBy("value")
+    ranked = counts.join(wanted, ["group", "bucket"]).withColumn("before", F.sum(size).over(in_bucket) - size)
+    values = (F.max(F.when(F.col("share") == share, F.col("value"))).alias(name) for name, share in shares.items())
+    return ranked.where(_holds_rank(F.col("rank"))).groupBy("group", "count").agg(*values).select("group.*", "count", *shares)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import whole_miles
@@ -29,9 +29,14 @@ PARTS_OF_TOTAL = (
 )
 
 
+def predates(year: int) -> Column:
+    """Whether a pickup is too early for a year's files. Rides from the year's eve are real, and aren't."""
+    return F.col(PICKUP) < midnight(date(year - 1, 12, 31))
+
+
 def pickups_before_year(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Date and hour of the pickups that predate a year. Rides from its eve are real and aren't listed."""
-    early = trips.where(F.col(PICKUP) < midnight(date(year - 1, 12, 31)))
+    """Date and hour of the pickups that predate a year."""
+    early = trips.where(predates(year))
     return early.select(F.to_date(PICKUP).alias("pickup_date"), F.hour(PICKUP).alias("pickup_time"))
 
 
@@ -88,13 +93,13 @@ def repeated_records(trips: DataFrame) -> DataFrame:
     )
 
 
-def _charges_and_reversals(trips: DataFrame) -> DataFrame:
+def _charges_and_reversals(trips: DataFrame, *more: Column) -> DataFrame:
     """Both signs of each ride and amount, counted in one aggregate. A self-join would pair all their copies."""
     total = F.col("total_amount")
     return (
         trips.where(total != 0)
         .groupBy(*RIDE, F.abs(total).alias("amount"))
-        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("reversals"))
+        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("reversals"), *more)
     )
 
 
@@ -107,18 +112,21 @@ def match_reversals(trips: DataFrame) -> DataFrame:
 def net_revenue(trips: DataFrame) -> DataFrame:
     """Per pickup date, the sum of all positive totals, and how much of it was really earned.
 
-    A ride's amount counts once however often it was recorded, and not at all if it was reversed.
+    Records that agree in all trip fields count once. Of those, each reversal cancels at most one charge of its ride
+    and amount.
     """
-    amount, charges, is_reversed = F.col("amount"), F.col("charges"), F.col("reversals") > 0
+    total, amount, charges = F.col("total_amount"), F.col("amount"), F.col("charges")
+    records = trips.where(total != 0).groupBy(*TRIP_FIELDS).agg(F.count("*").alias("copies"))
+    cancelled = F.least("charges", "reversals")
     return (
-        _charges_and_reversals(trips)
+        _charges_and_reversals(records, F.sum(F.when(total > 0, F.col("copies"))).alias("recorded"))
         .where(charges > 0)
         .groupBy(F.to_date(PICKUP).alias("pickup_date"))
         .agg(
-            F.sum(amount * charges).alias("recorded_revenue"),
-            F.sum(amount * (charges - 1)).alias("repeated_revenue"),
-            F.sum(F.when(is_reversed, amount).otherwise(0)).alias("reversed_revenue"),
-            F.sum(F.when(is_reversed, 0).otherwise(amount)).alias("net_revenue"),
+            F.sum(amount * F.col("recorded")).alias("recorded_revenue"),
+            F.sum(amount * (F.col("recorded") - charges)).alias("repeated_revenue"),
+            F.sum(amount * cancelled).alias("reversed_revenue"),
+            F.sum(amount * (charges - cancelled)).alias("net_revenue"),
         )
     )
 

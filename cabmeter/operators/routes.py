@@ -10,24 +10,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.sketches import distinct_count, quantile_sketch, quantiles
+from cabmeter.functions.sketches import distinct_count
 from cabmeter.functions.times import HOURS_PER_WEEK, hour_of_week, month_text, name_of_weekday
 from cabmeter.operators.cleaning import year_span
+from cabmeter.operators.medians import values_at_shares
 from cabmeter.operators.usage import trip_count
 from cabmeter.operators.zones import BOTH_ZONES, look_up
 from cabmeter.schemas import PICKUP
 
 ROUTE = ("pulocationid", "dolocationid")
 
+_TASKS_PER_UNION = 1024
+
 
 def _with_route(trips: DataFrame) -> DataFrame:
     return trips.where(F.isnotnull("pulocationid") & F.isnotnull("dolocationid"))
 
 
-def count_trip_ends(trips: DataFrame, *keys: str) -> DataFrame:
-    """The ``pickups`` and ``dropoffs`` per ``locationid`` and any further keys, from one scan."""
-    ends = trips.unpivot(list(keys), list(ROUTE), "end", "locationid").where(F.isnotnull("locationid"))
-    return ends.groupBy(*keys, "locationid").agg(
+def count_trip_ends(trips: DataFrame) -> DataFrame:
+    """The ``pickups`` and ``dropoffs`` per ``locationid``, from one scan."""
+    ends = trips.unpivot([], list(ROUTE), "end", "locationid").where(F.isnotnull("locationid"))
+    return ends.groupBy("locationid").agg(
         F.count_if(F.col("end") == "pulocationid").alias("pickups"),
         F.count_if(F.col("end") == "dolocationid").alias("dropoffs"),
     )
@@ -101,24 +104,25 @@ def _dates_per_weekday(year: int) -> list[int]:
     return [counts[weekday] for weekday in range(7)]
 
 
-def route_fare_guide(trips: DataFrame, sketch_size: int = 1024) -> DataFrame:
-    """Each route's median and 90th-percentile total; at the default size, to 0.3% of its trips in rank."""
-    routes = _with_route(trips).groupBy(*ROUTE).agg(
-        trip_count(), quantiles(quantile_sketch("total_amount", sketch_size), 0.5, 0.9).alias("totals")
-    )
-    median, high = routes.totals[0], routes.totals[1]
-    return routes.select(*ROUTE, "trips", median.alias("median_total_amount"), high.alias("p90_total_amount"))
+def route_fare_guide(trips: DataFrame) -> DataFrame:
+    """Each route's trips, and their median and 90th-percentile total. Both are totals that occur on the route."""
+    shares = {"median_total_amount": 0.5, "p90_total_amount": 0.9}
+    return values_at_shares(_with_route(trips), ROUTE, "total_amount", shares).withColumnRenamed("count", "trips")
 
 
 def routes_served(trips: DataFrame, precision: int = 14) -> DataFrame:
     """Estimate the distinct routes per day, month and year; the default precision errs by about 1%.
 
-    Only one sketch per day and task is shuffled. Months and years are unions of the daily sketches.
+    Only one sketch per day and task is shuffled, and a day's sketches are first united in groups, so that no task
+    fetches them all. Months and years are unions of the daily sketches.
     """
     days = (
         _with_route(trips)
-        .groupBy(F.to_date(PICKUP).alias("day"))
+        .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_UNION))
+        .groupBy(F.to_date(PICKUP).alias("day"), "tasks")
         .agg(trip_count(), F.hll_sketch_agg(F.xxhash64(*ROUTE), precision).alias("sketch"))
+        .groupBy("day")
+        .agg(F.sum("trips").alias("trips"), F.hll_union_agg("sketch").alias("sketch"))
     )
     day = F.col("day")
     periods = {"day": day.cast("string"), "month": month_text(day), "year": F.year(day).cast("string")}

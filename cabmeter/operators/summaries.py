@@ -3,14 +3,17 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import varies
 from cabmeter.functions.sketches import merged_sketch, quantile_sketch, quantiles, value_count
 from cabmeter.operators.cleaning import PROFILES, CleaningProfile
+from cabmeter.operators.joins import broadcast_if_small
 from cabmeter.operators.zones import ANALYSIS_NUMBERS, BOTH_ZONES, analysis_columns, look_up
 
+SUMMARIZED_COLUMNS = (*ANALYSIS_NUMBERS, *BOTH_ZONES.values())
+
 # The columns in which outliers show, and which the cleaning profiles bound.
 BOUNDED_COLUMNS = ("total_amount", "trip_distance", "passenger_count")
 TAIL_PROBABILITIES = (0.001, 0.01, 0.25, 0.5, 0.75, 0.99, 0.999)
@@ -35,32 +38,41 @@ def _name_and_count(column: str) -> list[Column]:
     return [F.lit(column).alias("column_name"), F.count(column).alias("value_count")]
 
 
+def number_summaries(columns: Sequence[str]) -> Column:
+    """An aggregate that gives a struct per column: count, mean, sample deviation, minimum and maximum of its values."""
+    entries = (F.struct(*_name_and_count(name), *_number_statistics(F.col(name))) for name in columns)
+    return F.array(*entries).alias("numbers")
+
+
 def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, minimum and maximum of each column's non-null values."""
-    return one_row_each(rows, (_name_and_count(name) + _number_statistics(F.col(name)) for name in columns))
+    """A row for each of the ``number_summaries``."""
+    return rows.agg(number_summaries(columns)).select(F.inline("numbers"))
 
 
-def with_zone_summary(numbers: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Extend a summary of numbers by both zone names: their count, and the first and last by code point.
+def _ranked_names(zones: DataFrame) -> DataFrame:
+    return zones.where(F.isnotnull("zone")).withColumn("name_rank", F.dense_rank().over(Window.orderBy("zone")))
 
-    Names are looked up once per route rather than per trip.
-    """
-    routes = look_up(trips.groupBy(*BOTH_ZONES).count(), zones, "zone", BOTH_ZONES)
-    texts = (
-        [
-            F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum(F.when(F.isnotnull(name), F.col("count")))).alias("value_count"),
-            F.min(name).alias("min_text"),
-            F.max(name).alias("max_text"),
-        ]
-        for name in BOTH_ZONES.values()
-    )
-    return numbers.unionByName(one_row_each(routes, texts), allowMissingColumns=True)
+
+def with_zone_ranks(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add both zones' names as their ranks by code point. Unlike texts, those are summarised without a sort."""
+    return look_up(trips, _ranked_names(zones), "name_rank", BOTH_ZONES)
+
+
+def with_zone_names(summary: DataFrame, zones: DataFrame) -> DataFrame:
+    """In a summary of numbers, let the rows of zone ranks show the first and last name instead of statistics."""
+    names = broadcast_if_small(_ranked_names(zones).select("name_rank", "zone").distinct())
+    is_text, columns = F.col("column_name").isin(*BOTH_ZONES.values()), summary.columns
+    for end in ("min", "max"):
+        rank = F.when(is_text, F.col(f"{end}_value")).cast("int")
+        summary = summary.withColumn("name_rank", rank).join(names.toDF("name_rank", f"{end}_text"), "name_rank", "left")
+    numbers = summary.withColumns({name: F.when(~is_text, F.col(name)) for name in _NUMBER_STATISTICS})
+    return numbers.select(*columns, "min_text", "max_text")
 
 
 def summarize_analysis_table(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Statistics for every numeric and text column of the analysis table. Unlike in ``describe``, they are typed."""
-    return with_zone_summary(summarize_numbers(analysis_columns(trips), ANALYSIS_NUMBERS), trips, zones)
+    table = analysis_columns(with_zone_ranks(trips, zones), *BOTH_ZONES.values())
+    return with_zone_names(summarize_numbers(table, SUMMARIZED_COLUMNS), zones)
 
 
 def summarize_profiles(

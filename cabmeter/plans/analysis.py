@@ -6,10 +6,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.operators.catalog import register_tables
-from cabmeter.operators.cleaning import ANALYSIS, DEFAULT_YEAR, CleaningProfile, clean
-from cabmeter.operators.digest import daily_digest, pooled_summary, usage_report
-from cabmeter.operators.quality import pickups_before_year
-from cabmeter.operators.summaries import BOUNDED_COLUMNS, with_zone_summary
+from cabmeter.operators.cleaning import ANALYSIS, CleaningProfile
+from cabmeter.operators.digest import daily_digest, early_pickups, pooled_summary, usage_report
+from cabmeter.operators.summaries import BOUNDED_COLUMNS, with_zone_names
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import write_table
@@ -22,16 +21,16 @@ def analyze_usage(
     """Store the usage reports and column summaries, each in a folder under ``output``, and return them.
 
     The raw, joined and cleaned trips stay registered for SQL, for the questions that the reports raise.
-    Most reports come from one small digest, so they run side by side to keep the cluster busy.
+    One scan makes a small digest, from which the reports are read side by side to keep the cluster busy.
     """
     trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
     register_tables(trips, zones, profile)
-    digest = materialize(daily_digest(trips, profile), "digest")
+    digest = materialize(daily_digest(trips, zones, profile), "digest")
     reports = {
         "usage": usage_report(digest),
-        "early_pickups": pickups_before_year(trips, profile.year or DEFAULT_YEAR),
+        "early_pickups": early_pickups(digest),
         "raw_summary": pooled_summary(digest, BOUNDED_COLUMNS),
-        "clean_summary": with_zone_summary(pooled_summary(digest.where("is_clean")), clean(trips, profile), zones),
+        "clean_summary": with_zone_names(pooled_summary(digest.where("is_clean")), zones),
     }
     with ThreadPoolExecutor(len(reports)) as pool:
         written = {

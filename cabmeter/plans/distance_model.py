@@ -1,15 +1,17 @@
 """The first fare model: total against distance alone."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cabmeter.models.distance_lines import QUOTED_DISTANCES
 from cabmeter.models.fares import DISTANCE_SPEC, evaluate
 from cabmeter.models.store import save_model
 from cabmeter.operators.cleaning import DISTANCE, CleaningProfile, clean
 from cabmeter.operators.sampling import SPLIT, record_key, with_split
-from cabmeter.operators.summaries import summarize_numbers
+from cabmeter.operators.summaries import number_summaries
 from cabmeter.sources.reports import write_report
 from cabmeter.sources.trips import read_trips
 
@@ -27,12 +29,14 @@ def train_distance_model(
     predicted totals for ``distances``.
     """
     columns = ["trip_distance", "total_amount"]
-    rows = with_split(clean(read_trips(spark, trips_path), profile), record_key()).select(*columns, SPLIT)
-    evaluation = evaluate(rows, DISTANCE_SPEC)
+    trips = read_trips(spark, trips_path, keyed=True)
+    rows = with_split(clean(trips, profile), record_key()).select(*columns, SPLIT)
+    summary = Observation()
+    evaluation = evaluate(rows.observe(summary, F.to_json(number_summaries(columns)).alias("json")), DISTANCE_SPEC)
     model = evaluation.model
     save_model(spark, model, model_path, overwrite=True)
 
-    summary = [row.asDict() for row in summarize_numbers(rows, columns).collect()]
+    statistics = json.loads(summary.get["json"]) if model.fit.train_rows else []
     quotes = {miles: model.intercept + model.weight("trip_distance") * miles for miles in distances}
-    write_report(spark, model_path, {**evaluation.report(), "columns": summary, "quotes": quotes})
+    write_report(spark, model_path, {**evaluation.report(), "columns": statistics, "quotes": quotes})
     return model.transform(rows)

@@ -67,7 +67,7 @@ GROUP BY ALL
 
 
 def approx_route_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fare guide that outliers don't distort: each route's estimated median and 90th-percentile total."""
+    """A fare guide that outliers don't distort: each route's median and 90th-percentile total."""
     return routes.route_fare_guide(clean(trips_in(spark, data_dir)))
 
 

@@ -105,21 +105,21 @@ def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.net_revenue(trips_in(spark, data_dir))
 
 
-NET_DAILY_REVENUE_SQL = """
-SELECT tpep_pickup_datetime::DATE AS pickup_date, sum(total_amount) AS recorded_revenue,
-       sum(if(copy_no > 1, total_amount, 0)) AS repeated_revenue,
-       sum(if(copy_no = 1 AND is_reversed, total_amount, 0)) AS reversed_revenue,
-       sum(if(copy_no = 1 AND NOT is_reversed, total_amount, 0)) AS net_revenue
-FROM (
-    SELECT *, row_number() OVER (same_charge ORDER BY total_amount DESC) AS copy_no,
-           min(total_amount) OVER same_charge < 0 AS is_reversed
+NET_DAILY_REVENUE_SQL = f"""
+WITH marked AS (
+    SELECT *, row_number() OVER (PARTITION BY {TRIP_FIELD_LIST}) > 1 AS is_copy,
+           (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid) AS ride
     FROM trips
-    WINDOW same_charge AS (
-        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
-                     abs(total_amount)
-    )
+), matched AS (
+    SELECT *, row_number() OVER (PARTITION BY ride, total_amount, is_copy)
+              <= count(*) FILTER (total_amount < 0) OVER (PARTITION BY ride, abs(total_amount), is_copy) AS is_reversed
+    FROM marked
 )
-WHERE total_amount > 0 GROUP BY ALL
+SELECT tpep_pickup_datetime::DATE AS pickup_date, sum(total_amount) AS recorded_revenue,
+       sum(if(is_copy, total_amount, 0)) AS repeated_revenue,
+       sum(if(NOT is_copy AND is_reversed, total_amount, 0)) AS reversed_revenue,
+       sum(if(NOT is_copy AND NOT is_reversed, total_amount, 0)) AS net_revenue
+FROM matched WHERE total_amount > 0 GROUP BY ALL
 """
 
 

@@ -78,6 +78,18 @@ def test_trips_are_aggregated_before_their_first_shuffle(spark, odd_dir, plan_of
     assert "partial_" in above_the_scan[above_the_scan.rindex("- Exchange ") :]
 
 
+def test_route_medians_need_one_scan_and_only_hash_aggregates(spark, data_dir, plan_of):
+    guide = QUERIES["approx_route_medians"](spark, data_dir)
+    guide.collect()
+    plan = plan_of(guide).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan)
+
+
+def test_the_clean_tables_summary_scans_the_trips_once(spark, odd_dir, plan_of):
+    assert plan_of(QUERIES["clean_table_summary"](spark, odd_dir)).count("trips.parquet") == 1
+
+
 def test_a_line_is_judged_once_however_many_fields_are_filtered(spark, odd_dir, plan_of):
     assert plan_of(QUERIES["training_serving_drift"](spark, odd_dir)).count("field_count") == 1
 

@@ -76,12 +76,11 @@ def test_route_prices_are_close_in_rank(spark, each_dir):
         assert_near_quantile(row.p90_total_amount, values, 0.9, error=0.01)
 
 
-def test_a_route_far_larger_than_its_sketch_stays_close_in_rank(spark):
+def test_a_route_with_very_many_totals_gets_its_exact_ranks(spark):
     route = (F.lit(1).alias(name) for name in ROUTE)
     trips = spark.range(300_000, numPartitions=6).select(*route, F.col("id").cast("double").alias("total_amount"))
     guide = route_fare_guide(trips).first()
-    assert_near_quantile(guide.median_total_amount, np.arange(300_000), 0.5, error=0.01)
-    assert_near_quantile(guide.p90_total_amount, np.arange(300_000), 0.9, error=0.01)
+    assert (guide.trips, guide.median_total_amount, guide.p90_total_amount) == (300_000, 149_999, 269_999)
 
 
 def test_served_routes_are_close_to_their_exact_count(spark, sketched_dir):

@@ -88,6 +88,27 @@ def test_revenue_is_net_of_repeats_and_reversals(spark):
     assert tuple(quality.net_revenue(frame(spark, trips)).first()) == (date(2021, 3, 3), 37, 20, 7, 10)
 
 
+@pytest.mark.parametrize(
+    ("records", "recorded_repeated_reversed_net"),
+    [
+        pytest.param([(10, 1), (-10, 1), (10, 2)], (20, 0, 10, 10), id="paid anew after a reversal"),
+        pytest.param([(10, 1), (10, 1), (-10, 1)], (20, 10, 10, 0), id="an exact copy"),
+        pytest.param([(10, 1), (10, 2), (-10, 4), (-10, 4)], (20, 0, 10, 10), id="a repeated reversal"),
+        pytest.param([(10, 1), (-10, 3), (-10, 4)], (10, 0, 10, 0), id="more reversals than charges"),
+    ],
+)
+def test_a_reversal_cancels_at_most_one_charge(spark, records, recorded_repeated_reversed_net):
+    trips = [trip(total_amount=total, payment_type=payment) for total, payment in records]
+    assert quality.net_revenue(frame(spark, trips)).first()[1:] == recorded_repeated_reversed_net
+
+
+def test_totals_are_held_against_their_parts(spark):
+    # The parts of the usual trip add up to 10, of which 1 is the tip.
+    trips = [*(trip(total_amount=total) for total in (10, 10.004, 12.5, 9, None)), trip(tip_amount=None)]
+    (row,) = quality.totals_against_parts(frame(spark, trips)).collect()
+    assert (row.trips, row.above_parts, row.below_parts, row.unexplained_amount) == (6, 2, 1, 2.5)
+
+
 def test_quotes_are_for_the_callers_distances_and_need_a_line(spark):
     on_a_line = [trip(trip_distance=miles, total_amount=3 + 2 * miles) for miles in (1, 2, 5)]
     assert column(quote_distances(frame(spark, on_a_line), [0, 10]), "prediction") == pytest.approx([3, 23])
