@@ -52,7 +52,7 @@ _READERS: dict[Any, tuple[Callable[[str], Any], str | None]] = {
     Recipe: (_recipe, " or ".join(RECIPES)),
     Topic: (topic_at, TOPIC_HELP),
     Pace | None: (lambda text: Pace(int(text)), "messages per second; unlimited by default"),
-    SurgePolicy | None: (lambda text: SurgePolicy(*_numbers(text)), "sensitivity,inertia,lowest,highest"),
+    SurgePolicy | None: (lambda text: SurgePolicy(*_numbers(text)), "sensitivity,inertia,lowest,highest,evidence"),
 }
 
 

@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.cli.arguments import TOPIC_HELP, add_arguments, arguments_for
@@ -17,6 +17,7 @@ from cabmeter.plans import (
     demand_pattern,
     distance_model,
     fare_model,
+    file_schemas,
     monthly_table,
     price_model,
     refresh,
@@ -36,6 +37,8 @@ BATCH_JOBS = {
     "sql": analysis.answer_sql,
     "query": run_query,
     "show": read_result,
+    "schema": file_schemas.print_schemas,
+    "check-schemas": file_schemas.describe_trip_files,
     "store-by-month": conversion.store_by_month,
     "export-csv": conversion.export_csv,
     "import-trip-csv": conversion.import_trip_csv,
@@ -55,11 +58,12 @@ BATCH_JOBS = {
     "train-price-model": price_model.train_from_csv,
     "fit-on-all": serving_models.fit_and_save,
     "publish-versions": price_model.publish_monthly_versions,
-    "learn-demand": demand_pattern.learn_weekly_pattern,
+    "learn-demand": demand_pattern.record_traffic,
     "score": scoring.score_deliveries,
     "replay": feeder.replay,
     "replay-and-price": feeder.train_replay_and_price,
     "report-demand": zone_demand.report_demand,
+    "report-prices": surge.adjusted_prices,
 }
 
 STREAM_JOBS = {
@@ -130,5 +134,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cabmeter").setLevel(logging.INFO)
     try:
         given.run(SparkSession.getActiveSession() or build_session(), given)
-    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as fault:
+    except (AnalysisException, SparkRuntimeException, FileExistsError, FileNotFoundError, ValueError) as fault:
         sys.exit(f"cabmeter: {fault}")

@@ -5,14 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.times import HOURS_PER_WEEK, WEEKDAYS, each_day, hour_of_week, midnight, weekday_number
+from cabmeter.functions.times import WEEKDAYS, duration, each_day, midnight, slot_start, weekday_number
 from cabmeter.operators.joins import broadcast_if_small
+from cabmeter.operators.routes import ROUTE
 from cabmeter.operators.usage import trip_count
 from cabmeter.schemas import DROPOFF, PICKUP
 from cabmeter.sources.scratch import materialize
 
 RECENT_WEEKS = 4
 
+MARKET = ["market_hour", "locationid"]
+TRAFFIC = ("pickups", "dropoffs", "reported_pickups", "reported_dropoffs")
+
 
 def forecast_pickups(trips: DataFrame, history_from: date, forecast_from: date, end: date) -> DataFrame:
     """Forecast each location's daily pickups from ``forecast_from`` up to ``end``, from the days before.
@@ -67,34 +71,17 @@ def _city_outlook(history: DataFrame, forecast_from: date) -> DataFrame:
     )
 
 
-def weekly_pattern(trips: DataFrame, weeks: int) -> DataFrame:
-    """Mean pickups and dropoffs per location and hour of the week, from trips that span ``weeks`` weeks.
+def hourly_traffic(trips: DataFrame, ended_at: str = DROPOFF) -> DataFrame:
+    """The ``TRAFFIC`` per ``market_hour`` and ``locationid``.
 
-    Pickups are demand. A dropoff frees a cab on the spot, so dropoffs stand for supply. Each row also
-    has the means of the hour before, against which the live feed is compared.
+    Pickups are demand. A dropoff frees a cab on the spot, so dropoffs stand for supply. A trip is reported only when
+    it has ended, so the reported counts are those of the hour before: all that is known when an hour begins.
     """
-    ends = F.array(
-        *(
-            F.struct(
-                F.col(location).alias("locationid"),
-                hour_of_week(time).alias("hour_of_week"),
-                F.lit(time == PICKUP).alias("is_pickup"),
-            )
-            for location, time in (("pulocationid", PICKUP), ("dolocationid", DROPOFF))
-        )
-    )
-    counts = trips.select(F.inline(ends)).dropna().groupBy("locationid", "hour_of_week", "is_pickup").count()
-    is_pickup, is_before = F.col("is_pickup"), F.col("hours_later") == 1
-    counted_in = {
-        "usual_pickups": is_pickup & ~is_before,
-        "usual_dropoffs": ~is_pickup & ~is_before,
-        "usual_pickups_before": is_pickup & is_before,
-        "usual_dropoffs_before": ~is_pickup & is_before,
-    }
-    means = {name: F.sum(F.when(chosen, F.col("count")).otherwise(0)) / weeks for name, chosen in counted_in.items()}
-    return (
-        counts.withColumn("hours_later", F.explode(F.lit([0, 1])))
-        .withColumn("hour_of_week", (F.col("hour_of_week") + F.col("hours_later")) % HOURS_PER_WEEK)
-        .groupBy("locationid", "hour_of_week")
-        .agg(*(mean.alias(name) for name, mean in means.items()))
+    known_from = F.col(ended_at) + duration(hours=1)
+    events = zip((F.col(PICKUP), F.col(ended_at), known_from, known_from), ROUTE * 2)
+    ends = (
+        F.struct(slot_start(time, 60).alias("market_hour"), F.col(place).cast("bigint").alias("locationid"))
+        for time, place in events
     )
+    counts = (F.count_if(F.col("pos") == kind).alias(name) for kind, name in enumerate(TRAFFIC))
+    return trips.select(F.posexplode(F.array(*ends))).select("pos", "col.*").dropna().groupBy(*MARKET).agg(*counts)

@@ -1,26 +1,60 @@
-"""The weekly pattern of demand and supply on which live price adjustments rest."""
+"""The record of past traffic, and the usual demand and supply that it gives for any day."""
 
+import logging
+from collections.abc import Iterable
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.functions.times import midnight
-from cabmeter.models.demand import weekly_pattern
+from cabmeter.functions.times import month_text
+from cabmeter.models.demand import MARKET, TRAFFIC, hourly_traffic
 from cabmeter.operators.cleaning import ANALYSIS, clean
-from cabmeter.schemas import PICKUP
-from cabmeter.sources.tables import write_table
+from cabmeter.operators.joins import broadcast_if_small
+from cabmeter.sources.scratch import materialize
+from cabmeter.sources.snapshots import by_part, read_snapshot, replace_parts
+from cabmeter.sources.tables import local_table
 from cabmeter.sources.trips import read_trips
 
+log = logging.getLogger(__name__)
+
 PATTERN_WEEKS = 8
 
+# A day with less than this share of the usual pickups is an outage, or exists only on wrong clocks.
+_LEAST_SHARE = 0.1
+
+
+def record_traffic(spark: SparkSession, trips_path: str, history_path: str) -> DataFrame:
+    """Store the hourly traffic per location of all clean trips. Running price jobs take up the new record."""
+    traffic = materialize(hourly_traffic(clean(read_trips(spark, trips_path), replace(ANALYSIS, year=None))), "traffic")
+    day = F.to_date("market_hour")
+    pickups = dict(traffic.groupBy(day.cast("string")).agg(F.sum("pickups")).collect())
+    # The size of the day that the average trip is on, which any number of nearly empty days can't lower.
+    usual = sum(count**2 for count in pickups.values()) / max(sum(pickups.values()), 1)
+    days = sorted(name for name, count in pickups.items() if count > _LEAST_SHARE * usual)
+
+    earlier, month = read_snapshot(spark, history_path), month_text(day)
+    rows = by_part(traffic.where(day.cast("string").isin(days)), month)
+    return replace_parts(rows, month, history_path, earlier, earlier.parts if earlier else (), days=days).rows
+
 
-def learn_weekly_pattern(
-    spark: SparkSession, trips_path: str, pattern_path: str, before: date, weeks: int = PATTERN_WEEKS
-) -> DataFrame:
-    """Store the pattern of the clean trips in the last ``weeks`` before a date, replacing an earlier one."""
-    pickup = F.col(PICKUP)
-    is_recent = (pickup >= midnight(before - timedelta(weeks=weeks))) & (pickup < midnight(before))
-    trips = clean(read_trips(spark, trips_path), replace(ANALYSIS, year=None)).where(is_recent)
-    return write_table(weekly_pattern(trips, weeks), pattern_path)
+def usual_traffic(spark: SparkSession, history_path: str, days: Iterable[date], weeks: int = PATTERN_WEEKS) -> DataFrame:
+    """For each hour of some days, the mean traffic of the last ``weeks`` recorded days with that weekday before it."""
+    history = read_snapshot(spark, history_path)
+    if history is None:
+        raise FileNotFoundError(f"{history_path} holds no record of traffic")
+    recorded, sources = [date.fromisoformat(name) for name in history.notes["days"]], []
+    for day in days:
+        alike = [past for past in recorded if past < day and past.weekday() == day.weekday()][-weeks:]
+        sources += ((past, (day - past).days, len(alike)) for past in alike)
+        if not alike:
+            log.warning("No traffic is on record before %s, so its prices aren't adjusted", day)
+    chosen = broadcast_if_small(local_table(spark, sources, "past date, days_later int, weeks int"), len(sources))
+    return (
+        history.rows_of({f"{past:%Y-%m}" for past, _, _ in sources})
+        .join(chosen, F.to_date("market_hour") == F.col("past"))
+        .withColumn("market_hour", F.col("market_hour") + F.make_dt_interval("days_later"))
+        .groupBy(*MARKET)
+        .agg(*((F.sum(name) / F.max("weeks")).alias(f"usual_{name}") for name in TRAFFIC))
+    )

@@ -3,15 +3,12 @@
 Each query runs a stream job until it has caught up, and returns what its sink then holds.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cabmeter.plans.demand_pattern import learn_weekly_pattern
+from cabmeter.plans.demand_pattern import record_traffic
 from cabmeter.plans.price_model import publish_monthly_versions, train_from_csv
 from cabmeter.plans.serving_models import FARE, MINUTES, PRICE
-from cabmeter.queries.folder import messages_in, saved_model, table_path, topic_in
+from cabmeter.queries.folder import saved_model, table_path, topic_in
 from cabmeter.queries.sql_parts import (
     CLEAN_TRIPS,
     CSV_TRIPS,
@@ -29,7 +26,7 @@ from cabmeter.streaming import pricing
 from cabmeter.streaming.feeder import train_replay_and_price
 from cabmeter.streaming.learning import learning_job
 from cabmeter.streaming.monitoring import price_error_job
-from cabmeter.streaming.surge import surge_job
+from cabmeter.streaming.surge import adjusted_prices, surge_job
 
 PRICE_COLUMNS = f"pickup_ts, trip_distance, hour(pickup_ts)::INT AS trip_hour, {FITTED_VALUE} AS expected_price"
 
@@ -131,12 +128,10 @@ def demand_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's price, raised or lowered by the demand and supply forecast for its zone and hour.
 
     ``adjusted_price`` is the model's ``base_price`` times a ``multiplier``, which follows from the expected
-    pickups (``forecast_demand``) and dropoffs (``forecast_supply``). The weekly pattern behind those is
-    learned only from the trips before the feed's first day.
+    pickups (``forecast_demand``) and dropoffs (``forecast_supply``). Those follow from the trips of
+    the weeks before the message's day, and from the messages of the hour before its pickup.
     """
-    feed_start = messages_in(spark, data_dir).agg(F.to_date(F.min("sent_at"))).first()[0] or date.today()
-    pattern = scratch_folder(spark, "weekly-pattern")
-    learn_weekly_pattern(spark, table_path(data_dir, "trips"), pattern, before=feed_start)
-    model, zones = saved_model(spark, data_dir, PRICE), table_path(data_dir, "zones")
-    job = surge_job(scratch_folder(spark, "adjusted-prices"), model, pattern, zones)
-    return accepted(job.catch_up(spark, topic_in(data_dir)))
+    history, folder = scratch_folder(spark, "traffic"), scratch_folder(spark, "adjusted-prices")
+    record_traffic(spark, table_path(data_dir, "trips"), history)
+    surge_job(folder, saved_model(spark, data_dir, PRICE), history).catch_up(spark, topic_in(data_dir))
+    return adjusted_prices(spark, folder, table_path(data_dir, "zones"))

@@ -21,15 +21,17 @@ def outcome_of(is_accepted: Column) -> Column:
     return F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED).alias(OUTCOME)
 
 
-def route(rows: DataFrame, result: Iterable[str], evidence: Iterable[str]) -> DataFrame:
+def route(rows: DataFrame, result: Iterable[str], evidence: Iterable[str], *for_all: Column) -> DataFrame:
     """Route rows by their ``reason`` column, which is null for a good row.
 
     Good rows keep the ``result`` columns. The others keep their reason and the ``evidence`` columns.
+    Any further columns are added to both.
     """
     good = F.col("reason").isNull()
     return rows.select(
         *(F.when(good, F.col(name)).alias(name) for name in result),
         F.when(~good, F.struct(*evidence, "reason")).alias(_REJECTION),
+        *for_all,
         outcome_of(good),
     )
 

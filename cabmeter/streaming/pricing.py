@@ -106,7 +106,7 @@ def quarantine_job(folder: str) -> StreamJob:
 def pricing_job(folder: str, model_path: str, to_console: bool = False, number_runs: bool = False) -> StreamJob:
     """Price the feed by hour and distance.
 
-    With ``to_console``, only the quarantine goes to the folder. With ``number_runs``, each row notes which
+    With ``to_console``, every price is printed as well as stored. With ``number_runs``, each row notes which
     start of the job wrote it.
     """
     sink = console_sink(folder) if to_console else AppendSink(folder)
@@ -127,7 +127,7 @@ def rollover_job(folder: str, versions_path: str) -> StreamJob:
     """Price the feed with monthly model versions. Each batch takes up new ones, without a restart."""
     versions: dict[date, LinearModel] = {}
 
-    def price(batch: DataFrame, _batch_id: int) -> DataFrame:
+    def price(batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
         for month in set(list_versions(spark, versions_path)) - set(versions):
             versions[month] = load_version(spark, versions_path, month, PRICE_SPEC)

@@ -4,21 +4,26 @@ A sink owns a folder with the stream's ``checkpoint`` and its ``table``. After a
 unfinished micro-batch again, and every sink here takes that without losing or doubling a row.
 """
 
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cabmeter.operators.joins import upsert
 from cabmeter.sources.files import child, read_json, write_json
-from cabmeter.sources.routed import OUTCOME, QUARANTINED, accepted, with_outcome
-from cabmeter.sources.snapshots import read_snapshot, write_snapshot
+from cabmeter.sources.routed import OUTCOME, accepted
+from cabmeter.sources.snapshots import merge_into_parts, read_snapshot, write_snapshot
 from cabmeter.sources.tables import local_table, write_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
+LINES_AT_ONCE = 100_000
+
 
 @dataclass(frozen=True)
 class Sink(ABC):
@@ -69,7 +74,16 @@ class AppendSink(Sink):
 
 
 @dataclass(frozen=True)
-class UpsertSink(Sink):
+class SnapshotSink(Sink):
+    """A sink whose table gets a new version with every batch."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        stored = read_snapshot(spark, self.table)
+        return stored.rows if stored else local_table(spark, [], self._description(spark)["schema"].toDDL())
+
+
+@dataclass(frozen=True)
+class UpsertSink(SnapshotSink):
     """Keeps one row per key of a streaming aggregate. Meant for reports, which have few keys.
 
     Each batch brings the new totals of the keys that changed, so merging it twice does no harm.
@@ -85,30 +99,47 @@ class UpsertSink(Sink):
         stored = read_snapshot(changes.sparkSession, self.table)
         write_snapshot(upsert(stored.rows, changes, self.keys) if stored else changes, self.table, stored)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = read_snapshot(spark, self.table)
-        return stored.rows if stored else local_table(spark, [], self._description(spark)["schema"].toDDL())
+
+def merge_once(changes: DataFrame, batch_id: int, part: Column, merge: Transform, path: str) -> None:
+    """``merge_into_parts`` for a micro-batch, which is skipped if the table already holds it."""
+    stored = read_snapshot(changes.sparkSession, path)
+    if not stored or stored.notes["batch"] != batch_id:
+        merge_into_parts(changes, part, merge, path, stored, batch=batch_id)
+
+
+@dataclass(frozen=True)
+class CountingSink(SnapshotSink):
+    """Adds each batch's counts to a table of parts, such as days. It rewrites only the parts that the batch touches."""
+
+    count: Transform
+    part: Callable[[], Column]
+    add_up: Transform
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._describe(self.count(stream))
+        return stream.writeStream.foreachBatch(self._add)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        merge_once(self.count(batch), batch_id, self.part(), self.add_up, self.table)
 
 
 @dataclass(frozen=True)
 class BatchSink(Sink):
     """Runs batch code on each micro-batch and stores its result in a folder named after the batch.
 
-    A batch that runs again replaces its own folder, and readers stop at the last finished one.
+    A batch that runs again replaces its own folder, and readers stop at the last finished one. ``then`` gets the
+    rows as stored, so a second use of a batch needs neither a cache nor a second parse.
     """
 
-    work: Callable[[DataFrame, int], DataFrame]
-    reuses_batch: bool = False
+    work: Transform = lambda batch: batch
+    then: Callable[[DataFrame, int], None] = lambda stored, batch_id: None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        try:
-            rows = self.work(batch.persist() if self.reuses_batch else batch, batch_id)
-            write_table(rows, child(self.table, f"batch={batch_id}"), [OUTCOME] if OUTCOME in rows.columns else [])
-        finally:
-            batch.unpersist()
+        rows, folder = self.work(batch), child(self.table, f"batch={batch_id}")
+        self.then(write_table(rows, folder, [OUTCOME] if OUTCOME in rows.columns else []), batch_id)
         self._describe(rows, last_batch=batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -117,11 +148,21 @@ class BatchSink(Sink):
         return batches.where(F.col("batch") <= description["last_batch"]).drop("batch")
 
 
-def console_sink(folder: str, rows_shown: int = 20) -> Sink:
-    """A sink for watching a routed stream: it prints each batch's first good rows and stores the bad ones."""
+def console_sink(folder: str, transcript: str | None = None) -> Sink:
+    """A sink for watching a routed stream: it stores all rows, and prints every good one as a line of JSON.
 
-    def show(batch: DataFrame, _batch_id: int) -> DataFrame:
-        accepted(batch).show(rows_shown, truncate=False)
-        return with_outcome(batch, QUARANTINED)
+    Lines come in the order of their ids, a bounded number at a time. With a ``transcript`` folder, the executors print
+    to text files in it instead. After a crash, the console may show the last batch again; it is stored only once.
+    """
 
-    return BatchSink(folder, show, reuses_batch=True)
+    def show(stored: DataFrame, batch_id: int) -> None:
+        rows = accepted(stored)
+        in_order = rows.repartitionByRange(rows.count() // LINES_AT_ONCE + 1, "message_id")
+        lines = in_order.sortWithinPartitions("message_id").select(F.to_json(F.struct("*"), {"ignoreNullFields": False}))
+        if transcript:
+            lines.write.mode("overwrite").text(child(transcript, f"batch-{batch_id:010}"))
+        else:
+            sys.stdout.writelines(f"{line}\n" for (line,) in lines.toLocalIterator())
+            sys.stdout.flush()
+
+    return BatchSink(folder, then=show)

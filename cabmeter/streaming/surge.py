@@ -1,56 +1,72 @@
 """Live prices that follow demand and supply.
 
-Past trips give each zone's usual pickups (demand) and dropoffs (supply) for every hour of the week. The
-feed tells how the last hour compared with its usual self, and the forecast for this hour is corrected by
-that ratio. Where more riders than free cabs are expected the model's price goes up, and in the opposite
-case down, within fixed limits.
+The weeks before a day give each zone's usual pickups (demand) and dropoffs (supply) for its hours. The feed tells how
+the last hour compared with its usual self, in the city and in the zone, and the forecast is corrected by that. Where
+more riders than free cabs are expected the model's price goes up, and in the opposite case down, within fixed limits.
+
+The job keeps two tables. Trips are appended with their base price and never change. The small ``market`` table has the
+multiplier of each zone and hour, the coming hours included, and every batch works it out anew for the days that it
+touches. A trip's price is the product of the two, so it doesn't depend on which batch brought which message.
 """
 
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import clamped
-from cabmeter.functions.times import duration, hour_of_week, slot_start
+from cabmeter.functions.times import slot_start
+from cabmeter.models.demand import MARKET, hourly_traffic
 from cabmeter.models.fares import PRICE_SPEC
 from cabmeter.models.linear import LinearModel
 from cabmeter.operators.features import with_trip_hour
 from cabmeter.operators.joins import broadcast_if_small
-from cabmeter.operators.routes import count_trip_ends
+from cabmeter.operators.routes import ROUTE
 from cabmeter.operators.zones import PICKUP_ZONE, look_up
-from cabmeter.schemas import PICKUP
+from cabmeter.plans.demand_pattern import usual_traffic
+from cabmeter.schemas import MESSAGES, PICKUP
 from cabmeter.sources.files import child
-from cabmeter.sources.snapshots import read_snapshot, write_snapshot
+from cabmeter.sources.routed import accepted, route
+from cabmeter.sources.snapshots import part_names, read_snapshot
 from cabmeter.sources.trips import read_zones
-from cabmeter.streaming.ingest import route_messages
 from cabmeter.streaming.job import StreamJob
 from cabmeter.streaming.pricing import judge_messages, with_saved_model
-from cabmeter.streaming.sinks import BatchSink
-from cabmeter.streaming.zone_demand import FRESH, STALE_AFTER_HOURS, timeliness
+from cabmeter.streaming.sinks import BatchSink, merge_once
+from cabmeter.streaming.zone_demand import FRESH, timeliness
+
+MARKET_TABLE = "market"
+
+_REPORTED = ("reported_pickups", "reported_dropoffs")
+_UNADJUSTED = {"forecast_demand": 0.0, "forecast_supply": 0.0, "multiplier": 1.0}
 
 
 @dataclass(frozen=True)
 class SurgePolicy:
     """How strongly prices react.
 
-    The multiplier is demand over supply, raised to ``sensitivity``. ``inertia`` is a number of trips added
-    to both sides of every ratio, so that a handful of rides in a quiet zone moves nothing.
+    The multiplier is demand over supply, raised to ``sensitivity``. ``inertia`` is a number of trips added to both, so
+    that a handful of rides in a quiet zone moves nothing. ``evidence`` is how many reported trips it takes for the
+    last hour to weigh as much as the usual pattern.
     """
 
     sensitivity: float = 0.5
     inertia: float = 5.0
     lowest: float = 0.8
     highest: float = 2.0
+    evidence: float = 100.0
 
     def __post_init__(self) -> None:
-        if not (self.inertia > 0 and 0 < self.lowest <= 1 <= self.highest):
-            raise ValueError(f"inertia must be positive, and the limits must lie on both sides of 1: {self}")
+        if not (self.inertia > 0 and self.evidence > 0 and 0 < self.lowest <= 1 <= self.highest):
+            raise ValueError(f"inertia and evidence must be positive, and the limits lie on both sides of 1: {self}")
 
     def forecast(self, side: str) -> Column:
-        """This hour's expected ``pickups`` or ``dropoffs``."""
-        usual, usual_before, live = map(F.zeroifnull, (f"usual_{side}", f"usual_{side}_before", side))
-        return usual * (live + self.inertia) / (usual_before + self.inertia)
+        """A market hour's expected ``pickups`` or ``dropoffs``."""
+        usual, expected, reported = map(F.zeroifnull, (f"usual_{side}", f"usual_reported_{side}", f"reported_{side}"))
+        hour = Window.partitionBy("market_hour")
+        city = (F.sum(reported).over(hour) + self.evidence) / (F.sum(expected).over(hour) + self.evidence)
+        return usual * city * (reported + self.evidence) / (expected * city + self.evidence)
 
     def multiplier(self, demand: Column, supply: Column) -> Column:
         """The factor on the model's price."""
@@ -59,77 +75,47 @@ class SurgePolicy:
 
 
 def base_prices(messages: DataFrame, model: LinearModel) -> DataFrame:
-    """Judged messages with both locations, the model's ``base_price`` and whether they are fresh."""
-    judged = with_trip_hour(judge_messages(messages, ("pulocationid", "dolocationid")))
-    # A batch is cached for its several uses, and only the quarantine still needs the text.
-    evidence = F.when(F.isnotnull("reason"), F.col("payload"))
-    return model.transform(judged, "base_price").withColumns({"is_fresh": timeliness() == FRESH, "payload": evidence})
+    """Route messages with the model's ``base_price``. Fresh ones, priceable or not, also count as ``traffic``."""
+    priced = model.transform(with_trip_hour(judge_messages(messages, ROUTE)), "base_price")
+    traffic = F.when(timeliness() == FRESH, F.struct(PICKUP, *ROUTE, "sent_at")).alias("traffic")
+    return route(priced, ["message_id", "pickup_ts", "pulocationid", "trip_distance", "base_price"], MESSAGES, traffic)
+
+
+def _work_out_market(reports: DataFrame, history_path: str, policy: SurgePolicy) -> DataFrame:
+    """Forecasts and multipliers for the whole of the days in which there are reports."""
+    days = map(date.fromisoformat, part_names(reports.where("year(market_hour) < 10000"), F.to_date("market_hour")))
+    return (
+        reports.groupBy(*MARKET)
+        .agg(*(F.sum(name).alias(name) for name in _REPORTED))
+        .join(usual_traffic(reports.sparkSession, history_path, days), MARKET, "full")
+        .withColumns({"forecast_demand": policy.forecast("pickups"), "forecast_supply": policy.forecast("dropoffs")})
+        .withColumn("multiplier", policy.multiplier(F.col("forecast_demand"), F.col("forecast_supply")))
+        .fillna(0)
+    )
 
 
-def hourly_activity(trips: DataFrame) -> DataFrame:
-    """The fresh pickups and dropoffs reported per location, under the ``market_hour`` after their arrival.
+def surge_job(folder: str, model_path: str, history_path: str, policy: SurgePolicy | None = None) -> StreamJob:
+    """Give each message its base price, and keep the multipliers current from past and live traffic."""
+    work_out = partial(_work_out_market, history_path=history_path, policy=policy or SurgePolicy())
 
-    Going by arrival means that a price rests only on what was known when its trip began.
-    """
-    next_hour = slot_start(F.col("sent_at"), 60) + duration(hours=1)
-    return count_trip_ends(trips.where(F.col("is_fresh")).withColumn("market_hour", next_hour), "market_hour")
+    def update_market(stored: DataFrame, batch_id: int) -> None:
+        reports = hourly_traffic(stored.select("traffic.*"), ended_at="sent_at").select(*MARKET, *_REPORTED)
+        merge_once(reports, batch_id, F.to_date("market_hour"), work_out, child(folder, MARKET_TABLE))
+
+    return StreamJob(with_saved_model(base_prices, model_path, PRICE_SPEC), BatchSink(folder, then=update_market))
 
 
-def adjust_prices(
-    trips: DataFrame, activity: DataFrame, pattern: DataFrame, zones: DataFrame, policy: SurgePolicy
-) -> DataFrame:
-    """Route the rows of ``base_prices`` with their forecasts, multiplier and ``adjusted_price``.
+def adjusted_prices(spark: SparkSession, folder: str, zones_path: str) -> DataFrame:
+    """The trips that a demand price job has seen, with their forecasts, multiplier and ``adjusted_price``.
 
     A trip that is stale, dated ahead or in a zone without history keeps its base price.
     """
-    placed = trips.withColumns(
-        {
-            "locationid": F.when(F.col("is_fresh"), F.col("pulocationid")),
-            "market_hour": slot_start(F.col(PICKUP), 60),
-            "hour_of_week": hour_of_week(PICKUP),
-        }
+    trips = accepted(BatchSink(folder).read(spark)).withColumns(
+        {"market_hour": slot_start(F.col("pickup_ts"), 60), "locationid": F.col("traffic.pulocationid")}
     )
-    adjusted = (
-        look_up(placed, zones, "zone", PICKUP_ZONE)
-        .join(broadcast_if_small(pattern), ["locationid", "hour_of_week"], "left")
-        .join(broadcast_if_small(activity), ["locationid", "market_hour"], "left")
-        .withColumns({"forecast_demand": policy.forecast("pickups"), "forecast_supply": policy.forecast("dropoffs")})
-        .withColumn("multiplier", policy.multiplier(F.col("forecast_demand"), F.col("forecast_supply")))
-        .withColumn("adjusted_price", F.col("base_price") * F.col("multiplier"))
+    market = read_snapshot(spark, child(folder, MARKET_TABLE)).rows.select(*MARKET, *_UNADJUSTED)
+    named = look_up(trips, read_zones(spark, zones_path), "zone", PICKUP_ZONE)
+    return named.join(broadcast_if_small(market), MARKET, "left").fillna(_UNADJUSTED).select(
+        *("message_id", "pickup_ts", "pulocationid", "pickup_zone", "trip_distance", "base_price", *_UNADJUSTED),
+        (F.col("base_price") * F.col("multiplier")).alias("adjusted_price"),
     )
-    trip = ("pickup_ts", "pulocationid", "pickup_zone", "trip_distance")
-    price = ("base_price", "forecast_demand", "forecast_supply", "multiplier", "adjusted_price")
-    return route_messages(adjusted, *trip, *price)
-
-
-def _recent_activity(trips: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Add a batch to the stored activity, once, and forget the hours that no fresh message can ask for."""
-    stored = read_snapshot(trips.sparkSession, path)
-    if stored and stored.notes["batch"] == batch_id:
-        return stored.rows
-    activity = hourly_activity(trips)
-    if stored:
-        first_arrival = trips.agg(F.min("sent_at")).scalar()
-        is_expired = F.col("market_hour") < first_arrival - duration(hours=STALE_AFTER_HOURS + 1)
-        activity = (
-            stored.rows.where(~is_expired.eqNullSafe(True))
-            .unionByName(activity)
-            .groupBy("market_hour", "locationid")
-            .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
-        )
-    return write_snapshot(activity, path, stored, batch=batch_id).rows
-
-
-def surge_job(
-    folder: str, model_path: str, pattern_path: str, zones_path: str, policy: SurgePolicy | None = None
-) -> StreamJob:
-    """Price the feed with the saved price model, adjusted by the stored weekly pattern and live traffic."""
-
-    def adjust(trips: DataFrame, batch_id: int) -> DataFrame:
-        spark = trips.sparkSession
-        activity = _recent_activity(trips, batch_id, child(folder, "activity"))
-        pattern, zones = spark.read.parquet(pattern_path), read_zones(spark, zones_path)
-        return adjust_prices(trips, activity, pattern, zones, policy or SurgePolicy())
-
-    sink = BatchSink(folder, adjust, reuses_batch=True)
-    return StreamJob(with_saved_model(base_prices, model_path, PRICE_SPEC), sink)

@@ -2,7 +2,7 @@
 
 A watermark on pickup time would let one meter with a clock years ahead close every window, and one on
 arrival would make the result depend on the order of messages. So the stream keeps no window state at all.
-Each batch stores its counts per quarter hour, and the windows are sums of those counts.
+Each batch adds its counts per quarter hour to a table of days, and the windows are sums of those counts.
 """
 
 from datetime import date
@@ -16,9 +16,10 @@ from cabmeter.operators.usage import trip_count
 from cabmeter.operators.zones import PICKUP_ZONE, look_up
 from cabmeter.schemas import PICKUP
 from cabmeter.sources.reports import write_report
+from cabmeter.sources.snapshots import read_snapshot
 from cabmeter.sources.trips import read_zones
 from cabmeter.streaming.job import StreamJob
-from cabmeter.streaming.sinks import BatchSink
+from cabmeter.streaming.sinks import CountingSink
 
 STALE_AFTER_HOURS = 24
 WINDOW_MINUTES = 60
@@ -26,6 +27,7 @@ SLIDE_MINUTES = 15
 
 FRESH = "fresh"
 _TIMELINESS = (FRESH, "stale", "ahead", "unreadable")
+_TOTALS = "totals"
 
 
 def timeliness() -> Column:
@@ -40,24 +42,31 @@ def timeliness() -> Column:
 
 
 def count_slots(trips: DataFrame) -> DataFrame:
-    """Fresh pickups per quarter hour and location, and the other messages per ``timeliness``."""
+    """Fresh pickups per quarter hour and location. Rows without a ``slot`` count all messages per ``timeliness``."""
     is_fresh = F.col("timeliness") == FRESH
-    return (
-        trips.withColumn("timeliness", timeliness())
-        .groupBy(
-            "timeliness",
-            F.when(is_fresh, slot_start(F.col(PICKUP), SLIDE_MINUTES)).alias("slot"),
-            F.when(is_fresh, F.col("pulocationid")).alias("pulocationid"),
-        )
-        .agg(trip_count())
+    slots = trips.withColumn("timeliness", timeliness()).select(
+        "timeliness",
+        F.when(is_fresh, slot_start(F.col(PICKUP), SLIDE_MINUTES)).alias("slot"),
+        F.when(is_fresh, F.col("pulocationid")).alias("pulocationid"),
     )
+    sets = slots.groupingSets([slots.columns, ["timeliness"]], *slots.columns)
+    counts = sets.agg(trip_count(), (F.grouping("slot") == 1).alias("is_total"))
+    return counts.where(is_fresh | F.col("is_total")).drop("is_total")
+
+
+def _add_up(slot_counts: DataFrame) -> DataFrame:
+    return slot_counts.groupBy("timeliness", "slot", "pulocationid").agg(F.sum("trips").alias("trips"))
+
+
+def _part() -> Column:
+    return F.coalesce(F.to_date("slot").cast("string"), F.lit(_TOTALS))
 
 
 def demand_windows(slot_counts: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups per window and location, with the zone's name, from the job's stored counts."""
     window = F.window("slot", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
     demand = (
-        slot_counts.where(F.col("timeliness") == FRESH)
+        slot_counts.where(F.isnotnull("slot"))
         .groupBy(window, "pulocationid")
         .agg(F.sum("trips").alias("trips"))
     )
@@ -67,24 +76,27 @@ def demand_windows(slot_counts: DataFrame, zones: DataFrame) -> DataFrame:
 
 def timeliness_totals(slot_counts: DataFrame) -> dict[str, int]:
     """How many messages were fresh, stale, dated ahead or without a readable pickup time."""
-    totals = slot_counts.groupBy("timeliness").agg(F.sum("trips"))
+    totals = slot_counts.where(F.isnull("slot")).groupBy("timeliness").agg(F.sum("trips"))
     return dict.fromkeys(_TIMELINESS, 0) | dict(totals.collect())
 
 
 def zone_demand_job(folder: str) -> StreamJob:
     """Count fresh pickups per quarter hour and location, and stale or misdated messages."""
-    return StreamJob(
-        lambda messages: message_trips(messages, (PICKUP, "pulocationid")),
-        BatchSink(folder, lambda trips, _batch_id: count_slots(trips)),
-    )
+    sink = CountingSink(folder, count_slots, _part, _add_up)
+    return StreamJob(lambda messages: message_trips(messages, (PICKUP, "pulocationid")), sink)
 
 
 def report_demand(spark: SparkSession, folder: str, zones_path: str, since: date | None = None) -> DataFrame:
-    """The one-hour windows of a zone demand job so far, or from a date on. Stale messages are reported."""
-    counts = zone_demand_job(folder).sink.read(spark)
-    write_report(spark, folder, timeliness_totals(counts))
-    zones = read_zones(spark, zones_path)
-    if since is None:
-        return demand_windows(counts, zones)
-    windows = demand_windows(counts.where(F.col("slot") >= midnight(since)), zones)
-    return windows.where(F.col("window_start") >= midnight(since))
+    """The one-hour windows of a zone demand job so far. Stale messages are reported.
+
+    With ``since``, only the files of that and later dates are opened.
+    """
+    sink = zone_demand_job(folder).sink
+    if stored := read_snapshot(spark, sink.table):
+        counts = stored.rows_of(day for day in stored.parts if day != _TOTALS and day >= str(since or ""))
+        totals = stored.rows_of([_TOTALS])
+    else:
+        counts = totals = sink.read(spark)
+    write_report(spark, folder, timeliness_totals(totals))
+    windows = demand_windows(counts, read_zones(spark, zones_path))
+    return windows.where(F.col("window_start") >= midnight(since)) if since else windows

@@ -108,7 +108,7 @@ def test_faulty_input_ends_with_a_message(tmp_path, command, message):
         "replay lines topic feeder --pace 0",
         "fit-on-all trips model fare --penalty 2,0.1",
         "fit-on-all trips model weather",
-        "stream price-by-demand topic sink model pattern zones --policy 0.5,0",
+        "stream price-by-demand topic sink model history --policy 0.5,0",
     ],
 )
 def test_impossible_options_are_refused_before_any_work(command):

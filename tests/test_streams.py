@@ -1,5 +1,6 @@
 """Stream jobs across batches, stops and restarts. All messages are made up for the tests."""
 
+import json
 import random
 from datetime import date
 from pathlib import Path
@@ -19,11 +20,12 @@ from cabmeter.schemas import MESSAGES
 from cabmeter.sources.files import read_json
 from cabmeter.sources.routed import OUTCOME, accepted, quarantined
 from cabmeter.sources.trips import read_trips
-from cabmeter.streaming import ingest, learning, monitoring, pricing, zone_demand
+from cabmeter.streaming import ingest, learning, monitoring, pricing, sinks, zone_demand
 from cabmeter.streaming.job import StreamJob
 from cabmeter.streaming.topics import FolderTopic, KafkaTopic, messages_from_records, topic_at
 from tests.builders import at, column, line, message, messages_of, random_trips, trip, write_rows
 from tests.comparison import assert_same_rows, run_sql
+from tests.feeds import lose_last_commit, publish
 from tests.odd_tables import ODD_MESSAGES
 
 # Each job with the model that it needs, and the SQL for what it must have stored in the end.
@@ -58,19 +60,6 @@ def sink(tmp_path) -> str:
     return str(tmp_path / "sink")
 
 
-def publish(topic: FolderTopic, messages: list[dict]) -> None:
-    folder = Path(topic.path)
-    write_rows(folder / f"{len(list(folder.iterdir()))}.parquet", messages, MESSAGES)
-
-
-def lose_last_commit(job: StreamJob) -> None:
-    """Leave the checkpoint as a crash does that comes after the sink has written: the batch will run again."""
-    commits = Path(job.sink.checkpoint, "commits")
-    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def run_with_a_crash(spark, job: StreamJob, topic: FolderTopic):
     """Feed the odd messages out of order in three batches, the second of which is processed twice."""
     messages = random.Random(3).sample(ODD_MESSAGES, len(ODD_MESSAGES))
@@ -107,6 +96,9 @@ def test_zone_demand_survives_a_crash_and_wrong_clocks(spark, odd_dir, topic, si
     assert_same_rows(zone_demand.report_demand(spark, sink, zones), run_sql(odd_dir, feed.STREAM_ZONE_DEMAND_SQL))
     recent = f"FROM ({feed.STREAM_ZONE_DEMAND_SQL}) WHERE window_start >= '{since}'"
     assert_same_rows(zone_demand.report_demand(spark, sink, zones, since), run_sql(odd_dir, recent))
+    opened = {Path(file).parent.name for file in zone_demand.report_demand(spark, sink, zones, since).inputFiles()}
+    days = {name for name in opened if name.startswith("part=")}
+    assert min(days) >= f"part={since}" > min(part.name for part in Path(sink).glob("table/*/part=*"))
     late_and_early = f"""
         SELECT count(*) FILTER (pickup_ts < sent_at - INTERVAL 1 DAY) AS stale,
                count(*) FILTER (pickup_ts > sent_at) AS ahead
@@ -169,10 +161,20 @@ def test_a_job_refuses_the_wrong_kind_of_model(spark, models, topic, sink):
         pricing.pricing_job(sink, models["minutes"]).start(spark, topic)
 
 
-def test_the_console_shows_prices_and_still_keeps_the_quarantine(spark, models, topic, sink, capsys):
-    publish(topic, [message(4711, line()), message(2, line(trip_distance=None))])
-    stored = pricing.pricing_job(sink, models["price"], to_console=True).catch_up(spark, topic)
-    assert "4711" in capsys.readouterr().out
+def test_the_console_shows_every_price_and_each_message_is_stored_once(spark, models, topic, sink, capsys, monkeypatch):
+    monkeypatch.setattr(sinks, "LINES_AT_ONCE", 90)
+    job = pricing.pricing_job(sink, models["price"], to_console=True)
+    publish(topic, [*messages_of(random_trips(300))[::-1], message(0, line(trip_distance=None))])
+    publish(topic, messages_of(random_trips(200), first_id=301))
+    job.catch_up(spark, topic)
+    assert [json.loads(text)["message_id"] for text in capsys.readouterr().out.splitlines()] == list(range(1, 501))
+
+    lose_last_commit(job)
+    publish(topic, messages_of(random_trips(100), first_id=501))
+    stored = job.catch_up(spark, topic)
+    printed = {row["message_id"]: row["expected_price"] for row in map(json.loads, capsys.readouterr().out.splitlines())}
+    assert printed == dict(accepted(stored).where("message_id > 300").select("message_id", "expected_price").collect())
+    assert sorted(column(accepted(stored), "message_id")) == list(range(1, 601))
     assert column(quarantined(stored), "reason") == ["no_distance"]
 
 

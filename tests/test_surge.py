@@ -1,43 +1,54 @@
-"""Prices that follow demand and supply. The trips are made up: riders go from zone 1 to zone 2."""
+"""Prices that follow demand and supply. The hand-made trips are made up: riders go from zone 1 to zone 2."""
 
+import random
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from cabmeter.plans.demand_pattern import PATTERN_WEEKS, learn_weekly_pattern
+from cabmeter.plans.demand_pattern import PATTERN_WEEKS, record_traffic
 from cabmeter.plans.serving_models import PRICE
-from cabmeter.queries.folder import saved_model
+from cabmeter.queries.folder import saved_model, topic_in
 from cabmeter.queries.live_prices import STREAM_PRICE_TRIPS_SQL, demand_adjusted_prices
 from cabmeter.queries.sql_parts import CLEAN_TRIPS, MESSAGE_TRIPS
-from cabmeter.schemas import DROPOFF, MESSAGES, PICKUP
-from cabmeter.sources.routed import accepted
-from cabmeter.streaming.surge import SurgePolicy, surge_job
+from cabmeter.schemas import DROPOFF, PICKUP
+from cabmeter.sources.results import read_result
+from cabmeter.streaming.surge import SurgePolicy, adjusted_prices, surge_job
 from cabmeter.streaming.topics import FolderTopic
 from tests.builders import line, message, messages_of, trip, write_rows
 from tests.comparison import assert_same_rows, run_sql
+from tests.feeds import lose_last_commit, publish
 
 ENDS = {"pickups": ("pulocationid", PICKUP), "dropoffs": ("dolocationid", DROPOFF)}
 HOUR = timedelta(hours=1)
+FRESH_TRIPS = f"FROM {MESSAGE_TRIPS} WHERE pickup_ts BETWEEN sent_at - INTERVAL 1 DAY AND sent_at"
 
 
 def hour_of(time: datetime) -> datetime:
     return time.replace(minute=0, second=0, microsecond=0)
 
 
+@pytest.fixture(scope="module")
+def prices(spark, data_dir):
+    return demand_adjusted_prices(spark, data_dir).toArrow()
+
+
 @pytest.fixture
 def multipliers(spark, odd_dir, tmp_path):
     """Prices batches of messages after two Wednesdays with ten rides at nine and ten at ten o'clock."""
-    history = [trip(f"2021-02-{day} {hour}:00") for day in (17, 24) for hour in ("09", "10")] * 10
-    pattern, model = str(tmp_path / "pattern"), saved_model(spark, odd_dir, PRICE)
-    learn_weekly_pattern(spark, write_rows(tmp_path / "trips.parquet", history), pattern, date(2021, 3, 1), weeks=2)
+    trips = [trip(f"2021-02-{day} {hour}:00") for day in (17, 24) for hour in ("09", "10")] * 10
+    history, model = str(tmp_path / "history"), saved_model(spark, odd_dir, PRICE)
+    record_traffic(spark, write_rows(tmp_path / "trips.parquet", [*trips, trip("2003-01-01 10:00")]), history)
 
     def run(name: str, *batches: list[dict]) -> dict[int, float]:
-        job = surge_job(str(tmp_path / name / "sink"), model, pattern, f"{odd_dir}/zones.parquet")
-        for number, messages in enumerate(batches):
-            write_rows(tmp_path / name / "topic" / f"{number}.parquet", messages, MESSAGES)
-            job.catch_up(spark, FolderTopic(str(tmp_path / name / "topic")))
-        return dict(accepted(job.sink.read(spark)).select("message_id", "multiplier").collect())
+        folder, topic = str(tmp_path / name / "sink"), FolderTopic(str(tmp_path / name / "topic"))
+        (tmp_path / name / "topic").mkdir(parents=True)
+        for messages in batches:
+            publish(topic, messages)
+            surge_job(folder, model, history).catch_up(spark, topic)
+        priced = adjusted_prices(spark, folder, f"{odd_dir}/zones.parquet")
+        return dict(priced.select("message_id", "multiplier").collect())
 
     return run
 
@@ -54,10 +65,43 @@ def test_prices_rise_where_cabs_are_short_and_fall_where_they_gather(multipliers
 
 
 def test_live_traffic_moves_the_price_whichever_batch_brought_it(multipliers):
-    rush, asked = messages_of([trip("2021-03-03 09:00")] * 16, first_id=100), [message(1, line())]
-    in_two_batches = multipliers("apart", rush, asked)
-    assert in_two_batches[1] == pytest.approx(((10 * 21 / 15 + 5) / 5) ** 0.5)
-    assert multipliers("together", rush + asked) == pytest.approx(in_two_batches)
+    rush, asked = messages_of([trip("2021-03-03 09:00")] * 21, first_id=100), [message(1, line())]
+    rush_comes_late = multipliers("apart", asked, rush)
+    city = 121 / 110
+    assert rush_comes_late[1] == pytest.approx(((10 * city * 121 / (10 * city + 100) + 5) / 5) ** 0.5)
+    assert multipliers("together", rush + asked) == pytest.approx(rush_comes_late)
+
+
+def test_shuffled_batches_a_crash_and_stray_messages_change_no_price(spark, data_dir, prices, tmp_path):
+    history, folder, topic = str(tmp_path / "history"), str(tmp_path / "sink"), FolderTopic(str(tmp_path / "topic"))
+    (tmp_path / "topic").mkdir()
+    record_traffic(spark, f"{data_dir}/trips.parquet", history)
+    job = surge_job(folder, saved_model(spark, data_dir, PRICE), history)
+    strays = [message(-1, None, "2020-06-01 10:00"), message(-2, line(pickup="2020-06-01 09:30:00"), "2020-06-01 10:00")]
+    messages = [*run_sql(data_dir, "FROM trip_messages").to_pylist(), *strays]
+    random.Random(1).shuffle(messages)
+    for number in range(3):
+        publish(topic, messages[number::3])
+        job.catch_up(spark, topic)
+        if number == 1:
+            lose_last_commit(job)
+    assert_same_rows(adjusted_prices(spark, folder, f"{data_dir}/zones.parquet").where("message_id >= 0"), prices)
+    assert sum(multiplier != 1 for multiplier in prices["multiplier"].to_pylist()) > len(prices) / 2
+
+
+def test_the_feed_improves_on_the_pattern_for_hours_that_neither_has_seen(spark, large_dir, tmp_path):
+    history, folder = str(tmp_path / "history"), str(tmp_path / "sink")
+    record_traffic(spark, f"{large_dir}/trips.parquet", history)
+    surge_job(folder, saved_model(spark, large_dir, PRICE), history).catch_up(spark, topic_in(large_dir))
+    counted = f"""SELECT date_trunc('hour', pickup_ts) AS market_hour, pulocationid AS locationid, count(*) AS actual
+                  {FRESH_TRIPS} AND pulocationid IS NOT NULL GROUP BY ALL"""
+    actual = spark.createDataFrame(run_sql(large_dir, counted), "market_hour timestamp_ntz, locationid int, actual long")
+    zones = read_result(spark, f"{folder}/market").join(actual, ["market_hour", "locationid"], "full").fillna(0)
+    names = ("actual", "forecast_demand", "usual_pickups")
+    city = zones.groupBy("market_hour").agg(*(F.sum(name).alias(name) for name in names))
+    error_ratio = "sum(pow(forecast_demand - actual, 2)) / sum(pow(usual_pickups - actual, 2))"
+    assert zones.selectExpr(error_ratio).first()[0] < 1
+    assert city.selectExpr(error_ratio).first()[0] < 0.85
 
 
 def test_every_priceable_message_gets_a_price_within_the_limits(spark, each_dir):
@@ -69,26 +113,27 @@ def test_every_priceable_message_gets_a_price_within_the_limits(spark, each_dir)
         assert row.adjusted_price == row.base_price * row.multiplier
 
 
-def test_forecasts_equal_those_counted_by_hand(spark, data_dir):
-    start, inertia = "DATE '2021-11-01'", SurgePolicy().inertia
-    recent = f"FROM {CLEAN_TRIPS} WHERE pickup_date < {start} AND pickup_date >= {start} - 7 * {PATTERN_WEEKS}"
-    usual = Counter(
-        (side, each[place], each[time].weekday(), each[time].hour)
-        for each in run_sql(data_dir, recent).to_pylist()
-        for side, (place, time) in ENDS.items()
-        if each[place] is not None and each[time]
-    )
-    is_fresh = "pickup_ts BETWEEN sent_at - INTERVAL 1 DAY AND sent_at"
-    fresh = run_sql(data_dir, f"FROM {MESSAGE_TRIPS} WHERE {is_fresh}").to_pylist()
-    live = Counter((side, each[place], hour_of(each["sent_at"])) for each in fresh for side, (place, _) in ENDS.items())
-
-    def forecast(side: str, place: int, time: datetime) -> float:
-        now, before = (usual[side, place, hour.weekday(), hour.hour] / PATTERN_WEEKS for hour in (time, time - HOUR))
-        return now * (live[side, place, hour_of(time) - HOUR] + inertia) / (before + inertia)
-
-    priced = {row.message_id: row for row in demand_adjusted_prices(spark, data_dir).collect()}
+def test_forecasts_equal_those_counted_by_hand(data_dir, prices):
+    past, fresh = (run_sql(data_dir, rows).to_pylist() for rows in (f"FROM {CLEAN_TRIPS}", FRESH_TRIPS))
+    days, evidence, counts = sorted({each["pickup_date"] for each in past}), SurgePolicy().evidence, Counter()
+    for side, (place, time) in ENDS.items():
+        for kind, trips, clock, delay in (("made", past, time, 0), ("ended", past, DROPOFF, 1), ("sent", fresh, "sent_at", 1)):
+            for each in (each for each in trips if each[place] is not None and each[clock]):
+                counts.update((kind, side, where, hour_of(each[clock]) + delay * HOUR) for where in (each[place], "city"))
+
+    def forecast(side: str, place: int, hour: datetime) -> float:
+        alike = [day for day in days if day < hour.date() and day.weekday() == hour.weekday()][-PATTERN_WEEKS:]
+
+        def usual(kind: str, where: int | str) -> float:
+            return sum(counts[kind, side, where, datetime.combine(day, hour.time())] for day in alike) / len(alike)
+
+        city = (counts["sent", side, "city", hour] + evidence) / (usual("ended", "city") + evidence)
+        zone = (counts["sent", side, place, hour] + evidence) / (usual("ended", place) * city + evidence)
+        return usual("made", place) * city * zone
+
+    priced = {row["message_id"]: row for row in prices.to_pylist()}
     # A trip without a distance counts as traffic, but gets no price.
     for each in (each for each in fresh if each["trip_distance"] is not None):
         row = priced[each["message_id"]]
-        expected = [forecast(side, each["pulocationid"], each[PICKUP]) for side in ENDS]
-        assert [row.forecast_demand, row.forecast_supply] == pytest.approx(expected)
+        expected = [forecast(side, each["pulocationid"], hour_of(each[PICKUP])) for side in ENDS]
+        assert [row["forecast_demand"], row["forecast_supply"]] == pytest.approx(expected)
