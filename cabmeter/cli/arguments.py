@@ -14,7 +14,7 @@ from typing import Any
 from cabmeter.models.linear import Penalty
 from cabmeter.operators.cleaning import CleaningProfile
 from cabmeter.plans.serving_models import RECIPES, Recipe
-from cabmeter.streaming.feeder import Pace
+from cabmeter.streaming.feeder import UNLIMITED, Pace
 from cabmeter.streaming.surge import SurgePolicy
 from cabmeter.streaming.topics import Topic, topic_at
 
@@ -32,6 +32,10 @@ def _penalty(text: str) -> Penalty:
     return Penalty(alpha, reg_param)
 
 
+def _pace(text: str) -> Pace:
+    return UNLIMITED if text == "unlimited" else Pace(int(text))
+
+
 def _recipe(name: str) -> Recipe:
     if name not in RECIPES:
         raise ArgumentTypeError(f"choose from {', '.join(RECIPES)}")
@@ -51,7 +55,8 @@ _READERS: dict[Any, tuple[Callable[[str], Any], str | None]] = {
     Sequence[Penalty]: (lambda text: [_penalty(each) for each in text.split()], "'alpha,reg_param ...'"),
     Recipe: (_recipe, " or ".join(RECIPES)),
     Topic: (topic_at, TOPIC_HELP),
-    Pace | None: (lambda text: Pace(int(text)), "messages per second; unlimited by default"),
+    Pace: (_pace, "messages per second, or 'unlimited'; 1 by default"),
+    Pace | None: (_pace, "messages per second, or 'unlimited'; without it, lines go out at once and in no order"),
     SurgePolicy | None: (lambda text: SurgePolicy(*_numbers(text)), "sensitivity,inertia,lowest,highest,evidence"),
 }
 

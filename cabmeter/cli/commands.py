@@ -29,7 +29,18 @@ from cabmeter.plans import (
 from cabmeter.queries.by_name import run_query
 from cabmeter.session import build_session
 from cabmeter.sources.results import read_result
-from cabmeter.streaming import feeder, ingest, learning, monitoring, pricing, surge, zone_demand
+from cabmeter.streaming import (
+    current_trips,
+    feeder,
+    ingest,
+    learning,
+    live_runs,
+    monitoring,
+    pricing,
+    recovery,
+    surge,
+    zone_demand,
+)
 from cabmeter.streaming.topics import topic_at
 
 BATCH_JOBS = {
@@ -61,7 +72,11 @@ BATCH_JOBS = {
     "learn-demand": demand_pattern.record_traffic,
     "score": scoring.score_deliveries,
     "replay": feeder.replay,
-    "replay-and-price": feeder.train_replay_and_price,
+    "replay-and-price": live_runs.train_replay_and_price,
+    "watch": live_runs.watch_replay,
+    "sort-messages": recovery.sort_messages,
+    "recover-messages": recovery.recover_messages,
+    "merge-files": current_trips.merge_trip_files,
     "report-demand": zone_demand.report_demand,
     "report-prices": surge.adjusted_prices,
 }
@@ -75,6 +90,7 @@ STREAM_JOBS = {
     "parse": ingest.parsing_job,
     "quarantine": pricing.quarantine_job,
     "archive": ingest.archive_job,
+    "current-trips": current_trips.current_trips_job,
     "drop-resends": ingest.deduplication_job,
     "daily-trips": monitoring.daily_trips_job,
     "payment-stats": monitoring.payment_stats_job,

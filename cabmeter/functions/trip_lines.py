@@ -84,3 +84,16 @@ def line_field(text: Column, name: str) -> Column:
 def trip_field(text: Column, name: str) -> Column:
     """Like ``line_field``, but a time is a timestamp, and null if it is unreadable."""
     return read_time(text) if name in (PICKUP, DROPOFF) else line_field(text, name)
+
+
+def mended_line(payload: Column) -> Column:
+    """A line without its line end and without two traces of CSV converters: a row index, and ``.0`` after an int."""
+    line = without_line_end(payload)
+    unindexed = F.when(F.regexp_count(line, F.lit(",")) == len(_NAMES), F.regexp_replace(line, r"\A\d++,", ""))
+    fields, kinds = F.split(F.coalesce(unindexed, line), ","), F.lit(list(LINE_FIELDS.values()))
+
+    def without_fraction(field: Column, kind: Column) -> Column:
+        return F.when(kind == "int", F.regexp_replace(field, r"\A([+-]?\d++)\.0\z", "$1")).otherwise(field)
+
+    mended = F.array_join(F.zip_with(fields, kinds, without_fraction), ",")
+    return F.when(F.size(fields) == len(_NAMES), mended).otherwise(line)

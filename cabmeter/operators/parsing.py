@@ -15,7 +15,7 @@ from cabmeter.schemas import FILE_LINES, NUMBERED_LINES, TRIP_FIELDS, ZONES
 from cabmeter.sources.routed import route
 from cabmeter.sources.scratch import materialize
 
-_HEADER_LINE = 1
+HEADER_LINE = 1
 
 # Converting more fields in one step would generate a method that is too long for the JVM to optimise.
 _FIELDS_PER_STEP = 7
@@ -54,7 +54,7 @@ def indexed_files(lines: DataFrame) -> DataFrame:
 
     They are stored, so that checking their size and joining them don't each search all lines for headers.
     """
-    is_indexed = (F.col("line_no") == _HEADER_LINE) & F.col("line_text").startswith(",")
+    is_indexed = (F.col("line_no") == HEADER_LINE) & F.col("line_text").startswith(",")
     return materialize(lines.where(is_indexed).select("file_name").distinct(), "indexed-files")
 
 
@@ -64,7 +64,7 @@ def trip_lines(lines: DataFrame, indexed: DataFrame) -> DataFrame:
     text = F.col("line_text")
     after_first_comma = F.substr(text, F.instr(text, ",") + 1)
     return (
-        lines.where(F.col("line_no") > _HEADER_LINE)
+        lines.where(F.col("line_no") > HEADER_LINE)
         .join(layouts, "file_name", "left")
         .select(*FILE_LINES, F.when(F.col("is_indexed"), after_first_comma).otherwise(text).alias("trip_line"))
     )
@@ -81,7 +81,7 @@ def route_zone_csv(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     is_valid = is_zone_record(line)
     fields = {name: F.when(is_valid, zone_field(line, name)) for name in ZONES}
-    records = lines.where(F.col("line_no") > _HEADER_LINE)
+    records = lines.where(F.col("line_no") > HEADER_LINE)
     parsed = records.withColumns({**fields, "reason": F.when(~is_valid, "invalid_record")})
     return route(parsed, ["line_no", *ZONES], evidence=NUMBERED_LINES)
 

@@ -13,12 +13,13 @@ from cabmeter.queries.sql_parts import (
     MESSAGE_TRIPS,
     PAYMENT_LABEL,
     TRIP_FIELD_LIST,
+    judged_lines,
 )
 from cabmeter.schemas import ddl
 from cabmeter.sources.files import child
 from cabmeter.sources.routed import accepted
 from cabmeter.sources.scratch import scratch_folder
-from cabmeter.streaming import feeder, ingest, monitoring, zone_demand
+from cabmeter.streaming import current_trips, feeder, ingest, monitoring, recovery, zone_demand
 from cabmeter.streaming.pricing import quarantine_job
 from cabmeter.streaming.topics import FolderTopic
 
@@ -59,6 +60,52 @@ FROM {JUDGED_MESSAGES} WHERE reason IS NOT NULL
 """
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message that couldn't be priced, and whether dropping a row index or ``.0`` after an int recovered it."""
+    table = scratch_folder(spark, "sorted-messages")
+    recovery.sort_messages(spark, table_path(data_dir, "trip_messages"), table)
+    return recovery.recover_messages(spark, table)
+
+
+RECOVER_QUARANTINED_MESSAGES_SQL = rf"""
+WITH cut AS (
+    SELECT *, string_split(regexp_replace(payload, '\r?\n\z', ''), ',') AS texts FROM ({STREAM_QUARANTINE_MESSAGES_SQL})
+), unindexed AS (
+    SELECT *, if(len(texts) = 19 AND regexp_full_match(texts[1], '[0-9]+'), texts[2:], texts) AS kept FROM cut
+), mended AS (
+    SELECT message_id, sent_at, array_to_string(list_transform(kept, lambda text, place:
+        if(place IN (1, 4, 6, 8, 9, 10) AND regexp_full_match(text, '[+-]?[0-9]+\.0'), text[:-3], text)), ','
+    ) AS trip_line
+    FROM unindexed
+)
+SELECT message_id, sent_at, recovered, if(recovered, trip_line, NULL) AS trip_line
+FROM (SELECT *, fault IS NULL AND pickup_ts IS NOT NULL AND trip_distance IS NOT NULL AS recovered
+      FROM {judged_lines("mended")})
+"""
+
+
+def merge_feed_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current trip table: every record of the monthly files, and each live ride that no file holds."""
+    trips, folder = table_path(data_dir, "trips"), scratch_folder(spark, "current-trips")
+    current_trips.current_trips_job(folder).catch_up(spark, topic_in(data_dir))
+    return current_trips.merge_trip_files(spark, trips, folder)
+
+
+MERGE_FEED_WITH_FILES_SQL = f"""
+SELECT *, 'file' AS source, NULL::BIGINT AS message_id FROM trips
+UNION ALL (
+    SELECT DISTINCT ON (pickup_ts, dropoff_ts, trip_distance, total_amount) {TRIP_FIELD_LIST}, NULL, 'feed', message_id
+    FROM {MESSAGE_TRIPS} live
+    WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL AND NOT EXISTS (
+        FROM trips WHERE trips.tpep_pickup_datetime = pickup_ts AND trips.tpep_dropoff_datetime = dropoff_ts
+            AND trips.trip_distance IS NOT DISTINCT FROM live.trip_distance
+            AND trips.total_amount IS NOT DISTINCT FROM live.total_amount
+    )
+    ORDER BY message_id
+)
+"""
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip line once, however often and however far apart it was sent."""
     return ingest.deduplication_job(scratch_folder(spark, "first-sightings")).catch_up(spark, topic_in(data_dir))

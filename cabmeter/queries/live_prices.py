@@ -20,11 +20,13 @@ from cabmeter.queries.sql_parts import (
     PRICEABLE_MESSAGES,
     hour_and_distance_fit,
 )
+from cabmeter.schemas import ddl
 from cabmeter.sources.routed import accepted
 from cabmeter.sources.scratch import scratch_folder
 from cabmeter.streaming import pricing
-from cabmeter.streaming.feeder import train_replay_and_price
+from cabmeter.streaming.feeder import UNLIMITED
 from cabmeter.streaming.learning import learning_job
+from cabmeter.streaming.live_runs import PRINTED, train_replay_and_price, watch_replay
 from cabmeter.streaming.monitoring import price_error_job
 from cabmeter.streaming.surge import adjusted_prices, surge_job
 
@@ -57,6 +59,26 @@ SELECT {PRICE_COLUMNS} FROM usable JOIN {hour_and_distance_fit(f"usable WHERE {I
 """
 
 
+def paced_feed_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is printed while the CSV lines are sent in order and priced, with each message's place in the topic."""
+    lines, transcript = table_path(data_dir, "trip_csv_lines"), scratch_folder(spark, "console")
+    model, folder = saved_model(spark, data_dir, PRICE), scratch_folder(spark, "watched-run")
+    watch_replay(spark, lines, model, folder, UNLIMITED, transcript)
+    printed = spark.read.json(transcript, ddl(PRINTED), mode="FAILFAST", recursiveFileLookup=True)
+    return printed.withColumnRenamed("message_id", "position")
+
+
+PACED_FEED_TO_CONSOLE_SQL = f"""
+WITH places AS (
+    SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS position
+    FROM trip_csv_lines WHERE line_no > 1
+)
+SELECT position, file_name, line_no, {PRICE_COLUMNS}
+FROM {CSV_TRIPS} JOIN places USING (file_name, line_no) JOIN {PRICE_FIT} ON true
+WHERE pickup_ts IS NOT NULL AND trip_distance IS NOT NULL
+"""
+
+
 def stream_price_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's expected price from the full fare model, in which locations and weekday count."""
     job = pricing.fare_model_job(scratch_folder(spark, "prices"), saved_model(spark, data_dir, FARE))

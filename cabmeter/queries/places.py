@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cabmeter.models.demand import forecast_pickups
 from cabmeter.operators import routes
 from cabmeter.operators.cleaning import DEFAULT_YEAR, clean, year_span
+from cabmeter.operators.features import timed_rows
+from cabmeter.operators.occupancy import occupancy_by_hour
 from cabmeter.queries.folder import trips_in, zones_in
 from cabmeter.queries.sql_parts import BOTH_ZONES, CLEAN_TRIPS
 
@@ -80,3 +82,30 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """December's daily pickups per location as forecast from the months before, beside the real counts."""
     first_day, end = year_span(DEFAULT_YEAR)
     return forecast_pickups(clean(trips_in(spark, data_dir)), first_day, date(DEFAULT_YEAR, 12, 1), end)
+
+
+def occupied_cabs_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supply in use: how many cabs carry passengers at once, on average and at the peak of every hour."""
+    return occupancy_by_hour(timed_rows(trips_in(spark, data_dir)), DEFAULT_YEAR)
+
+
+OCCUPIED_CABS_BY_HOUR_SQL = f"""
+WITH rides AS (
+    SELECT tpep_pickup_datetime AS began, tpep_dropoff_datetime AS ended FROM {CLEAN_TRIPS}
+    WHERE ended > began AND ended < began + INTERVAL 180 MINUTE
+), stretches AS (
+    SELECT hour_start, greatest(began, hour_start) AS since, least(ended, hour_start + INTERVAL 1 HOUR) AS till
+    FROM (SELECT *, unnest(range(date_trunc('hour', began), ended, INTERVAL 1 HOUR)) AS hour_start FROM rides)
+), peaks AS (
+    SELECT DISTINCT ON (hour_start) hour_start, count(*) AS peak_cabs, instant AS peak_at
+    FROM (SELECT DISTINCT hour_start, since AS instant FROM stretches) JOIN stretches USING (hour_start)
+    WHERE since <= instant AND instant < till GROUP BY hour_start, instant ORDER BY hour_start, peak_cabs DESC, instant
+), totals AS (
+    SELECT hour_start, count(*) AS trips, sum(date_diff('microsecond', since, till)) / 3600e6 AS cab_hours
+    FROM stretches GROUP BY ALL
+)
+SELECT hour_start, coalesce(trips, 0) AS trips_under_way, coalesce(cab_hours, 0) AS mean_cabs,
+       coalesce(peak_cabs, 0) AS peak_cabs, peak_at
+FROM range(TIMESTAMP '2021-01-01', TIMESTAMP '2022-01-01', INTERVAL 1 HOUR) hours(hour_start)
+LEFT JOIN totals USING (hour_start) LEFT JOIN peaks USING (hour_start)
+"""

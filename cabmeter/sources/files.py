@@ -100,6 +100,19 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move_into(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a finished file to a folder on the same file system, where it appears at once and whole."""
+    file_system, location = _locate(spark, file)
+    if not file_system.rename(location, _locate(spark, child(folder, location.getName()))[1]):
+        raise OSError(f"{file} can't be moved into {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file. Raises ``FileNotFoundError`` if there is none."""
     file_system, location = _locate(spark, path)

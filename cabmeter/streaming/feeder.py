@@ -1,38 +1,51 @@
 """The feeder: trip CSV files replayed as messages, one per line."""
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.operators.parsing import indexed_files, trip_lines
-from cabmeter.plans.price_model import train_from_csv
+from cabmeter.operators.joins import broadcast_if_small
+from cabmeter.operators.parsing import HEADER_LINE, indexed_files, trip_lines
+from cabmeter.operators.ranks import ranked
 from cabmeter.schemas import FILE_LINES, MESSAGES, ddl
 from cabmeter.sources.csv_files import is_csv, number_lines
-from cabmeter.sources.files import child, exists, matching_paths, pin, read_json, write_json
-from cabmeter.sources.tables import read_table, write_table
-from cabmeter.streaming.pricing import pricing_job
-from cabmeter.streaming.topics import FolderTopic, Topic, start_writer, stream_files
+from cabmeter.sources.files import child, matching_paths, pin, read_json, write_json
+from cabmeter.sources.scratch import working_folder
+from cabmeter.sources.tables import local_table, read_table, write_table
+from cabmeter.streaming.topics import Topic, stream_files
 
 # In a folder, the feeder's messages also say which line they came from.
 REPLAYED_MESSAGES = {**MESSAGES, "file_name": "string", "line_no": "bigint"}
 
-# At a limited pace, this many intervals' worth of messages are made ready at a time.
-INTERVALS_PER_PAGE = 600
+# Lines are made ready a page at a time. The first page is small, so that sending starts at once. Later ones grow,
+# up to so many intervals' worth at a limited pace, and else up to a size that keeps a cluster busy.
+FIRST_PAGE_LINES = 1000
+PAGE_GROWTH = 32
+INTERVALS_PER_PAGE = 3600
+LARGEST_PAGE_LINES = 2**30
+
+_LINES_PER_TASK = 2**18
 
 
 @dataclass(frozen=True)
 class Pace:
-    """At most ``messages`` messages per ``interval``."""
+    """At most ``messages`` messages in so many ``seconds``."""
 
-    messages: int
-    interval: str = "1 second"
+    messages: int = 1
+    seconds: float = 1.0
 
     def __post_init__(self) -> None:
         if self.messages < 1:
             raise ValueError(f"A pace must allow at least one message: {self}")
 
 
+UNLIMITED = Pace(LARGEST_PAGE_LINES, seconds=0)
+
+
 def lines_as_messages(lines: DataFrame, indexed: DataFrame) -> DataFrame:
     """A message for every line below a header: the line without its row index, and a line feed."""
     return trip_lines(lines, indexed).select(
@@ -48,23 +61,29 @@ def lines_as_messages(lines: DataFrame, indexed: DataFrame) -> DataFrame:
 def replay(spark: SparkSession, csv_path: str, topic: Topic, folder: str, pace: Pace | None = None) -> None:
     """Publish the lines that no earlier call with this ``folder`` has sent, and return when all are out.
 
-    ``csv_path`` names CSV files or a table of their numbered lines. Files may be added between calls.
+    ``csv_path`` names CSV files or a table of their numbered lines. Files may be added between calls. With a ``pace``,
+    lines go out in the order of files and lines, and a message's id is its place in the topic, from 1. Without one,
+    all tasks publish at once, in no order.
     """
+    pin(spark, folder, lines="csv" if is_csv(csv_path) else csv_path, paced=pace is not None)
+    if pace:
+        _OrderedFeeder(spark, topic, folder, pace).send_all(csv_path)
+        return
     lines_path = _copy_new_files(spark, csv_path, child(folder, "lines")) if is_csv(csv_path) else csv_path
-    pin(spark, folder, lines=lines_path, paced=pace is not None)
     lines = stream_files(spark, lines_path, ddl(FILE_LINES))
     messages = lines_as_messages(lines, indexed_files(read_table(spark, lines_path, FILE_LINES)))
-    if pace is None:
-        topic.publish(messages, child(folder, "checkpoint")).awaitTermination()
-    else:
-        _publish_slowly(messages, topic, folder, pace)
+    topic.publish(messages, child(folder, "checkpoint")).awaitTermination()
+
+
+def _csv_files(spark: SparkSession, pattern: str) -> list[str]:
+    if files := matching_paths(spark, pattern):
+        return files
+    raise FileNotFoundError(f"No file matches {pattern}")
 
 
 def _copy_new_files(spark: SparkSession, pattern: str, folder: str) -> str:
     """Add the CSV files that no earlier call has seen to a table of numbered lines, and return its path."""
-    files, ledger = matching_paths(spark, pattern), child(folder, "_copies.json")
-    if not files:
-        raise FileNotFoundError(f"No file matches {pattern}")
+    files, ledger = _csv_files(spark, pattern), child(folder, "_copies.json")
     copies = read_json(spark, ledger) or []
     if new_files := sorted(set(files).difference(*copies)):
         write_table(number_lines(spark, new_files), child(folder, f"copy-{len(copies)}"))
@@ -72,37 +91,89 @@ def _copy_new_files(spark: SparkSession, pattern: str, folder: str) -> str:
     return child(folder, "copy-*")
 
 
-def _publish_slowly(messages: DataFrame, topic: Topic, folder: str, pace: Pace) -> None:
-    """A stream can't take less than a file per batch, so the messages are cut into a file per interval.
+class _OrderedFeeder:
+    """Sends lines behind a stored cursor, which holds the last line taken from each file.
 
-    They are queued in larger pages first. Cutting up a whole month at once would take millions of files.
+    A portion is put in an outbox, then the cursor moves past it, then it is delivered. A restart first delivers what
+    is left in the outbox, so no line is lost, and none reaches a folder topic twice.
     """
-    spark, pages, portions = messages.sparkSession, child(folder, "pages"), child(folder, "portions")
-
-    def file_by_file(path: str) -> DataFrame:
-        return stream_files(spark, path, ddl(REPLAYED_MESSAGES), files_per_batch=1)
 
-    def publish_page(page: DataFrame, page_no: int) -> None:
-        cut_page = child(portions, f"page-{page_no}")
-        if not exists(spark, child(cut_page, "_SUCCESS")):
-            page.write.mode("overwrite").option("maxRecordsPerFile", pace.messages).parquet(cut_page)
-        query = topic.publish(file_by_file(child(portions, "page-*")), child(folder, "checkpoint"), pace.interval)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
-    paging = {"path": pages, "maxRecordsPerFile": pace.messages * INTERVALS_PER_PAGE}
-    start_writer(messages.writeStream.format("parquet").options(**paging), child(folder, "queued")).awaitTermination()
-    start_writer(file_by_file(pages).writeStream.foreachBatch(publish_page), child(folder, "sent")).awaitTermination()
-
-
-def train_replay_and_price(spark: SparkSession, csv_path: str, folder: str) -> DataFrame:
-    """The whole stream side in one run: train on the CSV files, replay them, and price the messages.
-
-    Returns the routed table of priced and quarantined messages.
-    """
-    model_path, topic = child(folder, "model"), FolderTopic(child(folder, "topic"))
-    train_from_csv(spark, csv_path, model_path, train_share=1.0)
-    replay(spark, csv_path, topic, child(folder, "feeder"))
-    return pricing_job(child(folder, "prices"), model_path).catch_up(spark, topic)
+    def __init__(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace):
+        self._spark, self._topic, self._pace = spark, topic, pace
+        self._outbox, self._cursor_path = child(folder, "outbox"), child(folder, "cursor.json")
+        start = {"sent": 0, "last_lines": {}, "finished_files": [], "is_delivered": True}
+        self._cursor = read_json(spark, self._cursor_path) or start
+        largest = min(pace.messages * INTERVALS_PER_PAGE, LARGEST_PAGE_LINES)
+        self._page_sizes = accumulate(repeat(FIRST_PAGE_LINES), lambda size, _: min(size * PAGE_GROWTH, largest))
+        self._next_turn = 0.0
+
+    def send_all(self, csv_path: str) -> None:
+        if not self._cursor["is_delivered"]:
+            self._deliver()
+        if not is_csv(csv_path):
+            self._send_lines(read_table(self._spark, csv_path, FILE_LINES))
+            return
+        for file in _csv_files(self._spark, csv_path):
+            if file not in self._cursor["finished_files"]:
+                self._send_lines(number_lines(self._spark, file))
+                self._move_cursor(finished_files=[*self._cursor["finished_files"], file])
+
+    def _send_lines(self, lines: DataFrame) -> None:
+        for spans in self._pages(lines):
+            with working_folder(self._spark, "page") as folder:
+                sent = self._cursor["sent"]
+                page = write_table(_numbered_messages(lines, spans, sent), child(folder, "rows"), overwrite=False)
+                for before in range(sent, sent + page.count(), self._pace.messages):
+                    self._send(page.where(F.col("message_id").between(before + 1, before + self._pace.messages)))
+
+    def _pages(self, lines: DataFrame) -> Iterator[list[tuple[str, int, int]]]:
+        """The lines past the cursor, as spans of a file, a first and a last line, cut into pages."""
+        spans, room = [], next(self._page_sizes)
+        for file, end in sorted(lines.groupBy("file_name").agg(F.max("line_no")).collect()):
+            taken = self._cursor["last_lines"].get(file, HEADER_LINE)
+            while taken < end:
+                step = min(room, end - taken)
+                spans.append((file, taken + 1, taken + step))
+                taken, room = taken + step, room - step
+                if not room:
+                    yield spans
+                    spans, room = [], next(self._page_sizes)
+        if spans:
+            yield spans
+
+    def _send(self, portion: DataFrame) -> None:
+        waiting = write_table(portion.withColumn("sent_at", F.localtimestamp()), self._outbox)
+        files = waiting.groupBy("file_name").agg(F.max("line_no"), F.count("*")).collect()
+        self._move_cursor(
+            sent=self._cursor["sent"] + sum(count for _, _, count in files),
+            last_lines=self._cursor["last_lines"] | {file: last for file, last, _ in files},
+            is_delivered=False,
+        )
+        self._deliver()
+
+    def _deliver(self) -> None:
+        time.sleep(max(self._next_turn - time.monotonic(), 0))
+        self._topic.deliver(self._spark, self._outbox)
+        self._next_turn = time.monotonic() + self._pace.seconds
+        self._move_cursor(is_delivered=True)
+
+    def _move_cursor(self, **changes: object) -> None:
+        self._cursor |= changes
+        write_json(self._spark, self._cursor_path, self._cursor)
+
+
+def _numbered_messages(lines: DataFrame, spans: list[tuple[str, int, int]], sent: int) -> DataFrame:
+    """The messages of a page in order, with ids that go on from the number ``sent`` so far."""
+    files, firsts, lasts = zip(*spans)
+    chosen = local_table(lines.sparkSession, spans, "file_name string, first bigint, last bigint")
+    # These bounds reach the scan, which then skips most of the table.
+    of_files = lines.where(F.col("file_name").between(files[0], files[-1]))
+    page = (
+        of_files.where(F.col("line_no").between(min(firsts), max(lasts)))
+        .join(broadcast_if_small(chosen, known_rows=len(spans)), "file_name")
+        .where("line_no BETWEEN first AND last")
+    )
+    bucket = F.struct("file_name", F.expr(f"line_no DIV {_LINES_PER_TASK} AS stretch"))
+    messages = lines_as_messages(page, indexed_files(of_files)).withColumns({"group": F.lit(0), "bucket": bucket})
+    numbered = ranked(messages, ["line_no"]).withColumn("message_id", F.col("rank") + sent + 1)
+    return numbered.select(*REPLAYED_MESSAGES).orderBy("message_id")

@@ -47,10 +47,10 @@ def unpriceable_messages(messages: DataFrame) -> DataFrame:
     return rejected.select("message_id", "topic_partition", "sent_at", "reason", "payload")
 
 
-def price_messages(messages: DataFrame, model: LinearModel) -> DataFrame:
-    """Route messages with the ``expected_price`` of the hour-and-distance model."""
+def price_messages(messages: DataFrame, model: LinearModel, carried: Sequence[str] = ()) -> DataFrame:
+    """Route messages, and any ``carried`` columns, with the ``expected_price`` of the hour-and-distance model."""
     priced = model.transform(with_trip_hour(judge_messages(messages)), "expected_price")
-    return route_messages(priced, "pickup_ts", "trip_distance", "trip_hour", "expected_price")
+    return route_messages(priced, *carried, "pickup_ts", "trip_distance", "trip_hour", "expected_price")
 
 
 def price_with_fare_model(messages: DataFrame, model: LinearModel) -> DataFrame:

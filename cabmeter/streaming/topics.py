@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabmeter.schemas import MESSAGES, ddl
-from cabmeter.sources.files import is_file, pin
+from cabmeter.sources.files import child, is_file, matching_paths, move_into, pin
 
 # A backlog is worked off in steps of this size, each of them committed.
 BYTES_PER_BATCH = 256 * 2**30
@@ -34,6 +34,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume publishing a stream of messages, as ``start_writer`` does."""
 
+    def deliver(self, spark: SparkSession, outbox: str) -> None:
+        """Publish the messages that wait in a folder of Parquet files. After a stop, this is called again."""
+
 
 def start_writer(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream that runs a batch every ``interval``, or without one, ends when it has caught up."""
@@ -52,14 +55,20 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files that appear in a folder. One stream may publish to it, exactly-once."""
+    """Messages as Parquet files that appear in a folder. One feeder may publish to it, exactly-once."""
 
     path: str
     from_latest: bool = False
     files_per_batch: int | None = None
+    schema: str = ddl(MESSAGES)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, ddl(MESSAGES), self.files_per_batch)
+        return stream_files(spark, self.path, self.schema, self.files_per_batch)
+
+    def deliver(self, spark: SparkSession, outbox: str) -> None:
+        pin(spark, self.path, publisher=outbox)
+        for file in matching_paths(spark, child(outbox, "part-*")):
+            move_into(spark, file, self.path)
 
     def publish(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         # The file sink knows batches by number alone, and would skip those of a second publisher as done.
@@ -92,9 +101,20 @@ class KafkaTopic:
         }
 
     def publish(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        records = messages.select(F.col("payload").cast("binary").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        return start_writer(records.writeStream.format("kafka").options(**options), checkpoint, interval)
+        writer = records_of(messages).writeStream.format("kafka").options(**self.write_options())
+        return start_writer(writer, checkpoint, interval)
+
+    def deliver(self, spark: SparkSession, outbox: str) -> None:
+        messages = spark.read.schema(ddl(MESSAGES)).parquet(outbox).orderBy("message_id")
+        records_of(messages).write.format("kafka").options(**self.write_options()).save()
+
+    def write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+
+
+def records_of(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records."""
+    return messages.select(F.col("payload").cast("binary").alias("value"))
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Replaying CSV files as messages. The files are made up for the tests."""
 
+import gzip
 import json
-from pathlib import Path
+import time
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from cabmeter.plans.serving_models import PRICE
+from cabmeter.queries.folder import saved_model
 from cabmeter.schemas import FILE_LINES
 from cabmeter.streaming import feeder
 from cabmeter.streaming.feeder import Pace, replay
+from cabmeter.streaming.live_runs import watch_replay
 from cabmeter.streaming.topics import FolderTopic
-from tests.builders import HEADER, column, file_lines, with_index, write_rows
+from tests.builders import HEADER, column, file_lines, line, with_index, write_rows
 
 
 def payloads(spark, topic: FolderTopic) -> list[str]:
@@ -48,25 +53,54 @@ def test_a_second_feeder_or_another_mode_is_refused_rather_than_ignored(spark, o
             replay(spark, lines, topic, str(tmp_path / folder), pace)
 
 
-class FailsOnItsSecondPage(FolderTopic):
-    def publish(self, messages, checkpoint, interval=None):
-        if Path(checkpoint).exists():
+@dataclass(frozen=True)
+class WatchedTopic(FolderTopic):
+    """Notes when which payloads are delivered, and can fail just before or after the third delivery."""
+
+    deliveries: list = field(default_factory=list)
+    fails: str = "never"
+
+    def deliver(self, spark, outbox):
+        waiting = spark.read.schema("payload string").parquet(outbox)
+        self.deliveries.append((time.monotonic(), [text.strip() for text in column(waiting, "payload")]))
+        is_fatal = len(self.deliveries) == 3 and self.fails != "never"
+        if not (is_fatal and self.fails == "before"):
+            super().deliver(spark, outbox)
+        if is_fatal:
             raise RuntimeError("made-up failure")
-        return super().publish(messages, checkpoint, interval)
-
-
-def test_the_pace_limits_each_batch_and_a_stop_neither_loses_nor_doubles_a_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(feeder, "INTERVALS_PER_PAGE", 2)
-    texts = [f"line {number:02}" for number in range(14)]
-    csv, topic = tmp_path / "trips.csv", FolderTopic(str(tmp_path / "topic"))
-    csv.write_text("\n".join([HEADER, *texts]))
-    folder, pace = str(tmp_path / "feeder"), Pace(3, "10 milliseconds")
-    with pytest.raises(StreamingQueryException, match="made-up failure"):
-        replay(spark, str(csv), FailsOnItsSecondPage(topic.path), folder, pace)
-    assert len(payloads(spark, topic)) == 6
+
+
+@pytest.mark.parametrize("fails", ["before", "after"])
+def test_paced_lines_go_out_in_order_and_a_stop_neither_loses_nor_doubles_one(spark, tmp_path, monkeypatch, fails):
+    monkeypatch.setattr(feeder, "FIRST_PAGE_LINES", 5)
+    texts = [f"line {number}" for number in range(14)]
+    rows = [*file_lines("Z.csv", [HEADER, *texts[:11]]), *file_lines("a.csv", with_index(["skipped", *texts[11:]]))]
+    lines = write_rows(tmp_path / "lines.parquet", [row for row in rows[::-1] if "skipped" not in row["line_text"]], FILE_LINES)
+    stopped, resumed = (WatchedTopic(str(tmp_path / "topic"), fails=when) for when in (fails, "never"))
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        replay(spark, lines, stopped, str(tmp_path / "feeder"), Pace(3, seconds=0))
+    assert [portion for _, portion in stopped.deliveries] == [texts[:3], texts[3:5], texts[5:8]]
+    for _ in range(2):
+        replay(spark, lines, resumed, str(tmp_path / "feeder"), Pace(3, seconds=0))
+    assert max(len(portion) for _, portion in resumed.deliveries) <= 3
+    sent = spark.read.parquet(resumed.path).select("message_id", "payload").collect()
+    assert sorted(map(tuple, sent)) == [(place, f"{text}\n") for place, text in enumerate(texts, 1)]
+
+
+def test_the_pace_is_kept_and_later_files_are_not_read_before_their_turn(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, "first", "second", "third"]).encode()))
+    (tmp_path / "b.csv.gz").write_text("made unreadable for this test")
+    topic = WatchedTopic(str(tmp_path / "topic"), fails="after")
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        replay(spark, f"{tmp_path}/*.csv.gz", topic, str(tmp_path / "feeder"), Pace())
+    times, portions = zip(*topic.deliveries)
+    assert portions == (["first"], ["second"], ["third"])
+    assert all(later - earlier >= 1 for earlier, later in pairwise(times))
+
+
+def test_a_watched_run_prints_each_price_with_its_line(spark, odd_dir, tmp_path, capsys):
+    (tmp_path / "trips.csv").write_text("\n".join([HEADER, line(), "not a trip", line(trip_distance=3)]))
     for _ in range(2):
-        replay(spark, str(csv), topic, folder, pace)
-    assert payloads(spark, topic) == [f"{text}\n" for text in texts]
-    for batch in Path(topic.path, "_spark_metadata").glob("[0-9]*"):
-        files = [json.loads(entry)["path"] for entry in batch.read_text().splitlines()[1:]]
-        assert spark.read.parquet(*files).count() <= 3
+        watch_replay(spark, f"{tmp_path}/trips.csv", saved_model(spark, odd_dir, PRICE), f"{tmp_path}/run", Pace(2, 0.1))
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(row["message_id"], row["line_no"], row["trip_distance"]) for row in printed] == [(1, 2, 2), (3, 4, 3)]

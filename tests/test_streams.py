@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cabmeter.models.fares import PRICE_SPEC, score_trips
 from cabmeter.models.store import ModelMismatchError, load_model
@@ -202,6 +203,17 @@ def test_a_kafka_address_gives_the_connectors_options():
     assert expected.items() <= options.items()
 
 
+def test_publishing_to_kafka_sends_payloads_as_values_with_the_connectors_options(spark, topic, sink, monkeypatch):
+    # No broker runs here, so an in-memory table stands in for the connector.
+    asked, use_format = {}, DataStreamWriter.format
+    monkeypatch.setattr(DataStreamWriter, "format", lambda writer, name: asked.update(format=name) or use_format(writer, "memory"))
+    monkeypatch.setattr(DataStreamWriter, "options", lambda writer, **given: asked.update(given) or writer.queryName("records"))
+    publish(topic, [message(1, "Côte\n")])
+    topic_at("kafka://first:9092/trips?kafka.acks=all").publish(topic.read(spark), sink).awaitTermination()
+    assert asked == {"format": "kafka", "kafka.bootstrap.servers": "first:9092", "topic": "trips", "kafka.acks": "all"}
+    assert [row.asDict() for row in spark.table("records").collect()] == [{"value": "Côte\n".encode()}]
+
+
 def test_kafka_records_become_messages_with_unique_ids(spark):
     # Made-up records in the connector's shape; the second isn't valid UTF-8.
     records = spark.createDataFrame(
