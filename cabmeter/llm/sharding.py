@@ -7,7 +7,8 @@ the sources in proportion, so every stretch of the order, and hence every shard,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.support.ranks import bucket_rows, ranked, shuffled_ranks, whole_row
+from cabmeter.llm.support.ranks import bucket_rows, shuffled_ranks, whole_row
+from cabmeter.operators.ranks import ranked
 from cabmeter.sources.tables import write_table
 
 _PHASES = 2**20

@@ -1,16 +1,12 @@
-"""Exact ranks within groups of any size.
-
-A window sends a whole group to one task. Here a group is cut into ordered buckets instead: the buckets' sizes tell
-where each one starts, and a window ranks the rows of one bucket only.
-"""
+"""Seeded shuffles within groups of any size."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.operators.joins import broadcast_if_small
+from cabmeter.operators.ranks import ranked
 from cabmeter.sources.scratch import materialize
 
 
@@ -19,22 +15,6 @@ def bucket_rows(total_rows: int) -> int:
     return math.isqrt(total_rows) + 1
 
 
-def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``rank`` (from 0) and ``group_size`` to rows with a ``group`` and a ``bucket``, neither of them null.
-
-    Within a group, rows are ordered by bucket and then by ``order``.
-    """
-    keys = ["group", "bucket"]
-    group = Window.partitionBy("group")
-    starts = rows.groupBy(*keys).count().select(
-        *keys,
-        (F.sum("count").over(group.orderBy("bucket")) - F.col("count")).alias("rank"),
-        F.sum("count").over(group).alias("group_size"),
-    )
-    placed = rows.join(broadcast_if_small(materialize(starts, "bucket-starts")), keys)
-    return placed.withColumn("rank", F.col("rank") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
-
-
 def shuffled_ranks(rows: DataFrame, total_rows: int) -> DataFrame:
     """Like ``ranked``, in the pseudo-random order that a ``draw`` column gives. Equal draws go by ``row``.
 
