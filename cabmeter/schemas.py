@@ -60,6 +60,11 @@ MODEL_ROWS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, whatever dots and quotes it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Return the columns as a schema string for Spark's readers."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabmeter.schemas import ddl
+from cabmeter.schemas import ddl, quoted
 from cabmeter.sources.files import check_replaceable
 from cabmeter.sources.routed import OUTCOME, accepted
 
@@ -89,7 +89,7 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, r
     if mode == "overwrite":
         check_replaceable(path, rows)
     rows.write.mode(mode).option("partitionOverwriteMode", replaces).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
