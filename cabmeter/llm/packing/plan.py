@@ -6,9 +6,11 @@ sequence, not on the number of pieces, and it sees the whole corpus at once.
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+_UNDO_STEPS = 16
+
 
 class Pattern(NamedTuple):
     """The lengths of the pieces in a sequence, and how many sequences are filled that way."""
@@ -30,14 +32,16 @@ class ComplementIndex:
         self._pairs: dict[int, list[int]] = {}
         self._triples: dict[int, list[int]] = {}
 
-    def filling(self, gap: int) -> Iterator[tuple[int, ...]]:
-        """Combinations that add up to a gap. Few and long pieces come first, which saves short ones for small gaps."""
-        if not gap:
-            yield ()
-        if self._stock[gap]:
-            yield (gap,)
-        yield from self._pairs_of(gap)
-        yield from self._triples_of(gap)
+    def filling(self, gap: int, pieces: int) -> Iterable[tuple[int, ...]]:
+        """Combinations of up to three pieces that add up to a gap, the most even first, which spares short pieces."""
+        match pieces:
+            case 0:
+                return [] if gap else [()]
+            case 1:
+                return [(gap,)] if self._stock[gap] else []
+            case 2:
+                return self._pairs_of(gap)
+        return self._triples_of(gap)
 
     def _up_to(self, limit: int) -> list[int]:
         return [length for length in self._lengths[: bisect_right(self._lengths, limit)] if self._stock[length]]
@@ -64,20 +68,39 @@ class ComplementIndex:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once, given the number of pieces of each length from 1 to ``capacity``."""
+    """Patterns that use every piece once, given the number of pieces of each length from 1 to ``capacity``.
+
+    Filling a gap with a single piece never costs a sequence. Pairs and triples can: in a thin stock they use up the
+    short pieces that the long leftovers would have taken. So the last of them are undone if that saves sequences.
+    """
     stock = Counter(counts)
     index = ComplementIndex(stock)
-    patterns, residue = [], {}
+    whole, singles, pairs, triples = (_fill_exactly(stock, index, capacity, pieces) for pieces in range(4))
+    combined = pairs + triples
+
+    def keeping(number: int) -> list[Pattern]:
+        residue = stock.copy()
+        for lengths, repeats in combined[number:]:
+            for length in lengths:
+                residue[length] += repeats
+        return whole + singles + combined[:number] + best_fit(residue, capacity)
+
+    plans = (keeping(len(combined) * step // _UNDO_STEPS) for step in range(_UNDO_STEPS, -1, -1))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _fill_exactly(stock: Counter[int], index: ComplementIndex, capacity: int, pieces: int) -> list[Pattern]:
+    """Take from the stock, longest first, every piece whose gap that many others fill exactly, and those others."""
+    patterns = []
     for longest in sorted(stock, reverse=True):
-        for complement in index.filling(capacity - longest):
+        for complement in index.filling(capacity - longest, pieces) if stock[longest] else ():
             needs = Counter((longest, *complement))
             if repeats := min(stock[length] // times for length, times in needs.items()):
                 stock.subtract({length: times * repeats for length, times in needs.items()})
                 patterns.append(Pattern((longest, *complement), repeats))
             if not stock[longest]:
                 break
-        residue[longest] = stock.pop(longest)
-    return patterns + best_fit(residue, capacity)
+    return patterns
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
