@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.functions.numbers import clamped
 from cabmeter.llm.quality.classifier import SLICE_BYTES, TextClassifier
 from cabmeter.llm.support.selection import keyed, without
 from cabmeter.llm.support.workers import map_texts
@@ -19,8 +20,8 @@ from cabmeter.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
-# No site is so good or so bad that a text can't speak for itself.
-_PRIOR_MARGIN = 0.01
+# No site is so good or so bad that a plain case can't speak for itself.
+_PRIOR_LIMITS = (0.1, 0.99)
 _LEAST_VARIANCE = 1e-9
 
 
@@ -67,7 +68,7 @@ def score_quality(
 
     strength = F.col("strength")
     path_quality = (strength * F.col("prior") + F.col("total") - own) / (strength + F.col("n") - counted)
-    quality = _updated(F.least(F.greatest(path_quality, F.lit(_PRIOR_MARGIN)), F.lit(1 - _PRIOR_MARGIN)))
+    quality = _updated(clamped(path_quality, *_PRIOR_LIMITS))
     return weighed.join(broadcast_if_small(priors), ["host", "path"]).select(
         "doc_id",
         "host",
