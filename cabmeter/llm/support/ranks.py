@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators.joins import broadcast_if_small
 from cabmeter.operators.ranks import ranked
+from cabmeter.schemas import quoted
 from cabmeter.sources.scratch import materialize
 
 
@@ -27,5 +28,4 @@ def shuffled_ranks(rows: DataFrame, total_rows: int) -> DataFrame:
 
 def whole_row(rows: DataFrame, *replaced: str) -> Column:
     """All columns but the ``replaced`` ones as a struct ``row``, where their names can't clash with working columns."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns if name.lower() not in replaced)
-    return F.struct(*quoted).alias("row")
+    return F.struct(*(quoted(name) for name in rows.columns if name.lower() not in replaced)).alias("row")
