@@ -86,11 +86,13 @@ def values_at_shares(rows: DataFrame, keys: Sequence[str], column: str, shares:
     Equal values are counted in a hash aggregate. A group's histogram of whole units then shows which unit holds each
     rank, and only that unit's values are ranked, so no task gets all the values of a large group.
     """
+    # With a key that can't be null, the join adds no filter to one side, and both sides share one scan.
+    bucket = F.coalesce(F.floor("value"), F.lit(0))
     counts = (
         rows.where(F.isnotnull(column))
         .groupBy(*keys, F.col(column).alias("value"))
         .agg(F.count("*").alias("size"))
-        .select(F.struct(*keys).alias("group"), F.floor("value").alias("bucket"), "value", "size")
+        .select(F.struct(*keys).alias("group"), bucket.alias("bucket"), "value", "size")
     )
     group, size = Window.partitionBy("group"), F.col("size")
     wanted = (

@@ -94,7 +94,7 @@ def merge_into_parts(
     with working_folder(changes.sparkSession, "changes") as folder:
         rows = write_table(changes, child(folder, "rows"), overwrite=False)
         touched = part_names(rows, part) if current else []
-        both = rows.unionByName(current.rows_of(touched)) if current else rows
+        both = rows.union(current.rows_of(touched).select(rows.columns)) if current else rows
         return replace_parts(by_part(merge(both), part), part, path, current, touched, **notes)
 
 

@@ -9,6 +9,7 @@ from cabmeter.functions.times import WEEKDAYS
 from cabmeter.models.distance_lines import lines_per_zone, quote_distances
 from cabmeter.operators import catalog, quality, routes, summaries, usage
 from cabmeter.operators.cleaning import ANALYSIS, DISTANCE, MODEL, PROFILES, STREAM, Bounds, clean, failed_rules
+from cabmeter.operators.occupancy import occupancy_by_hour
 from cabmeter.schemas import ZONES
 from tests.builders import ZONE_ROWS, at, column, frame, random_trips, trip
 
@@ -79,6 +80,18 @@ def test_the_typical_week_counts_dates_without_trips_as_zero(spark):
     assert list(map(tuple, week.where("trips > 0").collect())) == [("North", "Monday", 8, 78, 1.5)]
 
 
+def test_cabs_are_occupied_up_to_but_not_at_their_dropoff(spark):
+    rides = [("09:30", 90), ("10:00", 30), ("10:30", 15), ("10:40:00.5", 1), ("10:43", 1)]
+    trips = [*(trip(f"2021-03-03 {start}", minutes) for start, minutes in rides), trip("2021-12-31 23:30", 100)]
+    hours = occupancy_by_hour(frame(spark, trips), 2021)
+    assert hours.count() == 8760
+    assert sorted(map(tuple, hours.where("trips_under_way > 0 OR peak_at IS NOT NULL").collect())) == [
+        (at("2021-03-03 09:00"), 1, 0.5, 1, at("2021-03-03 09:30")),
+        (at("2021-03-03 10:00"), 5, 107 / 60, 3, at("2021-03-03 10:40:00.5")),
+        (at("2021-12-31 23:00"), 1, 0.5, 1, at("2021-12-31 23:30")),
+    ]
+
+
 def test_revenue_is_net_of_repeats_and_reversals(spark):
     trips = [
         *[trip(total_amount=10)] * 3,

@@ -11,7 +11,7 @@ from cabmeter.plans.demand_pattern import PATTERN_WEEKS, record_traffic
 from cabmeter.plans.serving_models import PRICE
 from cabmeter.queries.folder import saved_model, topic_in
 from cabmeter.queries.live_prices import STREAM_PRICE_TRIPS_SQL, demand_adjusted_prices
-from cabmeter.queries.sql_parts import CLEAN_TRIPS, MESSAGE_TRIPS
+from cabmeter.queries.sql_parts import CLEAN_TRIPS, IN_YEAR, MESSAGE_TRIPS
 from cabmeter.schemas import DROPOFF, PICKUP
 from cabmeter.sources.results import read_result
 from cabmeter.streaming.surge import SurgePolicy, adjusted_prices, surge_job
@@ -114,8 +114,10 @@ def test_every_priceable_message_gets_a_price_within_the_limits(spark, each_dir)
 
 
 def test_forecasts_equal_those_counted_by_hand(data_dir, prices):
-    past, fresh = (run_sql(data_dir, rows).to_pylist() for rows in (f"FROM {CLEAN_TRIPS}", FRESH_TRIPS))
-    days, evidence, counts = sorted({each["pickup_date"] for each in past}), SurgePolicy().evidence, Counter()
+    of_any_year = f"FROM {CLEAN_TRIPS.replace(IN_YEAR, 'true')}"
+    past, fresh = (run_sql(data_dir, rows).to_pylist() for rows in (of_any_year, FRESH_TRIPS))
+    days = run_sql(data_dir, f"SELECT DISTINCT pickup_date FROM {CLEAN_TRIPS} ORDER BY 1")[0].to_pylist()
+    evidence, counts = SurgePolicy().evidence, Counter()
     for side, (place, time) in ENDS.items():
         for kind, trips, clock, delay in (("made", past, time, 0), ("ended", past, DROPOFF, 1), ("sent", fresh, "sent_at", 1)):
             for each in (each for each in trips if each[place] is not None and each[clock]):
