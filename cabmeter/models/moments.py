@@ -179,7 +179,7 @@ def _pair_cells(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     """
     types, pairings, numbers = dict(rows.dtypes), _pairings(spec), len(spec.numbers) + 1
     stacked = ", ".join(
-        ", ".join([str(number), *(name if name in names else f"CAST(NULL AS {types[name]})" for name in spec.categories)])
+        f"{number}, " + ", ".join(name if name in names else f"CAST(NULL AS {types[name]})" for name in spec.categories)
         for number, names in enumerate(pairings)
     )
     keys = f"stack({len(pairings)}, {stacked}) AS (pairing, {', '.join(spec.categories)})"

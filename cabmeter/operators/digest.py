@@ -54,7 +54,7 @@ def daily_digest(trips: DataFrame, zones: DataFrame, profile: CleaningProfile =
 
 def early_pickups(digest: DataFrame) -> DataFrame:
     """Date and hour of each pickup that predates the year. A stuck clock's many rows are spread over tasks."""
-    hours = digest.where(F.isnotnull("early_hour")).select("pickup_date", F.col("early_hour").alias("pickup_time"), "trips")
+    hours = digest.where(F.isnotnull("early_hour")).selectExpr("pickup_date", "early_hour AS pickup_time", "trips")
     runs = hours.withColumn("first", F.explode(F.sequence(F.lit(1), "trips", F.lit(_ROWS_PER_RUN))))
     last = F.least(F.col("first") + _ROWS_PER_RUN - 1, "trips")
     spread = runs.repartition(digest.sparkSession.sparkContext.defaultParallelism, "first")

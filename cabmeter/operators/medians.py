@@ -81,7 +81,7 @@ def _rank_within_buckets(values: DataFrame, middles: DataFrame) -> DataFrame:
 
 
 def values_at_shares(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per key, the ``count`` of a column's values and, under each name, the least one that has its share at or below it.
+    """Per key, the ``count`` of a column's values and, by name, the least value that has each share at or below it.
 
     Equal values are counted in a hash aggregate. A group's histogram of whole units then shows which unit holds each
     rank, and only that unit's values are ranked, so no task gets all the values of a large group.
@@ -107,4 +107,5 @@ def values_at_shares(rows: DataFrame, keys: Sequence[str], column: str, shares:
     in_bucket = Window.partitionBy("group", "bucket", "share").orderBy("value")
     ranked = counts.join(wanted, ["group", "bucket"]).withColumn("before", F.sum(size).over(in_bucket) - size)
     values = (F.max(F.when(F.col("share") == share, F.col("value"))).alias(name) for name, share in shares.items())
-    return ranked.where(_holds_rank(F.col("rank"))).groupBy("group", "count").agg(*values).select("group.*", "count", *shares)
+    found = ranked.where(_holds_rank(F.col("rank"))).groupBy("group", "count").agg(*values)
+    return found.select("group.*", "count", *shares)

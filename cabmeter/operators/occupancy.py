@@ -17,7 +17,7 @@ _HOUR_MICROSECONDS = 3600 * 10**6
 def occupancy_by_hour(trips: DataFrame, year: int) -> DataFrame:
     """For every hour of a year: the trips under way, the mean and peak number of occupied cabs, and the peak's time.
 
-    The trips begin in that year and last a while. Each occupies a cab from its pickup up to, not including, its dropoff.
+    The trips begin in that year and last a while. Each occupies a cab from its pickup up to, but not at, its dropoff.
     """
     instants = _changes(trips, year).withColumn("hour_start", slot_start(F.col("at"), 60))
     rest_of_hour = F.expr("(hour_start + INTERVAL 1 HOUR - at) DIV INTERVAL 1 MICROSECOND")
@@ -44,7 +44,8 @@ def occupancy_by_hour(trips: DataFrame, year: int) -> DataFrame:
 def _changes(trips: DataFrame, year: int) -> DataFrame:
     """The ``pickups`` and the net ``change`` at each instant at which anything happens, and at each full hour."""
     first, end = year_span(year)
-    events = trips.selectExpr(f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (at, change)").where(F.col("at") < midnight(end))
+    ends = trips.selectExpr(f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (at, change)")
+    events = ends.where(F.col("at") < midnight(end))
     hours = trips.sparkSession.range((end - first).days * 24, numPartitions=1)
     full_hours = hours.select(midnight(first) + duration(hours=1) * F.col("id"), F.lit(0))
     totals = F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("pickups")

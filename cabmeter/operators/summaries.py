@@ -64,7 +64,8 @@ def with_zone_names(summary: DataFrame, zones: DataFrame) -> DataFrame:
     is_text, columns = F.col("column_name").isin(*BOTH_ZONES.values()), summary.columns
     for end in ("min", "max"):
         rank = F.when(is_text, F.col(f"{end}_value")).cast("int")
-        summary = summary.withColumn("name_rank", rank).join(names.toDF("name_rank", f"{end}_text"), "name_rank", "left")
+        texts = names.toDF("name_rank", f"{end}_text")
+        summary = summary.withColumn("name_rank", rank).join(texts, "name_rank", "left")
     numbers = summary.withColumns({name: F.when(~is_text, F.col(name)) for name in _NUMBER_STATISTICS})
     return numbers.select(*columns, "min_text", "max_text")
 

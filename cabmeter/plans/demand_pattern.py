@@ -39,7 +39,9 @@ def record_traffic(spark: SparkSession, trips_path: str, history_path: str) -> D
     return replace_parts(rows, month, history_path, earlier, earlier.parts if earlier else (), days=days).rows
 
 
-def usual_traffic(spark: SparkSession, history_path: str, days: Iterable[date], weeks: int = PATTERN_WEEKS) -> DataFrame:
+def usual_traffic(
+    spark: SparkSession, history_path: str, days: Iterable[date], weeks: int = PATTERN_WEEKS
+) -> DataFrame:
     """For each hour of some days, the mean traffic of the last ``weeks`` recorded days with that weekday before it."""
     history = read_snapshot(spark, history_path)
     if history is None:

@@ -48,7 +48,8 @@ def watch_replay(
     topic = FolderTopic(child(folder, "topic"), schema=ddl(REPLAYED_MESSAGES))
     make_folder(spark, topic.path)
     price = with_saved_model(partial(price_messages, carried=("file_name", "line_no")), model_path, PRICE_SPEC)
-    pricing = StreamJob(price, console_sink(child(folder, "prices"), transcript)).start(spark, topic, "200 milliseconds")
+    job = StreamJob(price, console_sink(child(folder, "prices"), transcript))
+    pricing = job.start(spark, topic, interval="200 milliseconds")
     try:
         replay(spark, csv_path, topic, child(folder, "feeder"), pace)
         pricing.processAllAvailable()

@@ -158,7 +158,8 @@ def console_sink(folder: str, transcript: str | None = None) -> Sink:
     def show(stored: DataFrame, batch_id: int) -> None:
         rows = accepted(stored)
         in_order = rows.repartitionByRange(rows.count() // LINES_AT_ONCE + 1, "message_id")
-        lines = in_order.sortWithinPartitions("message_id").select(F.to_json(F.struct("*"), {"ignoreNullFields": False}))
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": False})
+        lines = in_order.sortWithinPartitions("message_id").select(as_json)
         if transcript:
             lines.write.mode("overwrite").text(child(transcript, f"batch-{batch_id:010}"))
         else:

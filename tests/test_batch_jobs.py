@@ -266,7 +266,9 @@ class TestDailyCounts:
 
     def test_of_thirteen_files_only_the_new_one_is_read_and_only_its_month_rewritten(self, tmp_path, offer):
         months = [date(2021, month, 1) for month in range(1, 13)]
-        loaded = [Path(write_rows(tmp_path / "trips" / f"{month}.parquet", [trip(str(month), file_month=month)])) for month in months]
+        loaded = [tmp_path / "trips" / f"{month}.parquet" for month in months]
+        for file, month in zip(loaded, months):
+            write_rows(file, [trip(str(month), file_month=month)])
         before, stored = offer(), data_files(tmp_path / "summary")
         for file in loaded:
             # Made unreadable for this test.

@@ -75,7 +75,8 @@ def test_paced_lines_go_out_in_order_and_a_stop_neither_loses_nor_doubles_one(sp
     monkeypatch.setattr(feeder, "FIRST_PAGE_LINES", 5)
     texts = [f"line {number}" for number in range(14)]
     rows = [*file_lines("Z.csv", [HEADER, *texts[:11]]), *file_lines("a.csv", with_index(["skipped", *texts[11:]]))]
-    lines = write_rows(tmp_path / "lines.parquet", [row for row in rows[::-1] if "skipped" not in row["line_text"]], FILE_LINES)
+    with_a_gap = [row for row in reversed(rows) if "skipped" not in row["line_text"]]
+    lines = write_rows(tmp_path / "lines.parquet", with_a_gap, FILE_LINES)
     stopped, resumed = (WatchedTopic(str(tmp_path / "topic"), fails=when) for when in (fails, "never"))
     with pytest.raises(RuntimeError, match="made-up failure"):
         replay(spark, lines, stopped, str(tmp_path / "feeder"), Pace(3, seconds=0))
@@ -101,6 +102,7 @@ def test_the_pace_is_kept_and_later_files_are_not_read_before_their_turn(spark,
 def test_a_watched_run_prints_each_price_with_its_line(spark, odd_dir, tmp_path, capsys):
     (tmp_path / "trips.csv").write_text("\n".join([HEADER, line(), "not a trip", line(trip_distance=3)]))
     for _ in range(2):
-        watch_replay(spark, f"{tmp_path}/trips.csv", saved_model(spark, odd_dir, PRICE), f"{tmp_path}/run", Pace(2, 0.1))
+        model = saved_model(spark, odd_dir, PRICE)
+        watch_replay(spark, f"{tmp_path}/trips.csv", model, f"{tmp_path}/run", Pace(2, seconds=0.1))
     printed = map(json.loads, capsys.readouterr().out.splitlines())
     assert [(row["message_id"], row["line_no"], row["trip_distance"]) for row in printed] == [(1, 2, 2), (3, 4, 3)]

@@ -14,7 +14,8 @@ HOPELESS = [None, "", f"x,{line()}", f"1,2,{line()}", line(passenger_count="1.00
 
 def test_every_message_ends_up_once_however_often_recovery_runs_or_stops(spark, tmp_path, monkeypatch):
     payloads, table = dict(enumerate([*MENDABLE, line(), *HOPELESS])), str(tmp_path / "table")
-    sort_messages(spark, write_rows(tmp_path / "feed.parquet", map(message, payloads, payloads.values()), MESSAGES), table)
+    feed = write_rows(tmp_path / "feed.parquet", map(message, payloads, payloads.values()), MESSAGES)
+    sort_messages(spark, feed, table)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(snapshots, "write_json", lambda *_arguments: 1 / 0)
         recover_messages(spark, table)

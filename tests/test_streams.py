@@ -173,7 +173,8 @@ def test_the_console_shows_every_price_and_each_message_is_stored_once(spark, mo
     lose_last_commit(job)
     publish(topic, messages_of(random_trips(100), first_id=501))
     stored = job.catch_up(spark, topic)
-    printed = {row["message_id"]: row["expected_price"] for row in map(json.loads, capsys.readouterr().out.splitlines())}
+    shown = map(json.loads, capsys.readouterr().out.splitlines())
+    printed = {row["message_id"]: row["expected_price"] for row in shown}
     assert printed == dict(accepted(stored).where("message_id > 300").select("message_id", "expected_price").collect())
     assert sorted(column(accepted(stored), "message_id")) == list(range(1, 601))
     assert column(quarantined(stored), "reason") == ["no_distance"]
@@ -206,8 +207,12 @@ def test_a_kafka_address_gives_the_connectors_options():
 def test_publishing_to_kafka_sends_payloads_as_values_with_the_connectors_options(spark, topic, sink, monkeypatch):
     # No broker runs here, so an in-memory table stands in for the connector.
     asked, use_format = {}, DataStreamWriter.format
-    monkeypatch.setattr(DataStreamWriter, "format", lambda writer, name: asked.update(format=name) or use_format(writer, "memory"))
-    monkeypatch.setattr(DataStreamWriter, "options", lambda writer, **given: asked.update(given) or writer.queryName("records"))
+    monkeypatch.setattr(
+        DataStreamWriter, "format", lambda writer, name: asked.update(format=name) or use_format(writer, "memory")
+    )
+    monkeypatch.setattr(
+        DataStreamWriter, "options", lambda writer, **given: asked.update(given) or writer.queryName("records")
+    )
     publish(topic, [message(1, "Côte\n")])
     topic_at("kafka://first:9092/trips?kafka.acks=all").publish(topic.read(spark), sink).awaitTermination()
     assert asked == {"format": "kafka", "kafka.bootstrap.servers": "first:9092", "topic": "trips", "kafka.acks": "all"}

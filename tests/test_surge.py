@@ -77,7 +77,7 @@ def test_shuffled_batches_a_crash_and_stray_messages_change_no_price(spark, data
     (tmp_path / "topic").mkdir()
     record_traffic(spark, f"{data_dir}/trips.parquet", history)
     job = surge_job(folder, saved_model(spark, data_dir, PRICE), history)
-    strays = [message(-1, None, "2020-06-01 10:00"), message(-2, line(pickup="2020-06-01 09:30:00"), "2020-06-01 10:00")]
+    strays = [message(-1, None, "2020-06-01"), message(-2, line(pickup="2020-06-01 09:30:00"), "2020-06-01 10:00")]
     messages = [*run_sql(data_dir, "FROM trip_messages").to_pylist(), *strays]
     random.Random(1).shuffle(messages)
     for number in range(3):
@@ -95,7 +95,8 @@ def test_the_feed_improves_on_the_pattern_for_hours_that_neither_has_seen(spark,
     surge_job(folder, saved_model(spark, large_dir, PRICE), history).catch_up(spark, topic_in(large_dir))
     counted = f"""SELECT date_trunc('hour', pickup_ts) AS market_hour, pulocationid AS locationid, count(*) AS actual
                   {FRESH_TRIPS} AND pulocationid IS NOT NULL GROUP BY ALL"""
-    actual = spark.createDataFrame(run_sql(large_dir, counted), "market_hour timestamp_ntz, locationid int, actual long")
+    schema = "market_hour timestamp_ntz, locationid int, actual long"
+    actual = spark.createDataFrame(run_sql(large_dir, counted), schema)
     zones = read_result(spark, f"{folder}/market").join(actual, ["market_hour", "locationid"], "full").fillna(0)
     names = ("actual", "forecast_demand", "usual_pickups")
     city = zones.groupBy("market_hour").agg(*(F.sum(name).alias(name) for name in names))
@@ -119,9 +120,11 @@ def test_forecasts_equal_those_counted_by_hand(data_dir, prices):
     days = run_sql(data_dir, f"SELECT DISTINCT pickup_date FROM {CLEAN_TRIPS} ORDER BY 1")[0].to_pylist()
     evidence, counts = SurgePolicy().evidence, Counter()
     for side, (place, time) in ENDS.items():
-        for kind, trips, clock, delay in (("made", past, time, 0), ("ended", past, DROPOFF, 1), ("sent", fresh, "sent_at", 1)):
+        events = (("made", past, time, 0), ("ended", past, DROPOFF, 1), ("sent", fresh, "sent_at", 1))
+        for kind, trips, clock, delay in events:
             for each in (each for each in trips if each[place] is not None and each[clock]):
-                counts.update((kind, side, where, hour_of(each[clock]) + delay * HOUR) for where in (each[place], "city"))
+                market_hour = hour_of(each[clock]) + delay * HOUR
+                counts.update((kind, side, where, market_hour) for where in (each[place], "city"))
 
     def forecast(side: str, place: int, hour: datetime) -> float:
         alike = [day for day in days if day < hour.date() and day.weekday() == hour.weekday()][-PATTERN_WEEKS:]
