@@ -28,7 +28,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     Turns go by their number, null last, and then by role and text. A null role or text is empty, a repeated row is a
     turn each time, and the rows without a ``conv_id`` are one conversation.
     """
-    schema = extended(turns.select("conv_id"), "first_turn long, text string, loss_spans array<struct<start long, end long>>")
+    rendering = "first_turn long, text string, loss_spans array<struct<start long, end long>>"
+    schema = extended(turns.select("conv_id"), rendering)
     arrow_schema = to_arrow_schema(schema)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

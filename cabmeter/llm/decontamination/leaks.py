@@ -53,7 +53,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 def _parts(benchmark: DataFrame, index_chars: int) -> Iterator[pa.Table]:
     """The distinct items, cut by their running length. A part exceeds ``index_chars`` by less than one item."""
     items = benchmark.select("item_id", whole_text()).distinct()
-    dealt = items.withColumns({"lane": F.pmod(F.xxhash64("item_id", "text"), F.lit(_LANES)), "size": F.length("text") + 1})
+    lane = F.pmod(F.xxhash64("item_id", "text"), F.lit(_LANES))
+    dealt = items.withColumns({"lane": lane, "size": F.length("text") + 1})
     lanes = dealt.groupBy("lane").agg(F.sum("size").alias("lane_size"))
     before_lane = F.sum("lane_size").over(Window.orderBy("lane")) - F.col("lane_size")
     in_lane = F.sum("size").over(Window.partitionBy("lane").orderBy("item_id", "text")) - F.col("size")

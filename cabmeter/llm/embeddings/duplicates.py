@@ -57,7 +57,7 @@ def _compare_in_tasks(cells: Cells, threshold: float) -> DataFrame:
     """Build each cell's tree once, and bring the two trees of every undecided pair together."""
     ship_library(cells.members.sparkSession)
     trees = materialize(cells.members.groupBy("cell").applyInArrow(_build_tree, "cell string, tree binary"), "trees")
-    pairs = cells.undecided.selectExpr("a.cell AS a", "b.cell AS b", "explode(array_distinct(array(a.cell, b.cell))) cell")
+    pairs = cells.undecided.selectExpr("a.cell a", "b.cell b", "explode(array_distinct(array(a.cell, b.cell))) cell")
     tasks = max(1, min(cells.undecided.count(), 64 * trees.count()))
     paired = pairs.join(trees.hint("merge"), "cell").repartition(tasks, "a", "b").groupBy("a", "b")
     return paired.applyInArrow(lambda pair: _compare(pair, threshold), "node long, links long, partner long")

@@ -158,7 +158,7 @@ def keep_known_languages(
 ) -> DataFrame:
     """The documents, with all their columns, that resemble a learned language more than chance would explain.
 
-    ``wanted`` narrows the languages. If none was learned there is nothing to resemble, and all texts with a letter stay.
+    ``wanted`` narrows the languages. If none was learned at all, every text with a letter stays.
     """
     if not profiles.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))

@@ -58,7 +58,8 @@ def score_quality(
     """
     site = [F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in (("host", host), ("path", path))]
     added = "evidence double, blank boolean"
-    weighed = materialize(map_texts(docs.select("doc_id", *site, "text"), classifier.weigh, added, SLICE_BYTES), "texts")
+    texts = docs.select("doc_id", *site, "text")
+    weighed = materialize(map_texts(texts, classifier.weigh, added, SLICE_BYTES), "evidence")
     weighed = weighed.withColumn("text_quality", _updated(F.lit(classifier.good_share)))
 
     own, counted = F.col("text_quality"), (~F.col("blank")).cast("int")

@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, file_t
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and its ``ids``."""
+    """A row per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and its ``ids``."""
     manifest = spark.read.parquet(child(path, MANIFEST))
     files = manifest.repartitionByRange(max(1, manifest.count()), "first_token")
     read = partial(_read_files, full_uri(spark, path))

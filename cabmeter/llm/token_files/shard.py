@@ -54,7 +54,8 @@ class TokenShard:
         if magic != _MAGIC or size != len(content) or verify and zlib.crc32(body) != checksum:
             raise ValueError("This isn't an intact token file")
         boundaries, rest = EliasFano.read(body[count * width :])
-        return cls(body[: count * width].view(f"<u{width}"), boundaries, rest[:8].view("<i8"), EliasFano.read(rest[8:])[0])
+        above_first, _ = EliasFano.read(rest[8:])
+        return cls(body[: count * width].view(f"<u{width}"), boundaries, rest[:8].view("<i8"), above_first)
 
     def __len__(self) -> int:
         return self.boundaries.count - 1

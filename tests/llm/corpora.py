@@ -39,7 +39,7 @@ ODD_TEXTS = [
     "one",
     "One  TWO\n",
     "1234 ... !!!",
-    "ÄRGER İ ß Σ é  x y\u0085z \x00\x1f 😀 漢字",
+    "ÄRGER İ ß Σ e\u0301 \u00a0x\u2028y\u0085z \x00\x1f 😀 漢字",
     "<|endoftext|> it's  \n\n  they'll 'tis",
     "echo " * 500,
     "x" * 3000,

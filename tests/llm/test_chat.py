@@ -58,7 +58,7 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
         ("{{ none | default('-') }}{{ '}}\\n' | replace('}', '%}') }}{{ 'abc' | length }}", "-%}%}\n3"),
         ("a {# it's a note #} b \n{{- 'c' -}}\n d", "a  bcd"),
         ("{% if 0 %}a{% elif 1 %}b{% else %}c{% endif %}", "b"),
-        ("{% set x = 1 %}{% for n in [5, 6] %}{% set x = x + n %}{{ x }}{{ loop.last }}{% endfor %}{{ x }}", "6False7True1"),
+        ("{% set x = 1 %}{% for n in [5, 6] %}{% set x = x + n %}{{ x ~ loop.index }}{% endfor %}{{ x }}", "61721"),
     ],
 )
 def test_the_language(source, expected):
@@ -111,7 +111,8 @@ def test_fields_are_keys_and_never_attributes():
 
 def test_generation_markers_give_the_loss_mask_and_the_prompt_opens_a_turn():
     out = marked_turns(add_generation_prompt=True).render(CHAT)
-    assert out.text == "<|im_start|>user\n Hi <|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>assistant\n"
+    turns = "<|im_start|>user\n Hi <|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+    assert out.text == f"{turns}<|im_start|>assistant\n"
     assert [out.text[start:end] for start, end in out.loss_spans] == ["Hello"]
 
 
@@ -128,7 +129,7 @@ def test_no_role_or_text_can_forge_a_turn(turns):
 
 
 def test_the_parts_of_a_long_conversation_join_up_to_its_whole_rendering(spark):
-    template = ChatTemplate("({% for m in messages %}{{ loop.index }}{{ m.role }}{{ m.content }}{{ loop.last }}{% endfor %})")
+    template = ChatTemplate("({% for m in messages %}{{ loop.index ~ m.role ~ m.content ~ loop.last }}{% endfor %})")
     turns = with_clashing_columns(local_table(spark, ODD_TURNS, TURNS))
     parts = defaultdict(list)
     for part in format_conversations(turns, template, turns_per_part=3).orderBy("first_turn").collect():

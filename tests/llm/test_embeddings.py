@@ -70,7 +70,8 @@ def test_groups_are_exact_whatever_the_size_of_the_cells(spark, dimensions, cell
 def test_tight_clusters_are_settled_without_comparing_their_vectors(spark):
     draw = np.random.default_rng(4)
     vectors = unit(np.repeat(np.eye(8)[:2], 400, axis=0) + draw.normal(0, 0.005, (800, 8)))
-    rows = local_table(spark, ((node, 1, row) for node, row in enumerate(vectors.tolist())), "node long, copies long, vector array<double>")
+    nodes = ((node, 1, row) for node, row in enumerate(vectors.tolist()))
+    rows = local_table(spark, nodes, "node long, copies long, vector array<double>")
     cells = traverse_cells(rows, 0.95, cell_values=8 * 100)
     assert cells.undecided.count() == 0 < cells.linked.count()
     assert max(size for _, size in cells.members.groupBy("cell").count().collect()) <= 100
@@ -84,7 +85,8 @@ def test_the_query_equals_the_full_matrix(spark, data_dir):
 @pytest.mark.parametrize("cell_values", [1000, 6])
 def test_odd_vectors(spark, cell_values):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
-    one_direction = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [8e307, 16e307]), (12, [1e-300, 2e-300]), (None, [2.0, 4.0])]
+    scales = [(10, 1.0), (10, 1.0), (11, 8e307), (12, 1e-300), (None, 2.0)]
+    one_direction = [(key, [scale, 2 * scale]) for key, scale in scales]
     others = [(20, [-1.0, -2.0]), (21, [1.0, 2.0, 0.0]), (None, [5.0, -1.0])]
     rows = local_table(spark, [*enumerate(unusable), *one_direction, *others], "vec_id long, embedding array<double>")
     assert tuples(embedding_groups(with_clashing_columns(rows), cell_values=cell_values)) == tuples(

@@ -15,7 +15,8 @@ from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, plain_rows, prose,
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    return learn_languages(documents(spark, [*plain_rows(60), (1, None, "no text"), (2, "7", "no letter"), (3, "a", "und")]))
+    teach_nothing = [(1, None, "no text"), (2, "7", "no letter"), (3, "a", "und")]
+    return learn_languages(documents(spark, [*plain_rows(60), *teach_nothing]))
 
 
 def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors():

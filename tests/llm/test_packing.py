@@ -98,7 +98,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, rows):
     sequences, found = {row.sequence_id: row for row in assemble_sequences(placed).collect()}, placed.collect()
     assert loads_of(found, 128) == [sequences[number].n_tokens for number in range(len(sequences))]
     read_back = (
-        (*row[:4], bytes(sequences[row.sequence_id].ids[4 * row.offset : 4 * (row.offset + row.length)])) for row in found
+        (*row[:4], bytes(sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length])) for row in found
     )
     assert tuples(read_back) == tuples(plain_pieces(rows, 128))
 

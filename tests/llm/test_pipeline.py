@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_ROWS, documents, plain_rows, prose, tuples
 ITEM = prose(25, 800, "bb")
 CLEAN = [*plain_rows(60), (60, prose(3000, 60), "aa", "site0")]
 REJECTED = {
-    "quality": [*((100 + seed, prose(80, seed).replace(" ", "### "), "aa", "site0") for seed in range(20)), (199, None)],
+    "quality": [*((key, prose(80, key).replace(" ", "### "), "aa", "site0") for key in range(100, 120)), (199, None)],
     "language": [(200, prose(80, 200).translate(str.maketrans("takalominupesri", "qwqwxjyjvfgfzdb")))],
     "near_duplicates": [(300, CLEAN[0][1], "aa"), (301, CLEAN[-1][1] + " tail", "aa"), CLEAN[1]],
     "decontamination": [(400, f"{prose(80, 400, 'bb')} {ITEM}", "bb")],
@@ -23,7 +23,8 @@ REJECTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
-    labels = [*((row[0], 1) for row in (*CLEAN[::2], *REJECTED["language"])), *((row[0], 0) for row in REJECTED["quality"][::2])]
+    examples = (REJECTED["quality"][::2], [*CLEAN[::2], *REJECTED["language"]])
+    labels = [(row[0], quality) for quality, rows in enumerate(examples) for row in rows]
     local_table(spark, labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
     local_table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return str(path)

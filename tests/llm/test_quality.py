@@ -29,7 +29,8 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     docs, labels = (table_in(spark, large_dir, name) for name in ("documents", "labels"))
     classifier = fit_classifier(docs, labels.where("doc_id % 4 != 0"), max_training_rows=2000)
     scores = score_quality(docs, classifier, *map(F.col, SITE)).select("doc_id", "kept")
-    kept = dict(scores.join(labels.where("doc_id % 4 = 0"), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    held_out = scores.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99
     assert kept[0] < 0.05
 
@@ -51,7 +52,7 @@ def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
 
     scores = score_quality(documents(spark, rows), StatedEvidence(None, 0, good_share=0.5), *map(F.col, SITE)).collect()
     quality = {row.doc_id: row.quality for row in scores}
-    assert [quality[number] for number in range(1, 7)] == sorted((quality[number] for number in range(1, 7)), reverse=True)
+    assert all(quality[number] > quality[number + 1] for number in range(1, 6))
     assert quality[3] == pytest.approx(np.mean([row.text_quality for row in scores]))
     assert quality[6] < quality[7] < quality[3]
     assert quality[9] < 0.5 < quality[8]
@@ -67,7 +68,7 @@ def test_the_variances_of_a_known_hierarchy_are_recovered(spark):
             values = draw.normal(path_mean, 0.2, draw.integers(1, 40))
             paths.append((str(host), float(len(values)), values.sum(), values @ values))
     spread = estimate_spread(local_table(spark, paths, "host string, n double, total double, squares double"))
-    assert (spread.mean, spread.hosts, spread.paths, spread.documents) == pytest.approx((0.6, 0.01, 0.0025, 0.04), rel=0.15)
+    assert vars(spread) == pytest.approx({"mean": 0.6, "hosts": 0.01, "paths": 0.0025, "documents": 0.04}, rel=0.15)
 
 
 def test_a_url_gives_host_and_first_folder(spark):
@@ -83,7 +84,8 @@ def test_a_url_gives_host_and_first_folder(spark):
 
 def test_odd_rows_and_odd_labels(spark):
     junk = [(500 + number, prose(80, number).replace(" ", "$$$ "), "aa", "site1") for number in range(30)]
-    labels = [*((number, 1) for number in range(90)), *((row[0], 0) for row in junk), (None, 0), (1, None), (2, 1), (9999, 0)]
+    labels = [*((number, 1) for number in range(90)), *((row[0], 0) for row in junk)]
+    labels += [(None, 0), (1, None), (2, 1), (9999, 0)]
     good_twin, bad_twin = (3000, prose(60, 1), "aa", "odd"), (3000, junk[0][1], "aa", "odd")
     docs = documents(spark, [*plain_rows(90), *junk, *ODD_ROWS, good_twin, bad_twin])
     classifier = fit_classifier(docs, local_table(spark, labels, LABELS))

@@ -60,12 +60,13 @@ def test_odd_rows(spark):
     groups = near_duplicate_groups(documents(spark, ODD_ROWS)).collect()
     expected = tuples((key, plain_fingerprint(text)) for key, text, *_ in ODD_ROWS)
     assert tuples((row.doc_id, row.fingerprint % 2**64) for row in groups) == expected
-    assert {row.doc_id: row.component_id for row in groups if row.doc_id != row.component_id} == {1001: 1000, 1002: 1000}
+    assert {(key, root) for key, _, root in groups if key != root} == {(1001, 1000), (1002, 1000)}
 
 
 def test_one_document_of_each_group_stays(spark):
     unique = [*plain_rows(20), *ODD_ROWS[-9:-3]]
-    copies = [(5000, LONG_TEXT.upper() + " tail"), (None, unique[0][1]), *((6000 + copy, unique[1][1]) for copy in range(50))]
+    copies = [(5000, LONG_TEXT.upper() + " tail"), (None, unique[0][1])]
+    copies += [(6000 + copy, unique[1][1]) for copy in range(50)]
     docs = documents(spark, [*copies, *unique, unique[-1], unique[-1]])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

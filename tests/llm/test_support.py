@@ -22,7 +22,7 @@ from tests.llm.brute_force import components, plain_tokenizer
 from tests.llm.corpora import ODD_TEXTS
 
 # Characters next to which a cut between words could go wrong.
-TRICKY = "abST'sldm.,!<|>09 \t\n\r\x0b\x1c\x85\xa0   　éÀ×ßİΣς̸́;=漢😀_"
+TRICKY = "abST'sldm.,!<|>09 \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000éÀ×ßİΣς\u0301\u0338\u037e=漢😀_"
 
 
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
