@@ -13,13 +13,14 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.packets import LETTER, Routing, answer, find, letters, pack, unpack, unpack_all
+from cabmeter.llm.katz.packets import LETTER, Routing, answer, find, letters, pack, route_text, unpack, unpack_all
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
-from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, ngrams, write_frequent_words
-from cabmeter.llm.support.buckets import MAX_BUCKETS, read_buckets, with_early_cleanup, write_buckets
+from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words
+from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
 from cabmeter.llm.support.workers import map_batches, text_slices, whole_text
 from cabmeter.sources.files import child, exists, read_json, write_json
 from cabmeter.sources.scratch import working_folder
@@ -35,38 +36,46 @@ _WEIGHTS = "address long, weights binary"
 
 
 @dataclass(frozen=True)
-class KatzModel:
-    """A stored model. Part ``p`` of the n-grams of order ``n`` has the address ``(n - 1) * parts + p``."""
+class Tables:
+    """Where a model's tables lie. Part ``p`` of the n-grams of order ``n`` has the address ``(n - 1) * parts + p``."""
 
     path: str
     order: int
     parts: int
-    smoothing: Smoothing
+    buckets: int
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
-        """The model that ``fit_katz`` stored. Raises ``FileNotFoundError`` if there is no complete one."""
-        if not (notes := read_json(spark, child(path, "model.json"))):
-            raise FileNotFoundError(f"{path} holds no language model")
-        return cls(path, notes["order"], notes["parts"], Smoothing(**notes["smoothing"]))
+    @property
+    def counts(self) -> BucketedTable:
+        """Each part's n-grams and their counts as ``entries``, beside some sums of them."""
+        return BucketedTable(child(self.path, "counts"), _COUNTS, self.buckets)
 
-    def codebook(self, spark: SparkSession) -> Codebook:
-        """The short codes of the frequent words."""
-        return _read_codebook(spark, self.path)
+    @property
+    def weights(self) -> BucketedTable:
+        """Below the highest order, the log10 backoff ``weights`` of each part's n-grams."""
+        return BucketedTable(child(self.path, "weights"), _WEIGHTS, self.buckets)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """A row per part: its ``address``, its ``entries`` and, below the highest order, their log10 ``weights``."""
-        weights = read_buckets(spark, child(self.path, "weights"), _WEIGHTS, "address", self.parts)
-        counts = _read_counts(spark, self.path, self.parts).select("address", "entries")
-        return counts.join(weights.hint("merge"), "address", "left")
+    def codebook(self, spark: SparkSession) -> Broadcast:
+        """The short codes of the frequent words, of which there are at most ``SHORT_CODES``."""
+        return spark.sparkContext.broadcast(Codebook.read(spark.read.parquet(child(self.path, "words"))))
 
+    def of_orders(self, lowest: int, highest: int) -> Column:
+        """Whether an address belongs to one of these orders."""
+        return F.col("address").between((lowest - 1) * self.parts, highest * self.parts - 1)
 
-def _read_codebook(spark: SparkSession, path: str) -> Codebook:
-    return Codebook.read(spark.read.parquet(child(path, "words")))
 
+@dataclass(frozen=True)
+class KatzModel:
+    """A stored model."""
 
-def _read_counts(spark: SparkSession, path: str, parts: int) -> DataFrame:
-    return read_buckets(spark, child(path, "counts"), _COUNTS, "address", parts)
+    tables: Tables
+    smoothing: Smoothing
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """The model that ``fit_katz`` stored. Raises ``FileNotFoundError`` if there is no complete one."""
+        if not (notes := read_json(spark, child(path, "model.json"))):
+            raise FileNotFoundError(f"{path} holds no language model")
+        return cls(Tables(**notes["tables"] | {"path": path}), Smoothing(**notes["smoothing"]))
 
 
 def count_blocks(texts: DataFrame, block_bytes: int) -> int:
@@ -88,36 +97,62 @@ def fit_katz(
         raise FileExistsError(f"{path} is taken")
     texts = with_early_cleanup(docs.select(whole_text()))
     spark, parts = texts.sparkSession, count_blocks(texts, block_bytes)
+    tables = Tables(path, order, parts, bucket_count(spark, parts))
 
-    write_frequent_words(texts, child(path, "words"), block_bytes, short_codes)
-    counted = _count(texts, _read_codebook(spark, path), order, parts, block_bytes)
-    write_buckets(counted, child(path, "counts"), "address", parts)
-    model = KatzModel(path, order, parts, _smoothing(_read_counts(spark, path, parts), order, parts))
+    _store_frequent_words(texts, tables, block_bytes, min(short_codes, SHORT_CODES))
+    tables.counts.write(_count(texts, tables, block_bytes))
+    model = KatzModel(tables, _smoothing(tables.counts.read(spark), order, parts))
     with working_folder(spark, "suffixes") as folder:
-        write_buckets(_backoff_weights(spark, model, folder), child(path, "weights"), "address", parts)
-    write_json(spark, child(path, "model.json"), {"order": order, "parts": parts, "smoothing": asdict(model.smoothing)})
+        tables.weights.write(_backoff_weights(spark, model, folder))
+    write_json(spark, child(path, "model.json"), asdict(model))
     return model
 
 
-def _count(texts: DataFrame, codebook: Codebook, order: int, parts: int, block_bytes: int) -> DataFrame:
+def _store_frequent_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int) -> None:
+    """Store the most frequent words, as many whole classes of equal count as stay within the limit."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_slices(batches, block_bytes):
+            hashes, which, _ = split_words(block["text"])
+            routing = Routing(hashes[None], tables.parts)
+            yield from letters(routing.send(0, [routing.totals(np.bincount(which, minlength=len(hashes)))])).to_batches()
+
+    def add_up(received: pa.Table) -> pa.Table:
+        entries = unpack_all(received)
+        distinct = Routing(entries.grams, parts=1)
+        return pa.table({"word": distinct.grams[0].view(np.int64), "count": distinct.totals(entries.counts[0])})
+
+    totals = _gathered(map_batches(texts, count, LETTER), tables).applyInArrow(add_up, "word long, count long")
+    with working_folder(texts.sparkSession, "words") as folder:
+        words = write_table(totals, child(folder, "counts"), overwrite=False)
+        classes = words.groupBy("count").agg(F.count("*").alias("words"))
+        fitting = classes.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+        least = fitting.where(F.col("words") <= limit).agg(F.min("count")).first()[0]
+        write_table(words.where(F.col("count") >= F.lit(least)), child(tables.path, "words"), overwrite=False)
+
+
+def _count(texts: DataFrame, tables: Tables, block_bytes: int) -> DataFrame:
     """Count n-grams block by block, and add the blocks' counts up part by part."""
-    shared = texts.sparkSession.sparkContext.broadcast(codebook)
+    codebook = tables.codebook(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
-            codes = shared.value.encode(block["text"])
-            for length in range(1, order + 1):
-                routing = Routing(ngrams(codes, length)[1], parts)
+            codes = codebook.value.encode(block["text"])
+            for order in range(1, tables.order + 1):
+                routing = route_text(codes, order, tables.parts)
                 yield from letters(routing.send(0, [routing.totals()])).to_batches()
 
-    counts = map_batches(texts, count, LETTER).repartition(min(parts, MAX_BUCKETS), "address")
-    return counts.groupBy("address").applyInArrow(_add_up, _COUNTS)
+    return _gathered(map_batches(texts, count, LETTER), tables).applyInArrow(_add_up, _COUNTS)
+
+
+def _gathered(sent: DataFrame, tables: Tables) -> GroupedData:
+    return sent.repartition(tables.buckets, "address").groupBy("address")
 
 
 def _add_up(received: pa.Table) -> pa.Table:
     entries = unpack_all(received)
     distinct = Routing(entries.grams, parts=1)
-    counts = distinct.totals(entries.counts[0]).astype(np.int64)
+    counts = distinct.totals(entries.counts[0])
     # The start of a text is counted as a context, but it is no token.
     predicted = counts[distinct.grams[-1] != START]
     spectrum = np.bincount(predicted[predicted <= TRUSTED_ABOVE + 1], minlength=TRUSTED_ABOVE + 2)[1:]
@@ -141,11 +176,10 @@ def _smoothing(counts: DataFrame, order: int, parts: int) -> Smoothing:
 
 def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> DataFrame:
     """Every n-gram asks for the count of its suffix, and then reports to its context, which adds the reports up."""
-    parts, smoothing = model.parts, model.smoothing
+    tables, parts, smoothing = model.tables, model.tables.parts, model.smoothing
 
     def orders(lowest: int, highest: int) -> DataFrame:
-        addresses = F.col("address").between((lowest - 1) * parts, highest * parts - 1)
-        return _read_counts(spark, model.path, parts).where(addresses).select("address", "entries")
+        return tables.counts.read(spark).where(tables.of_orders(lowest, highest)).select("address", "entries")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,12 +189,12 @@ def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> Data
     def report(answers: pa.Table, part: pa.Table) -> pa.Table:
         address, own = part["address"][0].as_py(), unpack(part["entries"][0].as_py())
         order, counts = len(own.grams), own.counts[0]
-        suffix_counts = unpack_all(answers).counts[0][Routing(own.grams[1:], parts).slots]
+        suffix_counts = unpack_all(answers).counts[0][Routing(own.grams[1:], parts).slots()]
         contexts = Routing(own.grams[:-1], parts)
         freed = contexts.totals(counts - smoothing.discounted(order, counts))
         taken = contexts.totals(smoothing.discounted(order - 1, suffix_counts))
         # As contexts themselves, these n-grams will need their suffixes' counts again.
-        note = [(address, address, pack(counts=[suffix_counts]))] if order < model.order else []
+        note = [(address, address, pack(counts=[suffix_counts]))] if order < tables.order else []
         return letters([*contexts.send(address, reals=[freed, taken]), *note])
 
     def weigh(received: pa.Table, part: pa.Table) -> pa.Table:
@@ -175,8 +209,8 @@ def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> Data
             np.log10(freed / own.counts[0] / (1 - taken / shorter), out=weights, where=freed > 0)
         return pa.table({"address": part["address"], "weights": [pack(reals=[weights])]})
 
-    questions = map_batches(orders(2, model.order), ask, LETTER).groupBy("address")
-    answered = questions.cogroup(orders(1, model.order - 1).groupBy("address")).applyInArrow(answer, LETTER)
+    questions = map_batches(orders(2, tables.order), ask, LETTER).groupBy("address")
+    answered = questions.cogroup(orders(1, tables.order - 1).groupBy("address")).applyInArrow(answer, LETTER)
     answers = write_table(answered, child(folder, "answers"), overwrite=False).groupBy("address")
-    reports = answers.cogroup(orders(2, model.order).groupBy("address")).applyInArrow(report, LETTER).groupBy("address")
-    return reports.cogroup(orders(1, model.order - 1).groupBy("address")).applyInArrow(weigh, _WEIGHTS)
+    reports = answers.cogroup(orders(2, tables.order).groupBy("address")).applyInArrow(report, LETTER).groupBy("address")
+    return reports.cogroup(orders(1, tables.order - 1).groupBy("address")).applyInArrow(weigh, _WEIGHTS)

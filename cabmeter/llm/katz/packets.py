@@ -5,13 +5,17 @@ out by hash and sends each part of the table one packet. A frequent n-gram is in
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
+
+from cabmeter.llm.katz.words import START
+from cabmeter.llm.support.arrays import spread
 
 # A letter carries a packet to a part of the table or to a block of text, and says which of those sent it.
 LETTER = "address long, sender long, packet binary"
@@ -24,6 +28,8 @@ _ESCAPE = 2**24 - 1
 # The numbers of entries, of rows of words, of rows of counts and of rows of reals.
 _HEADER = struct.Struct("<IBBB")
 
+# Hashing goes in stretches that stay in the processor's cache.
+_CACHED_ENTRIES = 2**14
 _MATCHING, _DEALING = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -88,56 +94,98 @@ def _hash(grams: np.ndarray, multiplier: np.uint64) -> np.ndarray:
     return hashes * multiplier
 
 
-def keys_of(grams: np.ndarray) -> np.ndarray:
-    """Hashes by which n-grams are told apart. They need to be unique only within one block or part."""
-    return _hash(grams, _MATCHING)
-
-
 class Routing:
-    """The distinct ones of some n-grams, in the order in which they are sent, and the ``slots`` of the given ones.
+    """The distinct ones of some n-grams, but for those at ``skipped`` places, in the order in which they are sent.
 
     The order follows from the n-grams alone, so answers needn't repeat them: the asker works it out again.
     """
 
-    def __init__(self, grams: np.ndarray, parts: int):
-        keys = keys_of(grams)
-        by_key = np.argsort(keys)
-        is_new = np.ones(len(keys), bool)
-        is_new[1:] = np.diff(keys[by_key]) != 0
-        firsts = by_key[is_new]
-
-        # Sort by part, then by first word, in one number whose lowest bits say which n-gram it is.
-        place_bits = len(firsts).bit_length()
-        word_bits = min(24, 63 - place_bits - parts.bit_length())
-        part = (_hash(grams, _DEALING) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        rank = (part << np.uint64(word_bits) | np.minimum(grams[0], np.uint64(2**word_bits - 1))).view(np.int64)
-        ranks = np.sort(rank[firsts] << place_bits | np.arange(len(firsts)))
-        layout = ranks & 2**place_bits - 1
-
-        slot_of_first = np.empty(len(firsts), np.int32)
-        slot_of_first[layout] = np.arange(len(firsts), dtype=np.int32)
-        self.slots = np.empty(len(keys), np.int32)
-        self.slots[by_key] = slot_of_first[np.cumsum(is_new) - 1]
-        self.grams = grams.take(firsts[layout], axis=1)
-        self._addresses = (ranks >> place_bits + word_bits) + (len(grams) - 1) * parts
-
-    def totals(self, weights: np.ndarray | None = None) -> np.ndarray:
-        """For each distinct n-gram, the number of the given ones that equal it, or the sum of their weights."""
-        return np.bincount(self.slots, weights, minlength=self.grams.shape[1])
+    def __init__(self, grams: np.ndarray, parts: int, skipped: Sequence[int] = ()):
+        self._size = grams.shape[1]
+        # One sort does it all, on numbers made of part, first word, some bits of a hash, and the n-gram's place.
+        place_bits = self._size.bit_length()
+        inner_bits = 63 - place_bits - parts.bit_length()
+        word_bits = min(max(inner_bits - 16, 0), 21)
+        hash_bits = inner_bits - word_bits
+        ranks = np.arange(self._size)
+        for start in range(0, self._size, _CACHED_ENTRIES):
+            some = grams[:, start : start + _CACHED_ENTRIES]
+            hashes = _hash(some, _DEALING)
+            part, word = (hashes >> 32) * parts >> 32, np.minimum(some[0], 2**word_bits - 1)
+            rank = part << inner_bits | word << hash_bits | hashes & 2**hash_bits - 1
+            ranks[start : start + _CACHED_ENTRIES] |= rank.view(np.int64) << place_bits
+        ranks[np.asarray(skipped, np.int64)] = -1
+        ranks.sort()
+        ranks = ranks[np.searchsorted(ranks, 0) :]
+        self._order = ranks & 2**place_bits - 1
+        ranks >>= place_bits
+
+        in_order = _separate_ties([row.take(self._order) for row in grams], self._order, ranks)
+        self._is_first = _changes(in_order)
+        self._firsts = np.flatnonzero(self._is_first)
+        self.grams = [row.take(self._firsts) for row in in_order]
+        self._addresses = (ranks.take(self._firsts) >> inner_bits) + (len(grams) - 1) * parts
+
+    def totals(self, amounts: np.ndarray | None = None) -> np.ndarray:
+        """For each distinct n-gram, the number of the given ones that equal it, or the sum of their amounts."""
+        if amounts is None:
+            return np.diff(self._firsts, append=len(self._order))
+        return np.add.reduceat(amounts.take(self._order), self._firsts)
+
+    def slots(self) -> np.ndarray:
+        """Which of the distinct n-grams each given one is; -1 for one that was skipped."""
+        slots = np.full(self._size, -1, np.int32)
+        slots[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        return slots
 
     def send(
         self, sender: int, counts: Iterable[np.ndarray] = (), reals: Iterable[np.ndarray] = ()
     ) -> Iterator[tuple[int, int, bytes]]:
         """A letter to every part that any of the n-grams belongs to, with their share of the given numbers."""
-        starts = np.flatnonzero(np.diff(self._addresses, prepend=-1)).tolist()
+        starts = np.flatnonzero(_changes([self._addresses])).tolist()
         for some in map(slice, starts, [*starts[1:], None]):
-            packet = pack(self.grams[:, some], [row[some] for row in counts], [row[some] for row in reals])
-            yield int(self._addresses[some.start]), sender, packet
+            shares = ([row[some] for row in rows] for rows in (self.grams, counts, reals))
+            yield int(self._addresses[some.start]), sender, pack(*shares)
+
+
+def _changes(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """Which columns differ from the one before."""
+    differs = np.zeros(len(rows[0]), bool)
+    differs[:1] = True
+    for row in rows:
+        differs[1:] |= row[1:] != row[:-1]
+    return differs
+
+
+def _separate_ties(grams: list[np.ndarray], order: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+    """Sort, in place, the few runs in which different n-grams share a rank, so that equal ones stand together."""
+    shared = np.unique(ranks[_changes(grams) & ~_changes([ranks])])
+    starts = np.searchsorted(ranks, shared)
+    tied = spread(starts, np.searchsorted(ranks, shared, side="right") - starts)
+    resolved = tied[np.lexsort([row[tied] for row in (*grams, ranks)])]
+    for row in (*grams, order):
+        row[tied] = row[resolved]
+    return grams
+
+
+def route_text(codes: np.ndarray, order: int, parts: int) -> Routing:
+    """The n-grams of an order that end at each place of some texts. Those that reach back too far are skipped."""
+    padded = np.concatenate([np.zeros(order - 1, np.uint64), codes]) if order > 1 else codes
+    too_early = (np.flatnonzero(codes == START)[:, None] + np.arange(order - 1)).ravel()
+    return Routing(sliding_window_view(padded, len(codes)), parts, too_early[too_early < len(codes)])
 
 
 def find(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where n-grams stand among distinct others; -1 for those that aren't there."""
-    return pd.Index(keys_of(among)).get_indexer(keys_of(grams))
+    """Where n-grams stand among distinct others; -1 for those that aren't there.
+
+    They are matched by a 64-bit hash, which has to be unique only within one part.
+    """
+
+    def keys(some: np.ndarray) -> np.ndarray:
+        stretches = np.split(some, range(_CACHED_ENTRIES, some.shape[1], _CACHED_ENTRIES), axis=1)
+        return np.concatenate([_hash(stretch, _MATCHING) for stretch in stretches])
+
+    return pd.Index(keys(among)).get_indexer(keys(grams))
 
 
 def answer(questions: pa.Table, part: pa.Table) -> pa.Table:

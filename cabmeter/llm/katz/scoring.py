@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from cabmeter.llm.katz.model import BLOCK_BYTES, KatzModel, count_blocks
-from cabmeter.llm.katz.packets import LETTER, Routing, answer, letters, pack, unpack, unpack_all
-from cabmeter.llm.katz.words import START, ngrams
-from cabmeter.llm.support.buckets import read_buckets, with_early_cleanup, write_buckets
+from cabmeter.llm.katz.model import BLOCK_BYTES, KatzModel, Tables, count_blocks
+from cabmeter.llm.katz.packets import LETTER, answer, letters, pack, route_text, unpack, unpack_all
+from cabmeter.llm.katz.words import START
+from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
 from cabmeter.llm.support.workers import extended, map_batches, text_slices, whole_text
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
@@ -29,19 +29,18 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     ``score`` is the log10 probability of the text, and ``base_score`` that under add-one smoothing of single words.
     """
     texts = with_early_cleanup(docs.select("doc_id", whole_text()))
-    spark, n_blocks = texts.sparkSession, count_blocks(texts, block_bytes)
+    spark, tables, n_blocks = texts.sparkSession, model.tables, count_blocks(texts, block_bytes)
     layout = f"address long, doc_ids array<{texts.schema['doc_id'].dataType.simpleString()}>, codes binary"
     schema = extended(texts.select("doc_id"), "n_tokens long, n_known long, base_score double, score double")
     result = child(scratch_folder(spark, "scores"), "rows")
 
     with working_folder(spark, "blocks") as folder:
-        encode = partial(_encode_blocks, spark.sparkContext.broadcast(model.codebook(spark)), block_bytes)
-        write_buckets(map_batches(texts, encode, layout), child(folder, "blocks"), "address", n_blocks)
-        blocks = read_buckets(spark, child(folder, "blocks"), layout, "address", n_blocks)
-        lanes = max(1, round(n_blocks / model.parts))
+        stored = BucketedTable(child(folder, "blocks"), layout, bucket_count(spark, n_blocks))
+        stored.write(map_batches(texts, partial(_encode_blocks, tables.codebook(spark), block_bytes), layout))
+        blocks, lanes = stored.read(spark), max(1, round(n_blocks / tables.parts))
         answers = [
-            write_table(_look_up(blocks, model, order, lanes), child(folder, str(order)), overwrite=False)
-            for order in range(model.order, 0, -1)
+            write_table(_look_up(blocks, tables, order, lanes), child(folder, str(order)), overwrite=False)
+            for order in range(tables.order, 0, -1)
         ]
         answered = reduce(DataFrame.union, answers).groupBy("address").cogroup(blocks.groupBy("address"))
         write_table(answered.applyInArrow(lambda got, block: _score(got, block, model), schema), result, overwrite=False)
@@ -63,7 +62,7 @@ def _codes(packet: pa.Scalar) -> np.ndarray:
     return unpack(packet.as_py()).counts[0].view(np.uint64)
 
 
-def _look_up(blocks: DataFrame, model: KatzModel, order: int, lanes: int) -> DataFrame:
+def _look_up(blocks: DataFrame, tables: Tables, order: int, lanes: int) -> DataFrame:
     """The answers to all blocks' questions about n-grams of one order.
 
     If there is much more text than the model was learned from, each part is copied to several lanes that share the
@@ -73,11 +72,13 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, lanes: int) -> Dat
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address, packet in zip(batch["address"].to_pylist(), batch["codes"]):
-                yield from letters(Routing(ngrams(_codes(packet), order)[1], model.parts).send(address)).to_batches()
+                yield from letters(route_text(_codes(packet), order, tables.parts).send(address)).to_batches()
 
     questions, keys = map_batches(blocks.select("address", "codes"), ask, LETTER), ["address"]
-    table = model.table(blocks.sparkSession)
-    table = table.where(table["address"].between((order - 1) * model.parts, order * model.parts - 1))
+    counts, weights = (table.read(blocks.sparkSession) for table in (tables.counts, tables.weights))
+    table = counts.where(tables.of_orders(order, order)).select("address", "entries")
+    if order < tables.order:
+        table = table.join(weights.hint("merge"), "address")
     if lanes > 1:
         questions = questions.selectExpr("*", f"int(pmod(xxhash64(sender), {lanes})) AS lane")
         table, keys = table.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"), ["address", "lane"]
@@ -86,16 +87,14 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, lanes: int) -> Dat
 
 def _score(answers: pa.Table, block: pa.Table, model: KatzModel) -> pa.Table:
     codes, smoothing = _codes(block["codes"][0]), model.smoothing
-    orders = answers["sender"].to_numpy() // model.parts + 1
+    orders = answers["sender"].to_numpy() // model.tables.parts + 1
 
     def known(order: int) -> tuple[np.ndarray, np.ndarray]:
         """For each place, the count and backoff weight of the n-gram that ends there; zeros if there is none."""
-        counts, weights = np.zeros(len(codes), np.int64), np.zeros(len(codes))
-        ends, grams = ngrams(codes, order)
-        if len(ends):
-            slots, entries = Routing(grams, model.parts).slots, unpack_all(answers.filter(orders == order))
-            counts[ends], weights[ends] = entries.counts[0][slots], entries.reals[0][slots]
-        return counts, weights
+        if order not in orders:
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes))
+        slots, entries = route_text(codes, order, model.tables.parts).slots(), unpack_all(answers.filter(orders == order))
+        return np.append(entries.counts, 0).take(slots), np.append(entries.reals, 0).take(slots)
 
     word_counts, word_weights = known(1)
 
@@ -119,6 +118,6 @@ def _score(answers: pa.Table, block: pa.Table, model: KatzModel) -> pa.Table:
             "n_tokens": per_text(np.int64(1)),
             "n_known": per_text(np.sign(word_counts)),
             "base_score": per_text(np.log10(smoothing.add_one_probability(word_counts))),
-            "score": per_text(predict(model.order)[0]),
+            "score": per_text(predict(model.tables.order)[0]),
         }
     )

@@ -4,21 +4,15 @@ A word's code is its 64-bit hash, so no table of all words is needed. The most f
 which changes no result but lets n-grams be stored and sent in a few bytes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from cabmeter.llm.support.arrays import offsets_of
-from cabmeter.llm.support.workers import map_batches, text_slices
-from cabmeter.sources.files import child
-from cabmeter.sources.scratch import working_folder
-from cabmeter.sources.tables import write_table
 
 START, END = 0, 1
 SHORT_CODES = 2**21
@@ -48,7 +42,7 @@ class Codebook:
 
     @classmethod
     def read(cls, words: DataFrame) -> "Codebook":
-        """Number what ``write_frequent_words`` stored, the most frequent first."""
+        """Number some rows of ``word`` and ``count``, the most frequent first."""
         table = words.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
         hashes = table["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
@@ -63,30 +57,3 @@ class Codebook:
             listed = self.hashes[places] == codes[order]
             codes[order[listed]] = self.codes[places[listed]]
         return np.insert(codes[which], np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(texts)))
-
-
-def write_frequent_words(texts: DataFrame, path: str, block_bytes: int, limit: int = SHORT_CODES) -> None:
-    """Store the most frequent words, as many whole classes of equal count as stay within the limit."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, block_bytes):
-            hashes, which, _ = split_words(batch["text"])
-            yield pa.record_batch({"word": hashes.view(np.int64), "count": np.bincount(which, minlength=len(hashes))})
-
-    totals = map_batches(texts, count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    with working_folder(texts.sparkSession, "words") as folder:
-        words = write_table(totals, child(folder, "counts"), overwrite=False)
-        classes = words.groupBy("count").agg(F.count("*").alias("words"))
-        fitting = classes.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
-        least = fitting.where(F.col("words") <= limit).agg(F.min("count")).first()[0]
-        write_table(words.where(F.col("count") >= F.lit(least)), path, overwrite=False)
-
-
-def ngrams(codes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places at which an n-gram of an order ends within its text, and those n-grams, one per column."""
-    fits = np.ones(len(codes), bool)
-    starts = np.flatnonzero(codes == START)
-    for distance in range(order - 1):
-        fits[starts[starts + distance < len(codes)] + distance] = False
-    ends = np.flatnonzero(fits)
-    return ends, np.stack([codes[ends - back] for back in reversed(range(order))])

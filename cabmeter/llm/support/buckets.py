@@ -1,6 +1,7 @@
 """Tables that stay where they are while other rows are shuffled to them, and shuffles that are freed early."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,8 @@ from cabmeter.session import own_session
 from cabmeter.sources.files import full_uri
 
 # Spark's limit for the buckets of one table.
-MAX_BUCKETS = 100_000
+_MAX_BUCKETS = 100_000
+_KEYS_PER_BUCKET = 8
 
 # A job's shuffle files go when it ends, not when the application happens to collect its garbage.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -18,24 +20,39 @@ def _new_name() -> str:
     return f"cabmeter_{uuid.uuid4().hex}"
 
 
-def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Store rows of compressed values, bucketed by a key. The catalog keeps no entry for them."""
-    name, spark = _new_name(), rows.sparkSession
-    writer = rows.write.bucketBy(min(buckets, MAX_BUCKETS), key)
-    writer.saveAsTable(name, format="parquet", path=full_uri(spark, path), compression="none")
-    spark.sql(f"DROP TABLE {name}")
+def bucket_count(spark: SparkSession, keys: int) -> int:
+    """Enough buckets to keep the cluster busy, but else several keys in each, as starting a Python task isn't free."""
+    return min(keys, max(3 * spark.sparkContext.defaultParallelism, keys // _KEYS_PER_BUCKET), _MAX_BUCKETS)
 
 
-def read_buckets(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
-    """What ``write_buckets`` stored. Grouping or joining it by its key doesn't shuffle it."""
-    name, location = _new_name(), full_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"USING parquet CLUSTERED BY ({key}) INTO {min(buckets, MAX_BUCKETS)} BUCKETS"
-    spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION '{location}'")
-    try:
-        return spark.table(name)
-    finally:
+@dataclass(frozen=True)
+class BucketedTable:
+    """Few but large rows of compressed values. Grouping or joining them by ``address`` doesn't shuffle them.
+
+    The catalog keeps no entry for the table.
+    """
+
+    path: str
+    schema: str
+    buckets: int
+
+    def write(self, rows: DataFrame) -> None:
+        """Each row is a row group of its own, so a filter on addresses reads no other."""
+        name, spark = _new_name(), rows.sparkSession
+        writer = rows.write.bucketBy(self.buckets, "address").option("parquet.block.row.count.limit", 1)
+        writer.saveAsTable(name, format="parquet", path=full_uri(spark, self.path), compression="none")
         spark.sql(f"DROP TABLE {name}")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows, with their bucketing known to the optimizer."""
+        name, location = _new_name(), full_uri(spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"USING parquet CLUSTERED BY (address) INTO {self.buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({self.schema}) {layout} LOCATION '{location}'")
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
 
 def with_early_cleanup(rows: DataFrame) -> DataFrame:
     """The same rows in a session of their own, for a chain of jobs that each store their result."""
