@@ -114,8 +114,7 @@ def _store_frequent_words(texts: DataFrame, tables: Tables, block_bytes: int, li
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
             hashes, which, _ = split_words(block["text"])
-            routing = Routing(hashes[None], tables.parts)
-            yield from letters(routing.send(0, [routing.totals(np.bincount(which, minlength=len(hashes)))])).to_batches()
+            yield from _totals_of(Routing(hashes[None], tables.parts), np.bincount(which, minlength=len(hashes)))
 
     def add_up(received: pa.Table) -> pa.Table:
         entries = unpack_all(received)
@@ -139,12 +138,15 @@ def _count(texts: DataFrame, tables: Tables, block_bytes: int) -> DataFrame:
         for block in text_slices(batches, block_bytes):
             codes = codebook.value.encode(block["text"])
             for order in range(1, tables.order + 1):
-                routing = route_text(codes, order, tables.parts)
-                yield from letters(routing.send(0, [routing.totals()])).to_batches()
+                yield from _totals_of(route_text(codes, order, tables.parts))
 
     return _gathered(map_batches(texts, count, LETTER), tables).applyInArrow(_add_up, _COUNTS)
 
 
+def _totals_of(routing: Routing, counts: np.ndarray | None = None) -> list[pa.RecordBatch]:
+    return letters(routing.send(0, [routing.totals(counts)])).to_batches()
+
+
 def _gathered(sent: DataFrame, tables: Tables) -> GroupedData:
     return sent.repartition(tables.buckets, "address").groupBy("address")
 
@@ -205,12 +207,13 @@ def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> Data
             reports = unpack_all(received.filter(~is_note))
             places = find(reports.grams, own.grams)
             freed, taken = (np.bincount(places, amounts, len(weights)) for amounts in reports.reals)
-            shorter = unpack_all(received.filter(is_note)).counts[0] if is_note.any() else smoothing.tokens
-            np.log10(freed / own.counts[0] / (1 - taken / shorter), out=weights, where=freed > 0)
+            suffixes = unpack_all(received.filter(is_note)).counts[0] if is_note.any() else smoothing.tokens
+            np.log10(freed / own.counts[0] / (1 - taken / suffixes), out=weights, where=freed > 0)
         return pa.table({"address": part["address"], "weights": [pack(reals=[weights])]})
 
-    questions = map_batches(orders(2, tables.order), ask, LETTER).groupBy("address")
-    answered = questions.cogroup(orders(1, tables.order - 1).groupBy("address")).applyInArrow(answer, LETTER)
+    shorter, longer = orders(1, tables.order - 1).groupBy("address"), orders(2, tables.order)
+    questions = map_batches(longer, ask, LETTER).groupBy("address")
+    answered = questions.cogroup(shorter).applyInArrow(answer, LETTER)
     answers = write_table(answered, child(folder, "answers"), overwrite=False).groupBy("address")
-    reports = answers.cogroup(orders(2, tables.order).groupBy("address")).applyInArrow(report, LETTER).groupBy("address")
-    return reports.cogroup(orders(1, tables.order - 1).groupBy("address")).applyInArrow(weigh, _WEIGHTS)
+    reports = answers.cogroup(longer.groupBy("address")).applyInArrow(report, LETTER).groupBy("address")
+    return reports.cogroup(shorter).applyInArrow(weigh, _WEIGHTS)

@@ -6,7 +6,8 @@ out by hash and sends each part of the table one packet. A frequent n-gram is in
 
 import struct
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from cabmeter.llm.katz.words import START
 from cabmeter.llm.support.arrays import spread
 
+Rows = Sequence[np.ndarray] | np.ndarray
+
 # A letter carries a packet to a part of the table or to a block of text, and says which of those sent it.
 LETTER = "address long, sender long, packet binary"
 
@@ -33,8 +36,7 @@ _CACHED_ENTRIES = 2**14
 _MATCHING, _DEALING = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-@dataclass(frozen=True)
-class Entries:
+class Entries(NamedTuple):
     """Columns of equal length: n-grams, whole numbers and reals. Any of the three may have no rows."""
 
     grams: np.ndarray
@@ -42,42 +44,54 @@ class Entries:
     reals: np.ndarray
 
 
-def pack(grams: Iterable[np.ndarray] = (), counts: Iterable[np.ndarray] = (), reals: Iterable[np.ndarray] = ()) -> bytes:
+def pack(grams: Rows = (), counts: Rows = (), reals: Rows = ()) -> bytes:
     """Compress rows of numbers. First words are stored as differences, and each byte of a number with its like."""
-    grams, counts, reals = list(grams), list(counts), list(reals)
-    size = len((grams + counts + reals)[0])
-    whole = np.array(grams + counts, np.uint64).reshape(len(grams) + len(counts), size)
-    short = np.minimum(whole, np.uint64(_ESCAPE)).astype("<u4")
-    large = whole[short == _ESCAPE]
-    if grams:
-        short[0, 1:] = np.diff(short[0])
-    planes = short.view(np.uint8).reshape(len(short), size, 4)[:, :, :3].transpose(0, 2, 1).reshape(3 * len(short), size)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size + 8 * (len(large) + len(reals) * size))
+    whole = [*grams, *counts]
+    size = len([*whole, *reals][0])
+    short = np.empty((len(whole), size), "<u4")
+    for row, values in zip(short, whole):
+        np.minimum(values, _ESCAPE, out=row, casting="unsafe")
+    large = b"".join(values[row == _ESCAPE].astype("<u8") for row, values in zip(short, whole))
+    if len(grams):
+        short[0, 1:] -= short[0, :-1].copy()
+    planes = ((row >> bits).astype(np.uint8) for row in short for bits in (0, 8, 16))
+    stream = _compressor().compressobj(3 * short.size + len(large) + 8 * len(reals) * size)
     chunks = [_HEADER.pack(size, len(grams), len(counts), len(reals))]
-    for section in (*planes, large, *reals):
-        chunks += stream.compress(section.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    for section in (*planes, large, *(row.tobytes() for row in reals)):
+        chunks += stream.compress(section), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join((*chunks, stream.flush()))
 
 
+@cache
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=1)
+
+
 def unpack(packet: bytes) -> Entries:
     """What ``pack`` was given."""
     size, order, counts, reals = _HEADER.unpack_from(packet)
     content = np.frombuffer(zstandard.decompress(memoryview(packet)[_HEADER.size :]), np.uint8)
-    planes, large, floats = np.split(content, [3 * (order + counts) * size, len(content) - 8 * reals * size])
-    low, middle, high = planes.reshape(order + counts, 3, size).astype(np.uint32).transpose(1, 0, 2)
-    short = low | middle << 8 | high << 16
+    large_from, reals_from = 3 * (order + counts) * size, len(content) - 8 * reals * size
+    planes = content[:large_from].reshape(order + counts, 3, size)
+    short = planes[:, 2].astype(np.uint32)
+    for byte in (1, 0):
+        short <<= 8
+        short |= planes[:, byte]
     if order:
-        short[0] = np.cumsum(short[0], dtype=np.uint32) & _ESCAPE
+        short[0] = short[0].cumsum(dtype=np.uint32) & _ESCAPE
     whole = short.astype(np.uint64)
-    whole[short == _ESCAPE] = large.view(np.uint64)
-    return Entries(whole[:order], whole[order:].view(np.int64), floats.view(np.float64).reshape(reals, size))
+    whole[short == _ESCAPE] = content[large_from:reals_from].view("<u8")
+    return Entries(whole[:order], whole[order:].view(np.int64), content[reals_from:].view("<f8").reshape(reals, size))
+
 
+def _joined(entries: list[Entries]) -> Entries:
+    return Entries(*(np.concatenate(rows, axis=1) for rows in zip(*entries)))
 
-def unpack_all(letters: pa.Table) -> Entries:
+
+def unpack_all(received: pa.Table) -> Entries:
     """The entries of some letters' packets, in the order of their senders."""
-    order = np.argsort(letters["sender"].to_numpy(), kind="stable")
-    entries = [unpack(letters["packet"][int(place)].as_py()) for place in order]
-    return Entries(*(np.concatenate([getattr(part, name) for part in entries], axis=1) for name in vars(entries[0])))
+    packets = received["packet"].to_pylist()
+    return _joined([unpack(packets[place]) for place in np.argsort(received["sender"].to_numpy(), kind="stable")])
 
 
 def letters(sent: Iterable[tuple[int, int, bytes]]) -> pa.Table:
@@ -120,11 +134,15 @@ class Routing:
         self._order = ranks & 2**place_bits - 1
         ranks >>= place_bits
 
-        in_order = _separate_ties([row.take(self._order) for row in grams], self._order, ranks)
-        self._is_first = _changes(in_order)
+        self.grams = _separate_ties([row.take(self._order) for row in grams], self._order, ranks)
+        self._is_first = _changes(self.grams)
         self._firsts = np.flatnonzero(self._is_first)
-        self.grams = [row.take(self._firsts) for row in in_order]
-        self._addresses = (ranks.take(self._firsts) >> inner_bits) + (len(grams) - 1) * parts
+        for number, row in enumerate(self.grams):
+            self.grams[number] = row.take(self._firsts)
+        ranks >>= inner_bits
+        new_parts = np.flatnonzero(_changes([ranks]))
+        self._addresses = (ranks[new_parts] + (len(grams) - 1) * parts).tolist()
+        self._starts = np.searchsorted(self._firsts, new_parts).tolist()
 
     def totals(self, amounts: np.ndarray | None = None) -> np.ndarray:
         """For each distinct n-gram, the number of the given ones that equal it, or the sum of their amounts."""
@@ -138,17 +156,13 @@ class Routing:
         slots[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
         return slots
 
-    def send(
-        self, sender: int, counts: Iterable[np.ndarray] = (), reals: Iterable[np.ndarray] = ()
-    ) -> Iterator[tuple[int, int, bytes]]:
+    def send(self, sender: int, counts: Rows = (), reals: Rows = ()) -> Iterator[tuple[int, int, bytes]]:
         """A letter to every part that any of the n-grams belongs to, with their share of the given numbers."""
-        starts = np.flatnonzero(_changes([self._addresses])).tolist()
-        for some in map(slice, starts, [*starts[1:], None]):
-            shares = ([row[some] for row in rows] for rows in (self.grams, counts, reals))
-            yield int(self._addresses[some.start]), sender, pack(*shares)
+        for address, start, stop in zip(self._addresses, self._starts, [*self._starts[1:], None]):
+            yield address, sender, pack(*([row[start:stop] for row in rows] for rows in (self.grams, counts, reals)))
 
 
-def _changes(rows: Sequence[np.ndarray]) -> np.ndarray:
+def _changes(rows: Rows) -> np.ndarray:
     """Which columns differ from the one before."""
     differs = np.zeros(len(rows[0]), bool)
     differs[:1] = True
@@ -189,18 +203,21 @@ def find(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def answer(questions: pa.Table, part: pa.Table) -> pa.Table:
-    """Tell each sender the counts of its n-grams, and their backoff weights if the part has any. Unseen ones get zeros."""
-    if not questions.num_rows:
-        return letters([])
-    asked = [unpack(packet.as_py()).grams for packet in questions["packet"]]
-    grams, row = np.concatenate(asked, axis=1), (part.to_pylist() or [{}])[0]
-    counts, weights = np.zeros(grams.shape[1], np.int64), np.zeros(grams.shape[1])
-    if row:
+    """Tell each sender the counts of its n-grams, and the backoff weights of any that it marked. Unseen ones get zeros.
+
+    A letter that a sender addressed to itself is passed on as it is.
+    """
+    if questions["address"].equals(questions["sender"]):
+        return questions.select(_LETTER.names)
+    asked = [unpack(packet.as_py()) for packet in questions["packet"]]
+    cuts = np.cumsum([some.grams.shape[1] for some in asked])[:-1]
+    asked = _joined(asked)
+    counts, weights = np.zeros((1, asked.grams.shape[1]), np.int64), np.zeros(asked.counts.shape)
+    for row in part.to_pylist():
         known = unpack(row["entries"])
-        places = find(grams, known.grams)
-        counts = np.append(known.counts[0], 0)[places]
-        if row.get("weights"):
-            weights = np.append(unpack(row["weights"]).reals[0], 0)[places]
-    cuts = np.cumsum([some.shape[1] for some in asked])[:-1]
-    packets = (pack((), [some], [theirs]) for some, theirs in zip(np.split(counts, cuts), np.split(weights, cuts)))
+        places = find(asked.grams, known.grams)
+        counts[0] = np.append(known.counts, 0).take(places)
+        if len(marked := np.flatnonzero(asked.counts)):
+            weights[0, marked] = np.append(unpack(row["weights"]).reals, 0).take(places[marked])
+    packets = map(partial(pack, ()), np.split(counts, cuts, axis=1), np.split(weights, cuts, axis=1))
     return letters(zip(questions["sender"].to_pylist(), questions["address"].to_pylist(), packets))

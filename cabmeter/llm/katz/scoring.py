@@ -1,14 +1,17 @@
 """Scoring texts with a stored Katz model.
 
-Texts are stored as blocks of word codes. Each block asks the model's parts about its distinct n-grams, one order at a
-time, and scores its tokens when all answers are in. Only questions and answers are shuffled, never blocks or model.
+Texts are stored as blocks of word codes, and Katz's recursion takes one round per order, from the highest down. In
+each, a block asks the model's parts about its distinct n-grams. A token whose n-gram was seen is settled by the count
+of its context, in the next round. Any other takes its context's backoff weight there, and tries the shorter n-gram.
+Only questions and answers are shuffled, never the blocks or the model.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
@@ -19,7 +22,10 @@ from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early
 from cabmeter.llm.support.workers import extended, map_batches, text_slices, whole_text
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
-from cabmeter.sources.tables import write_table
+from cabmeter.sources.tables import local_table, write_table
+
+# Where a token stands after a round.
+_SETTLED, _SEEN, _UNSEEN = range(3)
 
 
 def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -37,87 +43,103 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     with working_folder(spark, "blocks") as folder:
         stored = BucketedTable(child(folder, "blocks"), layout, bucket_count(spark, n_blocks))
         stored.write(map_batches(texts, partial(_encode_blocks, tables.codebook(spark), block_bytes), layout))
-        blocks, lanes = stored.read(spark), max(1, round(n_blocks / tables.parts))
-        answers = [
-            write_table(_look_up(blocks, tables, order, lanes), child(folder, str(order)), overwrite=False)
-            for order in range(tables.order, 0, -1)
-        ]
-        answered = reduce(DataFrame.union, answers).groupBy("address").cogroup(blocks.groupBy("address"))
-        write_table(answered.applyInArrow(lambda got, block: _score(got, block, model), schema), result, overwrite=False)
+        blocks, lanes = stored.read(spark).groupBy("address"), max(1, round(n_blocks / tables.parts))
+
+        def answers_about(order: int) -> DataFrame:
+            earlier = answers_about(order + 1) if order < tables.order else local_table(spark, [], LETTER)
+            asking = earlier.groupBy("address").cogroup(blocks)
+            questions = asking.applyInArrow(lambda got, row: _Block(row, got, model, order + 1).ask(order), LETTER)
+            return write_table(_look_up(questions, tables, order, lanes), child(folder, str(order)), overwrite=False)
+
+        last = answers_about(1).groupBy("address").cogroup(blocks)
+        last.applyInArrow(lambda got, row: _Block(row, got, model, 1).report(), schema).write.parquet(result)
     return docs.sparkSession.read.schema(schema).parquet(result)
 
 
-def _encode_blocks(codebook: Broadcast, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(text_slices(batches, block_bytes)):
+def _encode_blocks(codebook: Broadcast, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks have negative addresses, so that none shares its address with a part."""
+    for number, block in enumerate(text_slices(batches, max_bytes)):
         yield pa.record_batch(
             {
-                "address": [TaskContext.get().partitionId() << 32 | number],
+                "address": [~(TaskContext.get().partitionId() << 32 | number)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                 "codes": [pack(counts=[codebook.value.encode(block["text"])])],
             }
         )
 
 
-def _codes(packet: pa.Scalar) -> np.ndarray:
-    return unpack(packet.as_py()).counts[0].view(np.uint64)
-
-
-def _look_up(blocks: DataFrame, tables: Tables, order: int, lanes: int) -> DataFrame:
-    """The answers to all blocks' questions about n-grams of one order.
+def _look_up(questions: DataFrame, tables: Tables, order: int, lanes: int) -> DataFrame:
+    """The answers of the parts of one order.
 
     If there is much more text than the model was learned from, each part is copied to several lanes that share the
     blocks between them, so that no task gets more than about a block's worth of questions.
     """
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for address, packet in zip(batch["address"].to_pylist(), batch["codes"]):
-                yield from letters(route_text(_codes(packet), order, tables.parts).send(address)).to_batches()
-
-    questions, keys = map_batches(blocks.select("address", "codes"), ask, LETTER), ["address"]
-    counts, weights = (table.read(blocks.sparkSession) for table in (tables.counts, tables.weights))
-    table = counts.where(tables.of_orders(order, order)).select("address", "entries")
+    spark, keys = questions.sparkSession, ["address"]
+    table = tables.counts.read(spark).where(tables.of_orders(order, order)).select("address", "entries")
     if order < tables.order:
-        table = table.join(weights.hint("merge"), "address")
+        table = table.join(tables.weights.read(spark).hint("merge"), "address")
     if lanes > 1:
         questions = questions.selectExpr("*", f"int(pmod(xxhash64(sender), {lanes})) AS lane")
         table, keys = table.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"), ["address", "lane"]
     return questions.groupBy(keys).cogroup(table.groupBy(keys)).applyInArrow(answer, LETTER)
 
 
-def _score(answers: pa.Table, block: pa.Table, model: KatzModel) -> pa.Table:
-    codes, smoothing = _codes(block["codes"][0]), model.smoothing
-    orders = answers["sender"].to_numpy() // model.tables.parts + 1
-
-    def known(order: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each place, the count and backoff weight of the n-gram that ends there; zeros if there is none."""
-        if order not in orders:
-            return np.zeros(len(codes), np.int64), np.zeros(len(codes))
-        slots, entries = route_text(codes, order, model.tables.parts).slots(), unpack_all(answers.filter(orders == order))
-        return np.append(entries.counts, 0).take(slots), np.append(entries.reals, 0).take(slots)
-
-    word_counts, word_weights = known(1)
-
-    def predict(order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's log10 probability given up to ``order - 1`` before it, and what is ``known`` of that order."""
+class _Block:
+    """A block once it has taken in the answers about an order. Its progress travels in a letter to itself."""
+
+    def __init__(self, row: pa.Table, received: pa.Table, model: KatzModel, order: int):
+        self._row, self._parts, self._smoothing = row, model.tables.parts, model.smoothing
+        self._codes = unpack(row["codes"][0].as_py()).counts[0].view(np.uint64)
+        self._starts = np.flatnonzero(self._codes == START)
+        self._counts = np.zeros(len(self._codes), np.int64)
+        self._is_backing_off = received.num_rows > 0
+        if not self._is_backing_off:
+            self._states = np.where(self._codes == START, _SETTLED, _UNSEEN).astype(np.int8)
+            self._scores = np.zeros(len(self._starts))
+            return
+        is_own = received["sender"].to_numpy() < 0
+        progress = zstandard.decompress(received.filter(is_own)["packet"][0].as_py())
+        self._scores = np.frombuffer(progress, np.float64, len(self._starts)).copy()
+        self._states = np.frombuffer(progress, np.int8, offset=self._scores.nbytes).copy()
+        if not is_own.all():
+            self._take_in(received.filter(~is_own), order)
+
+    def _take_in(self, answers: pa.Table, order: int) -> None:
+        slots, entries = route_text(self._codes, order, self._parts).slots(), unpack_all(answers)
+        self._counts = np.append(entries.counts, 0).take(slots)
+        seen, unseen = (np.flatnonzero(self._states == state) for state in (_SEEN, _UNSEEN))
+        terms = np.zeros(len(self._codes))
+        terms[seen] = -np.log10(self._counts[seen - 1])
+        self._states[seen] = _SETTLED
+        if len(entries.reals):
+            terms[unseen] = np.append(entries.reals, 0).take(slots[unseen - 1])
         if order == 1:
-            return np.log10(smoothing.word_probability(word_counts)), word_counts, word_weights
-        scores, context_counts, context_weights = predict(order - 1)
-        counts, weights = known(order)
-        scores[1:] += context_weights[:-1]
-        seen = np.flatnonzero(counts)
-        scores[seen] = np.log10(smoothing.discounted(order, counts[seen]) / context_counts[seen - 1])
-        return scores, counts, weights
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(codes == START, 0, values), np.flatnonzero(codes == START))
-
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "n_tokens": per_text(np.int64(1)),
-            "n_known": per_text(np.sign(word_counts)),
-            "base_score": per_text(np.log10(smoothing.add_one_probability(word_counts))),
-            "score": per_text(predict(model.tables.order)[0]),
-        }
-    )
+            terms[unseen] += np.log10(self._smoothing.word_probability(self._counts[unseen]))
+        else:
+            found = unseen[self._counts[unseen] > 0]
+            terms[found] += np.log10(self._smoothing.discounted(order, self._counts[found]))
+            self._states[found] = _SEEN
+        self._scores += self._per_text(terms)
+
+    def _per_text(self, values: np.ndarray) -> np.ndarray:
+        values[self._starts] = 0
+        return np.add.reduceat(values, self._starts)
+
+    def ask(self, order: int) -> pa.Table:
+        """Ask for the counts of all n-grams of an order, and for the weights of those before an unsettled token."""
+        address, routing = self._row["address"][0].as_py(), route_text(self._codes, order, self._parts)
+        wanted = [routing.totals(np.roll(self._states == _UNSEEN, -1)) > 0] if self._is_backing_off else []
+        progress = zstandard.compress(self._scores.tobytes() + self._states.tobytes(), 1)
+        return letters([*routing.send(address, wanted), (address, address, progress)])
+
+    def report(self) -> pa.Table:
+        """The scores, after the round for single words."""
+        return pa.table(
+            {
+                "doc_id": self._row["doc_ids"][0].values,
+                "n_tokens": np.diff(self._starts, append=len(self._codes)) - 1,
+                "n_known": self._per_text(np.sign(self._counts)),
+                "base_score": self._per_text(np.log10(self._smoothing.add_one_probability(self._counts))),
+                "score": self._scores,
+            }
+        )

@@ -45,7 +45,9 @@ class PlainKatz:
     def weight(self, context: tuple) -> float:
         seen = self.followers.get(context, ())
         left = 1 - math.fsum(self.probability(context, token) for token in seen)
-        return left / (1 - math.fsum(self.probability(context[1:], token) for token in seen) if context else self.unseen)
+        if not context:
+            return left / self.unseen
+        return left / (1 - math.fsum(self.probability(context[1:], token) for token in seen))
 
     def probability(self, context: tuple, token: str | int) -> float:
         if count := self.followers.get(context, {}).get(token):
@@ -77,7 +79,7 @@ def test_discounts_are_good_turings_and_free_the_share_of_the_singletons():
     assert sum(count * spectrum[count - 1] * (1 - ratios[count]) for count in range(1, 6)) == pytest.approx(1000)
 
 
-@pytest.mark.parametrize("spectrum", [[0] * 6, [9, 0, 0, 0, 0, 0], [0, 9, 0, 9, 0, 9], [1, 50, 1, 1, 1, 1], [90, 20, 8, 9, 1, 0]])
+@pytest.mark.parametrize("spectrum", [[0] * 6, [9] + [0] * 5, [0, 9] * 3, [1, 50, 1, 1, 1, 1], [90, 20, 8, 9, 1, 0]])
 def test_odd_spectra_still_give_proper_discounts(spectrum):
     assert all(0 < ratio < 1 for ratio in discount_ratios(spectrum)[1:])
 
@@ -136,6 +138,8 @@ def test_empty_tables_and_taken_paths(spark, tmp_path):
 def test_the_query_learns_nothing_from_held_out_documents(spark, data_dir):
     rows = tuples(table_in(spark, data_dir, "documents"), "doc_id", "text")
     held_out = {key: zlib.crc32(str(key).encode()) % 7 == 2 for key, _ in rows}
-    plain, scores = PlainKatz([text for key, text in rows if not held_out[key]], 3), language_model_scores(spark, data_dir)
+    plain = PlainKatz([text for key, text in rows if not held_out[key]], 3)
+    scores = language_model_scores(spark, data_dir)
     assert_scores(scores, rows, plain)
-    assert tuples(scores, "doc_id", "held_out", "train_tokens") == tuples((*row, plain.totals[()]) for row in held_out.items())
+    expected = tuples((*row, plain.totals[()]) for row in held_out.items())
+    assert tuples(scores, "doc_id", "held_out", "train_tokens") == expected
