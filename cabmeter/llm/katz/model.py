@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.katz.packets import LETTER, Routing, answer, find, letters, pack, route_text, unpack, unpack_all
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
-from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words
+from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words, text_bytes
 from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
-from cabmeter.llm.support.workers import map_batches, text_slices, whole_text
+from cabmeter.llm.support.workers import map_batches, text_slices
 from cabmeter.sources.files import child, exists, read_json, write_json
 from cabmeter.sources.scratch import working_folder
 from cabmeter.sources.tables import write_table
@@ -95,7 +95,7 @@ def fit_katz(
         raise ValueError("The order must be at least 1")
     if exists(docs.sparkSession, path):
         raise FileExistsError(f"{path} is taken")
-    texts = with_early_cleanup(docs.select(whole_text()))
+    texts = with_early_cleanup(docs.select(text_bytes()))
     spark, parts = texts.sparkSession, count_blocks(texts, block_bytes)
     tables = Tables(path, order, parts, bucket_count(spark, parts))
 

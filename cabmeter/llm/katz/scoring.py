@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 
 from cabmeter.llm.katz.model import BLOCK_BYTES, KatzModel, Tables, count_blocks
 from cabmeter.llm.katz.packets import LETTER, answer, letters, pack, route_text, unpack, unpack_all
-from cabmeter.llm.katz.words import START
+from cabmeter.llm.katz.words import START, text_bytes
 from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
-from cabmeter.llm.support.workers import extended, map_batches, text_slices, whole_text
+from cabmeter.llm.support.workers import extended, map_batches, text_slices
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
 from cabmeter.sources.tables import local_table, write_table
@@ -34,7 +34,7 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     Tokens are the words and one end, so a null or empty text has one. Known tokens occur in the training texts.
     ``score`` is the log10 probability of the text, and ``base_score`` that under add-one smoothing of single words.
     """
-    texts = with_early_cleanup(docs.select("doc_id", whole_text()))
+    texts = with_early_cleanup(docs.select("doc_id", text_bytes()))
     spark, tables, n_blocks = texts.sparkSession, model.tables, count_blocks(texts, block_bytes)
     layout = f"address long, doc_ids array<{texts.schema['doc_id'].dataType.simpleString()}>, codes binary"
     schema = extended(texts.select("doc_id"), "n_tokens long, n_known long, base_score double, score double")

@@ -5,19 +5,33 @@ which changes no result but lets n-grams be stored and sent in a few bytes.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cabmeter.llm.support.arrays import offsets_of
+from cabmeter.llm.support.arrays import SPACE, bytes_of, offsets_of
 
 START, END = 0, 1
 SHORT_CODES = 2**21
 
 _HASHED = np.uint64(1 << 63)
+_SHORT_BYTES = 16
+_WORDS_AT_ONCE = 2**14
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
+# The multipliers of the SplitMix64 finalizer.
+_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+
+
+def text_bytes() -> Column:
+    """The ``text`` as it is stored, with null as empty. Words are compared as bytes, so it needn't be checked."""
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,12 +39,31 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A to Z are lower-cased, and words end at ASCII white space.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    encoded = pieces.flatten().cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    which, offsets = encoded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy())
-    empty = np.flatnonzero(which == pc.index(encoded.dictionary, b"").as_py())
-    return hashes | _HASHED, np.delete(which, empty), offsets - np.searchsorted(empty, offsets)
+    content, offsets = bytes_of(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    padded = np.insert(content, np.append(offsets, [len(content)] * _SHORT_BYTES), SPACE)
+    blank = (padded == SPACE) | (padded - np.uint8(9) <= 4)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    stretches = range(_WORDS_AT_ONCE, len(starts), _WORDS_AT_ONCE)
+    hashes = map(partial(_hash_words, padded), np.split(starts, stretches), np.split(ends, stretches))
+    which, distinct = pd.factorize(np.concatenate(list(hashes)), size_hint=len(starts) // 4)
+    return distinct, which, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+
+
+def _hash_words(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Short words are read as two 64-bit numbers and mixed all at once. The few longer ones are hashed one by one."""
+    numbers_at = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    sizes = ends - starts
+    hashes = sizes.astype(np.uint64) * _MIXERS[0]
+    for skipped in range(0, _SHORT_BYTES, 8):
+        hashes ^= numbers_at[starts + skipped] & _FIRST_BYTES.take(sizes - skipped, mode="clip")
+        for mixer in _MIXERS:
+            hashes ^= hashes >> 31
+            hashes *= mixer
+    long = np.flatnonzero(sizes > _SHORT_BYTES)
+    text = memoryview(content)
+    hashes[long] = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    return hashes | _HASHED
 
 
 @dataclass(frozen=True)

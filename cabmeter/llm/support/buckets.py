@@ -10,7 +10,7 @@ from cabmeter.sources.files import full_uri
 
 # Spark's limit for the buckets of one table.
 _MAX_BUCKETS = 100_000
-_KEYS_PER_BUCKET = 8
+_KEYS_PER_BUCKET = 4
 
 # A job's shuffle files go when it ends, not when the application happens to collect its garbage.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -22,7 +22,7 @@ def _new_name() -> str:
 
 def bucket_count(spark: SparkSession, keys: int) -> int:
     """Enough buckets to keep the cluster busy, but else several keys in each, as starting a Python task isn't free."""
-    return min(keys, max(3 * spark.sparkContext.defaultParallelism, keys // _KEYS_PER_BUCKET), _MAX_BUCKETS)
+    return min(keys, max(spark.sparkContext.defaultParallelism, keys // _KEYS_PER_BUCKET), _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
