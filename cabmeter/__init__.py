@@ -10,6 +10,8 @@ Each layer uses only the ones listed before it:
 - ``streaming``: jobs on the live feed.
 - ``queries``: named results over a folder of tables.
 - ``cli``: the command line.
+
+The optional subpackage ``llm`` prepares text corpora. No other layer uses it.
 """
 
 __version__ = "0.1.0"
