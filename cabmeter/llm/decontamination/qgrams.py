@@ -26,10 +26,12 @@ class MatchRule:
     An item is cut into passages of ``passage_chars`` that start every ``stride`` characters and at its end; a shorter
     item is one passage. A passage may occur with one edit per ``chars_per_edit`` characters. An item of fewer than
     ``min_chars`` is no evidence of a leak, as such phrases occur in any text.
+
+    By default, half the stride is within the edit budget, so any 80 characters that are quoted from an item are found.
     """
 
     passage_chars: int = 80
-    stride: int = 20
+    stride: int = 16
     chars_per_edit: int = 10
     min_chars: int = 32
     q: int = 8
