@@ -19,16 +19,20 @@ MAX_TRAINING_ROWS = 20_000
 SLICE_BYTES = 2**20
 
 _FEATURES = 256 + 12
-_RIDGE = 1.0
+_RIDGE = 0.1
 _NEWTON_STEPS = 50
 
+# Shares are taken as if every text were this much longer, or the few bytes of a short one would all look extreme.
+_DAMPING_BYTES = 50
+
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row per whole text: the root of each byte's share, then measures of length and repetition."""
     features = np.zeros((len(texts), _FEATURES), np.float32)
     for row, text in zip(features, texts.cast(pa.large_binary()).to_pylist()):
         if words := text.split():
-            row[:256] = np.sqrt(np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text))
+            counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+            row[:256] = np.sqrt(counts / (len(text) + _DAMPING_BYTES))
             row[256:] = _shape(text, words)
     return features
 
