@@ -50,7 +50,8 @@ def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _ranked_names(zones: DataFrame) -> DataFrame:
-    return zones.where(F.isnotnull("zone")).withColumn("name_rank", F.dense_rank().over(Window.orderBy("zone")))
+    named = zones.where(F.isnotnull("zone")).coalesce(1)
+    return named.withColumn("name_rank", F.dense_rank().over(Window.orderBy("zone")))
 
 
 def with_zone_ranks(trips: DataFrame, zones: DataFrame) -> DataFrame:

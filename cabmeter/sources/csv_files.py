@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.schemas import DROPOFF, FILE_LINES, PICKUP, TRIPS, ddl
-from cabmeter.sources.files import check_replaceable
-from cabmeter.sources.scratch import materialize
-from cabmeter.sources.tables import read_table
+from cabmeter.sources.files import check_replaceable, child
+from cabmeter.sources.scratch import scratch_folder
+from cabmeter.sources.tables import read_table, write_table
 
 # A quoted field may hold a line break, so a file is read by one task. This keeps files near 500 MB.
 ROWS_PER_CSV_FILE = 5_000_000
@@ -56,12 +56,14 @@ def read_csv_lines(spark: SparkSession, path: str, columns: Mapping[str, str] =
     return number_lines(spark, path).select(*columns) if is_csv(path) else read_table(spark, path, columns)
 
 
-def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def number_lines(spark: SparkSession, path: str | list[str], workspace: str | None = None) -> DataFrame:
     """Read text files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     A large file is read by many tasks. Each gives the lines of its block consecutive serial numbers, and
     the blocks' line counts tell where each block starts. The lines are neither sorted nor gathered.
+    They are stored once, in the ``workspace`` if the caller wants to free them before the application ends.
     """
+    workspace = workspace or scratch_folder(spark, "lines")
     block = ["file_name", "block_start"]
     text = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -70,12 +72,12 @@ def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     # Serial numbers depend on the tasks, so they are fixed in a table before they are used twice.
-    lines = materialize(text, "lines")
+    lines = write_table(text, child(workspace, "lines"), overwrite=False)
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     offsets = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*block, (lines_so_far - F.col("last_serial")).alias("offset"))
     )
-    numbered = lines.join(materialize(offsets, "line-offsets"), block)
+    numbered = lines.join(write_table(offsets, child(workspace, "offsets"), overwrite=False), block)
     return numbered.withColumn("line_no", F.col("serial") + F.col("offset")).select(*FILE_LINES)

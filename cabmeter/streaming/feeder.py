@@ -86,7 +86,8 @@ def _copy_new_files(spark: SparkSession, pattern: str, folder: str) -> str:
     files, ledger = _csv_files(spark, pattern), child(folder, "_copies.json")
     copies = read_json(spark, ledger) or []
     if new_files := sorted(set(files).difference(*copies)):
-        write_table(number_lines(spark, new_files), child(folder, f"copy-{len(copies)}"))
+        with working_folder(spark, "lines") as workspace:
+            write_table(number_lines(spark, new_files, workspace), child(folder, f"copy-{len(copies)}"))
         write_json(spark, ledger, [*copies, new_files])
     return child(folder, "copy-*")
 
@@ -115,7 +116,8 @@ class _OrderedFeeder:
             return
         for file in _csv_files(self._spark, csv_path):
             if file not in self._cursor["finished_files"]:
-                self._send_lines(number_lines(self._spark, file))
+                with working_folder(self._spark, "lines") as workspace:
+                    self._send_lines(number_lines(self._spark, file, workspace))
                 self._move_cursor(finished_files=[*self._cursor["finished_files"], file])
 
     def _send_lines(self, lines: DataFrame) -> None:
