@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.packets import LETTER, Routing, answer, find, letters, pack, route_text, unpack, unpack_all
+from cabmeter.llm.katz.packets import LETTER, letters, pack, unpack, unpack_all
+from cabmeter.llm.katz.routing import Routing, answer, find, route_text
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
 from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words, text_bytes
 from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
@@ -144,7 +145,7 @@ def _count(texts: DataFrame, tables: Tables, block_bytes: int) -> DataFrame:
 
 
 def _totals_of(routing: Routing, counts: np.ndarray | None = None) -> list[pa.RecordBatch]:
-    return letters(routing.send(0, [routing.totals(counts)])).to_batches()
+    return routing.send(0, [routing.totals(counts)]).to_batches()
 
 
 def _gathered(sent: DataFrame, tables: Tables) -> GroupedData:
@@ -186,7 +187,7 @@ def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> Data
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address, entries in zip(batch["address"].to_pylist(), batch["entries"]):
-                yield from letters(Routing(unpack(entries.as_py()).grams[1:], parts).send(address)).to_batches()
+                yield from Routing(unpack(entries.as_py()).grams[1:], parts).send(address).to_batches()
 
     def report(answers: pa.Table, part: pa.Table) -> pa.Table:
         address, own = part["address"][0].as_py(), unpack(part["entries"][0].as_py())
@@ -196,8 +197,8 @@ def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> Data
         freed = contexts.totals(counts - smoothing.discounted(order, counts))
         taken = contexts.totals(smoothing.discounted(order - 1, suffix_counts))
         # As contexts themselves, these n-grams will need their suffixes' counts again.
-        note = [(address, address, pack(counts=[suffix_counts]))] if order < tables.order else []
-        return letters([*contexts.send(address, reals=[freed, taken]), *note])
+        note = [letters([address], address, [pack(counts=[suffix_counts])])] if order < tables.order else []
+        return pa.concat_tables([contexts.send(address, reals=[freed, taken]), *note])
 
     def weigh(received: pa.Table, part: pa.Table) -> pa.Table:
         own = unpack(part["entries"][0].as_py())

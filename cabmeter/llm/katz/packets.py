@@ -1,39 +1,34 @@
-"""Many n-grams, or answers about them, as one compressed value.
+"""Many n-grams, or answers about them, as one binary value.
 
-A shuffled row per n-gram would cost many times the text that it came from. Instead, a sender deals its distinct n-grams
-out by hash and sends each part of the table one packet. A frequent n-gram is in a packet only once, so no part is hot.
+A shuffled row per n-gram would cost many times the text that it came from. The larger the corpus, though, the more
+parts a sender's entries are spread over, and the smaller its packets. Small packets are therefore not compressed one by
+one, but cut from a single array of plain records. At worst, with one entry each, they are ordinary shuffled rows.
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 
-from cabmeter.llm.katz.words import START
-from cabmeter.llm.support.arrays import spread
+from cabmeter.llm.support.arrays import binaries, bytes_of, offsets_of, spread
 
 Rows = Sequence[np.ndarray] | np.ndarray
 
 # A letter carries a packet to a part of the table or to a block of text, and says which of those sent it.
 LETTER = "address long, sender long, packet binary"
 
-_LETTER = pa.schema({"address": pa.int64(), "sender": pa.int64(), "packet": pa.binary()})
+LEAST_TO_COMPRESS = 256
 
 # Whole numbers are stored in three bytes. This value stands for a larger one, which follows in full.
 _ESCAPE = 2**24 - 1
 
-# The numbers of entries, of rows of words, of rows of counts and of rows of reals.
-_HEADER = struct.Struct("<IBBB")
-
-# Hashing goes in stretches that stay in the processor's cache.
-_CACHED_ENTRIES = 2**14
-_MATCHING, _DEALING = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+# The numbers of entries, of rows of words, of rows of counts and of rows of reals. Each plain record starts with
+# such a header too, in which the number of entries is zero.
+_HEADER = struct.Struct("<IBBBx")
 
 
 class Entries(NamedTuple):
@@ -67,7 +62,7 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=1)
 
 
-def unpack(packet: bytes) -> Entries:
+def unpack(packet: bytes | np.ndarray) -> Entries:
     """What ``pack`` was given."""
     size, order, counts, reals = _HEADER.unpack_from(packet)
     content = np.frombuffer(zstandard.decompress(memoryview(packet)[_HEADER.size :]), np.uint8)
@@ -84,140 +79,51 @@ def unpack(packet: bytes) -> Entries:
     return Entries(whole[:order], whole[order:].view(np.int64), content[reals_from:].view("<f8").reshape(reals, size))
 
 
-def _joined(entries: list[Entries]) -> Entries:
-    return Entries(*(np.concatenate(rows, axis=1) for rows in zip(*entries)))
+def pack_each(offsets: np.ndarray, grams: Rows = (), counts: Rows = (), reals: Rows = ()) -> pa.Array:
+    """A packet for the entries between each two offsets."""
+    sizes = np.diff(offsets)
+    small, large = np.flatnonzero(sizes < LEAST_TO_COMPRESS), np.flatnonzero(sizes >= LEAST_TO_COMPRESS)
+    compressed = [
+        pack(*([row[start:stop] for row in rows] for rows in (grams, counts, reals)))
+        for start, stop in zip(offsets[large], offsets[large + 1])
+    ]
+    places, rows = spread(offsets[small], sizes[small]), [*grams, *counts, *(row.view(np.uint64) for row in reals)]
+    records = np.empty((len(places), 1 + len(rows)), "<u8")
+    records[:, 0] = np.frombuffer(_HEADER.pack(0, len(grams), len(counts), len(reals)), "<u8")
+    for column, row in enumerate(rows, 1):
+        records[:, column] = row[places]
+    plain = binaries(records.ravel(), offsets_of(sizes[small]) * records.shape[1])
+    in_order = np.argsort(np.concatenate([small, large]), kind="stable")
+    return pa.concat_arrays([plain, pa.array(compressed, pa.binary())]).take(in_order)
+
+
+def unpack_each(packets: pa.ChunkedArray) -> tuple[Entries, np.ndarray]:
+    """The entries of some packets of one shape, one packet after the other, and the packets' offsets among them."""
+    packets = packets.combine_chunks()
+    content, starts = bytes_of(packets)
+    _, order, counts, reals = _HEADER.unpack_from(content)
+    width = order + counts + reals
+    sizes = content[starts[:-1, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
+    small, large = np.flatnonzero(sizes == 0), np.flatnonzero(sizes)
+    sizes[small] = np.diff(starts)[small] // (8 * (1 + width))
+    offsets = offsets_of(sizes)
+
+    rows = np.empty((width, offsets[-1]), np.uint64)
+    records = bytes_of(packets.take(small))[0].view("<u8").reshape(-1, 1 + width)
+    rows[:, spread(offsets[small], sizes[small])] = records[:, 1:].T
+    entries = Entries(rows[:order], rows[order : width - reals].view(np.int64), rows[width - reals :].view(np.float64))
+    for number in large:
+        for joined, own in zip(entries, unpack(content[starts[number] : starts[number + 1]])):
+            joined[:, offsets[number] : offsets[number + 1]] = own
+    return entries, offsets
 
 
 def unpack_all(received: pa.Table) -> Entries:
     """The entries of some letters' packets, in the order of their senders."""
-    packets = received["packet"].to_pylist()
-    return _joined([unpack(packets[place]) for place in np.argsort(received["sender"].to_numpy(), kind="stable")])
-
-
-def letters(sent: Iterable[tuple[int, int, bytes]]) -> pa.Table:
-    """Addresses, senders and packets as a table."""
-    return pa.Table.from_pylist([dict(zip(_LETTER.names, letter)) for letter in sent], _LETTER)
-
-
-def _hash(grams: np.ndarray, multiplier: np.uint64) -> np.ndarray:
-    hashes = np.ones(grams.shape[1], np.uint64)
-    for words in grams:
-        hashes += words
-        hashes *= multiplier
-        hashes ^= hashes >> np.uint64(32)
-    return hashes * multiplier
-
-
-class Routing:
-    """The distinct ones of some n-grams, but for those at ``skipped`` places, in the order in which they are sent.
-
-    The order follows from the n-grams alone, so answers needn't repeat them: the asker works it out again.
-    """
-
-    def __init__(self, grams: np.ndarray, parts: int, skipped: Sequence[int] = ()):
-        self._size = grams.shape[1]
-        # One sort does it all, on numbers made of part, first word, some bits of a hash, and the n-gram's place.
-        place_bits = self._size.bit_length()
-        inner_bits = 63 - place_bits - parts.bit_length()
-        word_bits = min(max(inner_bits - 16, 0), 21)
-        hash_bits = inner_bits - word_bits
-        ranks = np.arange(self._size)
-        for start in range(0, self._size, _CACHED_ENTRIES):
-            some = grams[:, start : start + _CACHED_ENTRIES]
-            hashes = _hash(some, _DEALING)
-            part, word = (hashes >> 32) * parts >> 32, np.minimum(some[0], 2**word_bits - 1)
-            rank = part << inner_bits | word << hash_bits | hashes & 2**hash_bits - 1
-            ranks[start : start + _CACHED_ENTRIES] |= rank.view(np.int64) << place_bits
-        ranks[np.asarray(skipped, np.int64)] = -1
-        ranks.sort()
-        ranks = ranks[np.searchsorted(ranks, 0) :]
-        self._order = ranks & 2**place_bits - 1
-        ranks >>= place_bits
-
-        self.grams = _separate_ties([row.take(self._order) for row in grams], self._order, ranks)
-        self._is_first = _changes(self.grams)
-        self._firsts = np.flatnonzero(self._is_first)
-        for number, row in enumerate(self.grams):
-            self.grams[number] = row.take(self._firsts)
-        ranks >>= inner_bits
-        new_parts = np.flatnonzero(_changes([ranks]))
-        self._addresses = (ranks[new_parts] + (len(grams) - 1) * parts).tolist()
-        self._starts = np.searchsorted(self._firsts, new_parts).tolist()
-
-    def totals(self, amounts: np.ndarray | None = None) -> np.ndarray:
-        """For each distinct n-gram, the number of the given ones that equal it, or the sum of their amounts."""
-        if amounts is None:
-            return np.diff(self._firsts, append=len(self._order))
-        return np.add.reduceat(amounts.take(self._order), self._firsts)
-
-    def slots(self) -> np.ndarray:
-        """Which of the distinct n-grams each given one is; -1 for one that was skipped."""
-        slots = np.full(self._size, -1, np.int32)
-        slots[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
-        return slots
-
-    def send(self, sender: int, counts: Rows = (), reals: Rows = ()) -> Iterator[tuple[int, int, bytes]]:
-        """A letter to every part that any of the n-grams belongs to, with their share of the given numbers."""
-        for address, start, stop in zip(self._addresses, self._starts, [*self._starts[1:], None]):
-            yield address, sender, pack(*([row[start:stop] for row in rows] for rows in (self.grams, counts, reals)))
-
-
-def _changes(rows: Rows) -> np.ndarray:
-    """Which columns differ from the one before."""
-    differs = np.zeros(len(rows[0]), bool)
-    differs[:1] = True
-    for row in rows:
-        differs[1:] |= row[1:] != row[:-1]
-    return differs
-
-
-def _separate_ties(grams: list[np.ndarray], order: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
-    """Sort, in place, the few runs in which different n-grams share a rank, so that equal ones stand together."""
-    shared = np.unique(ranks[_changes(grams) & ~_changes([ranks])])
-    starts = np.searchsorted(ranks, shared)
-    tied = spread(starts, np.searchsorted(ranks, shared, side="right") - starts)
-    resolved = tied[np.lexsort([row[tied] for row in (*grams, ranks)])]
-    for row in (*grams, order):
-        row[tied] = row[resolved]
-    return grams
-
-
-def route_text(codes: np.ndarray, order: int, parts: int) -> Routing:
-    """The n-grams of an order that end at each place of some texts. Those that reach back too far are skipped."""
-    padded = np.concatenate([np.zeros(order - 1, np.uint64), codes]) if order > 1 else codes
-    too_early = (np.flatnonzero(codes == START)[:, None] + np.arange(order - 1)).ravel()
-    return Routing(sliding_window_view(padded, len(codes)), parts, too_early[too_early < len(codes)])
-
-
-def find(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where n-grams stand among distinct others; -1 for those that aren't there.
-
-    They are matched by a 64-bit hash, which has to be unique only within one part.
-    """
-
-    def keys(some: np.ndarray) -> np.ndarray:
-        stretches = np.split(some, range(_CACHED_ENTRIES, some.shape[1], _CACHED_ENTRIES), axis=1)
-        return np.concatenate([_hash(stretch, _MATCHING) for stretch in stretches])
-
-    return pd.Index(keys(among)).get_indexer(keys(grams))
-
-
-def answer(questions: pa.Table, part: pa.Table) -> pa.Table:
-    """Tell each sender the counts of its n-grams, and the backoff weights of any that it marked. Unseen ones get zeros.
-
-    A letter that a sender addressed to itself is passed on as it is.
-    """
-    if questions["address"].equals(questions["sender"]):
-        return questions.select(_LETTER.names)
-    asked = [unpack(packet.as_py()) for packet in questions["packet"]]
-    cuts = np.cumsum([some.grams.shape[1] for some in asked])[:-1]
-    asked = _joined(asked)
-    counts, weights = np.zeros((1, asked.grams.shape[1]), np.int64), np.zeros(asked.counts.shape)
-    for row in part.to_pylist():
-        known = unpack(row["entries"])
-        places = find(asked.grams, known.grams)
-        counts[0] = np.append(known.counts, 0).take(places)
-        if len(marked := np.flatnonzero(asked.counts)):
-            weights[0, marked] = np.append(unpack(row["weights"]).reals, 0).take(places[marked])
-    packets = map(partial(pack, ()), np.split(counts, cuts, axis=1), np.split(weights, cuts, axis=1))
-    return letters(zip(questions["sender"].to_pylist(), questions["address"].to_pylist(), packets))
+    return unpack_each(received.sort_by("sender")["packet"])[0]
+
+
+def letters(addresses: Sequence[int], sender: int, packets: Sequence[bytes] | pa.Array) -> pa.Table:
+    """One sender's letters as a table."""
+    columns = pa.array(addresses, pa.int64()), np.full(len(addresses), sender, np.int64), pa.array(packets, pa.binary())
+    return pa.table(list(columns), ["address", "sender", "packet"])

@@ -1,0 +1,141 @@
+"""Which part of the tables an n-gram belongs to, and how a part answers questions.
+
+A sender deals its distinct n-grams out by hash, and sends each part one packet. A frequent n-gram is in a packet only
+once, and the n-grams of a frequent word go to all parts alike, so no part is hot.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from cabmeter.llm.katz.packets import Rows, letters, pack_each, unpack, unpack_each
+from cabmeter.llm.katz.words import START
+from cabmeter.llm.support.arrays import spread
+
+# Hashing goes in stretches that stay in the processor's cache.
+_CACHED_ENTRIES = 2**14
+_MATCHING, _DEALING = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _hash(grams: np.ndarray, multiplier: np.uint64) -> np.ndarray:
+    hashes = np.ones(grams.shape[1], np.uint64)
+    for words in grams:
+        hashes += words
+        hashes *= multiplier
+        hashes ^= hashes >> np.uint64(32)
+    return hashes * multiplier
+
+
+class Routing:
+    """The distinct ones of some n-grams, but for those at ``skipped`` places, in the order in which they are sent.
+
+    The order follows from the n-grams alone, so answers needn't repeat them: the asker works it out again.
+    """
+
+    def __init__(self, grams: np.ndarray, parts: int, skipped: Sequence[int] = ()):
+        self._size = grams.shape[1]
+        # One sort does it all, on numbers made of part, first word, some bits of a hash, and the n-gram's place.
+        place_bits = self._size.bit_length()
+        inner_bits = 63 - place_bits - parts.bit_length()
+        word_bits = min(max(inner_bits - 16, 0), 21)
+        hash_bits = inner_bits - word_bits
+        ranks = np.arange(self._size)
+        for start in range(0, self._size, _CACHED_ENTRIES):
+            some = grams[:, start : start + _CACHED_ENTRIES]
+            hashes = _hash(some, _DEALING)
+            part, word = (hashes >> 32) * parts >> 32, np.minimum(some[0], 2**word_bits - 1)
+            rank = part << inner_bits | word << hash_bits | hashes & 2**hash_bits - 1
+            ranks[start : start + _CACHED_ENTRIES] |= rank.view(np.int64) << place_bits
+        ranks[np.asarray(skipped, np.int64)] = -1
+        ranks.sort()
+        ranks = ranks[np.searchsorted(ranks, 0) :]
+        self._order = ranks & 2**place_bits - 1
+        ranks >>= place_bits
+
+        self.grams = _separate_ties([row.take(self._order) for row in grams], self._order, ranks)
+        self._is_first = _changes(self.grams)
+        self._firsts = np.flatnonzero(self._is_first)
+        for number, row in enumerate(self.grams):
+            self.grams[number] = row.take(self._firsts)
+        ranks >>= inner_bits
+        new_parts = np.flatnonzero(_changes([ranks]))
+        self._addresses = ranks[new_parts] + (len(grams) - 1) * parts
+        self._offsets = np.append(np.searchsorted(self._firsts, new_parts), len(self._firsts))
+
+    def totals(self, amounts: np.ndarray | None = None) -> np.ndarray:
+        """For each distinct n-gram, the number of the given ones that equal it, or the sum of their amounts."""
+        if amounts is None:
+            return np.diff(self._firsts, append=len(self._order))
+        return np.add.reduceat(amounts.take(self._order), self._firsts)
+
+    def slots(self) -> np.ndarray:
+        """Which of the distinct n-grams each given one is; -1 for one that was skipped."""
+        slots = np.full(self._size, -1, np.int32)
+        slots[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        return slots
+
+    def send(self, sender: int, counts: Rows = (), reals: Rows = ()) -> pa.Table:
+        """A letter to every part that any of the n-grams belongs to, with their share of the given numbers."""
+        return letters(self._addresses, sender, pack_each(self._offsets, self.grams, counts, reals))
+
+
+def _changes(rows: Rows) -> np.ndarray:
+    """Which columns differ from the one before."""
+    differs = np.zeros(len(rows[0]), bool)
+    differs[:1] = True
+    for row in rows:
+        differs[1:] |= row[1:] != row[:-1]
+    return differs
+
+
+def _separate_ties(grams: list[np.ndarray], order: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+    """Sort, in place, the few runs in which different n-grams share a rank, so that equal ones stand together."""
+    shared = np.unique(ranks[_changes(grams) & ~_changes([ranks])])
+    starts = np.searchsorted(ranks, shared)
+    tied = spread(starts, np.searchsorted(ranks, shared, side="right") - starts)
+    resolved = tied[np.lexsort([row[tied] for row in (*grams, ranks)])]
+    for row in (*grams, order):
+        row[tied] = row[resolved]
+    return grams
+
+
+def route_text(codes: np.ndarray, order: int, parts: int) -> Routing:
+    """The n-grams of an order that end at each place of some texts. Those that reach back too far are skipped."""
+    padded = np.concatenate([np.zeros(order - 1, np.uint64), codes]) if order > 1 else codes
+    too_early = (np.flatnonzero(codes == START)[:, None] + np.arange(order - 1)).ravel()
+    return Routing(sliding_window_view(padded, len(codes)), parts, too_early[too_early < len(codes)])
+
+
+def find(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where n-grams stand among distinct others; -1 for those that aren't there.
+
+    They are matched by a 64-bit hash, which has to be unique only within one part.
+    """
+
+    def keys(some: np.ndarray) -> np.ndarray:
+        stretches = np.split(some, range(_CACHED_ENTRIES, some.shape[1], _CACHED_ENTRIES), axis=1)
+        return np.concatenate([_hash(stretch, _MATCHING) for stretch in stretches])
+
+    return pd.Index(keys(among)).get_indexer(keys(grams))
+
+
+def answer(questions: pa.Table, part: pa.Table) -> pa.Table:
+    """Tell each sender the counts of its n-grams, and the backoff weights of any that it marked. Unseen ones get zeros.
+
+    A letter that a sender addressed to itself is passed on as it is.
+    """
+    if questions["address"].equals(questions["sender"]):
+        return questions.select(["address", "sender", "packet"])
+    asked, offsets = unpack_each(questions["packet"])
+    counts, weights = np.zeros((1, asked.grams.shape[1]), np.int64), np.zeros(asked.counts.shape)
+    for row in part.to_pylist():
+        known = unpack(row["entries"])
+        places = find(asked.grams, known.grams)
+        counts[0] = np.append(known.counts, 0).take(places)
+        if len(marked := np.flatnonzero(asked.counts)):
+            weights[0, marked] = np.append(unpack(row["weights"]).reals, 0).take(places[marked])
+    packets = pack_each(offsets, counts=counts, reals=weights)
+    return letters(questions["sender"].to_numpy(), questions["address"][0].as_py(), packets)

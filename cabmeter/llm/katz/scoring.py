@@ -1,8 +1,8 @@
 """Scoring texts with a stored Katz model.
 
-Texts are stored as blocks of word codes, and Katz's recursion takes one round per order, from the highest down. In
+Texts are stored as blocks of word codes, and Katz's recursion takes one step per order, from the highest down. In
 each, a block asks the model's parts about its distinct n-grams. A token whose n-gram was seen is settled by the count
-of its context, in the next round. Any other takes its context's backoff weight there, and tries the shorter n-gram.
+of its context, in the next step. Any other takes its context's backoff weight there, and tries the shorter n-gram.
 Only questions and answers are shuffled, never the blocks or the model.
 """
 
@@ -16,7 +16,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from cabmeter.llm.katz.model import BLOCK_BYTES, KatzModel, Tables, count_blocks
-from cabmeter.llm.katz.packets import LETTER, answer, letters, pack, route_text, unpack, unpack_all
+from cabmeter.llm.katz.packets import LETTER, letters, pack, unpack, unpack_all
+from cabmeter.llm.katz.routing import answer, route_text
 from cabmeter.llm.katz.words import START, text_bytes
 from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
 from cabmeter.llm.support.workers import extended, map_batches, text_slices
@@ -24,7 +25,7 @@ from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
 from cabmeter.sources.tables import local_table, write_table
 
-# Where a token stands after a round.
+# Where a token stands after a step.
 _SETTLED, _SEEN, _UNSEEN = range(3)
 
 
@@ -130,10 +131,10 @@ class _Block:
         address, routing = self._row["address"][0].as_py(), route_text(self._codes, order, self._parts)
         wanted = [routing.totals(np.roll(self._states == _UNSEEN, -1)) > 0] if self._is_backing_off else []
         progress = zstandard.compress(self._scores.tobytes() + self._states.tobytes(), 1)
-        return letters([*routing.send(address, wanted), (address, address, progress)])
+        return pa.concat_tables([routing.send(address, wanted), letters([address], address, [progress])])
 
     def report(self) -> pa.Table:
-        """The scores, after the round for single words."""
+        """The scores, after the step for single words."""
         return pa.table(
             {
                 "doc_id": self._row["doc_ids"][0].values,

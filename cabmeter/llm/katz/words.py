@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cabmeter.llm.support.arrays import SPACE, bytes_of, offsets_of
+from cabmeter.llm.support.arrays import SPACE, bytes_of
 
 START, END = 0, 1
 SHORT_CODES = 2**21

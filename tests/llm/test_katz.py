@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabmeter.llm.katz.model import KatzModel, fit_katz
-from cabmeter.llm.katz.packets import Routing, pack, unpack
+from cabmeter.llm.katz.packets import pack, pack_each, unpack, unpack_each
+from cabmeter.llm.katz.routing import Routing
 from cabmeter.llm.katz.scoring import score_documents
 from cabmeter.llm.katz.smoothing import discount_ratios
 from cabmeter.llm.queries import language_model_scores, table_in
@@ -91,11 +93,25 @@ def test_packets_give_back_their_numbers():
     assert entries.reals.tolist() == [[-1, -0.5, 0, 0.5, 1]]
 
 
+def test_small_and_large_packets_mix():
+    draw, offsets = np.random.default_rng(1), np.array([0, 1, 600, 603, 604, 1000])
+    sent = draw.integers(0, 2**64, (2, 1000), np.uint64), draw.integers(0, 9, (1, 1000)), draw.normal(size=(2, 1000))
+    received, found_offsets = unpack_each(pa.chunked_array([pack_each(offsets, *sent)]))
+    assert all(np.array_equal(*both) for both in zip((*sent, offsets), (*received, found_offsets)))
+
+
+@pytest.mark.parametrize("parts", [1, 30_000_000])
+def test_equal_ngrams_are_sent_once_at_any_number_of_parts(parts):
+    grams = np.random.default_rng(2).zipf(1.3, (3, 200_000)).astype(np.uint64)
+    routing = Routing(grams, parts)
+    assert dict(zip(zip(*routing.grams), routing.totals())) == Counter(zip(*grams))
+
+
 def test_the_ngrams_of_a_hot_word_are_dealt_evenly():
     grams = np.stack([np.full(30_000, 7), np.arange(30_000).clip(max=19_999)]).astype(np.uint64)
     routing = Routing(grams, parts=10)
     assert (np.array(routing.grams)[:, routing.slots()] == grams).all()
-    assert [unpack(packet).grams.shape[1] for _, _, packet in routing.send(0)] == pytest.approx([2000] * 10, rel=0.1)
+    assert np.diff(unpack_each(routing.send(0)["packet"])[1]) == pytest.approx([2000] * 10, rel=0.1)
 
 
 @pytest.mark.parametrize(("order", "short_codes"), [(1, 0), (2, 10**6), (3, 50), (4, 50)])
