@@ -1,6 +1,6 @@
 """Parquet tables with declared schemas."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
