@@ -82,10 +82,13 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     draw = F.xxhash64("doc_id").alias("draw")
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("good")).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = broadcast_if_small(targets.orderBy(draw).limit(max_training_rows), known_rows=max_training_rows)
-    examples = docs.select("doc_id", "text").join(drawn, "doc_id").select(draw, "good", "text")
-    described = map_texts(examples, _feature_bytes, "features binary", SLICE_BYTES)
     with working_folder(docs.sparkSession, "examples") as folder:
+        targets = write_table(targets, child(folder, "targets"), overwrite=False)
+        # Thinning first keeps the top rows of every task from all meeting in one.
+        thinned = targets.where(F.pmod(draw, F.lit(targets.count() + 1)) < 2 * max_training_rows)
+        drawn = broadcast_if_small(thinned.orderBy(draw).limit(max_training_rows), known_rows=max_training_rows)
+        examples = docs.select("doc_id", "text").join(drawn, "doc_id").select(draw, "good", "text")
+        described = map_texts(examples, _feature_bytes, "features binary", SLICE_BYTES)
         stored = write_table(described.distinct(), child(folder, "rows"), overwrite=False)
         sample = stored.orderBy("draw", "features").limit(max_training_rows).toArrow()
 
