@@ -17,8 +17,9 @@ from cabmeter.llm.support.workers import runs_within
 # Columns of ids are binaries of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-SLICE_BYTES = 4 * 2**20
-_MEMORY_BYTES = 48 * 2**20
+SLICE_BYTES = 3 * 2**20
+_MEMORY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_MEMORY_BYTES = 32 * 2**20
 _CALL_BYTES = 2**14
 
 # Steps that never look across the places where ``_word_starts`` cuts. Any other tokenizer gets whole texts.
@@ -76,7 +77,7 @@ class WordEncoder:
         )
         self._tokenizer = tokenizer
         self._memory_bytes = memory_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._memory: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the texts' offsets in them."""
@@ -91,18 +92,18 @@ class WordEncoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. New words are tokenized and remembered; a full memory starts afresh."""
-        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._words = self._ids = pa.array([], pa.binary())
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(words), -1)
-        places[asked[known]] = known
+        if sum(chunk.nbytes for chunk in self._memory) > self._memory_bytes:
+            self._memory.clear()
+        memory = pa.Table.from_batches(self._memory, _MEMORY)
+        asked = pc.index_in(memory["word"], value_set=words)
+        known, places = asked.drop_null().to_numpy(), np.full(len(words), -1)
+        places[known] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = words.take(new)
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
-        return self._ids.take(places)
+        places[new] = np.arange(len(known), len(words))
+        learned = pa.record_batch([words.take(new), self._tokenize(words.take(new))], schema=_MEMORY)
+        self._memory += [learned] if len(new) else []
+        ids = pa.concat_arrays([*memory["ids"].filter(asked.is_valid()).chunks, learned["ids"]])
+        return ids.take(places)
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
