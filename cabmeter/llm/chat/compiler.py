@@ -194,8 +194,8 @@ def _getter(value: Expression) -> Callable[[_Scope], object]:
             return choose
 
 
-def _rounds(scope: _Scope, name: str, values: Sequence, first: int, total: int) -> Iterator[_Scope]:
-    """A scope of its own for each round of a loop, so that no round depends on an earlier one."""
+def _passes(scope: _Scope, name: str, values: Sequence, first: int, total: int) -> Iterator[_Scope]:
+    """A scope of its own for each pass of a loop, so that no pass depends on an earlier one."""
     for index, value in enumerate(values, first):
         loop = {"index0": index, "index": index + 1, "first": not index, "last": index == total - 1, "length": total}
         yield scope | {name: value, "loop": loop}
@@ -220,7 +220,7 @@ def _step(statement: Statement) -> _Step:
             def loop(scope: _Scope, out: Rendering) -> None:
                 if not isinstance(items := get(scope), tuple | list):
                     raise TemplateError(f"The loop over {name} needs a list")
-                for inner in _rounds(scope, name, items, 0, len(items)):
+                for inner in _passes(scope, name, items, 0, len(items)):
                     run(inner, out)
 
             return loop
@@ -275,7 +275,7 @@ class ChatTemplate:
         total = first + len(messages) if total is None else total
         scope, out = dict(self._constants), Rendering()
         self._opening(scope, Rendering() if first else out)
-        for inner in _rounds(scope, self._message_name, messages, first, total):
+        for inner in _passes(scope, self._message_name, messages, first, total):
             self._turn(inner, out)
         if first + len(messages) == total:
             self._closing(scope, out)

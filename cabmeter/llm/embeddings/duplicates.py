@@ -45,10 +45,10 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD, cell_v
     links = findings.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
     rooted = with_roots(distinct, "node", findings.selectExpr("node AS a", "partner AS b"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    verdicts = rooted.select("node", "root").join(links, "node").join(names, "root")
+    outcomes = rooted.select("node", "root").join(links, "node").join(names, "root")
 
     numbered = valid.join(distinct.select("vector", "node"), "vector")
-    grouped = numbered.join(verdicts, "node").select("vec_id", "n_links", "component_id")
+    grouped = numbered.join(outcomes, "node").select("vec_id", "n_links", "component_id")
     every_row = grouped.union(invalid.selectExpr("vec_id", "0L", "vec_id"))
     return every_row.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 

@@ -8,8 +8,10 @@ prototype for all its texts. A text is given the language whose prototype has th
 import hashlib
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,16 @@ CHANCE_DEVIATIONS = 3
 _LETTER_BITS = 21
 _SLICE_BYTES = 2**18
 _TRIGRAMS_AT_ONCE = 256
+_USUAL_TRIGRAMS = 2**14
+
+
+class TrigramCounts(NamedTuple):
+    """A sparse matrix with a column for each of the ``trigrams``. Its entries are in the order of their columns."""
+
+    trigrams: np.ndarray
+    columns: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,21 +62,24 @@ class LetterSpace:
         last, middle, first = (np.roll(vectors, turns, axis=1)[which[turns::3]] for turns in range(3))
         return first ^ middle ^ last
 
-    def bundle(self, trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """One profile for each row of trigram counts.
+    def bundle(self, counted: TrigramCounts, profiles: int) -> np.ndarray:
+        """A profile for each row of trigram counts.
 
         A trigram weighs the root of its count, so that a few frequent ones don't drown the rest. The weights are
         rounded up to whole numbers, whose sums don't depend on the order of adding.
         """
-        vectors = self.bind(trigrams)
-        weights = np.ceil(np.sqrt(counts, dtype=np.float32))
-        totals = weights.sum(axis=1, keepdims=True, dtype=np.float64)
+        weights = np.ceil(np.sqrt(counted.counts))
+        totals = np.bincount(counted.rows, weights, profiles)
         exact = np.float32 if totals.max(initial=0) < 2**24 else np.float64
-        negative = np.zeros((len(counts), self.dimensions), exact)
-        for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-            some = slice(start, start + _TRIGRAMS_AT_ONCE)
-            negative += weights[:, some] @ np.unpackbits(vectors[some], axis=1).astype(exact)
-        return totals - 2 * negative
+        negative, vectors = np.zeros((profiles, self.dimensions), exact), self.bind(counted.trigrams)
+        for start in range(0, len(vectors), _TRIGRAMS_AT_ONCE):
+            bits = np.unpackbits(vectors[start : start + _TRIGRAMS_AT_ONCE], axis=1).astype(exact)
+            some = slice(*np.searchsorted(counted.columns, [start, start + len(bits)]))
+            rows, places = np.unique(counted.rows[some], return_inverse=True)
+            dense = np.zeros((len(rows), len(bits)), exact)
+            dense[places, counted.columns[some] - start] = weights[some]
+            negative[rows] += dense @ bits
+        return totals[:, None] - 2 * negative
 
 
 @dataclass(frozen=True)
@@ -80,9 +95,9 @@ class LanguageProfiles:
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.languages:
-            trigrams, counts = count_trigrams(texts, np.arange(len(texts)))
-            lettered = counts.any(axis=1)
-            cosines = _unit(self.space.bundle(trigrams, counts)[lettered]) @ self.prototypes.T
+            counted = count_trigrams(texts, np.arange(len(texts)))
+            lettered = np.bincount(counted.rows, minlength=len(texts)) > 0
+            cosines = _unit(self.space.bundle(counted, len(texts))[lettered]) @ self.prototypes.T
             names[lettered] = np.array(self.languages, object)[cosines.round(12).argmax(axis=1)]
             scores[lettered] = cosines.max(axis=1).clip(0, 1)
         return {"lang_pred": pa.array(names, pa.string()), "score": scores}
@@ -92,16 +107,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)
 
 
-def count_trigrams(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trigrams of letters and word ends in some texts, and their counts, added up in the given rows."""
+def count_trigrams(texts: pa.Array, rows: np.ndarray) -> TrigramCounts:
+    """Count the trigrams of letters and word ends in some texts, each text in the row that is given for it."""
     folded = fold(texts.to_pylist(), keep_digits=False)
-    codes, inside = folded.codes.astype(np.int64), folded.codes != GAP
+    codes, inside, height = folded.codes, folded.codes != GAP, int(rows.max()) + 1
     whole = inside[:-2] & inside[1:-1] & inside[2:]
-    trigrams = pa.array(((codes[:-2] << _LETTER_BITS | codes[1:-1]) << _LETTER_BITS | codes[2:])[whole])
-    encoded = trigrams.dictionary_encode()
-    shape = (int(rows.max()) + 1, len(encoded.dictionary))
-    cells = np.repeat(rows.astype(np.int64) * shape[1], np.diff(folded.starts))[:-2][whole] + encoded.indices.to_numpy()
-    return encoded.dictionary.to_numpy(), np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
+    trigrams = ((codes[:-2].astype(np.int64) << _LETTER_BITS | codes[1:-1]) << _LETTER_BITS | codes[2:])[whole]
+    columns, trigrams = pd.factorize(trigrams, size_hint=_USUAL_TRIGRAMS)
+    cells = columns * height + np.repeat(rows, np.diff(folded.starts))[:-2][whole]
+    cells, counts = np.unique(cells, return_counts=True)
+    return TrigramCounts(trigrams, *np.divmod(cells, height), counts)
 
 
 def learn_languages(docs: DataFrame, space: LetterSpace = LetterSpace()) -> LanguageProfiles:
@@ -112,11 +127,10 @@ def learn_languages(docs: DataFrame, space: LetterSpace = LetterSpace()) -> Lang
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 8 * _SLICE_BYTES):
+        for batch in text_slices(batches, 2 * _SLICE_BYTES):
             languages = batch["lang"].dictionary_encode()
-            trigrams, counts = count_trigrams(batch["text"], languages.indices.to_numpy())
-            language, trigram = np.nonzero(counts)
-            columns = [languages.dictionary.take(language), trigrams[trigram], counts[language, trigram]]
+            counted = count_trigrams(batch["text"], languages.indices.to_numpy())
+            columns = [languages.dictionary.take(counted.rows), counted.trigrams[counted.columns], counted.counts]
             yield pa.record_batch(columns, ["lang", "trigram", "count"])
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +138,9 @@ def learn_languages(docs: DataFrame, space: LetterSpace = LetterSpace()) -> Lang
             languages = batch["lang"].dictionary_encode()
             for number, language in enumerate(languages.dictionary.to_pylist()):
                 own = batch.filter(languages.indices.to_numpy() == number)
-                profile = space.bundle(own["trigram"].to_numpy(), own["count"].to_numpy()[None])
-                yield pa.record_batch({"lang": [language], "profile": list(profile)})
+                columns = np.arange(len(own))
+                counted = TrigramCounts(own["trigram"].to_numpy(), columns, 0 * columns, own["count"].to_numpy())
+                yield pa.record_batch({"lang": [language], "profile": list(space.bundle(counted, 1))})
 
     labelled = docs.where(F.col("lang") != UNDETERMINED).select(whole_text("lang"), whole_text())
     counts = map_batches(labelled, count, "lang string, trigram long, count long")

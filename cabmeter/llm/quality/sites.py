@@ -1,7 +1,7 @@
 """Quality by hierarchical empirical Bayes.
 
 Hosts vary around the corpus's mean quality, paths around their host's, and documents around their path's. The three
-variances are estimated from the classifier's verdicts on all documents. They say how far a site's own record is to
+variances are estimated from the classifier's scores for all documents. They say how far a site's own record is to
 be trusted: a sparse path falls back on its host, and a sparse host on the corpus. What the *other* documents of its
 site suggest is a document's prior, which its own evidence then updates.
 """

@@ -1,4 +1,4 @@
-"""Applying an operator's verdicts to the documents that it judged."""
+"""Applying an operator's decisions to the documents that they concern."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,20 @@ def row_key() -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The documents with their ``row_key`` as ``doc_id``, which operators carry into their verdicts."""
+    """The documents with their ``row_key`` as ``doc_id``, which operators carry into their decisions."""
     return docs.withColumn("doc_id", row_key())
 
 
-def without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose key isn't a ``doc_id`` of the verdicts. While those are few, no text is shuffled."""
-    return _join(docs, verdicts, "left_anti")
+def without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents whose key isn't a ``doc_id`` of the decisions. While those are few, no text is shuffled."""
+    return _join(docs, decisions, "left_anti")
 
 
-def among(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def among(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that ``without`` leaves out."""
-    return _join(docs, verdicts, "left_semi")
+    return _join(docs, decisions, "left_semi")
 
 
-def _join(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    keys = materialize(verdicts.select(F.col("doc_id").alias("judged")).distinct(), "verdicts")
-    return docs.join(broadcast_if_small(keys), row_key() == keys["judged"], how)
+def _join(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    keys = materialize(decisions.select(F.col("doc_id").alias("decided")).distinct(), "decisions")
+    return docs.join(broadcast_if_small(keys), row_key() == keys["decided"], how)

@@ -19,7 +19,7 @@ SYLLABLES = {
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row group bucket draw rank count key host path evidence blank quality kept score lang_pred fingerprint root "
-    "component_id judged start end length ids piece offset sequence_id address cell node vector item_id"
+    "component_id decided start end length ids piece offset sequence_id address cell node vector item_id"
 ).split()
 
 

@@ -29,7 +29,7 @@ def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors():
         math.ceil(math.sqrt(count)) * letter(first, 2) * letter(middle, 1) * letter(last, 0)
         for (first, middle, last), count in Counter(zip(folded, folded[1:], folded[2:])).items()
     )
-    found = LetterSpace(256).bundle(*count_trigrams(pa.array(["other", "Anna, ÄNNA 12\nanna!"]), np.arange(2)))
+    found = LetterSpace(256).bundle(count_trigrams(pa.array(["other", "Anna, ÄNNA 12\nanna!"]), np.arange(2)), 2)
     assert (found[1] == expected).all()
 
 
