@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which holds ``labels``
 and ``benchmark``. All but the last return the documents that stay, with their columns unchanged.
 
-Texts that are null or without words go in the first stage. Null and repeated ids don't mix up the verdicts on
+Texts that are null or without words go in the first stage. Null and repeated ids don't mix up the decisions on
 different texts, a repeated row stays once, extra columns are carried along, and no documents give no sequences.
 """
 
