@@ -17,7 +17,7 @@ from cabmeter.llm.support.workers import runs_within
 # Columns of ids are binaries of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 2 * 2**20
 _MEMORY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _MEMORY_BYTES = 32 * 2**20
 _CALL_BYTES = 2**14

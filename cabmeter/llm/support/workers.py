@@ -72,9 +72,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for functions of this library."""
+    """``mapInArrow`` for functions of this library.
+
+    Workers outlive their tasks, and Arrow and numpy each hold on to the most memory that they ever needed. It is
+    handed back after every task, so that the peaks of different operators don't add up.
+    """
+
+    def tidy_work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(tidy_work, schema)
 
 
 def extended(rows: DataFrame, added: str) -> StructType:
