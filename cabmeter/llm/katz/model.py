@@ -21,7 +21,8 @@ from cabmeter.llm.katz.packets import LETTER, letters, pack, unpack, unpack_all
 from cabmeter.llm.katz.routing import Routing, answer, find, route_text
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
 from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words, text_bytes
-from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
+from cabmeter.llm.support.buckets import BucketedTable, bucket_count
+from cabmeter.llm.support.sessions import with_early_cleanup
 from cabmeter.llm.support.workers import map_batches, text_slices
 from cabmeter.sources.files import child, exists, read_json, write_json
 from cabmeter.sources.scratch import working_folder

@@ -19,7 +19,8 @@ from cabmeter.llm.katz.model import BLOCK_BYTES, KatzModel, Tables, count_blocks
 from cabmeter.llm.katz.packets import LETTER, letters, pack, unpack, unpack_all
 from cabmeter.llm.katz.routing import answer, route_text
 from cabmeter.llm.katz.words import START, text_bytes
-from cabmeter.llm.support.buckets import BucketedTable, bucket_count, with_early_cleanup
+from cabmeter.llm.support.buckets import BucketedTable, bucket_count
+from cabmeter.llm.support.sessions import with_early_cleanup
 from cabmeter.llm.support.workers import extended, map_batches, text_slices
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder

@@ -1,20 +1,16 @@
-"""Tables that stay where they are while other rows are shuffled to them, and shuffles that are freed early."""
+"""Tables that stay where they are while other rows are shuffled to them."""
 
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.session import own_session
 from cabmeter.sources.files import full_uri
 
 # Spark's limit for the buckets of one table.
 _MAX_BUCKETS = 100_000
 _KEYS_PER_BUCKET = 4
 
-# A job's shuffle files go when it ends, not when the application happens to collect its garbage.
-_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def _new_name() -> str:
     return f"cabmeter_{uuid.uuid4().hex}"
@@ -52,13 +48,3 @@ class BucketedTable:
             return spark.table(name)
         finally:
             spark.sql(f"DROP TABLE {name}")
-
-
-def with_early_cleanup(rows: DataFrame) -> DataFrame:
-    """The same rows in a session of their own, for a chain of jobs that each store their result."""
-    name, spark = _new_name(), rows.sparkSession
-    rows.createGlobalTempView(name)
-    try:
-        return own_session(spark, _EARLY_CLEANUP).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
