@@ -17,34 +17,37 @@ from cabmeter.llm.quality.classifier import fit_classifier
 from cabmeter.llm.quality.sites import keep_good_documents, site_of
 from cabmeter.llm.queries import END_ID, PACKING_TOKENIZER, table_in
 from cabmeter.llm.simhash import drop_near_duplicates
+from cabmeter.llm.support.sessions import with_small_batches
 from cabmeter.llm.support.tokens import Vocabulary
 from cabmeter.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier bad than good, given their text and their site."""
+    docs = with_small_batches(docs)
     classifier = fit_classifier(docs, table_in(spark, sf_dir, "labels"))
     return keep_good_documents(docs, classifier, *site_of(F.col("source"), F.col("lang")))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    docs = with_small_batches(docs)
     return keep_known_languages(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents with close SimHash fingerprints, keep the one with the smallest id."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(with_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark, even an edited one."""
-    return drop_contaminated(docs, table_in(spark, sf_dir, "benchmark"))
+    return drop_contaminated(with_small_batches(docs), table_in(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
-    pieces = cut_documents(docs, Vocabulary.named(PACKING_TOKENIZER, END_ID))
+    pieces = cut_documents(with_small_batches(docs), Vocabulary.named(PACKING_TOKENIZER, END_ID))
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
