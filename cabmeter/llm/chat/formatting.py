@@ -10,12 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabmeter.llm.chat.compiler import ChatTemplate
 from cabmeter.llm.support.workers import extended, map_batches, text_slices, whole_text
+from cabmeter.operators.joins import broadcast_if_small
 from cabmeter.operators.ranks import ranked
+from cabmeter.sources.scratch import materialize
 
 TURNS_PER_PART = 256
 SLICE_BYTES = 2**20
 
 _PARTS_AT_ONCE = 64
+_CROWD = 1024
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -48,5 +51,14 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     bucket = F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(2**63 - 1)).alias("bucket")
     group = F.to_json(F.array("conv_id")).alias("group")
     rows = turns.select(group, bucket, "conv_id", "turn", whole_text("role"), whole_text())
-    in_order = ranked(rows, [F.asc_nulls_last("turn"), "role", "text"]).sortWithinPartitions("group", "rank")
-    return map_batches(in_order, render, schema)
+    numbered = ranked(_with_crowds_split(rows), [F.asc_nulls_last("turn"), "role", "text"])
+    return map_batches(numbered.sortWithinPartitions("group", "rank"), render, schema)
+
+
+def _with_crowds_split(rows: DataFrame) -> DataFrame:
+    """Where repeated or missing turn numbers crowd a bucket, divide it by what decides their order."""
+    keys = ["group", "bucket"]
+    crowds = materialize(rows.groupBy(keys).count().where(F.col("count") > _CROWD), "crowded-turns")
+    tie = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", F.left("text", F.lit(3)).alias("opening"))
+    finer = F.struct(F.col("bucket").alias("turns"), F.when(F.isnotnull("count"), tie).alias("tie"))
+    return rows.join(broadcast_if_small(crowds), keys, "left").withColumn("bucket", finer).drop("count")

@@ -140,6 +140,13 @@ def test_the_parts_of_a_long_conversation_join_up_to_its_whole_rendering(spark):
     }
 
 
+def test_a_conversation_of_many_tied_turns_is_split_too(spark):
+    rows = [(1, (0, 1, None)[number % 3], "assistant", f"{number % 50:03} {number}") for number in range(3300)]
+    formatted = format_conversations(local_table(spark, rows, TURNS), marked_turns())
+    assert formatted.count() >= 150
+    assert tuples(audit_conversations(formatted)) == expected_digests(rows)
+
+
 @pytest.mark.parametrize("kind", ["generated", "odd", "empty"])
 def test_turns_and_mask_read_back_from_the_output(spark, data_dir, kind):
     rows = {"generated": tuples(table_in(spark, data_dir, "conversations")), "odd": ODD_TURNS, "empty": []}[kind]
