@@ -29,6 +29,7 @@ CHANCE_DEVIATIONS = 3
 
 _LETTER_BITS = 21
 _SLICE_BYTES = 2**18
+_CHARS_AT_ONCE = 2**16
 _TRIGRAMS_AT_ONCE = 256
 _USUAL_TRIGRAMS = 2**14
 
@@ -110,13 +111,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def count_trigrams(texts: pa.Array, rows: np.ndarray) -> TrigramCounts:
     """Count the trigrams of letters and word ends in some texts, each text in the row that is given for it."""
     folded = fold(texts.to_pylist(), keep_digits=False)
-    codes, inside, height = folded.codes, folded.codes != GAP, int(rows.max()) + 1
-    whole = inside[:-2] & inside[1:-1] & inside[2:]
-    trigrams = ((codes[:-2].astype(np.int64) << _LETTER_BITS | codes[1:-1]) << _LETTER_BITS | codes[2:])[whole]
+    row_at, height = np.repeat(rows.astype(np.int32), np.diff(folded.starts)), int(rows.max()) + 1
+
+    def count(start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes = folded.codes[start : start + _CHARS_AT_ONCE + 2].astype(np.int64)
+        whole = np.flatnonzero((codes[:-2] != GAP) & (codes[1:-1] != GAP) & (codes[2:] != GAP))
+        trigrams = (codes[:-2] << _LETTER_BITS | codes[1:-1]) << _LETTER_BITS | codes[2:]
+        columns, trigrams = pd.factorize(trigrams.take(whole), size_hint=_USUAL_TRIGRAMS)
+        cells, counts = np.unique(columns * height + row_at[start:].take(whole), return_counts=True)
+        return trigrams[cells // height], cells % height, counts
+
+    trigrams, in_rows, counts = map(np.concatenate, zip(*map(count, range(0, len(folded.codes), _CHARS_AT_ONCE))))
     columns, trigrams = pd.factorize(trigrams, size_hint=_USUAL_TRIGRAMS)
-    cells = columns * height + np.repeat(rows, np.diff(folded.starts))[:-2][whole]
-    cells, counts = np.unique(cells, return_counts=True)
-    return TrigramCounts(trigrams, *np.divmod(cells, height), counts)
+    cells, which = np.unique(columns * height + in_rows, return_inverse=True)
+    return TrigramCounts(trigrams, *np.divmod(cells, height), np.bincount(which, counts).astype(np.int64))
 
 
 def learn_languages(docs: DataFrame, space: LetterSpace = LetterSpace()) -> LanguageProfiles:

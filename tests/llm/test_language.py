@@ -10,7 +10,7 @@ import pytest
 
 from cabmeter.llm.language import LetterSpace, count_trigrams, identify_languages, keep_known_languages, learn_languages
 from cabmeter.llm.queries import document_languages, table_in
-from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, plain_rows, prose, tuples
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, plain_rows, prose, tuples
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,12 @@ def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors():
     assert (found[1] == expected).all()
 
 
+def test_every_trigram_of_a_long_text_is_counted_once():
+    folded = f" {LONG_TEXT.lower().replace(',', '').replace('.', '')} "
+    counted = count_trigrams(pa.array([LONG_TEXT]), np.zeros(1, int))
+    assert counted.counts.tolist() == list(Counter(zip(folded, folded[1:], folded[2:])).values())
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     rows = document_languages(spark, data_dir).join(table_in(spark, data_dir, "documents"), "doc_id").collect()
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
