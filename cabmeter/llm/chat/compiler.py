@@ -1,7 +1,7 @@
 """Compiling a chat template: constants are folded, and what is left becomes nested Python closures.
 
 Nothing is evaluated as Python. A template sees plain texts, numbers, lists and records, whose fields are looked up as
-keys and never as attributes, and it can apply only the operations listed here.
+keys and never as attributes, and it can apply only the operations listed here. ``limits`` bounds what they cost.
 """
 
 import operator
@@ -9,7 +9,9 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from cabmeter.llm.chat.limits import check_cost
 from cabmeter.llm.chat.syntax import (
+    MESSAGES,
     Block,
     Choice,
     Constant,
@@ -26,8 +28,6 @@ from cabmeter.llm.chat.syntax import (
     parse,
 )
 
-MESSAGES = Name("messages")
-
 
 def escape(text: str) -> str:
     """Break up every ``<|``, with which control strings start. ``unescape`` undoes it."""
@@ -254,7 +254,13 @@ class ChatTemplate:
 
     def __init__(self, source: str, constants: Mapping[str, object] | None = None):
         self._source, self._constants = source, dict(constants or {})
-        tree = parse(source)
+        try:
+            self._compile(parse(source))
+        except RecursionError:
+            raise TemplateError("The template is nested too deeply") from None
+
+    def _compile(self, tree: Block) -> None:
+        check_cost(tree, self._constants)
         loops = [place for place, node in enumerate(tree) if isinstance(node, For) and node.values == MESSAGES]
         if len(loops) != 1:
             raise TemplateError("A chat template needs just one loop over messages, at its top level")

@@ -104,6 +104,30 @@ def test_a_faulty_or_prying_template_is_refused_when_it_is_compiled(source):
         ChatTemplate(source + NO_TURNS)
 
 
+GREEDY = {
+    "doubled constant": "{% set x = 'ab' %}" + "{% set x = x ~ x %}" * 40,
+    "doubled message": "{% set x = m.content %}" + "{% if m.role %}{% set x = x + x %}{% endif %}" * 40,
+    "doubled list": "{% set x = [0] %}" + "{% set x = x + x %}" * 40,
+    "doubled escapes": "{{ m.content" + " | escape" * 40 + " }}",
+    "squared message": "{{ m.content | replace('', m.content) }}",
+    "nested loops": "{% for n in digits %}" * 12 + "{% endfor %}" * 12,
+    "deep brackets": "{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}",
+}
+
+
+@pytest.mark.parametrize("kind", GREEDY)
+def test_a_template_that_would_exhaust_a_worker_is_refused_before_it_computes_anything(kind):
+    with pytest.raises(TemplateError, match="too much|too deeply"):
+        ChatTemplate("{% for m in messages %}" + GREEDY[kind] + "{% endfor %}", {"digits": list(range(10))})
+
+
+def test_long_templates_and_long_messages_are_not_limited():
+    branch = "{% if m.role == 'role NUMBER' %}{{ '<' + m.role + '>' + m.content | trim | escape }}{% endif %}"
+    branches = "".join(branch.replace("NUMBER", str(number)) for number in range(50))
+    template = ChatTemplate("{{ rules }}{% for m in messages %}" + branches + "{% endfor %}", {"rules": LONG_TEXT})
+    assert template.render([{"role": "role 7", "content": "x" * 10**7}]).text == f"{LONG_TEXT}<role 7>" + "x" * 10**7
+
+
 def test_fields_are_keys_and_never_attributes():
     source = "{% for m in messages %}{{ m.items }}{{ m.content.format }}{{ m.content['__class__'] }}{% endfor %}"
     assert ChatTemplate(source).render(CHAT).text == ""
