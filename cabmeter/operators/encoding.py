@@ -16,11 +16,14 @@ from cabmeter.functions.numbers import varies
 from cabmeter.operators.joins import broadcast_if_small
 from cabmeter.sources.scratch import materialize
 
+_OPENING_CHARS = 3
+
 
 def index_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Number each category's non-null labels from 0 by falling frequency, ties by the label as text.
 
-    ``unseen_index`` is the spare number after them. One scan counts all the categories.
+    ``unseen_index`` is the spare number after them. One scan counts all the categories. Labels are numbered within
+    runs of one frequency and opening, so only the sizes of a category's runs meet in one task, not its labels.
     """
     counts = rows.groupingSets([[name] for name in categories], *categories).agg(F.count("*").alias("trips"))
     labels = counts.select(
@@ -28,13 +31,15 @@ def index_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
         F.coalesce(*(F.col(name).cast("string") for name in categories)).alias("label"),
         "trips",
     )
-    feature = Window.partitionBy("feature")
-    return labels.where(F.isnotnull("label")).withColumns(
-        {
-            "label_index": F.row_number().over(feature.orderBy(F.desc("trips"), "label")) - 1,
-            "unseen_index": F.count("*").over(feature).cast("int"),
-        }
+    run = F.struct("feature", (-F.col("trips")).alias("rarity"), F.left("label", F.lit(_OPENING_CHARS)).alias("opening"))
+    in_runs, feature = labels.where(F.isnotnull("label")).withColumn("run", run), Window.partitionBy("run.feature")
+    runs = in_runs.groupBy("run").count().select(
+        "run",
+        (F.sum("count").over(feature.orderBy("run")) - F.col("count")).alias("start"),
+        F.sum("count").over(feature).cast("int").alias("unseen_index"),
     )
+    index = F.col("start") + F.row_number().over(Window.partitionBy("run").orderBy("label")) - 1
+    return in_runs.join(runs, "run").select(*labels.columns, index.cast("int").alias("label_index"), "unseen_index")
 
 
 def join_by_label(rows: DataFrame, category: str, lookup: DataFrame, labels: int) -> DataFrame:

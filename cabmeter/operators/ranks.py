@@ -1,7 +1,8 @@
 """Exact ranks within groups of any size.
 
 A window sends a whole group to one task. Here a group is cut into ordered buckets instead: the buckets' sizes tell
-where each one starts, and a window ranks the rows of one bucket only.
+where each one starts, and a window ranks the rows of one bucket only. A bucket that a hot key or a mass of equal rows
+crowds is cut again, into stretches of the order.
 """
 
 from collections.abc import Sequence
@@ -10,20 +11,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.operators.joins import broadcast_if_small
-from cabmeter.sources.scratch import materialize
+from cabmeter.sources.files import child
+from cabmeter.sources.scratch import materialize, working_folder
+from cabmeter.sources.tables import write_table
 
+CROWD = 2**20
 
-def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+_BUCKET = ["group", "bucket"]
+_STRETCH = [*_BUCKET, "bucket_stretch"]
+
+
+def ranked(rows: DataFrame, order: Sequence[Column | str], crowd: int = CROWD) -> DataFrame:
     """Add ``rank`` (from 0) and ``group_size`` to rows with a ``group`` and a ``bucket``, neither of them null.
 
-    Within a group, rows are ordered by bucket and then by ``order``.
+    Within a group, rows are ordered by bucket and then by ``order``. Rows that tie get neighbouring ranks. No window
+    holds much more than ``crowd`` rows, which changes no rank.
+    """
+    group_size = F.sum("count").over(Window.partitionBy("group")).alias("group_size")
+    counts = rows.groupBy(_BUCKET).count()
+    starts = counts.select(*_BUCKET, _start(_BUCKET).alias("rank"), group_size, F.col("count").alias("bucket_size"))
+    starts, is_crowded = materialize(starts, "bucket-starts"), F.col("bucket_size") > crowd
+    placed = rows.join(broadcast_if_small(starts), _BUCKET)
+    numbered = _numbered(placed.where(~is_crowded), _BUCKET, order)
+    if crowded_rows := starts.where(is_crowded).agg(F.sum("bucket_size")).first()[0]:
+        stretches = _in_stretches(placed.where(is_crowded), order, crowded_rows // crowd + 1)
+        numbered = numbered.union(_numbered(stretches, _STRETCH, order).to(numbered.schema.toNullable()))
+    return numbered.drop("bucket_size")
+
+
+def _start(keys: list[str]) -> Column:
+    """The sum of ``count`` over the rows that agree in all keys but the last, and come earlier in that."""
+    return F.sum("count").over(Window.partitionBy(keys[:-1]).orderBy(keys[-1])) - F.col("count")
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: Sequence[Column | str]) -> DataFrame:
+    return rows.withColumn("rank", F.col("rank") + F.row_number().over(Window.partitionBy(keys).orderBy(*order)) - 1)
+
+
+def _in_stretches(rows: DataFrame, order: Sequence[Column | str], stretches: int) -> DataFrame:
+    """Cut the order into stretches of like size, and move each row's ``rank`` on to the start of its stretch.
+
+    Serial numbers let a stretch end among equal rows. They and the stretches are each stored before they are used,
+    so that a repeated task can't come to other ones.
     """
-    keys = ["group", "bucket"]
-    group = Window.partitionBy("group")
-    starts = rows.groupBy(*keys).count().select(
-        *keys,
-        (F.sum("count").over(group.orderBy("bucket")) - F.col("count")).alias("rank"),
-        F.sum("count").over(group).alias("group_size"),
-    )
-    placed = rows.join(broadcast_if_small(materialize(starts, "bucket-starts")), keys)
-    return placed.withColumn("rank", F.col("rank") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+    with working_folder(rows.sparkSession, "crowds") as folder:
+        serial = rows.withColumn("bucket_serial", F.monotonically_increasing_id())
+        stored = write_table(serial, child(folder, "rows"), overwrite=False)
+        ranges = stored.repartitionByRange(stretches, *_BUCKET, *order, "bucket_serial")
+        cut = materialize(ranges.withColumn("bucket_stretch", F.spark_partition_id()), "stretches")
+    starts = cut.groupBy(_STRETCH).count().select(*_STRETCH, _start(_STRETCH).alias("bucket_rank"))
+    placed = cut.join(broadcast_if_small(materialize(starts, "stretch-starts")), _STRETCH)
+    return placed.withColumn("rank", F.col("rank") + F.col("bucket_rank"))

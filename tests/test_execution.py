@@ -86,6 +86,12 @@ def test_route_medians_need_one_scan_and_only_hash_aggregates(spark, data_dir, p
     assert not re.search("ObjectHashAggregate|SortAggregate", plan)
 
 
+def test_the_category_index_scans_the_trips_once(spark, data_dir, plan_of):
+    index = QUERIES["category_index"](spark, data_dir)
+    index.collect()
+    assert plan_of(index).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_the_clean_tables_summary_scans_the_trips_once(spark, odd_dir, plan_of):
     assert plan_of(QUERIES["clean_table_summary"](spark, odd_dir)).count("trips.parquet") == 1
 
