@@ -19,6 +19,7 @@ SLICE_BYTES = 2**20
 
 _PARTS_AT_ONCE = 64
 _CROWD = 1024
+_TURNS_PER_WINDOW = 2**15
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -35,10 +36,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     schema = extended(turns.select("conv_id"), rendering)
     arrow_schema = to_arrow_schema(schema)
 
+    def part_of(arrival: tuple[int, dict]) -> tuple:
+        # Other tasks may hold stretches of the same bucket, so a part also ends where the ranks jump.
+        place, row = arrival
+        return row["group"], row["bucket"], row["rank"] // turns_per_part, row["rank"] - place
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in text_slices(batches, SLICE_BYTES) for row in batch.to_pylist())
-        for _, part in groupby(rows, lambda row: (row["group"], row["bucket"], row["rank"] // turns_per_part)):
-            first, *rest = part
+        for _, part in groupby(enumerate(rows), part_of):
+            first, *rest = (row for _, row in part)
             messages = [{"role": row["role"], "content": row["text"]} for row in (first, *rest)]
             out = template.render(messages, first["rank"], first["group_size"])
             yield dict(zip(schema.names, (first["conv_id"], first["rank"], out.text, out.loss_spans)))
@@ -51,7 +57,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     bucket = F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(2**63 - 1)).alias("bucket")
     group = F.to_json(F.array("conv_id")).alias("group")
     rows = turns.select(group, bucket, "conv_id", "turn", whole_text("role"), whole_text())
-    numbered = ranked(_with_crowds_split(rows), [F.asc_nulls_last("turn"), "role", "text"])
+    numbered = ranked(_with_crowds_split(rows), [F.asc_nulls_last("turn"), "role", "text"], _TURNS_PER_WINDOW)
     return map_batches(numbered.sortWithinPartitions("group", "rank"), render, schema)
 
 

@@ -10,6 +10,9 @@ from cabmeter.operators.ranks import ranked
 from cabmeter.schemas import quoted
 from cabmeter.sources.scratch import materialize
 
+# Chance doesn't fill a bucket so many times over, but a draw that many rows share does.
+_CROWDED_FROM = 8
+
 
 def bucket_rows(total_rows: int) -> int:
     """A bucket size at which neither the buckets nor the list of them outgrow the root of the row count."""
@@ -19,11 +22,13 @@ def bucket_rows(total_rows: int) -> int:
 def shuffled_ranks(rows: DataFrame, total_rows: int) -> DataFrame:
     """Like ``ranked``, in the pseudo-random order that a ``draw`` column gives. Equal draws go by ``row``.
 
-    The order depends on the values alone, not on how the rows are spread over files and tasks.
+    The order depends on the values alone, not on how the rows are spread over files and tasks. Any number of rows
+    may share a draw, or be equal altogether.
     """
-    buckets = rows.groupBy("group").agg(F.ceil(F.count("*") / bucket_rows(total_rows)).alias("bucket"))
+    size, order = bucket_rows(total_rows), ["draw", F.xxhash64(F.to_json("row"))]
+    buckets = rows.groupBy("group").agg(F.ceil(F.count("*") / size).alias("bucket"))
     dealt = rows.join(broadcast_if_small(materialize(buckets, "bucket-counts")), "group")
-    return ranked(dealt.withColumn("bucket", F.pmod("draw", "bucket")), ["draw", F.xxhash64(F.to_json("row"))])
+    return ranked(dealt.withColumn("bucket", F.pmod("draw", "bucket")), order, crowd=_CROWDED_FROM * size)
 
 
 def whole_row(rows: DataFrame, *replaced: str) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cabmeter.llm.chat import formatting
 from cabmeter.llm.chat.compiler import ChatTemplate, fold, unescape
 from cabmeter.llm.chat.formatting import format_conversations
 from cabmeter.llm.chat.marked_turns import audit_conversations, marked_turns, read_turns
@@ -14,6 +15,7 @@ from cabmeter.llm.chat.syntax import Constant, Name, Print, TemplateError, parse
 from cabmeter.llm.queries import table_in
 from cabmeter.sources.tables import local_table
 from tests.llm.corpora import LONG_TEXT, tuples, with_clashing_columns
+from tests.settings import session_settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 NO_TURNS = "{% for message in messages %}{% endfor %}"
@@ -171,6 +173,15 @@ def test_a_conversation_of_many_tied_turns_is_split_too(spark):
     assert tuples(audit_conversations(formatted)) == expected_digests(rows)
 
 
+def test_turns_that_are_equal_or_open_alike_are_split_too(spark, monkeypatch):
+    monkeypatch.setattr(formatting, "_TURNS_PER_WINDOW", 40)
+    rows = [(1, None, "assistant", f"The same {max(number, 600)}") for number in range(1200)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(local_table(spark, rows, TURNS), marked_turns())
+        assert formatted.count() > 10
+        assert tuples(audit_conversations(formatted)) == expected_digests(rows)
+
+
 @pytest.mark.parametrize("kind", ["generated", "odd", "empty"])
 def test_turns_and_mask_read_back_from_the_output(spark, data_dir, kind):
     rows = {"generated": tuples(table_in(spark, data_dir, "conversations")), "odd": ODD_TURNS, "empty": []}[kind]

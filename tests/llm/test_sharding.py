@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.queries import document_shards, table_in
 from cabmeter.llm.sharding import assign_shards, write_shards
+from cabmeter.llm.support.ranks import shuffled_ranks, whole_row
 from tests.llm.corpora import ODD_ROWS, documents, plain_rows, tuples
+from tests.settings import session_settings
 
 
 def assert_balanced(rows: list, shards: int) -> None:
@@ -52,6 +54,21 @@ def test_many_tiny_sources_do_not_crowd_a_large_one_out_of_any_shard(spark):
     assert [size for _, size in large] == pytest.approx([200] * 5, rel=0.1)
 
 
+def test_a_hot_key_and_a_mass_of_equal_rows_crowd_no_task(spark):
+    key = F.when(F.col("id") >= 6000, F.col("id")).alias("doc_id")
+    rows = spark.range(9000).select(key, F.lit("one").alias("source"), F.greatest("id", F.lit(3000)).alias("odd.name"))
+    assigned = assign_shards(rows, 4)
+    assert_balanced(assigned.collect(), 4)
+    assert tuples(assigned.drop("shard", "slot")) == tuples(rows)
+    assert tuples(assigned) == tuples(assign_shards(rows.repartition(7), 4))
+
+    drawn = rows.select(whole_row(rows), F.col("source").alias("group"), F.xxhash64("doc_id").alias("draw"))
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        tasks = Counter(shuffled_ranks(drawn, 9000).select("rank", F.spark_partition_id()).toArrow()[1].to_pylist())
+    assert max(tasks.values()) < 2500
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, *plain_rows(50, words=2)], ODD_ROWS[:3], []])
 def test_odd_rows_keep_their_columns(spark, rows):
     docs = documents(spark, rows)
