@@ -2,7 +2,7 @@
 
 A shuffled row per n-gram would cost many times the text that it came from. The larger the corpus, though, the more
 parts a sender's entries are spread over, and the smaller its packets. Small packets are therefore not compressed one by
-one, but cut from a single array of plain records. At worst, with one entry each, they are ordinary shuffled rows.
+one, but cut from a single array of varints. At worst, with one entry each, they are ordinary shuffled rows.
 """
 
 import struct
@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+from cabmeter.llm.katz.varints import from_varints, to_varints
 from cabmeter.llm.support.arrays import binaries, bytes_of, offsets_of, spread
+from cabmeter.llm.support.workers import runs_within
 
 Rows = Sequence[np.ndarray] | np.ndarray
 
@@ -23,12 +25,17 @@ LETTER = "address long, sender long, packet binary"
 
 LEAST_TO_COMPRESS = 256
 
+# Small packets are coded in runs that stay in the processor's cache.
+_CACHED_ENTRIES, _CACHED_BYTES = 2**13, 2**16
+
 # Whole numbers are stored in three bytes. This value stands for a larger one, which follows in full.
 _ESCAPE = 2**24 - 1
 
-# The numbers of entries, of rows of words, of rows of counts and of rows of reals. Each plain record starts with
-# such a header too, in which the number of entries is zero.
-_HEADER = struct.Struct("<IBBBx")
+# A compressed packet starts with a zero byte, and the numbers of entries and of rows of words, counts and reals.
+_HEADER = struct.Struct("<xIBBB")
+
+# A small packet starts with its numbers of rows as one index into this shape, so its first byte is never zero.
+_SHAPES = (256, 4, 4)
 
 
 class Entries(NamedTuple):
@@ -87,30 +94,54 @@ def pack_each(offsets: np.ndarray, grams: Rows = (), counts: Rows = (), reals: R
         pack(*([row[start:stop] for row in rows] for rows in (grams, counts, reals)))
         for start, stop in zip(offsets[large], offsets[large + 1])
     ]
-    places, rows = spread(offsets[small], sizes[small]), [*grams, *counts, *(row.view(np.uint64) for row in reals)]
-    records = np.empty((len(places), 1 + len(rows)), "<u8")
-    records[:, 0] = np.frombuffer(_HEADER.pack(0, len(grams), len(counts), len(reals)), "<u8")
-    for column, row in enumerate(rows, 1):
-        records[:, column] = row[places]
-    plain = binaries(records.ravel(), offsets_of(sizes[small]) * records.shape[1])
+    runs = (small[run] for run in runs_within(sizes[small], _CACHED_ENTRIES))
+    plain = [_pack_small(offsets[run], sizes[run], grams, counts, reals) for run in runs]
     in_order = np.argsort(np.concatenate([small, large]), kind="stable")
-    return pa.concat_arrays([plain, pa.array(compressed, pa.binary())]).take(in_order)
+    return pa.concat_arrays([*plain, pa.array(compressed, pa.binary())]).take(in_order)
+
+
+def _pack_small(starts: np.ndarray, sizes: np.ndarray, grams: Rows, counts: Rows, reals: Rows) -> pa.Array:
+    """Packets of varints: the shape, and then one entry after the other."""
+    places, rows = spread(starts, sizes), [*grams, *counts, *(row.view(np.uint64) for row in reals)]
+    records = np.empty((len(places), len(rows)), np.uint64)
+    for column, row in enumerate(rows):
+        records[:, column] = row[places]
+    shape = np.ravel_multi_index((len(grams), len(counts), len(reals)), _SHAPES)
+    content, offsets = to_varints(np.insert(records.ravel(), offsets_of(sizes * len(rows))[:-1], shape))
+    return binaries(content, offsets[offsets_of(1 + sizes * len(rows))])
+
+
+def _unpack_small(packets: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of some packets of varints, ``width`` numbers each, and how many of them each packet holds."""
+    content, starts = bytes_of(packets)
+    numbers, offsets = from_varints(content)
+    shapes_at = np.searchsorted(offsets, starts)
+    return np.delete(numbers, shapes_at[:-1]).reshape(-1, width), (np.diff(shapes_at) - 1) // width
+
+
+def _shape_of(packet: np.ndarray) -> tuple[int, ...]:
+    if packet[0]:
+        return np.unravel_index(int(from_varints(packet)[0][0]), _SHAPES)
+    return _HEADER.unpack_from(packet)[1:]
 
 
 def unpack_each(packets: pa.ChunkedArray) -> tuple[Entries, np.ndarray]:
     """The entries of some packets of one shape, one packet after the other, and the packets' offsets among them."""
     packets = packets.combine_chunks()
     content, starts = bytes_of(packets)
-    _, order, counts, reals = _HEADER.unpack_from(content)
-    width = order + counts + reals
-    sizes = content[starts[:-1, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
-    small, large = np.flatnonzero(sizes == 0), np.flatnonzero(sizes)
-    sizes[small] = np.diff(starts)[small] // (8 * (1 + width))
+    order, counts, reals = _shape_of(content[: starts[1]])
+    width, sizes = order + counts + reals, np.empty(len(packets), np.int64)
+    small, large = np.flatnonzero(content[starts[:-1]]), np.flatnonzero(content[starts[:-1]] == 0)
+    runs, decoded = [small[run] for run in runs_within(np.diff(starts)[small], _CACHED_BYTES)], []
+    for run in runs:
+        records, sizes[run] = _unpack_small(packets.take(run), width)
+        decoded.append(records)
+    sizes[large] = [_HEADER.unpack_from(content, start)[0] for start in starts[large]]
     offsets = offsets_of(sizes)
 
     rows = np.empty((width, offsets[-1]), np.uint64)
-    records = bytes_of(packets.take(small))[0].view("<u8").reshape(-1, 1 + width)
-    rows[:, spread(offsets[small], sizes[small])] = records[:, 1:].T
+    for run, records in zip(runs, decoded):
+        rows[:, spread(offsets[run], sizes[run])] = records.T
     entries = Entries(rows[:order], rows[order : width - reals].view(np.int64), rows[width - reals :].view(np.float64))
     for number in large:
         for joined, own in zip(entries, unpack(content[starts[number] : starts[number + 1]])):

@@ -1,0 +1,39 @@
+"""Unsigned 64-bit numbers in as few bytes as each needs (LEB128), for whole arrays at once.
+
+A byte holds seven bits of a number, the lowest first. Its high bit says that more follow.
+"""
+
+import numpy as np
+
+from cabmeter.llm.support.arrays import offsets_of
+
+_MORE = 0x80
+
+
+def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the numbers, and the numbers' offsets among them."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 2**bits
+    offsets = offsets_of(sizes)
+    content, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(places):
+        goes_on = numbers >= _MORE
+        content[places] = numbers.astype(np.uint8) | goes_on * np.uint8(_MORE)
+        longer = np.flatnonzero(goes_on)
+        numbers, places = numbers.take(longer) >> 7, places.take(longer) + 1
+    return content, offsets
+
+
+def from_varints(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``to_varints`` was given, and their offsets among the bytes."""
+    offsets = np.append(0, np.flatnonzero(content < _MORE) + 1)
+    return _numbers_at(content, offsets[:-1]), offsets
+
+
+def _numbers_at(content: np.ndarray, places: np.ndarray) -> np.ndarray:
+    firsts = content.take(places)
+    numbers, longer = (firsts & _MORE - 1).astype(np.uint64), np.flatnonzero(firsts >= _MORE)
+    if len(longer):
+        numbers[longer] = numbers.take(longer) | _numbers_at(content, places.take(longer) + 1) << 7
+    return numbers

@@ -15,6 +15,7 @@ from cabmeter.llm.katz.packets import pack, pack_each, unpack, unpack_each
 from cabmeter.llm.katz.routing import Routing
 from cabmeter.llm.katz.scoring import score_documents
 from cabmeter.llm.katz.smoothing import discount_ratios
+from cabmeter.llm.katz.varints import from_varints, to_varints
 from cabmeter.llm.queries import language_model_scores, table_in
 from tests.llm.corpora import ODD_ROWS, documents, plain_rows, prose, tuples
 
@@ -100,6 +101,26 @@ def test_small_and_large_packets_mix():
     assert all(np.array_equal(*both) for both in zip((*sent, offsets), (*received, found_offsets)))
 
 
+def test_varints_take_a_byte_per_seven_bits():
+    values = [0, *(2**bits - less for bits in range(1, 64) for less in (1, 0)), 2**64 - 1]
+    content, offsets = to_varints(np.array(values, np.uint64))
+    assert np.diff(offsets).tolist() == [math.ceil(max(value.bit_length(), 1) / 7) for value in values]
+    assert [array.tolist() for array in from_varints(content)] == [values, offsets.tolist()]
+    assert to_varints(np.array([624_485], np.uint64))[0].tobytes() == b"\xe5\x8e\x26"
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_the_small_packets_of_a_large_corpus_take_little_more_room_than_compressed_ones(order):
+    grams = np.random.default_rng(3).zipf(1.1, (order, 200_000)).astype(np.uint64) % 50_000
+    sizes = []
+    for parts in (20, 5000):
+        routing = Routing(grams, parts)
+        packets = routing.send(0)["packet"]
+        assert np.array_equal(unpack_each(packets)[0].grams, routing.grams)
+        sizes.append(sum(map(len, packets.to_pylist())))
+    assert sizes[1] < 1.6 * sizes[0]
+
+
 @pytest.mark.parametrize("parts", [1, 30_000_000])
 def test_equal_ngrams_are_sent_once_at_any_number_of_parts(parts):
     grams = np.random.default_rng(2).zipf(1.3, (3, 200_000)).astype(np.uint64)
