@@ -19,7 +19,9 @@ from cabmeter.llm.queries import END_ID, PACKING_TOKENIZER, table_in
 from cabmeter.llm.simhash import drop_near_duplicates
 from cabmeter.llm.support.sessions import with_small_batches
 from cabmeter.llm.support.tokens import Vocabulary
-from cabmeter.sources.scratch import materialize
+from cabmeter.sources.files import child
+from cabmeter.sources.scratch import working_folder
+from cabmeter.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = table_in(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next.
+
+    A result is freed as soon as the next one is complete, so the stages' copies of the corpus don't pile up.
+    """
+    docs, results, previous = table_in(spark, sf_dir, "documents"), working_folder(spark, "stages"), None
+    results.remove_at_exit()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = write_table(stage(spark, docs, sf_dir), child(results.path, name), overwrite=False)
+        if previous:
+            results.remove(previous)
+        previous = name
     return docs

@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage and as a whole. Junk, copies and leaks are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
@@ -49,8 +52,10 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
 
 
 def test_the_generated_corpus_ends_up_clean_and_whole_in_sequences(spark, data_dir):
-    packed = {}
-    for piece in corpus_pipeline.run(spark, data_dir).orderBy("piece").collect():
+    packed, pieces = {}, corpus_pipeline.run(spark, data_dir)
+    results = Path(urlparse(pieces.inputFiles()[0]).path).parents[1]
+    assert [result.name for result in results.iterdir()] == ["packing"]
+    for piece in pieces.orderBy("piece").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     texts = dict(tuples(table_in(spark, data_dir, "documents"), "doc_id", "text"))
     assert packed == {key: token_ids(PACKING_TOKENIZER, texts[key]) for key in packed}
