@@ -31,7 +31,8 @@ def index_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
         F.coalesce(*(F.col(name).cast("string") for name in categories)).alias("label"),
         "trips",
     )
-    run = F.struct("feature", (-F.col("trips")).alias("rarity"), F.left("label", F.lit(_OPENING_CHARS)).alias("opening"))
+    opening = F.left("label", F.lit(_OPENING_CHARS)).alias("opening")
+    run = F.struct("feature", (-F.col("trips")).alias("rarity"), opening)
     in_runs, feature = labels.where(F.isnotnull("label")).withColumn("run", run), Window.partitionBy("run.feature")
     runs = in_runs.groupBy("run").count().select(
         "run",
