@@ -1,9 +1,10 @@
 """The record of past traffic, and the usual demand and supply that it gives for any day."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +22,49 @@ log = logging.getLogger(__name__)
 
 PATTERN_WEEKS = 8
 
-# A day with less than this share of the usual pickups is an outage, or exists only on wrong clocks.
+# A day with no more than this share of the expected pickups is an outage, or exists only on wrong clocks.
 _LEAST_SHARE = 0.1
+# Weeks below this share of the usual level are a trickle from wrong clocks, not a quiet season.
+_STRAY_SHARE = 0.02
+_NEIGHBOUR_DAYS = 14
 
 
 def record_traffic(spark: SparkSession, trips_path: str, history_path: str) -> DataFrame:
-    """Store the hourly traffic per location of all clean trips. Running price jobs take up the new record."""
+    """Store the hourly traffic per location of all clean trips. Running price jobs take up the new record.
+
+    Every day is stored. The record notes which ``days`` are fit to forecast from.
+    """
     traffic = materialize(hourly_traffic(clean(read_trips(spark, trips_path), replace(ANALYSIS, year=None))), "traffic")
     day = F.to_date("market_hour")
-    pickups = dict(traffic.groupBy(day.cast("string")).agg(F.sum("pickups")).collect())
-    # The size of the day that the average trip is on, which any number of nearly empty days can't lower.
-    usual = sum(count**2 for count in pickups.values()) / max(sum(pickups.values()), 1)
-    days = sorted(name for name, count in pickups.items() if count > _LEAST_SHARE * usual)
+    daily = traffic.where(F.col("pickups") > 0).groupBy(day.alias("day")).agg(F.sum("pickups").alias("pickups"))
+    counted = daily.select(F.unix_date("day"), F.col("day").cast("string"), "pickups").collect()
+    served = _served_days({number: count for number, _, count in counted})
+    days = sorted(name for number, name, _ in counted if number in served)
 
     earlier, month = read_snapshot(spark, history_path), month_text(day)
-    rows = by_part(traffic.where(day.cast("string").isin(days)), month)
+    rows = by_part(traffic, month)
     return replace_parts(rows, month, history_path, earlier, earlier.parts if earlier else (), days=days).rows
 
 
+def _served_days(pickups: Mapping[int, int]) -> set[int]:
+    """The days, by number, that are neither outages nor made by wrong clocks.
+
+    A day is held against its level: the median of the calendar days around it, which no single day can lift. Where
+    those are all but empty, it is held against the usual level of the whole record.
+    """
+    around = range(-_NEIGHBOUR_DAYS, _NEIGHBOUR_DAYS + 1)
+    levels = {day: median_low(pickups.get(day + later, 0) for later in around) for day in pickups}
+    if total := sum(levels.values()):
+        # The level that the average trip is at, which nearly empty days hardly lower.
+        usual = sum(level**2 for level in levels.values()) / total
+    else:
+        usual = median_low(pickups.values() or [0])
+    # A level at which a single trip would do tells nothing either.
+    telling = max(_STRAY_SHARE * usual, 1 / _LEAST_SHARE)
+    expected = {day: level if level >= telling else usual for day, level in levels.items()}
+    return {day for day, count in pickups.items() if count > _LEAST_SHARE * expected[day]}
+
+
 def usual_traffic(
     spark: SparkSession, history_path: str, days: Iterable[date], weeks: int = PATTERN_WEEKS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from cabmeter.queries.live_prices import STREAM_PRICE_TRIPS_SQL, demand_adjusted
 from cabmeter.queries.sql_parts import CLEAN_TRIPS, IN_YEAR, MESSAGE_TRIPS
 from cabmeter.schemas import DROPOFF, PICKUP
 from cabmeter.sources.results import read_result
+from cabmeter.sources.snapshots import read_snapshot
 from cabmeter.streaming.surge import SurgePolicy, adjusted_prices, surge_job
 from cabmeter.streaming.topics import FolderTopic
 from tests.builders import line, message, messages_of, trip, write_rows
@@ -29,6 +30,18 @@ def hour_of(time: datetime) -> datetime:
     return time.replace(minute=0, second=0, microsecond=0)
 
 
+def days_from(first: str, pickups: list[int]) -> dict[str, int]:
+    return {str(date.fromisoformat(first) + timedelta(later)): count for later, count in enumerate(pickups)}
+
+
+def record_days(spark, folder, pickups: dict[str, int]) -> tuple[dict[str, int], list[str]]:
+    """Records so many rides at ten o'clock of each day. Gives the stored pickups, and the days that forecasts use."""
+    trips = [trip(f"{day} 10:00") for day, count in pickups.items() for _ in range(count)]
+    rows = record_traffic(spark, write_rows(folder / "days.parquet", trips), str(folder / "history"))
+    stored = rows.groupBy(F.to_date("market_hour").cast("string")).agg(F.sum("pickups"))
+    return dict(stored.collect()), read_snapshot(spark, str(folder / "history")).notes["days"]
+
+
 @pytest.fixture(scope="module")
 def prices(spark, data_dir):
     return demand_adjusted_prices(spark, data_dir).toArrow()
@@ -72,6 +85,19 @@ def test_live_traffic_moves_the_price_whichever_batch_brought_it(multipliers):
     assert multipliers("together", rush + asked) == pytest.approx(rush_comes_late)
 
 
+def test_a_third_of_the_trips_on_one_day_leaves_the_other_days_their_prices(spark, multipliers, tmp_path):
+    pickups = days_from("2020-11-01", [10] * 121) | {"2021-02-19": 600}
+    assert record_days(spark, tmp_path, pickups) == (pickups, sorted(pickups))
+    week = messages_of([trip(f"2021-03-0{day} 10:00") for day in range(2, 9)], first_id=1)
+    assert sorted(multipliers("week", week).values()) == pytest.approx([3**0.5] * 6 + [SurgePolicy().highest])
+
+
+def test_all_days_are_stored_and_forecasts_skip_outages_and_wrong_clocks_but_no_quiet_season(spark, tmp_path):
+    seasons = days_from("2021-01-01", [200] * 40 + [10] * 30)
+    odd = {"2003-01-01": 1, "2021-01-20": 2} | days_from("2009-01-01", [1] * 50) | days_from("2020-11-02", [1, 2] * 30)
+    assert record_days(spark, tmp_path, seasons | odd) == (seasons | odd, sorted(seasons.keys() - odd.keys()))
+
+
 def test_shuffled_batches_a_crash_and_stray_messages_change_no_price(spark, data_dir, prices, tmp_path):
     history, folder, topic = str(tmp_path / "history"), str(tmp_path / "sink"), FolderTopic(str(tmp_path / "topic"))
     (tmp_path / "topic").mkdir()
