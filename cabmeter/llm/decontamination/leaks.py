@@ -14,7 +14,7 @@ from cabmeter.llm.support.selection import keyed, without
 from cabmeter.llm.support.workers import extended, map_batches, text_slices, whole_text
 from cabmeter.sources.scratch import materialize
 
-# An index takes about 30 bytes per character, and up to 40 MB for its hash table.
+# An index takes about 8 bytes per character, and up to 40 MB for its hash table.
 INDEX_CHARS = 1_000_000
 
 _SLICE_BYTES = 2**20

@@ -2,7 +2,8 @@
 
 A passage of ``m`` characters that occurs with at most ``k`` edits leaves at least ``m + 1 - q * (k + 1)`` of its
 q-grams whole, on at most ``k + 1`` neighbouring diagonals. Shared q-grams are counted in bands of diagonals that
-overlap by half, so one band holds the whole occurrence. Bands that reach the bound are verified by an alignment.
+overlap by half, so one band holds the whole occurrence. In each band, a window of ``m`` characters slides along the
+item, and the passages at which it reaches the bound are verified by an alignment.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cabmeter.llm.support.arrays import fold, spread
+from cabmeter.llm.support.arrays import Folded, fold, spread
+from cabmeter.llm.support.workers import runs_within
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 2**16
@@ -23,15 +25,16 @@ _BANDS_AT_ONCE = 2**13
 class MatchRule:
     """What counts as an occurrence, once case, punctuation and spacing are folded away.
 
-    An item is cut into passages of ``passage_chars`` that start every ``stride`` characters and at its end; a shorter
-    item is one passage. A passage may occur with one edit per ``chars_per_edit`` characters. An item of fewer than
-    ``min_chars`` is no evidence of a leak, as such phrases occur in any text.
+    Any ``passage_chars`` consecutive characters of an item are a passage; a shorter item is one passage. A passage may
+    occur with one edit per ``chars_per_edit`` characters. An item of fewer than ``min_chars`` is no evidence of a leak,
+    as such phrases occur in any text.
 
-    By default, half the stride is within the edit budget, so any 80 characters that are quoted from an item are found.
+    A ``stride`` above one counts only the passages that start every so many characters, and the last. A quote that
+    starts between them then spends edits on that.
     """
 
     passage_chars: int = 80
-    stride: int = 16
+    stride: int = 1
     chars_per_edit: int = 10
     min_chars: int = 32
     q: int = 8
@@ -53,32 +56,28 @@ class MatchRule:
 
 
 class PassageIndex:
-    """The passages of some items, and where each q-gram stands in them.
+    """Some items, and where each q-gram stands in them.
 
     Q-grams are found by their hash. A collision can only raise a count, so it never hides an occurrence.
+
+    The items lie end to end, and a passage is known by the place where it starts. A diagonal is a place in the texts
+    less one in the items. A run is a band's first diagonal, and the first and last of consecutive passages of an item.
     """
 
     def __init__(self, items: list[str], rule: MatchRule):
         self.rule = rule
         folded = fold(items, keep_digits=True)
-        passages = [
-            (item, first + start, min(size, rule.passage_chars))
-            for item, (first, size) in enumerate(zip(folded.starts + 1, np.diff(folded.starts) - 3))
-            if size >= rule.min_chars
-            for start in (*range(0, size - rule.passage_chars, rule.stride), max(0, size - rule.passage_chars))
-        ]
-        self._codes = folded.codes
-        self._item, self._start, self._length = np.array(passages, np.int64).reshape(-1, 3).T
+        sizes = np.diff(folded.starts) - 3
+        self._codes, self._start = folded.codes, folded.starts[:-1] + 1
+        self._length = np.minimum(sizes, rule.passage_chars)
+        self._last_start = self._start + sizes - self._length
         self._bound = rule.shared_qgrams(self._length)
+        self._least_bound = self._bound[sizes >= rule.min_chars].min(initial=rule.passage_chars)
 
-        qgrams = self._length - rule.q + 1
-        passage = np.repeat(np.arange(len(qgrams), dtype=np.int32), qgrams)
-        places = spread(self._start, qgrams)
+        places = spread(self._start, np.where(sizes >= rule.min_chars, sizes - rule.q + 1, 0))
         self._slot_bits = min(len(self._codes).bit_length() + 4, 23)
         slots = self._slots(self._codes)[places]
-        order = np.argsort(slots, kind="stable")
-        self._passage = passage[order]
-        self._place = (places - self._start[passage])[order].astype(np.int32)
+        self._place = places[np.argsort(slots, kind="stable")].astype(np.int32)
         self._first = np.zeros(2**self._slot_bits + 1, np.int32)
         np.cumsum(np.bincount(slots, minlength=2**self._slot_bits), out=self._first[1:])
         self._used = self._first[1:] > self._first[:-1]
@@ -90,24 +89,30 @@ class PassageIndex:
         """
         # No alignment can afford to cross a gap this wide, so none joins two texts.
         folded = fold(texts, keep_digits=True, gap=self.rule.half_band)
-        found = [np.zeros((3, 0), np.int64)]
-        for passages, diagonals in self._bands(folded.codes):
-            for first in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                found.append(self._align(folded.codes, passages[some], diagonals[some]))
-        passage, edits, end = np.concatenate(found, axis=1)
-        start = end - self._length[passage]
+        found = [self._located(folded, *np.zeros((3, 0), np.int64))]
+        for runs in self._runs(folded.codes):
+            for diagonals, passages in self._candidates(folded.codes, runs):
+                items = self._item_at(passages)
+                edits, ends = self._align(folded.codes, diagonals, passages, self._length[items])
+                close = edits <= self._length[items] // self.rule.chars_per_edit
+                found.append(self._located(folded, items[close], edits[close], ends[close]))
+        return _per_pair(pa.concat_tables(found))
+
+    def _located(self, folded: Folded, item: np.ndarray, edits: np.ndarray, end: np.ndarray) -> pa.Table:
+        start = end - self._length[item]
         text = folded.text_at((start + end) // 2)
         first_letter, last_letter = folded.starts[text] + 1, folded.starts[text + 1] - self.rule.half_band - 2
         occurrences = {
             "text": text,
-            "item": self._item[passage],
+            "item": item,
             "start": folded.original_place(np.maximum(start, first_letter), text),
             "end": folded.original_place(np.minimum(end - 1, last_letter), text) + 1,
             "edits": edits,
         }
-        pairs = pa.table(occurrences).group_by(["text", "item"], use_threads=False)
-        return pairs.aggregate([("start", "min"), ("end", "max"), ("edits", "min")]).rename_columns(list(occurrences))
+        return _per_pair(pa.table(occurrences))
+
+    def _item_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._start, places, side="right") - 1
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - self.rule.q + 1, 0), np.uint32)
@@ -116,56 +121,92 @@ class PassageIndex:
             hashes *= _MULTIPLIER
         return hashes >> np.uint32(32 - self._slot_bits)
 
-    def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The bands that reach their passage's bound, as passages and first diagonals.
+    def _runs(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The runs of passages that reach their bound.
 
         The text is taken in overlapping stretches, which are halved where it shares very many q-grams.
         """
         overlap = self.rule.passage_chars + self.rule.half_band
         stretches = [(start, _CHARS_AT_ONCE) for start in range(0, len(codes), _CHARS_AT_ONCE)]
-        waiting = np.zeros((2, 0), np.int64)
+        waiting = np.zeros((3, 0), np.int64)
         while stretches:
             start, size = stretches.pop()
             slots = self._slots(codes[start : start + size + overlap])
             places = np.flatnonzero(self._used.take(slots))
             first = self._first[slots[places]]
             hits = self._first[slots[places] + 1] - first
-            if hits.sum() > _HITS_AT_ONCE and size > overlap:
+            # Each hit counts in two bands.
+            if 2 * hits.sum() > _HITS_AT_ONCE and size > overlap:
                 stretches += [(start, size // 2), (start + size // 2, size - size // 2)]
                 continue
-            postings = spread(first, hits)
-            diagonals = np.repeat(places + start, hits) - self._place[postings]
-            waiting = np.concatenate([waiting, self._count(self._passage[postings], diagonals)], axis=1)
-            if waiting.shape[1] >= _BANDS_AT_ONCE or not stretches:
-                yield waiting[0], waiting[1]
-                waiting = waiting[:, :0]
-
-    def _count(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Count hits per half band, and add up neighbouring halves."""
-        width, lift = self.rule.half_band, self.rule.passage_chars + self.rule.half_band
-        halves, counts = np.unique(passages.astype(np.int64) << 32 | (diagonals + lift) // width, return_counts=True)
-        adjacent = np.diff(halves) == 1
-        with_next, with_previous = counts.copy(), counts.copy()
-        with_next[:-1] += counts[1:] * adjacent
-        with_previous[1:] += counts[:-1] * adjacent
-        bound = self._bound[halves >> 32]
-        bands = np.union1d(halves[with_next >= bound], halves[with_previous >= bound] - 1)
-        return np.stack([bands >> 32, (bands & 0xFFFFFFFF) * width - lift])
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Passage, edit distance and end in the text, for the bands in which the passage occurs within its budget."""
-        width, lengths = 2 * self.rule.half_band, self._length[passages]
-        across = np.arange(width, dtype=np.int32)[:, None]
-        places = diagonals + np.arange(lengths.max() + width)[:, None]
+            in_items = self._place[spread(first, hits)]
+            diagonals = np.repeat(places + start, hits) - in_items
+            waiting = np.concatenate([waiting, self._slide(in_items, diagonals)], axis=1)
+            while waiting.shape[1] >= (_BANDS_AT_ONCE if stretches else 1):
+                yield waiting[:, :_BANDS_AT_ONCE]
+                waiting = waiting[:, _BANDS_AT_ONCE:]
+
+    def _slide(self, places: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Sort hits by band and place. Each then gives the passages that hold it first, and enough of the next ones."""
+        width, lift = self.rule.half_band, len(self._codes) + self.rule.half_band
+        hits = (diagonals + lift) // width << 32 | places
+        hits = np.sort(np.concatenate([hits, hits - 2**32]))
+        ahead = hits[self._least_bound - 1 :]
+        dense = np.flatnonzero(ahead - hits[: len(ahead)] <= self.rule.passage_chars - self.rule.q)
+
+        band, items = hits[dense] >> 32 << 32, self._item_at(hits[dense] & 0xFFFFFFFF)
+        padded = np.concatenate([[-1], hits, [2**63 - 1]])
+        previous, last_needed = padded[dense], padded.take(dense + self._bound[items], mode="clip")
+        first = np.maximum(last_needed + (self.rule.q - self._length[items]), previous + 1)
+        first = np.maximum(first, band + self._start[items])
+        last = np.minimum(hits[dense], band + self._last_start[items])
+        first, last = first[first <= last], last[first <= last]
+
+        opens = first != np.roll(last, 1) + 1
+        first, last = first[opens], last[np.roll(opens, -1)]
+        return np.stack([(first >> 32) * width - lift, first & 0xFFFFFFFF, last & 0xFFFFFFFF])
+
+    def _candidates(self, codes: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bands and passages that are worth aligning, a few thousand at a time.
+
+        Neighbouring passages share a core, and none takes fewer edits than it does. One short alignment therefore
+        rules out all those that only have a common phrase in the text.
+        """
+        diagonals, first, last = runs
+        core = self.rule.passage_chars // 2 + 1
+        neighbours = self.rule.passage_chars - core + 1
+        groups = (last - first) // neighbours + 1
+        first = np.repeat(first, groups) + spread(np.zeros_like(groups), groups) * neighbours
+        diagonals, last = np.repeat(diagonals, groups), np.minimum(np.repeat(last, groups), first + neighbours - 1)
+        lengths = self._length[self._item_at(first)]
+        edits, _ = self._align(codes, diagonals, last, np.minimum(lengths, core))
+        close = edits <= lengths // self.rule.chars_per_edit
+        diagonals, first, sizes = diagonals[close], first[close], (last - first + 1)[close]
+        for some in runs_within(sizes, _BANDS_AT_ONCE):
+            passages = spread(first[some], sizes[some])
+            items = self._item_at(passages)
+            counted = ((passages - self._start[items]) % self.rule.stride == 0) | (passages == self._last_start[items])
+            yield np.repeat(diagonals[some], sizes[some])[counted], passages[counted]
+
+    def _align(self, codes: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The edit distance and the end in the text, for stretches of the items that each stay within a band."""
+        width, rows = 2 * self.rule.half_band, int(lengths.max(initial=0))
+        places = diagonals + starts + np.arange(rows + width)[:, None]
         text = np.where(places < 0, 0, codes.take(places, mode="clip"))
-        wanted = self._codes.take(self._start[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        costs, final = np.zeros((2, width, len(passages)), np.int32)
+        wanted = self._codes.take(starts + np.arange(rows)[:, None], mode="clip")
+        costs, final = np.zeros((2, width, len(starts)), np.min_scalar_type(rows + 1))
         for row, letters in enumerate(wanted):
             skipped = costs[1:] + 1
             costs += text[row : row + width] != letters
             np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - across, axis=0) + across
-            np.copyto(final, costs, where=lengths == row + 1)
-        edits = final.min(axis=0)
-        ends = diagonals + final.argmin(axis=0) + lengths
-        return np.stack([passages, edits, ends])[:, edits <= lengths // self.rule.chars_per_edit]
+            for before, after in zip(costs, costs[1:]):
+                np.minimum(after, before + 1, out=after)
+            if (ended := lengths == row + 1).any():
+                np.copyto(final, costs, where=ended)
+        return np.stack([final.min(axis=0), diagonals + starts + final.argmin(axis=0) + lengths])
+
+
+def _per_pair(occurrences: pa.Table) -> pa.Table:
+    pairs = occurrences.group_by(["text", "item"], use_threads=False)
+    merged = pairs.aggregate([("start", "min"), ("end", "max"), ("edits", "min")])
+    return merged.rename_columns(occurrences.column_names)
