@@ -1,6 +1,5 @@
 """An n-gram language model with Katz backoff (Katz, 1987), over all n-grams of a corpus.
 
-``smoothing`` has the formulas, ``model`` learns and stores the tables, and ``scoring`` applies them. The tables are
-split by hash into parts that a task can hold. ``words`` turns texts into numbers, and ``routing`` sends distinct
-n-grams in ``packets`` between blocks of text and parts of the tables.
+``smoothing`` has the formulas, ``model`` learns and stores the tables, and ``scoring`` applies them. ``words`` turns
+texts into numbers, and ``ngrams`` makes rows of their n-grams, which Spark groups and joins.
 """

@@ -4,8 +4,8 @@ A seen n-gram has the probability ``discounted count / count of its context``. A
 times its context's backoff weight. The weight is what the discounts set free in that context, over what the shorter
 context gives to the same unseen words, so the probabilities in every context add up to exactly one.
 
-A model is a folder: ``counts`` and ``weights`` are tables with a row per part, ``words`` lists the words with short
-codes, and ``model.json``, which is written last, has the rest. Every n-gram is kept, however rare.
+A model is a folder: ``ngrams`` and ``weights`` hold a table per order with a row per n-gram, ``words`` lists the words
+with short codes, and ``model.json``, which is written last, has the rest. Every n-gram is kept, however rare.
 """
 
 from collections.abc import Iterator
@@ -14,14 +14,12 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.packets import LETTER, letters, pack, unpack, unpack_all
-from cabmeter.llm.katz.routing import Routing, answer, find, route_text
+from cabmeter.llm.katz.ngrams import BLOCK_BYTES, count_blocks, count_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
 from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words, text_bytes
-from cabmeter.llm.support.buckets import BucketedTable, bucket_count
 from cabmeter.llm.support.sessions import with_early_cleanup
 from cabmeter.llm.support.workers import map_batches, text_slices
 from cabmeter.sources.files import child, exists, read_json, write_json
@@ -30,40 +28,35 @@ from cabmeter.sources.tables import write_table
 
 ORDER = 3
 
-# The text that a worker handles at once. Each order has a part per block, so a part is no larger than a block.
-BLOCK_BYTES = 6 * 2**20
-
-_COUNTS = "address long, entries binary, tokens long, types long, spectrum array<long>"
-_WEIGHTS = "address long, weights binary"
-
 
 @dataclass(frozen=True)
 class Tables:
-    """Where a model's tables lie. Part ``p`` of the n-grams of order ``n`` has the address ``(n - 1) * parts + p``."""
+    """Where a model's tables lie. Shuffled into ``parts``, they give a task about a block's worth of n-grams."""
 
     path: str
     order: int
     parts: int
-    buckets: int
 
-    @property
-    def counts(self) -> BucketedTable:
-        """Each part's n-grams and their counts as ``entries``, beside some sums of them."""
-        return BucketedTable(child(self.path, "counts"), _COUNTS, self.buckets)
+    def folder(self, name: str, order: int) -> str:
+        """The place of the ``ngrams`` or ``weights`` of an order."""
+        return child(self.path, f"{name}/{order}")
+
+    def ngrams(self, spark: SparkSession, order: int) -> DataFrame:
+        """The words of the n-grams of an order, and their ``count``.
+
+        Below the highest order, ``probability`` is that of the last word after the others. Above single words,
+        ``gain`` is the log10 of that probability over what backing off would give.
+        """
+        return spark.read.parquet(self.folder("ngrams", order))
 
-    @property
-    def weights(self) -> BucketedTable:
-        """Below the highest order, the log10 backoff ``weights`` of each part's n-grams."""
-        return BucketedTable(child(self.path, "weights"), _WEIGHTS, self.buckets)
+    def weights(self, spark: SparkSession, order: int) -> DataFrame:
+        """Below the highest order, each context's words, the ``total`` of its followers, and log10 ``weight``."""
+        return spark.read.parquet(self.folder("weights", order))
 
     def codebook(self, spark: SparkSession) -> Broadcast:
         """The short codes of the frequent words, of which there are at most ``SHORT_CODES``."""
         return spark.sparkContext.broadcast(Codebook.read(spark.read.parquet(child(self.path, "words"))))
 
-    def of_orders(self, lowest: int, highest: int) -> Column:
-        """Whether an address belongs to one of these orders."""
-        return F.col("address").between((lowest - 1) * self.parts, highest * self.parts - 1)
-
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -80,11 +73,6 @@ class KatzModel:
         return cls(Tables(**notes["tables"] | {"path": path}), Smoothing(**notes["smoothing"]))
 
 
-def count_blocks(texts: DataFrame, block_bytes: int) -> int:
-    """About how many blocks the texts fill; at least one."""
-    return (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
-
-
 def fit_katz(
     docs: DataFrame, path: str, order: int = ORDER, block_bytes: int = BLOCK_BYTES, short_codes: int = SHORT_CODES
 ) -> KatzModel:
@@ -97,15 +85,23 @@ def fit_katz(
         raise ValueError("The order must be at least 1")
     if exists(docs.sparkSession, path):
         raise FileExistsError(f"{path} is taken")
-    texts = with_early_cleanup(docs.select(text_bytes()))
-    spark, parts = texts.sparkSession, count_blocks(texts, block_bytes)
-    tables = Tables(path, order, parts, bucket_count(spark, parts))
+    texts = docs.select(text_bytes())
+    tables = Tables(path, order, count_blocks(texts, block_bytes))
+    texts = with_early_cleanup(texts, tables.parts)
+    spark = texts.sparkSession
 
     _store_frequent_words(texts, tables, block_bytes, min(short_codes, SHORT_CODES))
-    tables.counts.write(_count(texts, tables, block_bytes))
-    model = KatzModel(tables, _smoothing(tables.counts.read(spark), order, parts))
-    with working_folder(spark, "suffixes") as folder:
-        tables.weights.write(_backoff_weights(spark, model, folder))
+    codebook, tallies = tables.codebook(spark), []
+    for length in range(1, order + 1):
+        with working_folder(spark, "counts") as folder:
+            counts = count_ngrams(texts, codebook, length, block_bytes)
+            if length > 1:
+                counts = _with_suffixes(counts, tables, length)
+            counts = write_table(counts, child(folder, "rows"), overwrite=False)
+            tallies.append(_tally(counts, length))
+            smoothing = Smoothing(*tallies[0][:2], [spectrum for _, _, spectrum in tallies])
+            _store_order(counts, tables, smoothing, length)
+    model = KatzModel(tables, smoothing)
     write_json(spark, child(path, "model.json"), asdict(model))
     return model
 
@@ -116,14 +112,9 @@ def _store_frequent_words(texts: DataFrame, tables: Tables, block_bytes: int, li
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
             hashes, which, _ = split_words(block["text"])
-            yield from _totals_of(Routing(hashes[None], tables.parts), np.bincount(which, minlength=len(hashes)))
-
-    def add_up(received: pa.Table) -> pa.Table:
-        entries = unpack_all(received)
-        distinct = Routing(entries.grams, parts=1)
-        return pa.table({"word": distinct.grams[0].view(np.int64), "count": distinct.totals(entries.counts[0])})
+            yield pa.record_batch({"word": hashes.view(np.int64), "count": np.bincount(which, minlength=len(hashes))})
 
-    totals = _gathered(map_batches(texts, count, LETTER), tables).applyInArrow(add_up, "word long, count long")
+    totals = map_batches(texts, count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     with working_folder(texts.sparkSession, "words") as folder:
         words = write_table(totals, child(folder, "counts"), overwrite=False)
         classes = words.groupBy("count").agg(F.count("*").alias("words"))
@@ -132,90 +123,35 @@ def _store_frequent_words(texts: DataFrame, tables: Tables, block_bytes: int, li
         write_table(words.where(F.col("count") >= F.lit(least)), child(tables.path, "words"), overwrite=False)
 
 
-def _count(texts: DataFrame, tables: Tables, block_bytes: int) -> DataFrame:
-    """Count n-grams block by block, and add the blocks' counts up part by part."""
-    codebook = tables.codebook(texts.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, block_bytes):
-            codes = codebook.value.encode(block["text"])
-            for order in range(1, tables.order + 1):
-                yield from _totals_of(route_text(codes, order, tables.parts))
-
-    return _gathered(map_batches(texts, count, LETTER), tables).applyInArrow(_add_up, _COUNTS)
-
-
-def _totals_of(routing: Routing, counts: np.ndarray | None = None) -> list[pa.RecordBatch]:
-    return routing.send(0, [routing.totals(counts)]).to_batches()
-
-
-def _gathered(sent: DataFrame, tables: Tables) -> GroupedData:
-    return sent.repartition(tables.buckets, "address").groupBy("address")
+def _with_suffixes(counts: DataFrame, tables: Tables, order: int) -> DataFrame:
+    """Add the probability of each n-gram's last word in the ``shorter`` context."""
+    suffix = word_columns(order)[1:]
+    shorter = tables.ngrams(counts.sparkSession, order - 1).select(*word_columns(order - 1), "probability")
+    return counts.join(shorter.toDF(*suffix, "shorter").hint("shuffle_hash"), suffix)
 
 
-def _add_up(received: pa.Table) -> pa.Table:
-    entries = unpack_all(received)
-    distinct = Routing(entries.grams, parts=1)
-    counts = distinct.totals(entries.counts[0])
+def _tally(counts: DataFrame, order: int) -> tuple[int, int, list[int]]:
+    """How many n-grams there are, how many distinct ones, and how many of them occur once, twice and so on."""
+    spectrum = F.array(*(F.count_if(F.col("count") == count) for count in range(1, TRUSTED_ABOVE + 2)))
     # The start of a text is counted as a context, but it is no token.
-    predicted = counts[distinct.grams[-1] != START]
-    spectrum = np.bincount(predicted[predicted <= TRUSTED_ABOVE + 1], minlength=TRUSTED_ABOVE + 2)[1:]
-    return pa.table(
-        {
-            "address": received["address"][:1],
-            "entries": [pack(distinct.grams, [counts])],
-            "tokens": [predicted.sum()],
-            "types": [len(predicted)],
-            "spectrum": [spectrum],
-        }
-    )
-
-
-def _smoothing(counts: DataFrame, order: int, parts: int) -> Smoothing:
-    spectrum = F.array(*(F.sum(F.col("spectrum")[place]) for place in range(TRUSTED_ABOVE + 1)))
-    sums = counts.groupBy(F.expr(f"address DIV {parts}")).agg(F.sum("tokens"), F.sum("types"), spectrum).collect()
-    levels = dict.fromkeys(range(order), (0, 0, [0] * (TRUSTED_ABOVE + 1))) | {row[0]: row[1:] for row in sums}
-    return Smoothing(*levels[0][:2], [spectrum for _, _, spectrum in levels.values()])
-
-
-def _backoff_weights(spark: SparkSession, model: KatzModel, folder: str) -> DataFrame:
-    """Every n-gram asks for the count of its suffix, and then reports to its context, which adds the reports up."""
-    tables, parts, smoothing = model.tables, model.tables.parts, model.smoothing
-
-    def orders(lowest: int, highest: int) -> DataFrame:
-        return tables.counts.read(spark).where(tables.of_orders(lowest, highest)).select("address", "entries")
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for address, entries in zip(batch["address"].to_pylist(), batch["entries"]):
-                yield from Routing(unpack(entries.as_py()).grams[1:], parts).send(address).to_batches()
-
-    def report(answers: pa.Table, part: pa.Table) -> pa.Table:
-        address, own = part["address"][0].as_py(), unpack(part["entries"][0].as_py())
-        order, counts = len(own.grams), own.counts[0]
-        suffix_counts = unpack_all(answers).counts[0][Routing(own.grams[1:], parts).slots()]
-        contexts = Routing(own.grams[:-1], parts)
-        freed = contexts.totals(counts - smoothing.discounted(order, counts))
-        taken = contexts.totals(smoothing.discounted(order - 1, suffix_counts))
-        # As contexts themselves, these n-grams will need their suffixes' counts again.
-        note = [letters([address], address, [pack(counts=[suffix_counts])])] if order < tables.order else []
-        return pa.concat_tables([contexts.send(address, reals=[freed, taken]), *note])
-
-    def weigh(received: pa.Table, part: pa.Table) -> pa.Table:
-        own = unpack(part["entries"][0].as_py())
-        is_note = received["sender"].to_numpy() == received["address"].to_numpy()
-        weights = np.zeros(own.grams.shape[1])
-        if not is_note.all():
-            reports = unpack_all(received.filter(~is_note))
-            places = find(reports.grams, own.grams)
-            freed, taken = (np.bincount(places, amounts, len(weights)) for amounts in reports.reals)
-            suffixes = unpack_all(received.filter(is_note)).counts[0] if is_note.any() else smoothing.tokens
-            np.log10(freed / own.counts[0] / (1 - taken / suffixes), out=weights, where=freed > 0)
-        return pa.table({"address": part["address"], "weights": [pack(reals=[weights])]})
-
-    shorter, longer = orders(1, tables.order - 1).groupBy("address"), orders(2, tables.order)
-    questions = map_batches(longer, ask, LETTER).groupBy("address")
-    answered = questions.cogroup(shorter).applyInArrow(answer, LETTER)
-    answers = write_table(answered, child(folder, "answers"), overwrite=False).groupBy("address")
-    reports = answers.cogroup(longer.groupBy("address")).applyInArrow(report, LETTER).groupBy("address")
-    return reports.cogroup(shorter).applyInArrow(weigh, _WEIGHTS)
+    predicted = counts.where(F.col(word_columns(order)[-1]) != START)
+    return tuple(predicted.agg(F.zeroifnull(F.sum("count")), F.count("*"), spectrum).first())
+
+
+def _store_order(counts: DataFrame, tables: Tables, smoothing: Smoothing, order: int) -> None:
+    """Store the n-grams of an order, and the weights of their contexts."""
+    words, count = word_columns(order), F.col("count")
+    if order == 1:
+        probability = F.when(F.col("w1") != START, smoothing.word_probability(count))
+        counts.withColumn("probability", probability).write.parquet(tables.folder("ngrams", order))
+        return
+    context, kept = words[:-1], smoothing.discounted(order, count)
+    weight = F.log10(stable_sum(count - kept) / F.sum(count) / (1 - stable_sum(F.col("shorter"))))
+    contexts = counts.groupBy(context).agg(F.sum(count).alias("total"), weight.alias("weight"))
+    contexts = write_table(contexts, tables.folder("weights", order - 1), overwrite=False)
+
+    probability = kept / F.col("total")
+    gain = F.log10(probability / F.col("shorter")) - F.col("weight")
+    values = [count, gain.alias("gain"), *([probability.alias("probability")] if order < tables.order else [])]
+    ngrams = counts.join(contexts.hint("shuffle_hash"), context)
+    ngrams.select(*words, *values).write.parquet(tables.folder("ngrams", order))

@@ -1,33 +1,22 @@
 """Scoring texts with a stored Katz model.
 
-Texts are stored as blocks of word codes, and Katz's recursion takes one step per order, from the highest down. In
-each, a block asks the model's parts about its distinct n-grams. A token whose n-gram was seen is settled by the count
-of its context, in the next step. Any other takes its context's backoff weight there, and tries the shorter n-gram.
-Only questions and answers are shuffled, never the blocks or the model.
+In logarithms, Katz's recursion unrolls into a sum: a token gets its probability as a single word, the backoff weight of
+each seen context before it, and the gain of each seen n-gram that it ends. A text's score therefore takes one join per
+order, and no order has to know what another found.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.model import BLOCK_BYTES, KatzModel, Tables, count_blocks
-from cabmeter.llm.katz.packets import LETTER, letters, pack, unpack, unpack_all
-from cabmeter.llm.katz.routing import answer, route_text
+from cabmeter.llm.katz.model import KatzModel
+from cabmeter.llm.katz.ngrams import BLOCK_BYTES, count_blocks, locate_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.words import START, text_bytes
-from cabmeter.llm.support.buckets import BucketedTable, bucket_count
 from cabmeter.llm.support.sessions import with_early_cleanup
-from cabmeter.llm.support.workers import extended, map_batches, text_slices
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
-from cabmeter.sources.tables import local_table, write_table
-
-# Where a token stands after a step.
-_SETTLED, _SEEN, _UNSEEN = range(3)
+from cabmeter.sources.tables import write_table
 
 
 def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -36,112 +25,42 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     Tokens are the words and one end, so a null or empty text has one. Known tokens occur in the training texts.
     ``score`` is the log10 probability of the text, and ``base_score`` that under add-one smoothing of single words.
     """
-    texts = with_early_cleanup(docs.select("doc_id", text_bytes()))
-    spark, tables, n_blocks = texts.sparkSession, model.tables, count_blocks(texts, block_bytes)
-    layout = f"address long, doc_ids array<{texts.schema['doc_id'].dataType.simpleString()}>, codes binary"
-    schema = extended(texts.select("doc_id"), "n_tokens long, n_known long, base_score double, score double")
-    result = child(scratch_folder(spark, "scores"), "rows")
-
-    with working_folder(spark, "blocks") as folder:
-        stored = BucketedTable(child(folder, "blocks"), layout, bucket_count(spark, n_blocks))
-        stored.write(map_batches(texts, partial(_encode_blocks, tables.codebook(spark), block_bytes), layout))
-        blocks, lanes = stored.read(spark).groupBy("address"), max(1, round(n_blocks / tables.parts))
-
-        def answers_about(order: int) -> DataFrame:
-            earlier = answers_about(order + 1) if order < tables.order else local_table(spark, [], LETTER)
-            asking = earlier.groupBy("address").cogroup(blocks)
-            questions = asking.applyInArrow(lambda got, row: _Block(row, got, model, order + 1).ask(order), LETTER)
-            return write_table(_look_up(questions, tables, order, lanes), child(folder, str(order)), overwrite=False)
-
-        last = answers_about(1).groupBy("address").cogroup(blocks)
-        last.applyInArrow(lambda got, row: _Block(row, got, model, 1).report(), schema).write.parquet(result)
-    return docs.sparkSession.read.schema(schema).parquet(result)
-
-
-def _encode_blocks(codebook: Broadcast, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks have negative addresses, so that none shares its address with a part."""
-    for number, block in enumerate(text_slices(batches, max_bytes)):
-        yield pa.record_batch(
-            {
-                "address": [~(TaskContext.get().partitionId() << 32 | number)],
-                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                "codes": [pack(counts=[codebook.value.encode(block["text"])])],
-            }
-        )
-
-
-def _look_up(questions: DataFrame, tables: Tables, order: int, lanes: int) -> DataFrame:
-    """The answers of the parts of one order.
-
-    If there is much more text than the model was learned from, each part is copied to several lanes that share the
-    blocks between them, so that no task gets more than about a block's worth of questions.
-    """
-    spark, keys = questions.sparkSession, ["address"]
-    table = tables.counts.read(spark).where(tables.of_orders(order, order)).select("address", "entries")
+    texts, tables = docs.select("doc_id", text_bytes()), model.tables
+    texts = with_early_cleanup(texts, max(tables.parts, count_blocks(texts, block_bytes)))
+    spark = texts.sparkSession
+    result, codebook = child(scratch_folder(spark, "scores"), "rows"), tables.codebook(spark)
+
+    with working_folder(spark, "terms") as folder:
+        # Ids may be null or repeated, so rows get numbers of their own. Stored, these outlast any retry.
+        numbered = texts.withColumn("row", F.monotonically_increasing_id())
+        texts, shares = write_table(numbered, child(folder, "texts"), overwrite=False), []
+        for order in range(1, tables.order + 1):
+            share = _share_of(locate_ngrams(texts, codebook, order, block_bytes), model, order)
+            shares.append(write_table(share, child(folder, str(order)), overwrite=False))
+        united = reduce(DataFrame.union, (share.select("row", "share") for share in shares))
+        sums = united.groupBy("row").agg(stable_sum(F.col("share")).alias("score"))
+        scores = texts.join(shares[0], "row").join(sums, "row")
+        scores = scores.select("doc_id", "n_tokens", "n_known", "base_score", "score")
+        scores.write.parquet(result)
+    return docs.sparkSession.read.schema(scores.schema).parquet(result)
+
+
+def _share_of(located: DataFrame, model: KatzModel, order: int) -> DataFrame:
+    """Per ``row``, what the n-grams of an order add to its score. Single words also give the other results."""
+    spark, tables, words = located.sparkSession, model.tables, word_columns(order)
+    known = tables.ngrams(spark, order).hint("shuffle_hash")
+    found, term, others = located.join(known, words, "left" if order == 1 else "inner"), F.col("gain"), []
+    if order == 1:
+        count, is_token = F.zeroifnull("count"), F.col("w1") != START
+        term = F.when(is_token, F.log10(model.smoothing.word_probability(count))).otherwise(0.0)
+        found = found.withColumn("base", F.when(is_token, F.log10(model.smoothing.add_one_probability(count))))
+        others = [
+            F.count_if(is_token).alias("n_tokens"),
+            F.count_if(is_token & (count > 0)).alias("n_known"),
+            stable_sum(F.col("base")).alias("base_score"),
+        ]
     if order < tables.order:
-        table = table.join(tables.weights.read(spark).hint("merge"), "address")
-    if lanes > 1:
-        questions = questions.selectExpr("*", f"int(pmod(xxhash64(sender), {lanes})) AS lane")
-        table, keys = table.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"), ["address", "lane"]
-    return questions.groupBy(keys).cogroup(table.groupBy(keys)).applyInArrow(answer, LETTER)
-
-
-class _Block:
-    """A block once it has taken in the answers about an order. Its progress travels in a letter to itself."""
-
-    def __init__(self, row: pa.Table, received: pa.Table, model: KatzModel, order: int):
-        self._row, self._parts, self._smoothing = row, model.tables.parts, model.smoothing
-        self._codes = unpack(row["codes"][0].as_py()).counts[0].view(np.uint64)
-        self._starts = np.flatnonzero(self._codes == START)
-        self._counts = np.zeros(len(self._codes), np.int64)
-        self._is_backing_off = received.num_rows > 0
-        if not self._is_backing_off:
-            self._states = np.where(self._codes == START, _SETTLED, _UNSEEN).astype(np.int8)
-            self._scores = np.zeros(len(self._starts))
-            return
-        is_own = received["sender"].to_numpy() < 0
-        progress = zstandard.decompress(received.filter(is_own)["packet"][0].as_py())
-        self._scores = np.frombuffer(progress, np.float64, len(self._starts)).copy()
-        self._states = np.frombuffer(progress, np.int8, offset=self._scores.nbytes).copy()
-        if not is_own.all():
-            self._take_in(received.filter(~is_own), order)
-
-    def _take_in(self, answers: pa.Table, order: int) -> None:
-        slots, entries = route_text(self._codes, order, self._parts).slots(), unpack_all(answers)
-        self._counts = np.append(entries.counts, 0).take(slots)
-        seen, unseen = (np.flatnonzero(self._states == state) for state in (_SEEN, _UNSEEN))
-        terms = np.zeros(len(self._codes))
-        terms[seen] = -np.log10(self._counts[seen - 1])
-        self._states[seen] = _SETTLED
-        if len(entries.reals):
-            terms[unseen] = np.append(entries.reals, 0).take(slots[unseen - 1])
-        if order == 1:
-            terms[unseen] += np.log10(self._smoothing.word_probability(self._counts[unseen]))
-        else:
-            found = unseen[self._counts[unseen] > 0]
-            terms[found] += np.log10(self._smoothing.discounted(order, self._counts[found]))
-            self._states[found] = _SEEN
-        self._scores += self._per_text(terms)
-
-    def _per_text(self, values: np.ndarray) -> np.ndarray:
-        values[self._starts] = 0
-        return np.add.reduceat(values, self._starts)
-
-    def ask(self, order: int) -> pa.Table:
-        """Ask for the counts of all n-grams of an order, and for the weights of those before an unsettled token."""
-        address, routing = self._row["address"][0].as_py(), route_text(self._codes, order, self._parts)
-        wanted = [routing.totals(np.roll(self._states == _UNSEEN, -1)) > 0] if self._is_backing_off else []
-        progress = zstandard.compress(self._scores.tobytes() + self._states.tobytes(), 1)
-        return pa.concat_tables([routing.send(address, wanted), letters([address], address, [progress])])
-
-    def report(self) -> pa.Table:
-        """The scores, after the step for single words."""
-        return pa.table(
-            {
-                "doc_id": self._row["doc_ids"][0].values,
-                "n_tokens": np.diff(self._starts, append=len(self._codes)) - 1,
-                "n_known": self._per_text(np.sign(self._counts)),
-                "base_score": self._per_text(np.log10(self._smoothing.add_one_probability(self._counts))),
-                "score": self._scores,
-            }
-        )
+        found = found.join(tables.weights(spark, order).hint("shuffle_hash"), words, "left")
+        term += F.zeroifnull("weight")
+    terms = found.withColumn("term", term).withColumn("row", F.explode("rows"))
+    return terms.groupBy("row").agg(stable_sum(F.col("term")).alias("share"), *others)

@@ -11,9 +11,19 @@ from cabmeter.session import own_session
 _SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 
-def with_early_cleanup(rows: DataFrame) -> DataFrame:
-    """The same rows, for jobs that each store their result: a job's shuffle files go as soon as it ends."""
-    return _in_own_session(rows, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def with_early_cleanup(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same rows, for jobs that each store their result: a job's shuffle files go as soon as it ends.
+
+    Shuffles have at least so many ``partitions``, and results are compressed well, in row groups that take little heap.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(usual, partitions)),
+        "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.block.size": str(32 * 2**20),
+    }
+    return _in_own_session(rows, settings)
 
 
 def with_small_batches(docs: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cabmeter.llm.katz.model import KatzModel, fit_katz
-from cabmeter.llm.katz.packets import pack, pack_each, unpack, unpack_each
-from cabmeter.llm.katz.routing import Routing
+from cabmeter.llm.katz.ngrams import BLOCK_BYTES, locate_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.scoring import score_documents
 from cabmeter.llm.katz.smoothing import discount_ratios
-from cabmeter.llm.katz.varints import from_varints, to_varints
+from cabmeter.llm.katz.words import Codebook, text_bytes
 from cabmeter.llm.queries import language_model_scores, table_in
 from tests.llm.corpora import ODD_ROWS, documents, plain_rows, prose, tuples
 
@@ -87,52 +87,35 @@ def test_odd_spectra_still_give_proper_discounts(spectrum):
     assert all(0 < ratio < 1 for ratio in discount_ratios(spectrum)[1:])
 
 
-def test_packets_give_back_their_numbers():
-    grams = np.array([[5, 0, 2**24 - 1, 2**64 - 1, 2**24 - 2], [2**63, 1, 1, 2**24, 0]], np.uint64)
-    entries = unpack(pack(grams, [np.array([1, 2**40, 0, 3, 4])], [np.linspace(-1, 1, 5)]))
-    assert (entries.grams.tolist(), entries.counts.tolist()) == (grams.tolist(), [[1, 2**40, 0, 3, 4]])
-    assert entries.reals.tolist() == [[-1, -0.5, 0, 0.5, 1]]
+def test_counts_and_weights_are_stored_as_plain_columns(spark, tmp_path):
+    texts = [prose(12, seed % 20) for seed in range(25)]
+    model, plain = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model")), PlainKatz(texts, 3)
+    codes = model.tables.codebook(spark).value.encode(pa.array(texts)).tolist()
+    tokens = dict(zip(codes, (token for text in texts for token in (START, *tokens_of(text))), strict=True))
 
+    def stored(table: str, column: str, orders: list[int]) -> dict:
+        return {
+            tuple(tokens[row[word]] for word in word_columns(order)): row[column]
+            for order in orders
+            for row in spark.read.parquet(f"{tmp_path}/model/{table}/{order}").collect()
+        }
 
-def test_small_and_large_packets_mix():
-    draw, offsets = np.random.default_rng(1), np.array([0, 1, 600, 603, 604, 1000])
-    sent = draw.integers(0, 2**64, (2, 1000), np.uint64), draw.integers(0, 9, (1, 1000)), draw.normal(size=(2, 1000))
-    received, found_offsets = unpack_each(pa.chunked_array([pack_each(offsets, *sent)]))
-    assert all(np.array_equal(*both) for both in zip((*sent, offsets), (*received, found_offsets)))
+    counts = {(*context, token): count for context, seen in plain.followers.items() for token, count in seen.items()}
+    assert stored("ngrams", "count", [1, 2, 3]) == counts | {(START,): len(texts)}
+    weights = {context: math.log10(plain.weight(context)) for context in plain.followers if context}
+    assert stored("weights", "weight", [1, 2]) == pytest.approx(weights, rel=1e-9)
 
 
-def test_varints_take_a_byte_per_seven_bits():
-    values = [0, *(2**bits - less for bits in range(1, 64) for less in (1, 0)), 2**64 - 1]
-    content, offsets = to_varints(np.array(values, np.uint64))
-    assert np.diff(offsets).tolist() == [math.ceil(max(value.bit_length(), 1) / 7) for value in values]
-    assert [array.tolist() for array in from_varints(content)] == [values, offsets.tolist()]
-    assert to_varints(np.array([624_485], np.uint64))[0].tobytes() == b"\xe5\x8e\x26"
+def test_a_block_gives_a_hot_ngram_once_with_all_its_occurrences(spark):
+    texts = spark.range(500, numPartitions=1).selectExpr("id AS row", "'a a a a' AS text").select("row", text_bytes())
+    codebook = spark.sparkContext.broadcast(Codebook(np.zeros(0, np.uint64), np.zeros(0, np.uint32)))
+    located = locate_ngrams(texts, codebook, 2, BLOCK_BYTES).collect()
+    assert sorted(len(ngram.rows) for ngram in located) == [500, 500, 1500]
 
 
-@pytest.mark.parametrize("order", [3, 4])
-def test_the_small_packets_of_a_large_corpus_take_little_more_room_than_compressed_ones(order):
-    grams = np.random.default_rng(3).zipf(1.1, (order, 200_000)).astype(np.uint64) % 50_000
-    sizes = []
-    for parts in (20, 5000):
-        routing = Routing(grams, parts)
-        packets = routing.send(0)["packet"]
-        assert np.array_equal(unpack_each(packets)[0].grams, routing.grams)
-        sizes.append(sum(map(len, packets.to_pylist())))
-    assert sizes[1] < 1.6 * sizes[0]
-
-
-@pytest.mark.parametrize("parts", [1, 30_000_000])
-def test_equal_ngrams_are_sent_once_at_any_number_of_parts(parts):
-    grams = np.random.default_rng(2).zipf(1.3, (3, 200_000)).astype(np.uint64)
-    routing = Routing(grams, parts)
-    assert dict(zip(zip(*routing.grams), routing.totals())) == Counter(zip(*grams))
-
-
-def test_the_ngrams_of_a_hot_word_are_dealt_evenly():
-    grams = np.stack([np.full(30_000, 7), np.arange(30_000).clip(max=19_999)]).astype(np.uint64)
-    routing = Routing(grams, parts=10)
-    assert (np.array(routing.grams)[:, routing.slots()] == grams).all()
-    assert np.diff(unpack_each(routing.send(0)["packet"])[1]) == pytest.approx([2000] * 10, rel=0.1)
+def test_sums_do_not_depend_on_the_number_of_tasks(spark):
+    (total,) = {spark.range(5000, numPartitions=tasks).agg(stable_sum(F.sin("id"))).first()[0] for tasks in (1, 3, 7)}
+    assert total == pytest.approx(math.fsum(map(math.sin, range(5000))), abs=1e-13)
 
 
 @pytest.mark.parametrize(("order", "short_codes"), [(1, 0), (2, 10**6), (3, 50), (4, 50)])
