@@ -3,6 +3,9 @@
 Fingerprints that differ in at most ``k`` bits are cut into ``k // 2 + 1`` segments, so one segment differs in at
 most one bit. Each segment value is indexed once per bit, with that bit as a wildcard. An equality join on these
 variants finds the values that are one bit apart, and the fingerprints that hold them are then compared in full.
+
+Spark estimates exploded rows by the size of the table that they come from, and would gather many times that on the
+driver to broadcast them. Every join with such rows therefore asks for a merge join.
 """
 
 from functools import partial
@@ -99,11 +102,12 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, cr
     candidates = (
         equal.unionByName(_one_bit_apart(values, segments))
         .where(F.col("size") <= crowd)
-        .join(members.toDF("a", "segment", "smaller"), ["segment", "smaller"])
-        .join(members.toDF("b", "segment", "larger"), ["segment", "larger"])
+        .join(members.toDF("a", "segment", "smaller").hint("merge"), ["segment", "smaller"])
+        .join(members.toDF("b", "segment", "larger").hint("merge"), ["segment", "larger"])
     )
     verified = candidates.where("smaller != larger OR a < b").where(F.expr("bit_count(a ^ b)") <= max_distance)
-    crowded = members.join(values.where(F.col("size") > crowd), ["segment", "value"]).select("fingerprint").distinct()
+    crowds = values.where(F.col("size") > crowd)
+    crowded = members.hint("merge").join(crowds, ["segment", "value"]).select("fingerprint").distinct()
     return verified.select("a", "b").union(_crowd_links(crowded, max_distance))
 
 
@@ -121,7 +125,7 @@ def _one_bit_apart(values: DataFrame, segments: list[list[int]]) -> DataFrame:
     ones = variants.where("value = variant").select(*keys, F.col("size").alias("ones"))
     zeros = variants.where("value != variant").select(*keys, F.col("size").alias("zeros"))
     smaller = F.col("variant").bitwiseXOR(F.when(F.col("zeros") < F.col("ones"), wildcard).otherwise(0))
-    return ones.join(zeros, keys).select(
+    return ones.join(zeros.hint("merge"), keys).select(
         "segment",
         smaller.alias("smaller"),
         smaller.bitwiseXOR(wildcard).alias("larger"),
@@ -137,7 +141,7 @@ def _crowd_links(crowded: DataFrame, max_distance: int) -> DataFrame:
     """
     hubs = crowded.select("fingerprint", _points_within(max_distance // 2)).groupBy("point").min("fingerprint")
     spokes = crowded.select("fingerprint", _points_within((max_distance + 1) // 2))
-    return spokes.join(hubs, "point").drop("point").toDF("a", "b").where("a != b")
+    return spokes.join(hubs.hint("merge"), "point").drop("point").toDF("a", "b").where("a != b")
 
 
 def _points_within(distance: int) -> Column:

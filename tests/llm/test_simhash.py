@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from cabmeter.llm.queries import simhash_groups, table_in
 from cabmeter.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from cabmeter.sources.scratch import materialize
 from cabmeter.sources.tables import local_table
 from tests.llm.brute_force import components
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, plain_rows, tuples
@@ -56,6 +57,12 @@ def test_a_crowd_is_linked_without_listing_its_pairs(spark):
     assert close_fingerprints(cube).count() < close_pairs / 2
 
 
+def test_variants_of_a_small_stored_table_are_not_broadcast(spark, capsys):
+    distinct = materialize(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"), "prints")
+    close_fingerprints(distinct).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     groups = near_duplicate_groups(documents(spark, ODD_ROWS)).collect()
     expected = tuples((key, plain_fingerprint(text)) for key, text, *_ in ODD_ROWS)
