@@ -70,7 +70,8 @@ def near_duplicate_groups(
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     rooted = with_roots(distinct, "fingerprint", close_fingerprints(distinct, max_distance))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(names, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(names.hint("merge"), "root")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -82,3 +82,8 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_groups_are_named_without_broadcasting_all_fingerprints(spark, capsys):
+    near_duplicate_groups(documents(spark, plain_rows(5))).explain()
+    assert re.findall(r"(\w+Join) .* Inner", capsys.readouterr().out) == ["SortMergeJoin"] * 2
