@@ -18,6 +18,12 @@ from cabmeter.queries.sql_parts import (
 )
 from cabmeter.sources.routed import quarantined
 from cabmeter.sources.scratch import scratch_folder
+from cabmeter.sources.sizing import with_small_tasks
+
+
+def _trips_to_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips, for a job that forms a group per ride."""
+    return trips_in(with_small_tasks(spark, table_path(data_dir, "trips")), data_dir)
 
 
 def early_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ UNKNOWN_CODES_SQL = " UNION ALL ".join(
 
 def repeated_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered more than once, within a file or across files, which inflate every count."""
-    return quality.repeated_records(trips_in(spark, data_dir))
+    return quality.repeated_records(_trips_to_match(spark, data_dir))
 
 
 REPEATED_TRIP_RECORDS_SQL = f"""
@@ -89,7 +95,7 @@ FROM trips GROUP BY ALL HAVING copies > 1
 
 def reversed_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative records matched to the charges that they cancel, which cleaning would keep as revenue."""
-    return quality.match_reversals(trips_in(spark, data_dir))
+    return quality.match_reversals(_trips_to_match(spark, data_dir))
 
 
 REVERSED_CHARGES_SQL = """
@@ -102,7 +108,7 @@ FROM trips GROUP BY 1, 2, 3, 4, 5, 6 HAVING reversals > 0
 
 def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's recorded revenue, and what is left of it without repeated records and reversed charges."""
-    return quality.net_revenue(trips_in(spark, data_dir))
+    return quality.net_revenue(_trips_to_match(spark, data_dir))
 
 
 NET_DAILY_REVENUE_SQL = f"""
@@ -142,6 +148,7 @@ GROUP BY ALL
 
 def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the live feed and the monthly files hold the same rides."""
+    spark = with_small_tasks(spark, table_path(data_dir, "trips"), table_path(data_dir, "trip_messages"))
     feed = message_trips(messages_in(spark, data_dir), quality.RECONCILED_FIELDS)
     return quality.reconcile(trips_in(spark, data_dir), feed)
 

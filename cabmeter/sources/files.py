@@ -100,6 +100,13 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path or pattern."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, unless it is there."""
     file_system, location = _locate(spark, path)

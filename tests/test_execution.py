@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed data."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from cabmeter.operators import joins
 from cabmeter.operators.zones import with_zones
 from cabmeter.queries.by_name import QUERIES
 from cabmeter.queries.folder import trips_in, zones_in
+from cabmeter.sources import sizing
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.settings import session_settings
@@ -78,6 +80,25 @@ def test_trips_are_aggregated_before_their_first_shuffle(spark, odd_dir, plan_of
     assert "partial_" in above_the_scan[above_the_scan.rindex("- Exchange ") :]
 
 
+@pytest.mark.parametrize(
+    "name", ["repeated_trip_records", "reversed_charges", "net_daily_revenue", "feed_file_reconciliation"]
+)
+def test_rides_are_grouped_in_as_many_tasks_as_their_size_asks_for(spark, data_dir, plan_of, monkeypatch, name):
+    usual = QUERIES[name](spark, data_dir)
+    monkeypatch.setattr(sizing, "TASK_BYTES", Path(data_dir, "trips.parquet").stat().st_size // 10)
+    spread = QUERIES[name](spark, data_dir)
+    assert min(map(int, re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan_of(spread)))) > 10
+    assert_same_rows(spread, usual)
+
+
+def test_small_tasks_cut_the_scan_and_leave_the_callers_session_alone(spark, data_dir, monkeypatch):
+    path = Path(data_dir, "trips.parquet")
+    monkeypatch.setattr(sizing, "TASK_BYTES", path.stat().st_size // 10)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        assert trips_in(sizing.with_small_tasks(spark, str(path)), data_dir).rdd.getNumPartitions() > 10
+        assert trips_in(spark, data_dir).rdd.getNumPartitions() < 10
+
+
 def test_route_medians_need_one_scan_and_only_hash_aggregates(spark, data_dir, plan_of):
     guide = QUERIES["approx_route_medians"](spark, data_dir)
     guide.collect()
