@@ -1,5 +1,5 @@
 """An n-gram language model with Katz backoff (Katz, 1987), over all n-grams of a corpus.
 
 ``smoothing`` has the formulas, ``model`` learns and stores the tables, and ``scoring`` applies them. ``words`` turns
-texts into numbers, and ``ngrams`` makes rows of their n-grams, which Spark groups and joins.
+texts into numbers, ``ngrams`` finds their n-grams, and ``bundles`` puts many of those in a row for Spark to shuffle.
 """

@@ -10,6 +10,7 @@ with short codes, and ``model.json``, which is written last, has the rest. Every
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,35 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.ngrams import BLOCK_BYTES, count_blocks, count_ngrams, stable_sum, word_columns
+from cabmeter.llm.katz.bundles import (
+    Columns,
+    bundle_schema,
+    bundled,
+    columns_of,
+    count_passes,
+    gathered,
+    in_parts,
+    key_of,
+    map_parts,
+    part_of,
+    summed,
+    taken,
+    totals,
+    unbundled,
+)
+from cabmeter.llm.katz.ngrams import (
+    BLOCK_BYTES,
+    count_blocks,
+    encoded,
+    from_digits,
+    occurrences,
+    schema_of,
+    to_digits,
+    word_columns,
+)
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
-from cabmeter.llm.katz.words import SHORT_CODES, START, Codebook, split_words, text_bytes
-from cabmeter.llm.support.sessions import with_early_cleanup
+from cabmeter.llm.katz.words import END, SHORT_CODES, START, Codebook, split_words, text_bytes
+from cabmeter.llm.support.sessions import for_short_rows
 from cabmeter.llm.support.workers import map_batches, text_slices
 from cabmeter.sources.files import child, exists, read_json, write_json
 from cabmeter.sources.scratch import working_folder
@@ -31,7 +57,7 @@ ORDER = 3
 
 @dataclass(frozen=True)
 class Tables:
-    """Where a model's tables lie. Shuffled into ``parts``, they give a task about a block's worth of n-grams."""
+    """Where a model's tables lie. Cut into ``parts``, they give about a block's worth of n-grams each."""
 
     path: str
     order: int
@@ -44,8 +70,8 @@ class Tables:
     def ngrams(self, spark: SparkSession, order: int) -> DataFrame:
         """The words of the n-grams of an order, and their ``count``.
 
-        Below the highest order, ``probability`` is that of the last word after the others. Above single words,
-        ``gain`` is the log10 of that probability over what backing off would give.
+        Above single words, ``suffix_count`` is that of an n-gram without its first word. Above pairs, ``middle_count``
+        is that without the last word as well.
         """
         return spark.read.parquet(self.folder("ngrams", order))
 
@@ -57,6 +83,12 @@ class Tables:
         """The short codes of the frequent words, of which there are at most ``SHORT_CODES``."""
         return spark.sparkContext.broadcast(Codebook.read(spark.read.parquet(child(self.path, "words"))))
 
+    def frequent_counts(self, spark: SparkSession) -> Broadcast:
+        """The counts of the words with short codes, by code."""
+        words = self.ngrams(spark, 1).where(F.col("w1") >= END).toArrow()
+        counts = np.bincount(words["w1"].to_numpy(), words["count"].to_numpy(), END + 1)
+        return spark.sparkContext.broadcast(counts.astype(np.int64))
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -87,47 +119,101 @@ def fit_katz(
         raise FileExistsError(f"{path} is taken")
     texts = docs.select(text_bytes())
     tables = Tables(path, order, count_blocks(texts, block_bytes))
-    texts = with_early_cleanup(texts, tables.parts)
-    spark = texts.sparkSession
-
-    _store_frequent_words(texts, tables, block_bytes, min(short_codes, SHORT_CODES))
-    codebook, tallies = tables.codebook(spark), []
-    for length in range(1, order + 1):
-        with working_folder(spark, "counts") as folder:
-            counts = count_ngrams(texts, codebook, length, block_bytes)
-            if length > 1:
-                counts = _with_suffixes(counts, tables, length)
-            counts = write_table(counts, child(folder, "rows"), overwrite=False)
-            tallies.append(_tally(counts, length))
-            smoothing = Smoothing(*tallies[0][:2], [spectrum for _, _, spectrum in tallies])
-            _store_order(counts, tables, smoothing, length)
+    texts, parts = in_parts(texts, tables.parts)
+    # These shuffles are under half the size of those for scoring.
+    spark, passes = texts.sparkSession, (count_passes(tables.parts) + 2) // 3
+
+    codebook = _store_words(texts, tables, block_bytes, min(short_codes, SHORT_CODES), parts)
+    frequent = tables.frequent_counts(spark)
+    with working_folder(spark, "codes") as folder:
+        codes = write_table(encoded(texts, codebook, block_bytes), child(folder, "rows"), overwrite=False)
+        codebook.destroy()
+        for length, turn in product(range(2, order + 1), range(passes)):
+            counts = _count_ngrams(codes, frequent, length, parts, turn, passes)
+            counts.write.mode("append").parquet(tables.folder("ngrams", length))
+    frequent.destroy()
+
+    tallies = [_tally(tables.ngrams(spark, length), length) for length in range(1, order + 1)]
+    smoothing = Smoothing(*tallies[0][:2], [spectrum for _, _, spectrum in tallies])
+    spark = for_short_rows(spark)
+    for length, turn in product(range(1, order), range(passes)):
+        followers = tables.ngrams(spark, length + 1).where(F.pmod(F.hash(*word_columns(length)), passes) == turn)
+        weights = _weigh_contexts(followers, smoothing, length + 1, parts)
+        weights.write.mode("append").parquet(tables.folder("weights", length))
     model = KatzModel(tables, smoothing)
     write_json(spark, child(path, "model.json"), asdict(model))
     return model
 
 
-def _store_frequent_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int) -> None:
-    """Store the most frequent words, as many whole classes of equal count as stay within the limit."""
+def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int, parts: int) -> Broadcast:
+    """Store the counts of all words, and give short codes to as many whole classes of equal count as fit the limit."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
             hashes, which, _ = split_words(block["text"])
-            yield pa.record_batch({"word": hashes.view(np.int64), "count": np.bincount(which, minlength=len(hashes))})
+            counts = np.append(np.bincount(which, minlength=len(hashes)), [len(block), len(block)])
+            words = {"word": np.append(hashes.view(np.int64), [START, END]), "count": counts}
+            yield bundled(words, part_of(key_of(words, ["word"]), parts))
+
+    def add_up(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(summed(unbundled(bundles, ["word", "count"]), ["word"]))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = codebook.value.shorten(batch["word"].to_numpy().view(np.uint64))
+            yield pa.record_batch({"w1": codes.view(np.int64), "count": batch["count"]})
 
-    totals = map_batches(texts, count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counted = map_parts(map_batches(texts, count, bundle_schema(["word", "count"])), add_up, "word long, count long")
     with working_folder(texts.sparkSession, "words") as folder:
-        words = write_table(totals, child(folder, "counts"), overwrite=False)
+        counted = write_table(counted, child(folder, "counts"), overwrite=False)
+        words = counted.where(~F.col("word").isin(START, END))
         classes = words.groupBy("count").agg(F.count("*").alias("words"))
         fitting = classes.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
         least = fitting.where(F.col("words") <= limit).agg(F.min("count")).first()[0]
         write_table(words.where(F.col("count") >= F.lit(least)), child(tables.path, "words"), overwrite=False)
+        codebook = tables.codebook(texts.sparkSession)
+        map_batches(counted, encode, schema_of(1, "count long")).write.parquet(tables.folder("ngrams", 1))
+    return codebook
 
 
-def _with_suffixes(counts: DataFrame, tables: Tables, order: int) -> DataFrame:
-    """Add the probability of each n-gram's last word in the ``shorter`` context."""
-    suffix = word_columns(order)[1:]
-    shorter = tables.ngrams(counts.sparkSession, order - 1).select(*word_columns(order - 1), "probability")
-    return counts.join(shorter.toDF(*suffix, "shorter").hint("shuffle_hash"), suffix)
+def _count_ngrams(codes: DataFrame, frequent: Broadcast, order: int, parts: int, turn: int, passes: int) -> DataFrame:
+    """One pass's share of the distinct n-grams of an order, with their counts and those of their suffixes and middles.
+
+    N-grams with the same anchor, which is their middle or the last word of a pair, meet in one part and add up to its
+    count there. The count of a frequent word is known, so its n-grams are spread by one more word and no part is hot.
+    """
+    words = word_columns(order)
+    anchor, suffix = words[1:-1] or words[1:], words[1:]
+    values = ["count", "suffix_count", "middle_count"][:order]
+
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            grams = occurrences(block, order, lambda grams: grams["w2"] % passes == turn)
+            grams = summed(grams | {"count": np.ones(len(grams["w1"]), np.int64)}, words)
+            keys = key_of(grams, anchor)
+            if len(anchor) == 1:
+                keys = np.where(grams["w2"] < 0, keys, key_of(grams, words[-2:]))
+            yield bundled(grams, part_of(keys, parts))
+
+    def add_up(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = _in_rough_order(summed(unbundled(bundles, [*words, "count"]), words), [*suffix, "w1"])
+        anchors = totals(key_of(grams, anchor), grams["count"])
+        if len(anchor) == 1:
+            anchors = np.where(grams["w2"] < 0, anchors, frequent.value.take(grams["w2"], mode="clip"))
+        if order > 2:
+            grams["suffix_count"] = totals(key_of(grams, suffix), grams["count"])
+        yield pa.record_batch(grams | {values[-1]: anchors})
+
+    bundles = map_batches(codes, count, bundle_schema([*words, "count"]))
+    return map_parts(bundles, add_up, schema_of(order, ", ".join(f"{name} long" for name in values)))
+
+
+def _in_rough_order(grams: Columns, words: list[str]) -> Columns:
+    """Sorted by the short codes of up to three words, which makes their files much smaller."""
+    ranks = 0
+    for word in words[:3]:
+        ranks = ranks * SHORT_CODES + (grams[word] & SHORT_CODES - 1)
+    return taken(grams, np.argsort(ranks))
 
 
 def _tally(counts: DataFrame, order: int) -> tuple[int, int, list[int]]:
@@ -138,20 +224,25 @@ def _tally(counts: DataFrame, order: int) -> tuple[int, int, list[int]]:
     return tuple(predicted.agg(F.zeroifnull(F.sum("count")), F.count("*"), spectrum).first())
 
 
-def _store_order(counts: DataFrame, tables: Tables, smoothing: Smoothing, order: int) -> None:
-    """Store the n-grams of an order, and the weights of their contexts."""
-    words, count = word_columns(order), F.col("count")
-    if order == 1:
-        probability = F.when(F.col("w1") != START, smoothing.word_probability(count))
-        counts.withColumn("probability", probability).write.parquet(tables.folder("ngrams", order))
-        return
-    context, kept = words[:-1], smoothing.discounted(order, count)
-    weight = F.log10(stable_sum(count - kept) / F.sum(count) / (1 - stable_sum(F.col("shorter"))))
-    contexts = counts.groupBy(context).agg(F.sum(count).alias("total"), weight.alias("weight"))
-    contexts = write_table(contexts, tables.folder("weights", order - 1), overwrite=False)
-
-    probability = kept / F.col("total")
-    gain = F.log10(probability / F.col("shorter")) - F.col("weight")
-    values = [count, gain.alias("gain"), *([probability.alias("probability")] if order < tables.order else [])]
-    ngrams = counts.join(contexts.hint("shuffle_hash"), context)
-    ngrams.select(*words, *values).write.parquet(tables.folder("ngrams", order))
+def _weigh_contexts(followers: DataFrame, smoothing: Smoothing, order: int, parts: int) -> DataFrame:
+    """The totals and weights of the contexts of some n-grams. A batch gives each context once, so none is hot."""
+    context = word_columns(order - 1)
+    names = [*context, "total", "freed", "freed_fine", "shorter", "shorter_fine"]
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams in map(columns_of, gathered(batches)):
+            freed = grams["count"] - smoothing.discounted(order, grams["count"])
+            middle = grams.get("middle_count", smoothing.tokens)
+            shorter = smoothing.discounted(order - 1, grams["suffix_count"]) / middle
+            values = [*(grams[word] for word in context), grams["count"], *to_digits(freed), *to_digits(shorter)]
+            sums = summed(dict(zip(names, values, strict=True)), context)
+            yield bundled(sums, part_of(key_of(sums, context), parts))
+
+    def weigh(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = summed(unbundled(bundles, names), context)
+        freed, shorter = (from_digits(sums.pop(name), sums.pop(f"{name}_fine")) for name in ("freed", "shorter"))
+        sums["weight"] = np.log10(freed / sums["total"] / (1 - shorter))
+        yield pa.record_batch(_in_rough_order(sums, context[::-1]))
+
+    bundles = map_batches(followers, report, bundle_schema(names))
+    return map_parts(bundles, weigh, schema_of(order - 1, "total long, weight double"))

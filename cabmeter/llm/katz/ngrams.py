@@ -1,9 +1,6 @@
-"""The n-grams of texts as rows, with a column of codes per word.
+"""The n-grams of texts, with a column of codes per word. Short codes are positive there, and hashes negative."""
 
-A block of text gives each distinct n-gram once, however frequent, so no key is hot when the rows are grouped or joined.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +8,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.llm.katz.bundles import Columns, taken
 from cabmeter.llm.katz.words import START
-from cabmeter.llm.support.workers import map_batches, text_slices
+from cabmeter.llm.support.arrays import binaries, bytes_of
+from cabmeter.llm.support.workers import extended, map_batches, text_slices
 
 # The text that a worker handles at once.
 BLOCK_BYTES = 6 * 2**20
 
+CODE_BYTES = 8
+
+_STRETCH_CODES = 512
 _COARSE, _FINE = 2.0**26, 2.0**30
 
 
@@ -30,33 +32,68 @@ def count_blocks(texts: DataFrame, block_bytes: int) -> int:
     return (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
 
 
-def count_ngrams(texts: DataFrame, codebook: Broadcast, order: int, block_bytes: int) -> DataFrame:
-    """Every distinct n-gram of an order, with its ``count``."""
-    words = word_columns(order)
+def encoded(texts: DataFrame, codebook: Broadcast, block_bytes: int) -> DataFrame:
+    """Replace the ``text`` by its ``codes``, unless that has been done."""
+    if "codes" in texts.columns:
+        return texts
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
-            grams, _ = _occurrences(codebook.value.encode(block["text"]), order)
-            counted = grams.group_by(words, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns([*words, "count"]).to_batches()
-
-    return map_batches(texts, count, _schema_of(order, "count long")).groupBy(words).agg(F.sum("count").alias("count"))
-
-
-def locate_ngrams(texts: DataFrame, codebook: Broadcast, order: int, block_bytes: int) -> DataFrame:
-    """Each block's distinct n-grams of an order. ``rows`` has a text's ``row`` once per occurrence."""
+            codes = codebook.value.encode(block["text"])
+            offsets = np.append(np.flatnonzero(codes == START), len(codes))
+            yield block.append_column("codes", binaries(codes, offsets)).drop_columns("text")
+
+    return map_batches(texts, encode, extended(texts.drop("text"), "codes binary"))
+
+
+def in_stretches(texts: DataFrame, order: int) -> DataFrame:
+    """Encoded texts as short rows, which overlap so that every n-gram of an order lies in exactly one."""
+    step = _STRETCH_CODES * CODE_BYTES
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("codes"), F.lit(step))))
+    return starts.withColumn("codes", F.substring("codes", "start", step + (order - 1) * CODE_BYTES)).drop("start")
+
+
+def codes_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of encoded texts laid end to end, and where each text starts, followed by their total."""
+    content, offsets = bytes_of(block["codes"])
+    return np.require(content.view(np.int64), requirements="A"), offsets // CODE_BYTES
+
+
+def occurrences(block: pa.RecordBatch, order: int, wanted: Callable[[Columns], np.ndarray] | None = None) -> Columns:
+    """The ``wanted`` ones of the n-grams that lie within an encoded text, with that text's ``row`` if it has one."""
+    codes, offsets = codes_of(block)
+    size = max(len(codes) - order + 1, 0)
+    grams = {word: codes[place : place + size] for place, word in enumerate(word_columns(order))}
+    chosen = wanted(grams) if wanted else np.ones(size, bool)
+    across = (offsets[1:, None] - np.arange(1, order)).ravel()
+    chosen[across[(across >= 0) & (across < size)]] = False
+    if order == 1:
+        chosen &= codes != START
+    if "row" in block.column_names:
+        grams["row"] = np.repeat(block["row"].to_numpy(), np.diff(offsets))
+    return taken(grams, np.flatnonzero(chosen))
+
+
+def locate_ngrams(
+    texts: DataFrame,
+    codebook: Broadcast,
+    order: int,
+    block_bytes: int,
+    wanted: Callable[[Columns], np.ndarray] | None = None,
+) -> DataFrame:
+    """Each block's distinct ``wanted`` n-grams of an order. ``rows`` has a text's ``row`` once per occurrence."""
     words = word_columns(order)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, block_bytes):
-            grams, owners = _occurrences(codebook.value.encode(block["text"]), order)
-            groups = grams.append_column("row", block["row"].take(owners)).group_by(words, use_threads=False)
+    def locate(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            groups = pa.table(occurrences(block, order, wanted)).group_by(words, use_threads=False)
             yield from groups.aggregate([("row", "list")]).rename_columns([*words, "rows"]).to_batches()
 
-    return map_batches(texts.select("row", "text"), locate, _schema_of(order, "rows array<long>"))
+    codes = encoded(texts, codebook, block_bytes).select("row", "codes")
+    return map_batches(codes, locate, schema_of(order, "rows array<long>"))
 
 
-def _schema_of(order: int, values: str) -> str:
+def schema_of(order: int, values: str) -> str:
     """The words of an n-gram, followed by the columns that ``values`` declares."""
     return ", ".join([*(f"{word} long" for word in word_columns(order)), values])
 
@@ -64,14 +101,16 @@ def _schema_of(order: int, values: str) -> str:
 def stable_sum(values: Column) -> Column:
     """A sum that doesn't depend on the order of the rows, as it adds up two stretches of whole binary digits."""
     coarse = (values * _COARSE).cast("long")
-    fine = F.rint((values * _COARSE - coarse) * _FINE).cast("long")
-    return (F.sum(coarse) + F.sum(fine) / _FINE) / _COARSE
+    return from_digits(F.sum(coarse), F.sum(F.rint((values * _COARSE - coarse) * _FINE).cast("long")))
+
+
+def to_digits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coarse and the fine digits of numbers, which add up alike in any order."""
+    scaled = values * _COARSE
+    coarse = scaled.astype(np.int64)
+    return coarse, np.rint((scaled - coarse) * _FINE).astype(np.int64)
 
 
-def _occurrences(codes: np.ndarray, order: int) -> tuple[pa.Table, np.ndarray]:
-    """The n-grams that lie within a text, and the number of that text."""
-    owners = np.cumsum(codes == START) - 1
-    at_ends = owners[order - 1 :]
-    words = [codes.view(np.int64)[place:][: len(at_ends)] for place in range(order)]
-    firsts = np.flatnonzero(owners[: len(at_ends)] == at_ends)
-    return pa.table([word[firsts] for word in words], word_columns(order)), owners[firsts]
+def from_digits(coarse: Column | np.ndarray, fine: Column | np.ndarray) -> Column | np.ndarray:
+    """The numbers that these digits, or sums of them, stand for."""
+    return (coarse + fine / _FINE) / _COARSE

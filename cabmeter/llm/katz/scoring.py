@@ -1,23 +1,64 @@
 """Scoring texts with a stored Katz model.
 
-In logarithms, Katz's recursion unrolls into a sum: a token gets its probability as a single word, the backoff weight of
-each seen context before it, and the gain of each seen n-gram that it ends. A text's score therefore takes one join per
-order, and no order has to know what another found.
+Katz's recursion takes one step per order, from the highest down. In each, tokens meet the model's n-grams that have
+their context. A token whose n-gram was seen is settled there. Any other takes the context's backoff weight, and only
+these go on to the next step, without their first word.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from operator import xor
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.llm.katz.bundles import (
+    Columns,
+    bundle_schema,
+    bundled,
+    columns_of,
+    count_passes,
+    each_part,
+    gathered,
+    in_parts,
+    key_of,
+    map_parts,
+    part_of,
+    summed,
+    taken,
+    unbundled,
+)
 from cabmeter.llm.katz.model import KatzModel
-from cabmeter.llm.katz.ngrams import BLOCK_BYTES, count_blocks, locate_ngrams, stable_sum, word_columns
-from cabmeter.llm.katz.words import START, text_bytes
-from cabmeter.llm.support.sessions import with_early_cleanup
+from cabmeter.llm.katz.ngrams import (
+    BLOCK_BYTES,
+    CODE_BYTES,
+    codes_of,
+    count_blocks,
+    encoded,
+    from_digits,
+    in_stretches,
+    locate_ngrams,
+    occurrences,
+    stable_sum,
+    to_digits,
+    word_columns,
+)
+from cabmeter.llm.katz.words import text_bytes
+from cabmeter.llm.support.sessions import for_short_rows
+from cabmeter.llm.support.workers import extended, map_batches
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
 from cabmeter.sources.tables import write_table
 
+_TERMS = ["row", "coarse", "fine"]
+_TOKENS_AT_ONCE = 2**19
+
 
 def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -26,41 +67,196 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     ``score`` is the log10 probability of the text, and ``base_score`` that under add-one smoothing of single words.
     """
     texts, tables = docs.select("doc_id", text_bytes()), model.tables
-    texts = with_early_cleanup(texts, max(tables.parts, count_blocks(texts, block_bytes)))
-    spark = texts.sparkSession
+    blocks = max(tables.parts, count_blocks(texts, block_bytes))
+    texts, parts = in_parts(texts, blocks)
+    spark, passes = texts.sparkSession, count_passes(blocks)
     result, codebook = child(scratch_folder(spark, "scores"), "rows"), tables.codebook(spark)
 
     with working_folder(spark, "terms") as folder:
         # Ids may be null or repeated, so rows get numbers of their own. Stored, these outlast any retry.
-        numbered = texts.withColumn("row", F.monotonically_increasing_id())
-        texts, shares = write_table(numbered, child(folder, "texts"), overwrite=False), []
-        for order in range(1, tables.order + 1):
-            share = _share_of(locate_ngrams(texts, codebook, order, block_bytes), model, order)
-            shares.append(write_table(share, child(folder, str(order)), overwrite=False))
-        united = reduce(DataFrame.union, (share.select("row", "share") for share in shares))
-        sums = united.groupBy("row").agg(stable_sum(F.col("share")).alias("score"))
-        scores = texts.join(shares[0], "row").join(sums, "row")
+        numbered = encoded(texts, codebook, block_bytes).withColumn("row", F.monotonically_increasing_id())
+        texts, outcomes = write_table(numbered, child(folder, "texts"), overwrite=False), []
+        codes = for_short_rows(spark).read.schema("row long, codes binary").parquet(child(folder, "texts"))
+        for order in range(tables.order, 0, -1):
+            common = _common_contexts(spark, model, order, parts * passes)
+            for turn in range(passes):
+                step = _Step(model, order, common, parts, turn, passes)
+                outcome = step.apply(codes, outcomes[-1] if outcomes else None)
+                outcome.write.mode("append").parquet(child(folder, str(order)))
+            outcomes.append(spark.read.schema(outcome.schema).parquet(child(folder, str(order))))
+            # Far fewer tokens reach the next step.
+            passes = (passes + 2) // 3
+        terms = reduce(DataFrame.union, (outcome.select(_TERMS) for outcome in outcomes)).where(F.isnotnull("row"))
+        sums = terms.groupBy("row").agg(from_digits(F.sum("coarse"), F.sum("fine")).alias("score"))
+        scores = _word_scores(texts, model, codebook, block_bytes).join(sums.hint("merge"), "row")
         scores = scores.select("doc_id", "n_tokens", "n_known", "base_score", "score")
         scores.write.parquet(result)
     return docs.sparkSession.read.schema(scores.schema).parquet(result)
 
 
-def _share_of(located: DataFrame, model: KatzModel, order: int) -> DataFrame:
-    """Per ``row``, what the n-grams of an order add to its score. Single words also give the other results."""
-    spark, tables, words = located.sparkSession, model.tables, word_columns(order)
-    known = tables.ngrams(spark, order).hint("shuffle_hash")
-    found, term, others = located.join(known, words, "left" if order == 1 else "inner"), F.col("gain"), []
+def _word_scores(texts: DataFrame, model: KatzModel, codebook: Broadcast, block_bytes: int) -> DataFrame:
+    """Per ``row``, all results but the score. Rare words pass as unknown at first; a join adds those that are known."""
+    frequent = model.tables.frequent_counts(texts.sparkSession)
+
+    def score(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            codes, offsets = codes_of(block)
+            counts, starts = frequent.value.take(codes, mode="clip"), offsets[:-1]
+            terms = np.log10(model.smoothing.add_one_probability(counts))
+            terms[starts] = 0
+            known, base = (np.add.reduceat(values, starts) for values in (np.sign(counts), terms))
+            found = {"n_tokens": np.diff(offsets) - 1, "n_known": known, "base_score": base}
+            yield pa.record_batch({"doc_id": block["doc_id"], "row": block["row"], **found})
+
+    schema = extended(texts.select("doc_id", "row"), "n_tokens long, n_known long, base_score double")
+    located = locate_ngrams(texts, codebook, 1, block_bytes, lambda words: words["w1"] < 0)
+    known = located.join(model.tables.ngrams(texts.sparkSession, 1).where("w1 < 0").hint("merge"), "w1")
+    gains = known.select(F.explode("rows").alias("row"), F.log10(F.col("count") + 1).alias("gain"))
+    rare = gains.groupBy("row").agg(F.count("*").alias("rare"), stable_sum(F.col("gain")).alias("gain"))
+    scores = map_batches(texts, score, schema).join(rare.hint("merge"), "row", "left")
+    added = {"n_known": "rare", "base_score": "gain"}
+    return scores.withColumns({name: F.col(name) + F.zeroifnull(more) for name, more in added.items()})
+
+
+def _common_contexts(spark: SparkSession, model: KatzModel, order: int, limit: int) -> Columns:
+    """The contexts that would fill one of ``limit`` parts by themselves, so that there are fewer than that of them."""
+    smoothing = model.smoothing
     if order == 1:
-        count, is_token = F.zeroifnull("count"), F.col("w1") != START
-        term = F.when(is_token, F.log10(model.smoothing.word_probability(count))).otherwise(0.0)
-        found = found.withColumn("base", F.when(is_token, F.log10(model.smoothing.add_one_probability(count))))
-        others = [
-            F.count_if(is_token).alias("n_tokens"),
-            F.count_if(is_token & (count > 0)).alias("n_known"),
-            stable_sum(F.col("base")).alias("base_score"),
+        return {"total": np.array([smoothing.tokens]), "weight": np.array([math.log10(smoothing.unseen_probability)])}
+    common = model.tables.weights(spark, order - 1).where(F.col("total") > smoothing.tokens / limit).toArrow()
+    return {name: common[name].to_numpy() for name in common.column_names}
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One pass of the step for an order. Every task knows the ``common`` contexts, whose n-grams go to all parts."""
+
+    model: KatzModel
+    order: int
+    common: Columns
+    parts: int
+    turn: int
+    passes: int
+
+    @property
+    def words(self) -> list[str]:
+        return word_columns(self.order)
+
+    @property
+    def context(self) -> list[str]:
+        return self.words[:-1]
+
+    @property
+    def unsettled(self) -> list[str]:
+        return ["owner", *self.context]
+
+    def apply(self, texts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Rows of two kinds: the digits that a text's ``row`` gains, and an unsettled token's words and ``owner``."""
+        spark, tables = texts.sparkSession, self.model.tables
+        if self.order < tables.order:
+            # The first tokens of a text have too few before them for the higher orders.
+            texts = texts.withColumn("codes", F.substring("codes", 1, self.order * CODE_BYTES))
+        sides = [
+            map_batches(in_stretches(texts, self.order), self._bundle_texts, bundle_schema([*self.words, "row"])),
+            self._bundle_rows(tables.ngrams(spark, self.order).select(*self.words, "count")),
         ]
-    if order < tables.order:
-        found = found.join(tables.weights(spark, order).hint("shuffle_hash"), words, "left")
-        term += F.zeroifnull("weight")
-    terms = found.withColumn("term", term).withColumn("row", F.explode("rows"))
-    return terms.groupBy("row").agg(stable_sum(F.col("term")).alias("share"), *others)
+        if earlier is not None:
+            left_over = earlier.where(F.isnotnull("owner")).select(*self.words, F.col("owner").alias("row"))
+            sides.append(self._bundle_rows(left_over))
+        if self.context:
+            sides.append(self._bundle_rows(tables.weights(spark, self.order - 1)))
+        united = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sides)
+        met = united.repartition("part").sortWithinPartitions("part", F.isnotnull("row"))
+        names = [*_TERMS, *self.unsettled]
+        outcome = map_batches(met, self._look_up, bundle_schema(names))
+        return map_parts(outcome, self._add_up, ", ".join(f"{name} long" for name in names))
+
+    def _bundle_texts(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def is_due(grams: Columns) -> np.ndarray:
+            mixed = reduce(xor, (grams[word] for word in self.context), np.zeros_like(grams["w1"]))
+            return mixed % self.passes == self.turn
+
+        return (self._bundle(occurrences(block, self.order, is_due)) for block in gathered(blocks))
+
+    def _bundle_rows(self, rows: DataFrame) -> DataFrame:
+        mixed = reduce(lambda mixed, word: mixed.bitwiseXOR(F.col(word)), self.context, F.lit(0).cast("long"))
+        due = rows.where(F.pmod(mixed, self.passes) == self.turn)
+        schema = ", ".join(["part long", *(f"{name} array<{kind}>" for name, kind in rows.dtypes)])
+        return map_batches(due, lambda batches: map(self._bundle, map(columns_of, gathered(batches))), schema)
+
+    def _bundle(self, entries: Columns) -> pa.RecordBatch:
+        keys = key_of(entries, self.context)
+        if self.words[-1] in entries:
+            spread = np.flatnonzero(pd.Index(keys).isin(key_of(self.common, self.context)))
+            keys[spread] = key_of(taken(entries, spread), self.words)
+        return bundled(entries, part_of(keys, self.parts))
+
+    def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score the tokens of all parts. Those of many parts are sent on together, with one sum per text."""
+        scored, size = [], 0
+        for part in each_part(batches):
+            for tokens in self._score_part(part):
+                scored.append(tokens)
+                size += len(tokens["row"])
+                if size >= _TOKENS_AT_ONCE:
+                    yield from self._bundle_outcome(scored)
+                    scored, size = [], 0
+        if scored:
+            yield from self._bundle_outcome(scored)
+
+    def _score_part(self, bundles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The model's bundles come first and are held. The tokens pass by in batches, however many there are."""
+        held, known = [], None
+        for batch in bundles:
+            if of_model := batch["row"].null_count:
+                held.append(batch[:of_model])
+            if of_model == len(batch):
+                continue
+            known = known or self._index(held)
+            ngrams, counts, contexts, totals, weights = known
+            tokens = unbundled([batch[of_model:]], ["row", *self.words])
+            count = counts.take(ngrams.get_indexer(key_of(tokens, self.words)))
+            places = contexts.get_indexer(key_of(tokens, self.context))
+            probability = self.model.smoothing.discounted(self.order, count) / totals.take(places).clip(min=1)
+            terms = np.log10(probability, out=weights.take(places), where=count > 0)
+            yield tokens | {"term": terms, "unsettled": (count == 0) & (self.order > 1)}
+
+    def _index(self, held: list[pa.RecordBatch]) -> tuple[pd.Index, np.ndarray, pd.Index, np.ndarray, np.ndarray]:
+        """A part's n-grams and counts, and contexts, totals and weights. The last values are for those not found."""
+
+        def entries(*names: str) -> Columns:
+            chosen = (batch.select(names).drop_null() for batch in held if names[-1] in batch.column_names)
+            return unbundled(chosen, names)
+
+        ngrams, own = entries(*self.words, "count"), entries(*self.context, "total", "weight")
+        own = taken(own, np.flatnonzero(~pd.Index(key_of(own, self.context)).isin(key_of(self.common, self.context))))
+        contexts = {name: np.concatenate([own[name], self.common[name]]) for name in own}
+        return (
+            pd.Index(key_of(ngrams, self.words)),
+            np.append(ngrams["count"], 0),
+            pd.Index(key_of(contexts, self.context)),
+            np.append(contexts["total"], 0),
+            np.append(contexts["weight"], 0.0),
+        )
+
+    def _bundle_outcome(self, scored: list[Columns]) -> Iterator[pa.RecordBatch]:
+        tokens = {name: np.concatenate([some[name] for some in scored]) for name in scored[0] if name != "w1"}
+        sums = summed(dict(zip(_TERMS, [tokens["row"], *to_digits(tokens["term"])], strict=True)), ["row"])
+        unseen, carried = np.flatnonzero(tokens["unsettled"]), ["row", *self.words[1:]]
+        unsettled = {new: tokens[old].take(unseen) for new, old in zip(self.unsettled, carried, strict=True)}
+        for entries, key in ((sums, ["row"]), (unsettled, self.unsettled)):
+            yield self._widened(bundled(entries, part_of(key_of(entries, key), self.parts)))
+
+    def _add_up(self, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = unbundled([], _TERMS)
+        for batch in bundles:
+            more = unbundled([batch], _TERMS)
+            sums = summed({name: np.concatenate([sums[name], more[name]]) for name in _TERMS}, ["row"])
+            yield self._widened(pa.record_batch(unbundled([batch], self.unsettled)))
+        yield self._widened(pa.record_batch(sums))
+
+    def _widened(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Rows or bundles of one kind, with nulls in the columns of the other."""
+        given, nulls = dict(zip(batch.column_names, batch.columns)), pa.nulls(len(batch), batch.columns[-1].type)
+        part = {"part": given["part"]} if "part" in given else {}
+        return pa.record_batch(part | {name: given.get(name, nulls) for name in (*_TERMS, *self.unsettled)})

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
 # Counts above this are trusted as they are.
 TRUSTED_ABOVE = 5
@@ -38,10 +37,9 @@ class Smoothing:
     types: int
     spectra: Sequence[Sequence[int]]
 
-    def discounted(self, order: int, counts: Column) -> Column:
+    def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What is left of counts of n-grams of an order."""
-        ratios = F.lit(discount_ratios(self.spectra[order - 1]))
-        return counts * F.get(ratios, F.least(counts, F.lit(TRUSTED_ABOVE + 1)).cast("int"))
+        return counts * np.take(discount_ratios(self.spectra[order - 1]), counts, mode="clip")
 
     @property
     def unseen_types(self) -> int:
@@ -49,15 +47,16 @@ class Smoothing:
         once, twice = self.spectra[0][:2]
         return max(1, once * (once - 1) // (2 * (twice + 1)))
 
-    def word_probability(self, counts: Column) -> Column:
-        """The probability of words without a context. The unseen ones share evenly what the discounts set free."""
+    @property
+    def unseen_probability(self) -> float:
+        """The probability of an unseen word without a context. Such words share evenly what the discounts set free."""
         if not self.tokens:
-            return F.lit(1.0)
+            return 1.0
         ratios = discount_ratios(self.spectra[0])[1:]
         rare = [count * words for count, words in enumerate(self.spectra[0][:TRUSTED_ABOVE], start=1)]
         freed = sum(tokens * (1 - ratio) for tokens, ratio in zip(rare, ratios)) + _RESERVE * (self.tokens - sum(rare))
-        return F.when(counts > 0, self.discounted(1, counts)).otherwise(freed / self.unseen_types) / self.tokens
+        return freed / self.unseen_types / self.tokens
 
-    def add_one_probability(self, counts: Column) -> Column:
+    def add_one_probability(self, counts: np.ndarray) -> np.ndarray:
         """A baseline: the probability of words if every word, and one unknown, is counted once more."""
         return (counts + 1) / (self.tokens + self.types + 1)

@@ -83,10 +83,15 @@ class Codebook:
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The codes of all words, with ``START`` before and ``END`` after those of each text."""
-        codes, which, offsets = split_words(texts)
+        hashes, which, offsets = split_words(texts)
+        return np.insert(self.shorten(hashes)[which], np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(texts)))
+
+    def shorten(self, hashes: np.ndarray) -> np.ndarray:
+        """The codes of the words with these hashes."""
+        codes = hashes.copy()
         if len(self.hashes):
             order = np.argsort(codes)
             places = np.searchsorted(self.hashes, codes[order]).clip(max=len(self.hashes) - 1)
             listed = self.hashes[places] == codes[order]
             codes[order[listed]] = self.codes[places[listed]]
-        return np.insert(codes[which], np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(texts)))
+        return codes

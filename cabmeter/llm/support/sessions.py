@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.session import own_session
 
@@ -15,6 +15,7 @@ def with_early_cleanup(rows: DataFrame, partitions: int) -> DataFrame:
     """The same rows, for jobs that each store their result: a job's shuffle files go as soon as it ends.
 
     Shuffles have at least so many ``partitions``, and results are compressed well, in row groups that take little heap.
+    Python gets its rows in batches of a few megabytes.
     """
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settings = {
@@ -22,6 +23,9 @@ def with_early_cleanup(rows: DataFrame, partitions: int) -> DataFrame:
         "spark.sql.shuffle.partitions": str(max(usual, partitions)),
         "spark.sql.parquet.compression.codec": "zstd",
         "parquet.block.size": str(32 * 2**20),
+        "parquet.enable.dictionary": "false",
+        "spark.sql.parquet.columnarReaderBatchSize": "1024",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     }
     return _in_own_session(rows, settings)
 
@@ -32,6 +36,16 @@ def with_small_batches(docs: DataFrame) -> DataFrame:
     return _in_own_session(docs, sizes)
 
 
+def for_short_rows(spark: SparkSession) -> SparkSession:
+    """A session for very many rows of a few kilobytes at most. Batches for Python are limited by their rows alone.
+
+    Under any lower limit in bytes, Spark measures the batch again after every row.
+    """
+    arrow = "spark.sql.execution.arrow"
+    sizes = {f"{arrow}.maxRecordsPerBatch": "2048", f"{arrow}.maxBytesPerBatch": str(2**31 - 1)}
+    return own_session(spark, {**_SHARED_CODE, **sizes})
+
+
 def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     name, spark = f"cabmeter_{uuid.uuid4().hex}", rows.sparkSession
     rows.createGlobalTempView(name)

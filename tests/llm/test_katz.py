@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, bundled, count_passes
 from cabmeter.llm.katz.model import KatzModel, fit_katz
 from cabmeter.llm.katz.ngrams import BLOCK_BYTES, locate_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.scoring import score_documents
@@ -129,6 +130,22 @@ def test_many_parts_and_odd_rows_give_the_textbooks_scores(spark, tmp_path, orde
     assert_scores(score_documents(documents(spark, rows), model, block_bytes=50_000), rows, plain)
 
 
+def test_bundles_hold_many_ngrams_but_stay_short_in_a_hot_part():
+    parts = np.minimum(np.arange(10_000) % 100, 3)
+    bundles = bundled({"w1": np.arange(10_000)}, parts).to_pylist()
+    assert len(bundles) < 100
+    assert max(len(bundle["w1"]) for bundle in bundles) == BUNDLE_ENTRIES
+    assert sorted((word, bundle["part"]) for bundle in bundles for word in bundle["w1"]) == list(enumerate(parts))
+
+
+def test_a_corpus_of_several_passes_with_hot_contexts_gives_the_textbooks_scores(spark, tmp_path):
+    texts = [*(prose(60, seed).replace(" ", " of the ") for seed in range(20)), prose(1500, 20), "a " * 1023]
+    model = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model"), 3, len("".join(texts)) // 40, 50)
+    assert count_passes(model.tables.parts) == 4
+    rows = list(enumerate([*texts, *(prose(words, words) for words in range(509, 514)), None]))
+    assert_scores(score_documents(documents(spark, rows), model), rows, PlainKatz(texts, 3))
+
+
 @pytest.mark.parametrize("texts", [[prose(12, seed) for seed in range(25)], ["a b"] * 9, [""]])
 def test_every_context_is_normalised(texts):
     plain = PlainKatz(texts, 3)
