@@ -1,28 +1,36 @@
 """N-grams in bundles: rows of a ``part`` number and array columns, with an element per n-gram.
 
 A corpus has about as many distinct n-grams as words, and shuffling a row for each takes most of the time. Spark
-therefore shuffles bundles, and workers handle the n-grams of one part at a time as numpy arrays.
+therefore shuffles bundles, and workers handle the n-grams of one part at a time as numpy arrays. The arrays are
+handed to Spark as bytes, which it copies in one go instead of element by element.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cabmeter.llm.support.arrays import offsets_of, spread
+from cabmeter.llm.support.arrays import binaries, bytes_of, offsets_of, spread
 from cabmeter.llm.support.sessions import with_early_cleanup
 from cabmeter.llm.support.workers import map_batches
 
 Columns = dict[str, np.ndarray]
 
 BUNDLE_ENTRIES = 128
+PACKED_TYPE = pa.struct(dict.fromkeys(["low", "high", "wide"], pa.binary()))
+PACKED = str(PACKED_TYPE)
 
 _BATCH_BYTES = 4 * 2**20
-_BLOCKS_PER_PASS, _MOST_PASSES = 12, 8
+_BLOCKS_PER_PASS, _MOST_PASSES = 12, 6
 _PARTS_PER_TASK = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LOTS, _LOT_MIXER = 256, 157
+_WIDE = -(2**31)
 
 
 def count_passes(blocks: int) -> int:
@@ -30,6 +38,32 @@ def count_passes(blocks: int) -> int:
     return min(blocks // _BLOCKS_PER_PASS + 1, _MOST_PASSES)
 
 
+@dataclass(frozen=True)
+class Share:
+    """The words that one pass deals with: a range of the lots into which their codes fall."""
+
+    start: int
+    stop: int
+
+    @classmethod
+    def split(cls, passes: int) -> list["Share"]:
+        """Even shares, of which exactly one holds any word."""
+        return [cls(*lots) for lots in pairwise(_LOTS * turn // passes for turn in range(passes + 1))]
+
+    def holds(self, words: np.ndarray) -> np.ndarray:
+        """Which of some words are in this share."""
+        lots = words.astype(np.uint8) * np.uint8(_LOT_MIXER)
+        return (lots >= self.start) & (lots <= self.stop - 1)
+
+    def of(self, rows: DataFrame, word: str) -> DataFrame:
+        """The rows whose column ``word`` is in this share."""
+        return rows.where((F.col(word).bitwiseAND(_LOTS - 1) * _LOT_MIXER % _LOTS).between(self.start, self.stop - 1))
+
+    def overlaps(self, other: "Share") -> bool:
+        """Whether a word can be in both shares."""
+        return self.start < other.stop and other.start < self.stop
+
+
 def in_parts(texts: DataFrame, blocks: int) -> tuple[DataFrame, int]:
     """The same texts in a session that suits their size, and the number of parts into which a pass is shuffled."""
     texts = with_early_cleanup(texts, blocks // count_passes(blocks))
@@ -59,15 +93,14 @@ def taken(columns: Columns, places: np.ndarray) -> Columns:
 
 def totals(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """For each entry, the sum of the amounts of all that have its key."""
-    groups = pa.array(keys).dictionary_encode().indices.to_numpy()
+    groups, _ = pd.factorize(keys)
     return np.bincount(groups, amounts).astype(np.int64).take(groups)
 
 
 def summed(columns: Columns, names: Sequence[str]) -> Columns:
     """One entry for each distinct value of the named columns, with the sums of the other columns."""
-    distinct = pa.array(key_of(columns, names)).dictionary_encode()
-    groups = distinct.indices.to_numpy().astype(np.int64)
-    result = {name: np.zeros(len(distinct.dictionary), np.int64) for name in columns}
+    groups, distinct = pd.factorize(key_of(columns, names))
+    result = {name: np.zeros(len(distinct), np.int64) for name in columns}
     for name, values in columns.items():
         if name in names:
             result[name][groups] = values
@@ -77,8 +110,30 @@ def summed(columns: Columns, names: Sequence[str]) -> Columns:
 
 
 def bundle_schema(names: Iterable[str]) -> str:
-    """The columns of bundles of whole numbers."""
-    return ", ".join(["part long", *(f"{name} array<long>" for name in names)])
+    """The columns of packed bundles."""
+    return ", ".join(["part long", *(f"{name} {PACKED}" for name in names)])
+
+
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    """Runs of 64-bit numbers as bytes. Most fit a ``low`` and a mostly zero ``high`` 16 bits; the rest are ``wide``."""
+    values = values.view(np.int64)
+    narrow = values.astype(np.int32)
+    wide = np.flatnonzero((narrow != values) | (narrow == _WIDE))
+    narrow[wide] = _WIDE
+    halves = [binaries(half.astype(np.int16), offsets) for half in (narrow, narrow >> 16)]
+    rest = binaries(values.take(wide), np.searchsorted(wide, offsets))
+    return pa.StructArray.from_arrays([*halves, rest], fields=list(PACKED_TYPE))
+
+
+def unpack(runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of packed numbers as whole numbers, and where each run starts, followed by their total."""
+    (low, offsets), (high, _), (wide, _) = (bytes_of(runs.field(field.name)) for field in PACKED_TYPE)
+    narrow = np.left_shift(high.view(np.int16), 16, dtype=np.int32)
+    narrow |= low.view(np.uint16)
+    values = narrow.astype(np.int64)
+    if len(wide):
+        values[np.flatnonzero(narrow == _WIDE)] = wide.view(np.int64)
+    return values, offsets // 2
 
 
 def bundled(columns: Columns, parts: np.ndarray) -> pa.RecordBatch:
@@ -92,23 +147,41 @@ def bundled(columns: Columns, parts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": owners, **lists})
 
 
+def packed(bundles: pa.RecordBatch) -> pa.RecordBatch:
+    """Bundles as Spark gets them."""
+    lists = {name: bundles[name] for name in bundles.column_names if name != "part"}
+    runs = {name: pack(column.values.to_numpy(), column.offsets.to_numpy()) for name, column in lists.items()}
+    return pa.record_batch({"part": bundles["part"], **runs})
+
+
+def dealt(columns: Columns, keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Packed bundles that take each entry to the part of its key."""
+    return packed(bundled(columns, part_of(keys, parts)))
+
+
 def unbundled(bundles: Iterable[pa.RecordBatch], names: Iterable[str]) -> Columns:
-    """The entries of some bundles, one after the other."""
-    bundles, none = list(bundles), np.zeros(0, np.int64)
-    return {name: np.concatenate([none, *(batch[name].flatten().to_numpy() for batch in bundles)]) for name in names}
+    """The entries of some packed bundles, one after the other."""
+    if not (bundles := list(bundles)):
+        return {name: np.zeros(0, np.int64) for name in names}
+    return {name: unpack(pa.concat_arrays([batch[name] for batch in bundles]))[0] for name in names}
 
 
 def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes."""
+
+    def joined() -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        return rows.to_batches(len(rows) // max(size // _BATCH_BYTES, 1) + 1)
+
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.get_total_buffer_size()
         if size >= _BATCH_BYTES:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            yield from joined()
             held, size = [], 0
     if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+        yield from joined()
 
 
 def columns_of(batch: pa.RecordBatch) -> Columns:

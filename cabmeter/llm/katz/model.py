@@ -5,12 +5,13 @@ times its context's backoff weight. The weight is what the discounts set free in
 context gives to the same unseen words, so the probabilities in every context add up to exactly one.
 
 A model is a folder: ``ngrams`` and ``weights`` hold a table per order with a row per n-gram, ``words`` lists the words
-with short codes, and ``model.json``, which is written last, has the rest. Every n-gram is kept, however rare.
+with short codes, and ``model.json``, which is written last, has the rest. Every n-gram is kept, however rare. N-grams
+above pairs lie in a folder per share of their context's last word, so that a pass skips most of them.
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from itertools import product
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm.katz.bundles import (
+    PACKED,
     Columns,
+    Share,
     bundle_schema,
-    bundled,
-    columns_of,
     count_passes,
-    gathered,
+    dealt,
     in_parts,
     key_of,
     map_parts,
-    part_of,
+    pack,
     summed,
     taken,
     totals,
     unbundled,
+    unpack,
 )
 from cabmeter.llm.katz.ngrams import (
     BLOCK_BYTES,
@@ -46,7 +48,6 @@ from cabmeter.llm.katz.ngrams import (
 )
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
 from cabmeter.llm.katz.words import END, SHORT_CODES, START, Codebook, split_words, text_bytes
-from cabmeter.llm.support.sessions import for_short_rows
 from cabmeter.llm.support.workers import map_batches, text_slices
 from cabmeter.sources.files import child, exists, read_json, write_json
 from cabmeter.sources.scratch import working_folder
@@ -54,6 +55,18 @@ from cabmeter.sources.tables import write_table
 
 ORDER = 3
 
+# Every file has words from all over the vocabulary, so statistics would cost time and let no reader skip anything.
+_TABLE_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
+# A word is crowded if its n-grams would fill more than this much of a part.
+_CROWDED = 1 / 4
+
+_RUN_ENTRIES = 512
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -62,18 +75,19 @@ class Tables:
     path: str
     order: int
     parts: int
+    shares: int = 1
 
     def folder(self, name: str, order: int) -> str:
         """The place of the ``ngrams`` or ``weights`` of an order."""
         return child(self.path, f"{name}/{order}")
 
-    def ngrams(self, spark: SparkSession, order: int) -> DataFrame:
-        """The words of the n-grams of an order, and their ``count``.
-
-        Above single words, ``suffix_count`` is that of an n-gram without its first word. Above pairs, ``middle_count``
-        is that without the last word as well.
-        """
-        return spark.read.parquet(self.folder("ngrams", order))
+    def ngrams(self, spark: SparkSession, order: int, share: Share | None = None) -> DataFrame:
+        """The words of the n-grams of an order, or of those whose context ends in a ``share``, and their ``count``."""
+        rows = spark.read.parquet(self.folder("ngrams", order))
+        if share and "share" in rows.columns:
+            needed = [stored.start for stored in Share.split(self.shares) if stored.overlaps(share)]
+            rows = rows.where(F.col("share").isin(needed))
+        return (share.of(rows, f"w{order - 1}") if share and order > 1 else rows).drop("share")
 
     def weights(self, spark: SparkSession, order: int) -> DataFrame:
         """Below the highest order, each context's words, the ``total`` of its followers, and log10 ``weight``."""
@@ -118,33 +132,34 @@ def fit_katz(
     if exists(docs.sparkSession, path):
         raise FileExistsError(f"{path} is taken")
     texts = docs.select(text_bytes())
-    tables = Tables(path, order, count_blocks(texts, block_bytes))
-    texts, parts = in_parts(texts, tables.parts)
-    # These shuffles are under half the size of those for scoring.
-    spark, passes = texts.sparkSession, (count_passes(tables.parts) + 2) // 3
+    blocks = count_blocks(texts, block_bytes)
+    # These shuffles are half the size of those for scoring.
+    tables = Tables(path, order, blocks, (count_passes(blocks) + 1) // 2)
+    texts, parts = in_parts(texts, blocks)
+    spark = texts.sparkSession
 
     codebook = _store_words(texts, tables, block_bytes, min(short_codes, SHORT_CODES), parts)
     frequent = tables.frequent_counts(spark)
+    crowded = END + 1 + int(np.sum(frequent.value[END + 1 :] > frequent.value.sum() * _CROWDED / parts / tables.shares))
+    anchors = _Anchors(frequent, crowded, parts)
+    smoothing = _tally_words(tables.ngrams(spark, 1))
     with working_folder(spark, "codes") as folder:
-        codes = write_table(encoded(texts, codebook, block_bytes), child(folder, "rows"), overwrite=False)
+        codes = _stored(encoded(texts, codebook, block_bytes), child(folder, "rows"))
         codebook.destroy()
-        for length, turn in product(range(2, order + 1), range(passes)):
-            counts = _count_ngrams(codes, frequent, length, parts, turn, passes)
-            counts.write.mode("append").parquet(tables.folder("ngrams", length))
+        for length in range(2, order + 1):
+            smoothing = _store_order(codes, tables, anchors, smoothing, length)
     frequent.destroy()
-
-    tallies = [_tally(tables.ngrams(spark, length), length) for length in range(1, order + 1)]
-    smoothing = Smoothing(*tallies[0][:2], [spectrum for _, _, spectrum in tallies])
-    spark = for_short_rows(spark)
-    for length, turn in product(range(1, order), range(passes)):
-        followers = tables.ngrams(spark, length + 1).where(F.pmod(F.hash(*word_columns(length)), passes) == turn)
-        weights = _weigh_contexts(followers, smoothing, length + 1, parts)
-        weights.write.mode("append").parquet(tables.folder("weights", length))
     model = KatzModel(tables, smoothing)
     write_json(spark, child(path, "model.json"), asdict(model))
     return model
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Add rows to a table, and read that back."""
+    rows.write.mode("append").options(**_TABLE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int, parts: int) -> Broadcast:
     """Store the counts of all words, and give short codes to as many whole classes of equal count as fit the limit."""
 
@@ -153,7 +168,7 @@ def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int,
             hashes, which, _ = split_words(block["text"])
             counts = np.append(np.bincount(which, minlength=len(hashes)), [len(block), len(block)])
             words = {"word": np.append(hashes.view(np.int64), [START, END]), "count": counts}
-            yield bundled(words, part_of(key_of(words, ["word"]), parts))
+            yield dealt(words, key_of(words, ["word"]), parts)
 
     def add_up(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(summed(unbundled(bundles, ["word", "count"]), ["word"]))
@@ -176,36 +191,87 @@ def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int,
     return codebook
 
 
-def _count_ngrams(codes: DataFrame, frequent: Broadcast, order: int, parts: int, turn: int, passes: int) -> DataFrame:
-    """One pass's share of the distinct n-grams of an order, with their counts and those of their suffixes and middles.
+@dataclass(frozen=True)
+class _Anchors:
+    """N-grams that have some words, their anchor, in common meet in one part, and add up to its count there.
 
-    N-grams with the same anchor, which is their middle or the last word of a pair, meet in one part and add up to its
-    count there. The count of a frequent word is known, so its n-grams are spread by one more word and no part is hot.
+    The counts of ``frequent`` words are known. The n-grams of those with codes below ``crowded`` are therefore spread
+    by one more word, and no part is hot.
+    """
+
+    frequent: Broadcast
+    crowded: int
+    parts: int
+
+    def is_crowded(self, words: np.ndarray) -> np.ndarray:
+        """Which of some words have too many n-grams for one part."""
+        return words.view(np.uint64) < self.crowded
+
+    def deal(self, grams: Columns, anchor: list[str], further: str) -> pa.RecordBatch:
+        """Bundles that take n-grams to the part of their anchor, or of that and a ``further`` word."""
+        words = {word: grams[word] for word in anchor}
+        if len(anchor) == 1:
+            words[further] = grams[further] * self.is_crowded(grams[anchor[0]])
+        words = words or {further: grams[further]}
+        return dealt(grams, key_of(words, list(words)), self.parts)
+
+    def counts(self, grams: Columns, anchor: list[str], amounts: np.ndarray) -> np.ndarray:
+        """The count of the anchor of each of a part's n-grams, given theirs."""
+        if len(anchor) > 1:
+            return totals(key_of(grams, anchor), amounts)
+        words = grams[anchor[0]]
+        counts, rare = self.frequent.value.take(words, mode="clip"), np.flatnonzero(words < 0)
+        counts[rare] = totals(words[rare], amounts[rare])
+        return counts
+
+
+def _store_order(codes: DataFrame, tables: Tables, anchors: _Anchors, lower: Smoothing, order: int) -> Smoothing:
+    """Store the n-grams of an order and the weights of their contexts, and add their spectrum to the lower ones."""
+    names = [*word_columns(order), "count"]
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(unbundled([batch], names)) for batch in batches)
+
+    with working_folder(codes.sparkSession, "counts") as folder:
+        counted = {}
+        for share in Share.split(tables.shares if order > 2 else 1):
+            place = f"/share={share.start}" if order > 2 else ""
+            counted[place] = _stored(_count_ngrams(codes, anchors, order, share), child(folder, "runs") + place)
+        for place, runs in counted.items():
+            rows = map_batches(runs.select(names), as_rows, schema_of(order, "count long not null"))
+            _stored(rows, tables.folder("ngrams", order) + place)
+        smoothing = replace(lower, spectra=[*lower.spectra, _spectrum(reduce(DataFrame.union, counted.values()))])
+        for runs in counted.values():
+            _stored(_weigh_contexts(runs, anchors, smoothing, order), tables.folder("weights", order - 1))
+    return smoothing
+
+
+def _count_ngrams(codes: DataFrame, anchors: _Anchors, order: int, share: Share) -> DataFrame:
+    """The distinct n-grams of an order whose anchor ends in a share, with their counts and those of their suffixes.
+
+    The anchor is their middle, or the last word of a pair. A row holds a packed run of n-grams.
     """
     words = word_columns(order)
     anchor, suffix = words[1:-1] or words[1:], words[1:]
-    values = ["count", "suffix_count", "middle_count"][:order]
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            grams = occurrences(block, order, lambda grams: grams["w2"] % passes == turn)
-            grams = summed(grams | {"count": np.ones(len(grams["w1"]), np.int64)}, words)
-            keys = key_of(grams, anchor)
-            if len(anchor) == 1:
-                keys = np.where(grams["w2"] < 0, keys, key_of(grams, words[-2:]))
-            yield bundled(grams, part_of(keys, parts))
+            grams = occurrences(block, order, lambda grams: share.holds(grams[anchor[-1]]))
+            grams["count"] = np.ones(len(grams["w1"]), np.int64)
+            # Only an n-gram of crowded words can be hot. Few of the others occur twice in a block.
+            is_hot = np.logical_and.reduce([anchors.is_crowded(grams[word]) for word in words])
+            hot, rest = summed(taken(grams, np.flatnonzero(is_hot)), words), taken(grams, np.flatnonzero(~is_hot))
+            grams = {name: np.concatenate([hot[name], rest[name]]) for name in grams}
+            yield anchors.deal(grams, anchor, words[-1] if order > 2 else "w1")
 
     def add_up(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = _in_rough_order(summed(unbundled(bundles, [*words, "count"]), words), [*suffix, "w1"])
-        anchors = totals(key_of(grams, anchor), grams["count"])
-        if len(anchor) == 1:
-            anchors = np.where(grams["w2"] < 0, anchors, frequent.value.take(grams["w2"], mode="clip"))
-        if order > 2:
-            grams["suffix_count"] = totals(key_of(grams, suffix), grams["count"])
-        yield pa.record_batch(grams | {values[-1]: anchors})
+        grams["suffix_count"], size = anchors.counts(grams, suffix, grams["count"]), len(grams["count"])
+        offsets = np.append(np.arange(0, size, _RUN_ENTRIES), size)
+        yield pa.record_batch({name: pack(values, offsets) for name, values in grams.items()})
 
     bundles = map_batches(codes, count, bundle_schema([*words, "count"]))
-    return map_parts(bundles, add_up, schema_of(order, ", ".join(f"{name} long" for name in values)))
+    return map_parts(bundles, add_up, ", ".join(f"{name} {PACKED}" for name in (*words, "count", "suffix_count")))
 
 
 def _in_rough_order(grams: Columns, words: list[str]) -> Columns:
@@ -216,33 +282,47 @@ def _in_rough_order(grams: Columns, words: list[str]) -> Columns:
     return taken(grams, np.argsort(ranks))
 
 
-def _tally(counts: DataFrame, order: int) -> tuple[int, int, list[int]]:
-    """How many n-grams there are, how many distinct ones, and how many of them occur once, twice and so on."""
+def _tally_words(counts: DataFrame) -> Smoothing:
+    """How many tokens there are, how many distinct ones, and how many of them occur once, twice and so on."""
     spectrum = F.array(*(F.count_if(F.col("count") == count) for count in range(1, TRUSTED_ABOVE + 2)))
     # The start of a text is counted as a context, but it is no token.
-    predicted = counts.where(F.col(word_columns(order)[-1]) != START)
-    return tuple(predicted.agg(F.zeroifnull(F.sum("count")), F.count("*"), spectrum).first())
+    predicted = counts.where(F.col("w1") != START)
+    return Smoothing(*predicted.agg(F.zeroifnull(F.sum("count")), F.count("*"), F.array(spectrum)).first())
+
 
+def _spectrum(runs: DataFrame) -> list[int]:
+    """How many of the n-grams in some runs occur once, twice and so on."""
+    counts = range(1, TRUSTED_ABOVE + 2)
 
-def _weigh_contexts(followers: DataFrame, smoothing: Smoothing, order: int, parts: int) -> DataFrame:
-    """The totals and weights of the contexts of some n-grams. A batch gives each context once, so none is hot."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, _ = unpack(batch["count"])
+            yield pa.record_batch({f"n{count}": [np.count_nonzero(found == count)] for count in counts})
+
+    tallies = map_batches(runs.select("count"), tally, ", ".join(f"n{count} long" for count in counts))
+    return list(tallies.agg(*(F.zeroifnull(F.sum(name)) for name in tallies.columns)).first())
+
+
+def _weigh_contexts(followers: DataFrame, anchors: _Anchors, smoothing: Smoothing, order: int) -> DataFrame:
+    """The totals and weights of the contexts of runs of n-grams. A batch gives each context once, so none is hot."""
     context = word_columns(order - 1)
-    names = [*context, "total", "freed", "freed_fine", "shorter", "shorter_fine"]
+    names = [*context, "total", "freed", "freed_fine", "suffix_count", "suffix_freed", "suffix_freed_fine"]
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in map(columns_of, gathered(batches)):
-            freed = grams["count"] - smoothing.discounted(order, grams["count"])
-            middle = grams.get("middle_count", smoothing.tokens)
-            shorter = smoothing.discounted(order - 1, grams["suffix_count"]) / middle
-            values = [*(grams[word] for word in context), grams["count"], *to_digits(freed), *to_digits(shorter)]
-            sums = summed(dict(zip(names, values, strict=True)), context)
-            yield bundled(sums, part_of(key_of(sums, context), parts))
+        for batch in batches:
+            grams = unbundled([batch], batch.column_names)
+            values = [grams[word] for word in context]
+            for length, counts in ((order, grams["count"]), (order - 1, grams["suffix_count"])):
+                values += [counts, *to_digits(counts - smoothing.discounted(length, counts))]
+            yield anchors.deal(summed(dict(zip(names, values, strict=True)), context), context[1:], "w1")
 
     def weigh(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = summed(unbundled(bundles, names), context)
-        freed, shorter = (from_digits(sums.pop(name), sums.pop(f"{name}_fine")) for name in ("freed", "shorter"))
-        sums["weight"] = np.log10(freed / sums["total"] / (1 - shorter))
+        freed, less = (from_digits(sums.pop(name), sums.pop(f"{name}_fine")) for name in ("freed", "suffix_freed"))
+        middle = anchors.counts(sums, context[1:], sums["total"]) if order > 2 else smoothing.tokens
+        unseen = (middle - sums.pop("suffix_count") + less) / middle
+        sums["weight"] = np.log10(freed / sums["total"] / unseen)
         yield pa.record_batch(_in_rough_order(sums, context[::-1]))
 
-    bundles = map_batches(followers, report, bundle_schema(names))
-    return map_parts(bundles, weigh, schema_of(order - 1, "total long, weight double"))
+    bundles = map_batches(followers.select(*context, "count", "suffix_count"), report, bundle_schema(names))
+    return map_parts(bundles, weigh, schema_of(order - 1, "total long not null, weight double not null"))

@@ -8,16 +8,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.bundles import Columns, taken
+from cabmeter.llm.katz.bundles import PACKED, Columns, pack, taken, unpack
 from cabmeter.llm.katz.words import START
-from cabmeter.llm.support.arrays import binaries, bytes_of
+from cabmeter.llm.support.arrays import offsets_of, spread
 from cabmeter.llm.support.workers import extended, map_batches, text_slices
 
 # The text that a worker handles at once.
 BLOCK_BYTES = 6 * 2**20
 
-CODE_BYTES = 8
-
 _STRETCH_CODES = 512
 _COARSE, _FINE = 2.0**26, 2.0**30
 
@@ -39,29 +37,33 @@ def encoded(texts: DataFrame, codebook: Broadcast, block_bytes: int) -> DataFram
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
-            codes = codebook.value.encode(block["text"])
-            offsets = np.append(np.flatnonzero(codes == START), len(codes))
-            yield block.append_column("codes", binaries(codes, offsets)).drop_columns("text")
+            yield block.append_column("codes", pack(*codes_of(block, codebook))).drop_columns("text")
+
+    return map_batches(texts, encode, extended(texts.drop("text"), f"codes {PACKED}"))
+
 
-    return map_batches(texts, encode, extended(texts.drop("text"), "codes binary"))
+def codes_of(block: pa.RecordBatch, codebook: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of some texts laid end to end, and where each text starts, followed by their total."""
+    codes = codebook.value.encode(block["text"]).view(np.int64)
+    return codes, np.append(np.flatnonzero(codes == START), len(codes))
 
 
-def in_stretches(texts: DataFrame, order: int) -> DataFrame:
-    """Encoded texts as short rows, which overlap so that every n-gram of an order lies in exactly one."""
-    step = _STRETCH_CODES * CODE_BYTES
-    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("codes"), F.lit(step))))
-    return starts.withColumn("codes", F.substring("codes", "start", step + (order - 1) * CODE_BYTES)).drop("start")
+def excerpts(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
+    """So many codes from each start on, packed."""
+    return pack(codes.take(spread(starts, sizes)), offsets_of(sizes))
 
 
-def codes_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of encoded texts laid end to end, and where each text starts, followed by their total."""
-    content, offsets = bytes_of(block["codes"])
-    return np.require(content.view(np.int64), requirements="A"), offsets // CODE_BYTES
+def in_stretches(codes: np.ndarray, offsets: np.ndarray, order: int) -> pa.ListArray:
+    """Each text as short excerpts, which overlap so that every n-gram of an order lies in exactly one."""
+    needed = -(-np.diff(offsets) // _STRETCH_CODES)
+    starts = np.repeat(offsets[:-1], needed) + _STRETCH_CODES * spread(np.zeros_like(needed), needed)
+    sizes = np.minimum(np.repeat(offsets[1:], needed) - starts, _STRETCH_CODES + order - 1)
+    return pa.ListArray.from_arrays(pa.array(offsets_of(needed), pa.int32()), excerpts(codes, starts, sizes))
 
 
 def occurrences(block: pa.RecordBatch, order: int, wanted: Callable[[Columns], np.ndarray] | None = None) -> Columns:
     """The ``wanted`` ones of the n-grams that lie within an encoded text, with that text's ``row`` if it has one."""
-    codes, offsets = codes_of(block)
+    codes, offsets = unpack(block["codes"])
     size = max(len(codes) - order + 1, 0)
     grams = {word: codes[place : place + size] for place, word in enumerate(word_columns(order))}
     chosen = wanted(grams) if wanted else np.ones(size, bool)
@@ -69,9 +71,11 @@ def occurrences(block: pa.RecordBatch, order: int, wanted: Callable[[Columns], n
     chosen[across[(across >= 0) & (across < size)]] = False
     if order == 1:
         chosen &= codes != START
+    places = np.flatnonzero(chosen)
+    grams = taken(grams, places)
     if "row" in block.column_names:
-        grams["row"] = np.repeat(block["row"].to_numpy(), np.diff(offsets))
-    return taken(grams, np.flatnonzero(chosen))
+        grams["row"] = np.repeat(block["row"].to_numpy(), np.diff(np.searchsorted(places, offsets)))
+    return grams
 
 
 def locate_ngrams(
@@ -95,7 +99,7 @@ def locate_ngrams(
 
 def schema_of(order: int, values: str) -> str:
     """The words of an n-gram, followed by the columns that ``values`` declares."""
-    return ", ".join([*(f"{word} long" for word in word_columns(order)), values])
+    return ", ".join([*(f"{word} long not null" for word in word_columns(order)), values])
 
 
 def stable_sum(values: Column) -> Column:

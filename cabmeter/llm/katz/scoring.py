@@ -1,35 +1,38 @@
 """Scoring texts with a stored Katz model.
 
 Katz's recursion takes one step per order, from the highest down. In each, tokens meet the model's n-grams that have
-their context. A token whose n-gram was seen is settled there. Any other takes the context's backoff weight, and only
-these go on to the next step, without their first word.
+their context. A token whose n-gram was seen is settled there. Only the others go on to the next step, without their
+first word. Their context is an n-gram of that step too, and fetches its backoff weight there, so each step shuffles one
+table of the model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import xor
+from typing import ClassVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.katz.bundles import (
+    PACKED,
+    PACKED_TYPE,
     Columns,
+    Share,
     bundle_schema,
-    bundled,
     columns_of,
     count_passes,
+    dealt,
     each_part,
     gathered,
     in_parts,
     key_of,
     map_parts,
-    part_of,
+    pack,
     summed,
     taken,
     unbundled,
@@ -37,28 +40,28 @@ from cabmeter.llm.katz.bundles import (
 from cabmeter.llm.katz.model import KatzModel
 from cabmeter.llm.katz.ngrams import (
     BLOCK_BYTES,
-    CODE_BYTES,
     codes_of,
     count_blocks,
-    encoded,
+    excerpts,
     from_digits,
     in_stretches,
-    locate_ngrams,
     occurrences,
-    stable_sum,
     to_digits,
     word_columns,
 )
-from cabmeter.llm.katz.words import text_bytes
+from cabmeter.llm.katz.words import END, text_bytes
 from cabmeter.llm.support.sessions import for_short_rows
-from cabmeter.llm.support.workers import extended, map_batches
+from cabmeter.llm.support.workers import extended, map_batches, text_slices
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
 from cabmeter.sources.tables import write_table
 
-_TERMS = ["row", "coarse", "fine"]
+_SUMS = ["coarse", "fine", "rare", "gain_coarse", "gain_fine"]
 _TOKENS_AT_ONCE = 2**19
 
+# The bits of a monotonically increasing id that count the rows of one task.
+_PLACE_BITS = 33
+
 
 def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -70,52 +73,79 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     blocks = max(tables.parts, count_blocks(texts, block_bytes))
     texts, parts = in_parts(texts, blocks)
     spark, passes = texts.sparkSession, count_passes(blocks)
-    result, codebook = child(scratch_folder(spark, "scores"), "rows"), tables.codebook(spark)
+    result, short = child(scratch_folder(spark, "scores"), "rows"), for_short_rows(spark)
 
     with working_folder(spark, "terms") as folder:
-        # Ids may be null or repeated, so rows get numbers of their own. Stored, these outlast any retry.
-        numbered = encoded(texts, codebook, block_bytes).withColumn("row", F.monotonically_increasing_id())
-        texts, outcomes = write_table(numbered, child(folder, "texts"), overwrite=False), []
-        codes = for_short_rows(spark).read.schema("row long, codes binary").parquet(child(folder, "texts"))
+        texts = _store_texts(texts, model, block_bytes, child(folder, "texts"), short)
+
+        def run(steps: list[_Step], codes: Column, earlier: DataFrame | None, name: str) -> DataFrame:
+            for step in steps:
+                outcome = step.apply(texts.select("row", codes.alias("codes")), earlier)
+                outcome.write.mode("append").parquet(child(folder, name))
+            return short.read.schema(outcome.schema).parquet(child(folder, name))
+
+        outcomes = []
         for order in range(tables.order, 0, -1):
             common = _common_contexts(spark, model, order, parts * passes)
-            for turn in range(passes):
-                step = _Step(model, order, common, parts, turn, passes)
-                outcome = step.apply(codes, outcomes[-1] if outcomes else None)
-                outcome.write.mode("append").parquet(child(folder, str(order)))
-            outcomes.append(spark.read.schema(outcome.schema).parquet(child(folder, str(order))))
+            steps = [_Step(model, order, common, parts, share) for share in Share.split(passes if order > 1 else 1)]
+            codes = F.explode("stretches") if order == tables.order else F.col(f"opening{order}")
+            outcomes.append(run(steps, codes, outcomes[-1] if outcomes else None, str(order)))
             # Far fewer tokens reach the next step.
             passes = (passes + 2) // 3
-        terms = reduce(DataFrame.union, (outcome.select(_TERMS) for outcome in outcomes)).where(F.isnotnull("row"))
-        sums = terms.groupBy("row").agg(from_digits(F.sum("coarse"), F.sum("fine")).alias("score"))
-        scores = _word_scores(texts, model, codebook, block_bytes).join(sums.hint("merge"), "row")
-        scores = scores.select("doc_id", "n_tokens", "n_known", "base_score", "score")
+        outcomes.append(run([_RareWords(model, 1, common, parts, *Share.split(1))], F.col("hashed"), None, "rare"))
+
+        sums = _united(outcomes).where(F.isnotnull("row")).groupBy("row")
+        sums = sums.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS))
+        scores = texts.join(sums.hint("merge"), "row").select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_known") + F.col("rare")).alias("n_known"),
+            (F.col("base_score") + from_digits(F.col("gain_coarse"), F.col("gain_fine"))).alias("base_score"),
+            from_digits(F.col("coarse"), F.col("fine")).alias("score"),
+        )
         scores.write.parquet(result)
     return docs.sparkSession.read.schema(scores.schema).parquet(result)
 
 
-def _word_scores(texts: DataFrame, model: KatzModel, codebook: Broadcast, block_bytes: int) -> DataFrame:
-    """Per ``row``, all results but the score. Rare words pass as unknown at first; a join adds those that are known."""
-    frequent = model.tables.frequent_counts(texts.sparkSession)
+def _store_texts(texts: DataFrame, model: KatzModel, block_bytes: int, path: str, reader: SparkSession) -> DataFrame:
+    """Each text's ``row``, its results but the score, and a column of codes for each step to read.
 
-    def score(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            codes, offsets = codes_of(block)
-            counts, starts = frequent.value.take(codes, mode="clip"), offsets[:-1]
-            terms = np.log10(model.smoothing.add_one_probability(counts))
+    ``stretches`` cover the whole text. Its first tokens have too few before them for the highest order, so each lower
+    one has an ``opening``. Words without a short code are listed as ``hashed``, and pass as unknown for now.
+    """
+    spark, order = texts.sparkSession, model.tables.order
+    codebook, frequent = model.tables.codebook(spark), model.tables.frequent_counts(spark)
+    openings = {f"opening{length}": length for length in range(1, order)}
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_slices(batches, block_bytes):
+            codes, offsets = codes_of(block, codebook)
+            counts, starts, sizes = frequent.value.take(codes, mode="clip"), offsets[:-1], np.diff(offsets)
+            terms, hashed = np.log10(model.smoothing.add_one_probability(counts)), np.flatnonzero(codes < 0)
             terms[starts] = 0
             known, base = (np.add.reduceat(values, starts) for values in (np.sign(counts), terms))
-            found = {"n_tokens": np.diff(offsets) - 1, "n_known": known, "base_score": base}
-            yield pa.record_batch({"doc_id": block["doc_id"], "row": block["row"], **found})
-
-    schema = extended(texts.select("doc_id", "row"), "n_tokens long, n_known long, base_score double")
-    located = locate_ngrams(texts, codebook, 1, block_bytes, lambda words: words["w1"] < 0)
-    known = located.join(model.tables.ngrams(texts.sparkSession, 1).where("w1 < 0").hint("merge"), "w1")
-    gains = known.select(F.explode("rows").alias("row"), F.log10(F.col("count") + 1).alias("gain"))
-    rare = gains.groupBy("row").agg(F.count("*").alias("rare"), stable_sum(F.col("gain")).alias("gain"))
-    scores = map_batches(texts, score, schema).join(rare.hint("merge"), "row", "left")
-    added = {"n_known": "rare", "base_score": "gain"}
-    return scores.withColumns({name: F.col(name) + F.zeroifnull(more) for name, more in added.items()})
+            yield pa.record_batch(
+                {"doc_id": block["doc_id"], "n_tokens": sizes - 1, "n_known": known, "base_score": base}
+                | {"stretches": in_stretches(codes, offsets, order)}
+                | {"hashed": pack(codes[hashed], np.searchsorted(hashed, offsets))}
+                | {name: excerpts(codes, starts, sizes.clip(max=length)) for name, length in openings.items()}
+            )
+
+    packed = ", ".join(f"{name} {PACKED}" for name in ("hashed", *openings))
+    added = f"n_tokens long, n_known long, base_score double, stretches array<{PACKED}>, {packed}"
+    described = map_batches(texts, describe, extended(texts.select("doc_id"), added))
+    # Ids may be null or repeated, so rows get numbers of their own. Stored, these outlast any retry.
+    stored = write_table(described.withColumn("row", F.monotonically_increasing_id()), path, overwrite=False)
+    codebook.destroy()
+    frequent.destroy()
+    # Every token carries its row's number, so the gaps between those of the tasks are closed to keep it small.
+    task, place = F.shiftright("row", _PLACE_BITS), F.col("row") % 2**_PLACE_BITS
+    most = stored.agg(F.zeroifnull(F.max(place)) + 1).first()[0]
+    return reader.read.schema(stored.schema).parquet(path).withColumn("row", task * most + place)
+
+
+def _united(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
 
 
 def _common_contexts(spark: SparkSession, model: KatzModel, order: int, limit: int) -> Columns:
@@ -135,8 +165,9 @@ class _Step:
     order: int
     common: Columns
     parts: int
-    turn: int
-    passes: int
+    share: Share
+
+    terms: ClassVar[tuple[str, ...]] = ("row", "coarse", "fine")
 
     @property
     def words(self) -> list[str]:
@@ -151,45 +182,53 @@ class _Step:
         return ["owner", *self.context]
 
     def apply(self, texts: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        """Rows of two kinds: the digits that a text's ``row`` gains, and an unsettled token's words and ``owner``."""
-        spark, tables = texts.sparkSession, self.model.tables
-        if self.order < tables.order:
-            # The first tokens of a text have too few before them for the higher orders.
-            texts = texts.withColumn("codes", F.substring("codes", 1, self.order * CODE_BYTES))
+        """Rows of two kinds: the digits that a text's ``row`` gains, and packed n-grams for the next step.
+
+        The ``owner`` of such an n-gram is its text's row, with all bits inverted if it only fetches a backoff weight.
+        """
+        ngrams, schema = self._ngrams(texts.sparkSession), bundle_schema([*self.words, "row"])
         sides = [
-            map_batches(in_stretches(texts, self.order), self._bundle_texts, bundle_schema([*self.words, "row"])),
-            self._bundle_rows(tables.ngrams(spark, self.order).select(*self.words, "count")),
+            map_batches(texts, self._bundle_texts, schema),
+            map_batches(ngrams, self._bundle_rows, bundle_schema(ngrams.columns)),
         ]
         if earlier is not None:
             left_over = earlier.where(F.isnotnull("owner")).select(*self.words, F.col("owner").alias("row"))
-            sides.append(self._bundle_rows(left_over))
-        if self.context:
-            sides.append(self._bundle_rows(tables.weights(spark, self.order - 1)))
-        united = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sides)
-        met = united.repartition("part").sortWithinPartitions("part", F.isnotnull("row"))
-        names = [*_TERMS, *self.unsettled]
-        outcome = map_batches(met, self._look_up, bundle_schema(names))
-        return map_parts(outcome, self._add_up, ", ".join(f"{name} long" for name in names))
+            sides.append(map_batches(left_over, self._bundle_left_over, schema))
+        met = _united(sides).repartition("part").sortWithinPartitions("part", F.isnotnull("row"))
+        outcome = map_batches(met, self._look_up, bundle_schema([*self.terms, *self.unsettled]))
+        columns = [*(f"{name} long" for name in self.terms), *(f"{name} {PACKED}" for name in self.unsettled)]
+        return map_parts(outcome, self._add_up, ", ".join(columns))
+
+    def _ngrams(self, spark: SparkSession) -> DataFrame:
+        """This pass's n-grams of the model with their ``count``, and below the highest order their ``weight``."""
+        tables = self.model.tables
+        counted = tables.ngrams(spark, self.order, self.share).select(*self.words, "count")
+        if self.order == tables.order:
+            return counted
+        # Unless it ends a text, an n-gram is a context, and has a follower each time it occurs.
+        contexts = tables.weights(spark, self.order).select(*self.words, F.col("total").alias("count"), "weight")
+        endings = counted.where(F.col(self.words[-1]) == END).withColumn("weight", F.lit(0.0))
+        return (self.share.of(contexts, self.context[-1]) if self.context else contexts).union(endings)
+
+    def _is_due(self, grams: Columns) -> np.ndarray:
+        return self.share.holds(grams[(self.context or self.words)[-1]])
 
     def _bundle_texts(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def is_due(grams: Columns) -> np.ndarray:
-            mixed = reduce(xor, (grams[word] for word in self.context), np.zeros_like(grams["w1"]))
-            return mixed % self.passes == self.turn
+        return (self._bundle(occurrences(block, self.order, self._is_due)) for block in gathered(blocks))
 
-        return (self._bundle(occurrences(block, self.order, is_due)) for block in gathered(blocks))
+    def _bundle_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (self._bundle(columns_of(batch)) for batch in gathered(batches))
 
-    def _bundle_rows(self, rows: DataFrame) -> DataFrame:
-        mixed = reduce(lambda mixed, word: mixed.bitwiseXOR(F.col(word)), self.context, F.lit(0).cast("long"))
-        due = rows.where(F.pmod(mixed, self.passes) == self.turn)
-        schema = ", ".join(["part long", *(f"{name} array<{kind}>" for name, kind in rows.dtypes)])
-        return map_batches(due, lambda batches: map(self._bundle, map(columns_of, gathered(batches))), schema)
+    def _bundle_left_over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
+            grams = unbundled([batch], batch.column_names)
+            yield self._bundle(taken(grams, np.flatnonzero(self._is_due(grams))))
 
     def _bundle(self, entries: Columns) -> pa.RecordBatch:
         keys = key_of(entries, self.context)
-        if self.words[-1] in entries:
-            spread = np.flatnonzero(pd.Index(keys).isin(key_of(self.common, self.context)))
-            keys[spread] = key_of(taken(entries, spread), self.words)
-        return bundled(entries, part_of(keys, self.parts))
+        spread = np.flatnonzero(pd.Index(keys).isin(key_of(self.common, self.context)))
+        keys[spread] = key_of(taken(entries, spread), self.words)
+        return dealt(entries, keys, self.parts)
 
     def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score the tokens of all parts. Those of many parts are sent on together, with one sum per text."""
@@ -206,57 +245,77 @@ class _Step:
 
     def _score_part(self, bundles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The model's bundles come first and are held. The tokens pass by in batches, however many there are."""
-        held, known = [], None
+        held, score = [], None
         for batch in bundles:
             if of_model := batch["row"].null_count:
                 held.append(batch[:of_model])
             if of_model == len(batch):
                 continue
-            known = known or self._index(held)
-            ngrams, counts, contexts, totals, weights = known
-            tokens = unbundled([batch[of_model:]], ["row", *self.words])
-            count = counts.take(ngrams.get_indexer(key_of(tokens, self.words)))
-            places = contexts.get_indexer(key_of(tokens, self.context))
-            probability = self.model.smoothing.discounted(self.order, count) / totals.take(places).clip(min=1)
-            terms = np.log10(probability, out=weights.take(places), where=count > 0)
-            yield tokens | {"term": terms, "unsettled": (count == 0) & (self.order > 1)}
-
-    def _index(self, held: list[pa.RecordBatch]) -> tuple[pd.Index, np.ndarray, pd.Index, np.ndarray, np.ndarray]:
-        """A part's n-grams and counts, and contexts, totals and weights. The last values are for those not found."""
-
-        def entries(*names: str) -> Columns:
-            chosen = (batch.select(names).drop_null() for batch in held if names[-1] in batch.column_names)
-            return unbundled(chosen, names)
-
-        ngrams, own = entries(*self.words, "count"), entries(*self.context, "total", "weight")
-        own = taken(own, np.flatnonzero(~pd.Index(key_of(own, self.context)).isin(key_of(self.common, self.context))))
-        contexts = {name: np.concatenate([own[name], self.common[name]]) for name in own}
-        return (
-            pd.Index(key_of(ngrams, self.words)),
-            np.append(ngrams["count"], 0),
-            pd.Index(key_of(contexts, self.context)),
-            np.append(contexts["total"], 0),
-            np.append(contexts["weight"], 0.0),
-        )
+            score = score or self._scorer(unbundled(held, set(batch.column_names) - {"part", "row"}))
+            yield score(unbundled([batch[of_model:]], ["row", *self.words]))
+
+    def _scorer(self, ngrams: Columns) -> Callable[[Columns], Columns]:
+        """Given a part's n-grams, a function from its tokens to their terms and the n-grams that they pass on."""
+        known, common = pd.Index(key_of(ngrams, self.words)), pd.Index(key_of(self.common, self.context))
+        groups, contexts = pd.Index(key_of(ngrams, self.context)).factorize()
+        totals = np.append(self.common["total"], 0).take(common.get_indexer(contexts))
+        totals = np.maximum(totals, np.bincount(groups, ngrams["count"])).take(groups)
+        # The last values are for what isn't found.
+        seen = np.append(np.log10(self.model.smoothing.discounted(self.order, ngrams["count"]) / totals), 0)
+        weights = np.append(ngrams.get("weight", np.zeros(0)).view(np.float64), 0)
+        common_weights = np.append(self.common["weight"], 0)
+
+        def score(tokens: Columns) -> Columns:
+            rows, places = tokens["row"], known.get_indexer(key_of(tokens, self.words))
+            fetching, unseen = np.flatnonzero(rows < 0), np.flatnonzero((places < 0) & (rows >= 0))
+            terms, left = seen.take(places), taken(tokens, unseen)
+            keys = key_of(left, self.context)
+            among_common = common.get_indexer(keys)
+            terms[fetching], terms[unseen] = weights.take(places[fetching]), common_weights.take(among_common)
+            asking = taken(left, np.flatnonzero((among_common < 0) & (contexts.get_indexer(keys) >= 0)))
+            passed = {new: np.append(left[old], asking[new]) for new, old in zip(self.context, self.words[1:])}
+            passed["owner"] = np.append(left["row"], ~asking["row"]) if self.context else rows[:0]
+            return dict(zip(self.terms, [np.maximum(rows, ~rows), *to_digits(terms)], strict=True)) | passed
+
+        return score
 
     def _bundle_outcome(self, scored: list[Columns]) -> Iterator[pa.RecordBatch]:
-        tokens = {name: np.concatenate([some[name] for some in scored]) for name in scored[0] if name != "w1"}
-        sums = summed(dict(zip(_TERMS, [tokens["row"], *to_digits(tokens["term"])], strict=True)), ["row"])
-        unseen, carried = np.flatnonzero(tokens["unsettled"]), ["row", *self.words[1:]]
-        unsettled = {new: tokens[old].take(unseen) for new, old in zip(self.unsettled, carried, strict=True)}
-        for entries, key in ((sums, ["row"]), (unsettled, self.unsettled)):
-            yield self._widened(bundled(entries, part_of(key_of(entries, key), self.parts)))
+        def joined(names: Sequence[str]) -> Columns:
+            return {name: np.concatenate([some[name] for some in scored]) for name in names}
+
+        for entries, key in ((summed(joined(self.terms), ["row"]), ["row"]), (joined(self.unsettled), self.unsettled)):
+            yield self._widened(dealt(entries, key_of(entries, key), self.parts), PACKED_TYPE)
 
     def _add_up(self, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = unbundled([], _TERMS)
+        sums = unbundled([], self.terms)
         for batch in bundles:
-            more = unbundled([batch], _TERMS)
-            sums = summed({name: np.concatenate([sums[name], more[name]]) for name in _TERMS}, ["row"])
-            yield self._widened(pa.record_batch(unbundled([batch], self.unsettled)))
-        yield self._widened(pa.record_batch(sums))
+            more = unbundled([batch], self.terms)
+            sums = summed({name: np.concatenate([sums[name], more[name]]) for name in self.terms}, ["row"])
+            yield self._widened(batch.select(self.unsettled).drop_null(), pa.int64())
+        yield self._widened(pa.record_batch(sums), pa.int64())
 
-    def _widened(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def _widened(self, batch: pa.RecordBatch, term_type: pa.DataType) -> pa.RecordBatch:
         """Rows or bundles of one kind, with nulls in the columns of the other."""
-        given, nulls = dict(zip(batch.column_names, batch.columns)), pa.nulls(len(batch), batch.columns[-1].type)
+        types = dict.fromkeys(self.terms, term_type) | dict.fromkeys(self.unsettled, PACKED_TYPE)
+        given = dict(zip(batch.column_names, batch.columns))
         part = {"part": given["part"]} if "part" in given else {}
-        return pa.record_batch(part | {name: given.get(name, nulls) for name in (*_TERMS, *self.unsettled)})
+        return pa.record_batch(part | {name: pa.nulls(len(batch), kind) for name, kind in types.items()} | given)
+
+
+class _RareWords(_Step):
+    """A step for the words without short codes: how many of a text's are known, and what its base score gains."""
+
+    terms = ("row", "rare", "gain_coarse", "gain_fine")
+
+    def _ngrams(self, spark: SparkSession) -> DataFrame:
+        return self.model.tables.ngrams(spark, 1).where("w1 < 0")
+
+    def _scorer(self, ngrams: Columns) -> Callable[[Columns], Columns]:
+        known, counts = pd.Index(ngrams["w1"]), np.append(ngrams["count"], 0)
+
+        def score(tokens: Columns) -> Columns:
+            rows, count = tokens["row"], counts.take(known.get_indexer(tokens["w1"]))
+            terms = [rows, np.sign(count), *to_digits(np.log10(count + 1))]
+            return dict(zip(self.terms, terms, strict=True)) | {"owner": rows[:0]}
+
+        return score

@@ -42,7 +42,7 @@ def for_short_rows(spark: SparkSession) -> SparkSession:
     Under any lower limit in bytes, Spark measures the batch again after every row.
     """
     arrow = "spark.sql.execution.arrow"
-    sizes = {f"{arrow}.maxRecordsPerBatch": "2048", f"{arrow}.maxBytesPerBatch": str(2**31 - 1)}
+    sizes = {f"{arrow}.maxRecordsPerBatch": "8192", f"{arrow}.maxBytesPerBatch": str(2**31 - 1)}
     return own_session(spark, {**_SHARED_CODE, **sizes})
 
 

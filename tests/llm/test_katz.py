@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, bundled, count_passes
+from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, Share, bundled, count_passes, packed, unbundled
 from cabmeter.llm.katz.model import KatzModel, fit_katz
 from cabmeter.llm.katz.ngrams import BLOCK_BYTES, locate_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.scoring import score_documents
@@ -138,6 +138,38 @@ def test_bundles_hold_many_ngrams_but_stay_short_in_a_hot_part():
     assert sorted((word, bundle["part"]) for bundle in bundles for word in bundle["w1"]) == list(enumerate(parts))
 
 
+def test_packed_bundles_lose_no_bit_and_halve_small_numbers():
+    edges = [sign * 2**bits + step for bits in (0, 15, 16, 31, 32, 62) for sign in (1, -1) for step in (-1, 0, 1)]
+    words = np.array([*edges, -(2**63), 2**63 - 1] * 10)
+    columns = {"w1": words, "weight": np.sin(np.arange(len(words)))}
+    bundles = packed(bundled(columns, np.zeros(len(words), np.uint8)))
+    found = unbundled([bundles[:1], bundles[1:]], columns)
+    assert all(found[name].tobytes() == values.tobytes() for name, values in columns.items())
+    small = bundled({"w1": np.arange(100_000)}, np.arange(100_000) % 7)
+    assert packed(small).nbytes < 0.52 * small.nbytes
+
+
+@pytest.mark.parametrize("passes", [1, 3, 6])
+def test_spark_and_workers_put_a_word_into_the_same_single_share(spark, passes):
+    words, shares = np.arange(-300, 300), Share.split(passes)
+    assert np.all(sum(share.holds(words) for share in shares) == 1)
+    for share in shares:
+        chosen = share.of(spark.range(-300, 300), "id").collect()
+        assert [row.id for row in chosen] == words[share.holds(words)].tolist()
+
+
+def test_a_pass_opens_only_the_files_of_its_share(spark, tmp_path):
+    texts = [prose(60, seed) for seed in range(20)]
+    tables = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model"), 3, len("".join(texts)) // 40).tables
+    first, second = Share.split(tables.shares)
+    expected = tuples(first.of(tables.ngrams(spark, 3), "w2"))
+    assert 0 < len(expected) < tables.ngrams(spark, 3).count()
+    # Damage that is made up for the test: reading any of these files would fail.
+    for file in (tmp_path / f"model/ngrams/3/share={second.start}").glob("*.parquet"):
+        file.write_text("no longer a table")
+    assert tuples(tables.ngrams(spark, 3, first)) == expected
+
+
 def test_a_corpus_of_several_passes_with_hot_contexts_gives_the_textbooks_scores(spark, tmp_path):
     texts = [*(prose(60, seed).replace(" ", " of the ") for seed in range(20)), prose(1500, 20), "a " * 1023]
     model = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model"), 3, len("".join(texts)) // 40, 50)
