@@ -97,8 +97,8 @@ def totals(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     return np.bincount(groups, amounts).astype(np.int64).take(groups)
 
 
-def summed(columns: Columns, names: Sequence[str]) -> Columns:
-    """One entry for each distinct value of the named columns, with the sums of the other columns."""
+def grouped(columns: Columns, names: Sequence[str]) -> tuple[Columns, np.ndarray]:
+    """The result of ``summed``, and into which of its entries each given one went."""
     groups, distinct = pd.factorize(key_of(columns, names))
     result = {name: np.zeros(len(distinct), np.int64) for name in columns}
     for name, values in columns.items():
@@ -106,7 +106,12 @@ def summed(columns: Columns, names: Sequence[str]) -> Columns:
             result[name][groups] = values
         else:
             np.add.at(result[name], groups, values)
-    return result
+    return result, groups
+
+
+def summed(columns: Columns, names: Sequence[str]) -> Columns:
+    """One entry for each distinct value of the named columns, with the sums of the other columns."""
+    return grouped(columns, names)[0]
 
 
 def bundle_schema(names: Iterable[str]) -> str:

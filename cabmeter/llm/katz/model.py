@@ -6,12 +6,13 @@ context gives to the same unseen words, so the probabilities in every context ad
 
 A model is a folder: ``ngrams`` and ``weights`` hold a table per order with a row per n-gram, ``words`` lists the words
 with short codes, and ``model.json``, which is written last, has the rest. Every n-gram is kept, however rare. N-grams
-above pairs lie in a folder per share of their context's last word, so that a pass skips most of them.
+above pairs lie in a folder per share of their context's last word, so that a pass skips most of them. Most pairs are
+read off the triples that end in them, and lie apart from the ``outer`` ones, which are counted by themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from cabmeter.llm.katz.bundles import (
     bundle_schema,
     count_passes,
     dealt,
+    grouped,
     in_parts,
     key_of,
     map_parts,
@@ -55,17 +57,15 @@ from cabmeter.sources.tables import write_table
 
 ORDER = 3
 
-# Every file has words from all over the vocabulary, so statistics would cost time and let no reader skip anything.
-_TABLE_OPTIONS = {
-    "parquet.column.statistics.enabled": "false",
-    "parquet.size.statistics.enabled": "false",
-    "parquet.compression.codec.zstd.level": "1",
-}
+# Files stay small enough for a worker to take them whole. Each has words from all over the vocabulary, so only the
+# statistics of the totals let a reader skip anything.
+_TABLE_OPTIONS = {"maxRecordsPerFile": str(2**20), "parquet.column.statistics.enabled#total": "true"}
 
 # A word is crowded if its n-grams would fill more than this much of a part.
 _CROWDED = 1 / 4
 
-_RUN_ENTRIES = 512
+# The usual length of a stored run of n-grams, and the most that it grows by to hold all those of an anchor.
+_RUN_ENTRIES, _WHOLE_ENTRIES = 512, 2**13
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,27 @@ class Tables:
 
     def ngrams(self, spark: SparkSession, order: int, share: Share | None = None) -> DataFrame:
         """The words of the n-grams of an order, or of those whose context ends in a ``share``, and their ``count``."""
-        rows = spark.read.parquet(self.folder("ngrams", order))
-        if share and "share" in rows.columns:
-            needed = [stored.start for stored in Share.split(self.shares) if stored.overlaps(share)]
-            rows = rows.where(F.col("share").isin(needed))
-        return (share.of(rows, f"w{order - 1}") if share and order > 1 else rows).drop("share")
+        rows = self._pruned(spark.read.parquet(self.folder("ngrams", order)), share)
+        return (share.of(rows, f"w{order - 1}") if share and order > 1 else rows).drop("share", "outer")
+
+    def files(self, spark: SparkSession, name: str, order: int, share: Share) -> DataFrame:
+        """The ``content`` of the Parquet files of a table that can have rows for a share."""
+        files = spark.read.load(self.folder(name, order), "binaryFile", pathGlobFilter="*.parquet")
+        return self._pruned(files, share).select("content")
+
+    def _pruned(self, rows: DataFrame, share: Share | None) -> DataFrame:
+        if not share or "share" not in rows.columns:
+            return rows
+        needed = [stored.start for stored in Share.split(self.shares) if stored.overlaps(share)]
+        return rows.where(F.col("share").isin(needed))
+
+    def endings(self, spark: SparkSession, order: int, share: Share) -> DataFrame:
+        """Those of the ``ngrams`` that end a text."""
+        if order == 2 and "outer" in (pairs := spark.read.parquet(self.folder("ngrams", 2))).columns:
+            rows = share.of(pairs.where(F.col("outer") == 1).drop("outer"), "w1")
+        else:
+            rows = self.ngrams(spark, order, share)
+        return rows.where(F.col(f"w{order}") == END)
 
     def weights(self, spark: SparkSession, order: int) -> DataFrame:
         """Below the highest order, each context's words, the ``total`` of its followers, and log10 ``weight``."""
@@ -146,7 +162,7 @@ def fit_katz(
     with working_folder(spark, "codes") as folder:
         codes = _stored(encoded(texts, codebook, block_bytes), child(folder, "rows"))
         codebook.destroy()
-        for length in range(2, order + 1):
+        for length in range(3 if order > 2 else 2, order + 1):
             smoothing = _store_order(codes, tables, anchors, smoothing, length)
     frequent.destroy()
     model = KatzModel(tables, smoothing)
@@ -156,10 +172,14 @@ def fit_katz(
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a table, and read that back."""
-    rows.write.mode("append").options(**_TABLE_OPTIONS).parquet(path)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _add_to_model(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").options(**_TABLE_OPTIONS).parquet(path)
+
+
 def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int, parts: int) -> Broadcast:
     """Store the counts of all words, and give short codes to as many whole classes of equal count as fit the limit."""
 
@@ -187,7 +207,7 @@ def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int,
         least = fitting.where(F.col("words") <= limit).agg(F.min("count")).first()[0]
         write_table(words.where(F.col("count") >= F.lit(least)), child(tables.path, "words"), overwrite=False)
         codebook = tables.codebook(texts.sparkSession)
-        map_batches(counted, encode, schema_of(1, "count long")).write.parquet(tables.folder("ngrams", 1))
+        _add_to_model(map_batches(counted, encode, schema_of(1, "count long")), tables.folder("ngrams", 1))
     return codebook
 
 
@@ -226,52 +246,106 @@ class _Anchors:
 
 
 def _store_order(codes: DataFrame, tables: Tables, anchors: _Anchors, lower: Smoothing, order: int) -> Smoothing:
-    """Store the n-grams of an order and the weights of their contexts, and add their spectrum to the lower ones."""
-    names = [*word_columns(order), "count"]
-
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(unbundled([batch], names)) for batch in batches)
+    """Store the n-grams of an order and the weights of their contexts, and add their spectrum to the lower ones.
 
+    Triples bring the pairs with them.
+    """
     with working_folder(codes.sparkSession, "counts") as folder:
         counted = {}
         for share in Share.split(tables.shares if order > 2 else 1):
             place = f"/share={share.start}" if order > 2 else ""
-            counted[place] = _stored(_count_ngrams(codes, anchors, order, share), child(folder, "runs") + place)
-        for place, runs in counted.items():
-            rows = map_batches(runs.select(names), as_rows, schema_of(order, "count long not null"))
-            _stored(rows, tables.folder("ngrams", order) + place)
-        smoothing = replace(lower, spectra=[*lower.spectra, _spectrum(reduce(DataFrame.union, counted.values()))])
+            runs = _count_ngrams(codes, anchors, order, partial(_is_in_share, share, f"w{order - 1}"))
+            counted[place] = _stored(runs, child(folder, "runs") + place)
+        if order == 3:
+            inner = reduce(DataFrame.union, counted.values()).select("pairs.*")
+            outer = _stored(_count_ngrams(codes, anchors, 2, _is_outer), child(folder, "pairs"))
+            lower = _store_counts({"/outer=0": inner, "/outer=1": outer}, tables, lower, 2)
+            _add_to_model(_Weighing(anchors, lower, 2).scattered(inner, outer), tables.folder("weights", 1))
+        smoothing = _store_counts(counted, tables, lower, order)
         for runs in counted.values():
-            _stored(_weigh_contexts(runs, anchors, smoothing, order), tables.folder("weights", order - 1))
+            _add_to_model(_Weighing(anchors, smoothing, order).apply(runs), tables.folder("weights", order - 1))
     return smoothing
 
 
-def _count_ngrams(codes: DataFrame, anchors: _Anchors, order: int, share: Share) -> DataFrame:
-    """The distinct n-grams of an order whose anchor ends in a share, with their counts and those of their suffixes.
+def _is_in_share(share: Share, word: str, grams: Columns) -> np.ndarray:
+    return share.holds(grams[word])
+
+
+def _is_outer(pairs: Columns) -> np.ndarray:
+    """Which pairs open a text, end one, or end in a word without a short code, whose count only they can tell."""
+    return (pairs["w1"] == START) | (pairs["w2"] <= END)
+
+
+def _store_counts(counted: dict[str, DataFrame], tables: Tables, lower: Smoothing, order: int) -> Smoothing:
+    """Store runs of n-grams as rows, at their places within the order's folder, and add their spectrum."""
+    names = [*word_columns(order), "count"]
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(unbundled([batch], names)) for batch in batches)
+
+    counted = {place: runs.select(names) for place, runs in counted.items()}
+    for place, runs in counted.items():
+        rows = map_batches(runs, as_rows, schema_of(order, "count long not null"))
+        _add_to_model(rows, tables.folder("ngrams", order) + place)
+    return replace(lower, spectra=[*lower.spectra, _spectrum(reduce(DataFrame.union, counted.values()))])
+
+
+def _count_ngrams(
+    codes: DataFrame, anchors: _Anchors, order: int, wanted: Callable[[Columns], np.ndarray]
+) -> DataFrame:
+    """The distinct ``wanted`` n-grams of an order, with their counts and those of their suffixes.
 
-    The anchor is their middle, or the last word of a pair. A row holds a packed run of n-grams.
+    The anchor is their middle, or the last word of a pair. A row holds a packed run of n-grams, and says whether it is
+    ``whole``. A row of triples also holds a run of the ``pairs`` that aren't outer.
     """
     words = word_columns(order)
     anchor, suffix = words[1:-1] or words[1:], words[1:]
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            grams = occurrences(block, order, lambda grams: share.holds(grams[anchor[-1]]))
+            grams = occurrences(block, order, wanted)
             grams["count"] = np.ones(len(grams["w1"]), np.int64)
             # Only an n-gram of crowded words can be hot. Few of the others occur twice in a block.
             is_hot = np.logical_and.reduce([anchors.is_crowded(grams[word]) for word in words])
-            hot, rest = summed(taken(grams, np.flatnonzero(is_hot)), words), taken(grams, np.flatnonzero(~is_hot))
-            grams = {name: np.concatenate([hot[name], rest[name]]) for name in grams}
+            hot, is_rest = summed(taken(grams, np.flatnonzero(is_hot)), words), ~is_hot
+            grams = {name: np.concatenate([hot[name], values[is_rest]]) for name, values in grams.items()}
             yield anchors.deal(grams, anchor, words[-1] if order > 2 else "w1")
 
     def add_up(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = _in_rough_order(summed(unbundled(bundles, [*words, "count"]), words), [*suffix, "w1"])
-        grams["suffix_count"], size = anchors.counts(grams, suffix, grams["count"]), len(grams["count"])
-        offsets = np.append(np.arange(0, size, _RUN_ENTRIES), size)
-        yield pa.record_batch({name: pack(values, offsets) for name, values in grams.items()})
-
-    bundles = map_batches(codes, count, bundle_schema([*words, "count"]))
-    return map_parts(bundles, add_up, ", ".join(f"{name} {PACKED}" for name in (*words, "count", "suffix_count")))
+        if order == 2:
+            grams["suffix_count"] = anchors.counts(grams, suffix, grams["count"])
+        else:
+            shifted = {new: grams[old] for new, old in zip(words, suffix)}
+            suffixes, groups = grouped(shifted | {"count": grams["count"]}, words[:-1])
+            grams["suffix_count"] = suffixes["count"].take(groups)
+        offsets, whole = _cut_runs(grams["w2"] & SHORT_CODES - 1, anchors)
+        runs = {name: pack(values, offsets) for name, values in grams.items()} | {"whole": whole}
+        if order == 3:
+            pairs = taken(suffixes, np.flatnonzero(~_is_outer(suffixes)))
+            cuts = offsets * len(pairs["count"]) // offsets[-1]
+            runs["pairs"] = pa.StructArray.from_arrays([pack(values, cuts) for values in pairs.values()], list(pairs))
+        yield pa.record_batch(runs)
+
+    columns = [*(f"{name} {PACKED}" for name in (*words, "count", "suffix_count")), "whole boolean"]
+    if order == 3:
+        columns.append(f"pairs struct<w1: {PACKED}, w2: {PACKED}, count: {PACKED}>")
+    return map_parts(map_batches(codes, count, bundle_schema([*words, "count"])), add_up, ", ".join(columns))
+
+
+def _cut_runs(codes: np.ndarray, anchors: _Anchors) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of a part's runs, given the sorted short codes that its anchors begin with, and which runs are whole.
+
+    A whole run has all n-grams of each of its anchors. Only crowded and long anchors are cut, into runs of their own.
+    """
+    bounds = np.flatnonzero(np.diff(codes, prepend=-1, append=-1))
+    starts, stops = bounds[:-1], bounds[1:]
+    is_cut = anchors.is_crowded(codes[starts]) | (stops - starts > _WHOLE_ENTRIES)
+    steps = np.arange(0, len(codes), _RUN_ENTRIES)
+    owners = np.searchsorted(stops, steps, side="right")
+    steps = np.where(is_cut[owners], steps, starts[owners])
+    offsets = np.unique(np.concatenate([steps, starts[is_cut], stops[is_cut], stops[-1:]]))
+    return offsets, ~is_cut[np.searchsorted(stops, offsets[:-1], side="right")]
 
 
 def _in_rough_order(grams: Columns, words: list[str]) -> Columns:
@@ -303,26 +377,62 @@ def _spectrum(runs: DataFrame) -> list[int]:
     return list(tallies.agg(*(F.zeroifnull(F.sum(name)) for name in tallies.columns)).first())
 
 
-def _weigh_contexts(followers: DataFrame, anchors: _Anchors, smoothing: Smoothing, order: int) -> DataFrame:
-    """The totals and weights of the contexts of runs of n-grams. A batch gives each context once, so none is hot."""
-    context = word_columns(order - 1)
-    names = [*context, "total", "freed", "freed_fine", "suffix_count", "suffix_freed", "suffix_freed_fine"]
+@dataclass(frozen=True)
+class _Weighing:
+    """Finds the totals and weights of the contexts of an order's n-grams, which come in runs."""
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = unbundled([batch], batch.column_names)
-            values = [grams[word] for word in context]
-            for length, counts in ((order, grams["count"]), (order - 1, grams["suffix_count"])):
-                values += [counts, *to_digits(counts - smoothing.discounted(length, counts))]
-            yield anchors.deal(summed(dict(zip(names, values, strict=True)), context), context[1:], "w1")
-
-    def weigh(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = summed(unbundled(bundles, names), context)
+    anchors: _Anchors
+    smoothing: Smoothing
+    order: int
+
+    @property
+    def context(self) -> list[str]:
+        return word_columns(self.order - 1)
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.context, "total", "freed", "freed_fine", "suffix_count", "suffix_freed", "suffix_freed_fine"]
+
+    @property
+    def schema(self) -> str:
+        return schema_of(self.order - 1, "total long not null, weight double not null")
+
+    def apply(self, runs: DataFrame) -> DataFrame:
+        """A row per context. Above pairs, a context ends in the anchor, so those of whole runs need no shuffle."""
+        runs = runs.select(*self.context, "count", "suffix_count", "whole")
+        if self.order == 2:
+            return self.scattered(runs)
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self._weights(self._sums(batch)) for batch in batches)
+
+        at_hand = map_batches(runs.where("whole").drop("whole"), weigh, self.schema)
+        return at_hand.union(self.scattered(runs.where("NOT whole")))
+
+    def scattered(self, *tables: DataFrame) -> DataFrame:
+        """A row per context, wherever in some tables its followers lie. A batch gives it once, so none is hot."""
+
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self.anchors.deal(self._sums(batch), self.context[1:], "w1") for batch in batches)
+
+        def weigh(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self._weights(summed(unbundled(bundles, self.names), self.context))
+
+        reports = (map_batches(runs.drop("whole"), report, bundle_schema(self.names)) for runs in tables)
+        return map_parts(reduce(DataFrame.union, reports), weigh, self.schema)
+
+    def _sums(self, runs: pa.RecordBatch) -> Columns:
+        grams = unbundled([runs], runs.column_names)
+        if "suffix_count" not in grams:
+            grams["suffix_count"] = self.anchors.frequent.value.take(grams["w2"])
+        values = [grams[word] for word in self.context]
+        for length, counts in ((self.order, grams["count"]), (self.order - 1, grams["suffix_count"])):
+            values += [counts, *to_digits(counts - self.smoothing.discounted(length, counts))]
+        return summed(dict(zip(self.names, values, strict=True)), self.context)
+
+    def _weights(self, sums: Columns) -> pa.RecordBatch:
         freed, less = (from_digits(sums.pop(name), sums.pop(f"{name}_fine")) for name in ("freed", "suffix_freed"))
-        middle = anchors.counts(sums, context[1:], sums["total"]) if order > 2 else smoothing.tokens
+        middle = self.anchors.counts(sums, self.context[1:], sums["total"]) if self.order > 2 else self.smoothing.tokens
         unseen = (middle - sums.pop("suffix_count") + less) / middle
         sums["weight"] = np.log10(freed / sums["total"] / unseen)
-        yield pa.record_batch(_in_rough_order(sums, context[::-1]))
-
-    bundles = map_batches(followers.select(*context, "count", "suffix_count"), report, bundle_schema(names))
-    return map_parts(bundles, weigh, schema_of(order - 1, "total long not null, weight double not null"))
+        return pa.record_batch(_in_rough_order(sums, self.context[::-1]))

@@ -10,11 +10,13 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import ClassVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ from cabmeter.llm.katz.ngrams import (
     to_digits,
     word_columns,
 )
-from cabmeter.llm.katz.words import END, text_bytes
+from cabmeter.llm.katz.words import text_bytes
 from cabmeter.llm.support.sessions import for_short_rows
 from cabmeter.llm.support.workers import extended, map_batches, text_slices
 from cabmeter.sources.files import child
@@ -186,11 +188,8 @@ class _Step:
 
         The ``owner`` of such an n-gram is its text's row, with all bits inverted if it only fetches a backoff weight.
         """
-        ngrams, schema = self._ngrams(texts.sparkSession), bundle_schema([*self.words, "row"])
-        sides = [
-            map_batches(texts, self._bundle_texts, schema),
-            map_batches(ngrams, self._bundle_rows, bundle_schema(ngrams.columns)),
-        ]
+        schema = bundle_schema([*self.words, "row"])
+        sides = [map_batches(texts, self._bundle_texts, schema), *self._ngrams(texts.sparkSession)]
         if earlier is not None:
             left_over = earlier.where(F.isnotnull("owner")).select(*self.words, F.col("owner").alias("row"))
             sides.append(map_batches(left_over, self._bundle_left_over, schema))
@@ -199,16 +198,30 @@ class _Step:
         columns = [*(f"{name} long" for name in self.terms), *(f"{name} {PACKED}" for name in self.unsettled)]
         return map_parts(outcome, self._add_up, ", ".join(columns))
 
-    def _ngrams(self, spark: SparkSession) -> DataFrame:
-        """This pass's n-grams of the model with their ``count``, and below the highest order their ``weight``."""
-        tables = self.model.tables
-        counted = tables.ngrams(spark, self.order, self.share).select(*self.words, "count")
+    def _ngrams(self, spark: SparkSession) -> list[DataFrame]:
+        """Bundles of this pass's n-grams with their ``count``, and below the highest order their ``weight``."""
+        tables, names = self.model.tables, [*self.words, "count"]
         if self.order == tables.order:
-            return counted
+            return [self._from_files(tables.files(spark, "ngrams", self.order, self.share), names, names)]
         # Unless it ends a text, an n-gram is a context, and has a follower each time it occurs.
-        contexts = tables.weights(spark, self.order).select(*self.words, F.col("total").alias("count"), "weight")
-        endings = counted.where(F.col(self.words[-1]) == END).withColumn("weight", F.lit(0.0))
-        return (self.share.of(contexts, self.context[-1]) if self.context else contexts).union(endings)
+        files = tables.files(spark, "weights", self.order, self.share)
+        contexts = self._from_files(files, [*self.words, "total", "weight"], [*names, "weight"])
+        endings = tables.endings(spark, self.order, self.share).select(*names, F.lit(0.0).alias("weight"))
+        return [contexts, self._from_rows(endings)]
+
+    def _from_files(self, files: DataFrame, stored: list[str], names: list[str]) -> DataFrame:
+        """Arrow decodes the ``stored`` columns of the large tables, whose numbers Spark would hand over one by one."""
+
+        def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for content in chain.from_iterable(batch["content"] for batch in batches):
+                for rows in pq.ParquetFile(content.as_buffer()).iter_batches(columns=stored, use_threads=False):
+                    grams = columns_of(rows.select(stored).rename_columns(names))
+                    yield pa.record_batch(taken(grams, np.flatnonzero(self._is_due(grams))))
+
+        return map_batches(files, lambda batches: self._bundle_rows(rows_of(batches)), bundle_schema(names))
+
+    def _from_rows(self, rows: DataFrame) -> DataFrame:
+        return map_batches(rows, self._bundle_rows, bundle_schema(rows.columns))
 
     def _is_due(self, grams: Columns) -> np.ndarray:
         return self.share.holds(grams[(self.context or self.words)[-1]])
@@ -307,8 +320,8 @@ class _RareWords(_Step):
 
     terms = ("row", "rare", "gain_coarse", "gain_fine")
 
-    def _ngrams(self, spark: SparkSession) -> DataFrame:
-        return self.model.tables.ngrams(spark, 1).where("w1 < 0")
+    def _ngrams(self, spark: SparkSession) -> list[DataFrame]:
+        return [self._from_rows(self.model.tables.ngrams(spark, 1).where("w1 < 0"))]
 
     def _scorer(self, ngrams: Columns) -> Callable[[Columns], Columns]:
         known, counts = pd.Index(ngrams["w1"]), np.append(ngrams["count"], 0)

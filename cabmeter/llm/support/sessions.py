@@ -15,15 +15,20 @@ def with_early_cleanup(rows: DataFrame, partitions: int) -> DataFrame:
     """The same rows, for jobs that each store their result: a job's shuffle files go as soon as it ends.
 
     Shuffles have at least so many ``partitions``, and results are compressed well, in row groups that take little heap.
-    Python gets its rows in batches of a few megabytes.
+    They are read whole, so they get no statistics, and a task reads several of their small files. Python gets its rows
+    in batches of a few megabytes.
     """
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.shuffle.partitions": str(max(usual, partitions)),
         "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        "parquet.column.statistics.enabled": "false",
+        "parquet.size.statistics.enabled": "false",
         "parquet.block.size": str(32 * 2**20),
         "parquet.enable.dictionary": "false",
+        "spark.sql.files.openCostInBytes": "64k",
         "spark.sql.parquet.columnarReaderBatchSize": "1024",
         "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     }
@@ -39,10 +44,12 @@ def with_small_batches(docs: DataFrame) -> DataFrame:
 def for_short_rows(spark: SparkSession) -> SparkSession:
     """A session for very many rows of a few kilobytes at most. Batches for Python are limited by their rows alone.
 
-    Under any lower limit in bytes, Spark measures the batch again after every row.
+    Under any lower limit in bytes, Spark measures the batch again after every row. Where the rows are whole files, a
+    batch is bounded by what one task reads.
     """
     arrow = "spark.sql.execution.arrow"
     sizes = {f"{arrow}.maxRecordsPerBatch": "8192", f"{arrow}.maxBytesPerBatch": str(2**31 - 1)}
+    sizes["spark.sql.files.maxPartitionBytes"] = str(min(spark._jconf.filesMaxPartitionBytes(), 32 * 2**20))
     return own_session(spark, {**_SHARED_CODE, **sizes})
 
 

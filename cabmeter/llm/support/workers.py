@@ -1,8 +1,10 @@
 """Running Python on the executors, on slices of text that fit in a worker's memory."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -79,6 +81,7 @@ def map_batches(
     """
 
     def tidy_work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_libraries()
         yield from work(batches)
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
@@ -87,6 +90,13 @@ def map_batches(
     return rows.mapInArrow(tidy_work, schema)
 
 
+@cache
+def _freeze_libraries() -> None:
+    """Once per worker, exempt the loaded modules from the full garbage collection that follows each of its tasks."""
+    gc.collect()
+    gc.freeze()
+
+
 def extended(rows: DataFrame, added: str) -> StructType:
     """The schema of some rows, followed by the columns that ``added`` declares."""
     return StructType([*rows.schema.toNullable(), *StructType.fromDDL(added)])

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, Share, bundled, count_passes, packed, unbundled
+from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, Share, bundled, count_passes, map_parts, packed, unbundled
 from cabmeter.llm.katz.model import KatzModel, fit_katz
 from cabmeter.llm.katz.ngrams import BLOCK_BYTES, locate_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.scoring import score_documents
@@ -170,6 +170,40 @@ def test_a_pass_opens_only_the_files_of_its_share(spark, tmp_path):
     assert tuples(tables.ngrams(spark, 3, first)) == expected
 
 
+def test_fitting_shuffles_little_more_than_one_ngram_per_token(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def counting(bundles, work, schema):
+        if "w1" in bundles.columns:
+            shuffled.append(len(unbundled(bundles.toArrow().to_batches(), ["w1"])["w1"]))
+        return map_parts(bundles, work, schema)
+
+    monkeypatch.setattr("cabmeter.llm.katz.model.map_parts", counting)
+    texts = [" ".join(map(str, words)) for words in np.random.default_rng(0).integers(500, size=(100, 200))]
+    model = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model"))
+    assert 0.9 < sum(shuffled) / model.smoothing.tokens < 1.2
+
+
+@pytest.mark.parametrize("short_codes", [0, 40])
+def test_a_word_amid_more_triples_than_a_run_holds_gives_the_textbooks_scores(spark, tmp_path, short_codes):
+    texts = [" ".join(f"a{first} of b{last}" for last in range(90 + first % 20)) for first in range(100)]
+    model = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model"), short_codes=short_codes)
+    rows = list(enumerate([*texts[:3], *(f"a{word} of a{word} b{word} a{word} new" for word in range(100))]))
+    assert_scores(score_documents(documents(spark, rows), model), rows, PlainKatz(texts, 3))
+
+
+def test_the_pairs_that_end_a_text_are_found_without_opening_most_others(spark, tmp_path):
+    texts = [prose(60, seed) for seed in range(20)]
+    tables = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model")).tables
+    expected = tuples(tables.ngrams(spark, 2).where(F.col("w2") == END))
+    endings, files = tables.endings(spark, 2, *Share.split(1)), list(tmp_path.glob("model/ngrams/2/outer=0/*.parquet"))
+    assert expected and files
+    # Damage that is made up for the test: reading any of these files would fail.
+    for file in files:
+        file.write_text("no longer a table")
+    assert tuples(endings) == expected
+
+
 def test_a_corpus_of_several_passes_with_hot_contexts_gives_the_textbooks_scores(spark, tmp_path):
     texts = [*(prose(60, seed).replace(" ", " of the ") for seed in range(20)), prose(1500, 20), "a " * 1023]
     model = fit_katz(documents(spark, enumerate(texts)), str(tmp_path / "model"), 3, len("".join(texts)) // 40, 50)

@@ -1,5 +1,6 @@
 """Ranks, components, token ids and folded texts against their plain definitions."""
 
+import gc
 import random
 from collections import Counter
 
@@ -16,7 +17,7 @@ from cabmeter.llm.support.arrays import fold
 from cabmeter.llm.support.components import connected_components
 from cabmeter.llm.support.ranks import shuffled_ranks
 from cabmeter.llm.support.tokens import Vocabulary, WordEncoder
-from cabmeter.llm.support.workers import runs_within
+from cabmeter.llm.support.workers import map_batches, runs_within
 from cabmeter.sources.tables import local_table
 from tests.llm.brute_force import components, plain_tokenizer
 from tests.llm.corpora import ODD_TEXTS
@@ -56,6 +57,15 @@ def test_runs_stay_within_their_limit_but_never_cut_an_item():
     assert [(run.start, run.stop) for run in runs] == [(0, 3), (3, 4), (4, 6)]
 
 
+def test_a_workers_garbage_collections_pass_over_its_libraries(spark):
+    def look(batches):
+        for _ in batches:
+            yield pa.record_batch({"visited": [any(found is vars(pa) for found in gc.get_objects())]})
+
+    tasks = map_batches(spark.range(4, numPartitions=4), look, "visited boolean").collect()
+    assert [task.visited for task in tasks] == [False] * 4
+
+
 def test_folding_keeps_the_places_of_the_original():
     folded = fold(["Äb,  C9!", "", "d"], keep_digits=True)
     assert "".join(map(chr, folded.codes)) == " äb c9 \0 \0 d \0"
