@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.support.arrays import binaries, bytes_of, offsets_of, spread
 from cabmeter.llm.support.sessions import with_early_cleanup
-from cabmeter.llm.support.workers import map_batches
+from cabmeter.llm.support.workers import map_short_tasks
 
 Columns = dict[str, np.ndarray]
 
@@ -91,6 +91,25 @@ def taken(columns: Columns, places: np.ndarray) -> Columns:
     return {name: values.take(places) for name, values in columns.items()}
 
 
+def factorized(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the distinct hashes each one is, and a place at which each of those stands.
+
+    Some of their bits already tell most hashes apart, all at once. Only those that clash there are numbered one by one.
+    """
+    places = np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    holders = np.empty(2 << len(keys).bit_length(), places.dtype)
+    slots = keys.view(np.int64) & len(holders) - 1
+    holders[slots] = places
+    leaders = holders.take(slots).astype(np.int64)
+    clashing = np.flatnonzero(keys.take(leaders) != keys)
+    slots, _ = pd.factorize(keys.take(clashing))
+    holders[slots] = clashing
+    leaders[clashing] = holders.take(slots)
+    distinct = np.flatnonzero(leaders == places)
+    places[distinct] = np.arange(len(distinct), dtype=places.dtype)
+    return places.take(leaders).astype(np.int64), distinct
+
+
 def totals(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """For each entry, the sum of the amounts of all that have its key."""
     groups, _ = pd.factorize(keys)
@@ -99,12 +118,13 @@ def totals(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
 
 def grouped(columns: Columns, names: Sequence[str]) -> tuple[Columns, np.ndarray]:
     """The result of ``summed``, and into which of its entries each given one went."""
-    groups, distinct = pd.factorize(key_of(columns, names))
-    result = {name: np.zeros(len(distinct), np.int64) for name in columns}
+    groups, distinct = factorized(key_of(columns, names))
+    result = {}
     for name, values in columns.items():
         if name in names:
-            result[name][groups] = values
+            result[name] = values.take(distinct)
         else:
+            result[name] = np.zeros(len(distinct), np.int64)
             np.add.at(result[name], groups, values)
     return result, groups
 
@@ -214,4 +234,4 @@ def map_parts(
         for part in each_part(batches):
             yield from work(part)
 
-    return map_batches(bundles.repartition("part").sortWithinPartitions("part"), work_on_parts, schema)
+    return map_short_tasks(bundles.repartition("part").sortWithinPartitions("part"), work_on_parts, schema)

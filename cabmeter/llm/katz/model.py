@@ -50,7 +50,7 @@ from cabmeter.llm.katz.ngrams import (
 )
 from cabmeter.llm.katz.smoothing import TRUSTED_ABOVE, Smoothing
 from cabmeter.llm.katz.words import END, SHORT_CODES, START, Codebook, split_words, text_bytes
-from cabmeter.llm.support.workers import map_batches, text_slices
+from cabmeter.llm.support.workers import map_batches, map_short_tasks, text_slices
 from cabmeter.sources.files import child, exists, read_json, write_json
 from cabmeter.sources.scratch import working_folder
 from cabmeter.sources.tables import write_table
@@ -185,8 +185,8 @@ def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
-            hashes, which, _ = split_words(block["text"])
-            counts = np.append(np.bincount(which, minlength=len(hashes)), [len(block), len(block)])
+            hashes, counts = np.unique(split_words(block["text"])[0], return_counts=True)
+            counts = np.append(counts, [len(block), len(block)])
             words = {"word": np.append(hashes.view(np.int64), [START, END]), "count": counts}
             yield dealt(words, key_of(words, ["word"]), parts)
 
@@ -207,7 +207,7 @@ def _store_words(texts: DataFrame, tables: Tables, block_bytes: int, limit: int,
         least = fitting.where(F.col("words") <= limit).agg(F.min("count")).first()[0]
         write_table(words.where(F.col("count") >= F.lit(least)), child(tables.path, "words"), overwrite=False)
         codebook = tables.codebook(texts.sparkSession)
-        _add_to_model(map_batches(counted, encode, schema_of(1, "count long")), tables.folder("ngrams", 1))
+        _add_to_model(map_short_tasks(counted, encode, schema_of(1, "count long")), tables.folder("ngrams", 1))
     return codebook
 
 
@@ -285,7 +285,7 @@ def _store_counts(counted: dict[str, DataFrame], tables: Tables, lower: Smoothin
 
     counted = {place: runs.select(names) for place, runs in counted.items()}
     for place, runs in counted.items():
-        rows = map_batches(runs, as_rows, schema_of(order, "count long not null"))
+        rows = map_short_tasks(runs, as_rows, schema_of(order, "count long not null"))
         _add_to_model(rows, tables.folder("ngrams", order) + place)
     return replace(lower, spectra=[*lower.spectra, _spectrum(reduce(DataFrame.union, counted.values()))])
 
@@ -330,7 +330,7 @@ def _count_ngrams(
     columns = [*(f"{name} {PACKED}" for name in (*words, "count", "suffix_count")), "whole boolean"]
     if order == 3:
         columns.append(f"pairs struct<w1: {PACKED}, w2: {PACKED}, count: {PACKED}>")
-    return map_parts(map_batches(codes, count, bundle_schema([*words, "count"])), add_up, ", ".join(columns))
+    return map_parts(map_short_tasks(codes, count, bundle_schema([*words, "count"])), add_up, ", ".join(columns))
 
 
 def _cut_runs(codes: np.ndarray, anchors: _Anchors) -> tuple[np.ndarray, np.ndarray]:
@@ -373,7 +373,7 @@ def _spectrum(runs: DataFrame) -> list[int]:
             found, _ = unpack(batch["count"])
             yield pa.record_batch({f"n{count}": [np.count_nonzero(found == count)] for count in counts})
 
-    tallies = map_batches(runs.select("count"), tally, ", ".join(f"n{count} long" for count in counts))
+    tallies = map_short_tasks(runs.select("count"), tally, ", ".join(f"n{count} long" for count in counts))
     return list(tallies.agg(*(F.zeroifnull(F.sum(name)) for name in tallies.columns)).first())
 
 
@@ -406,7 +406,7 @@ class _Weighing:
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (self._weights(self._sums(batch)) for batch in batches)
 
-        at_hand = map_batches(runs.where("whole").drop("whole"), weigh, self.schema)
+        at_hand = map_short_tasks(runs.where("whole").drop("whole"), weigh, self.schema)
         return at_hand.union(self.scattered(runs.where("NOT whole")))
 
     def scattered(self, *tables: DataFrame) -> DataFrame:
@@ -418,7 +418,7 @@ class _Weighing:
         def weigh(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield self._weights(summed(unbundled(bundles, self.names), self.context))
 
-        reports = (map_batches(runs.drop("whole"), report, bundle_schema(self.names)) for runs in tables)
+        reports = (map_short_tasks(runs.drop("whole"), report, bundle_schema(self.names)) for runs in tables)
         return map_parts(reduce(DataFrame.union, reports), weigh, self.schema)
 
     def _sums(self, runs: pa.RecordBatch) -> Columns:

@@ -53,7 +53,7 @@ from cabmeter.llm.katz.ngrams import (
 )
 from cabmeter.llm.katz.words import text_bytes
 from cabmeter.llm.support.sessions import for_short_rows
-from cabmeter.llm.support.workers import extended, map_batches, text_slices
+from cabmeter.llm.support.workers import extended, map_batches, map_short_tasks, text_slices
 from cabmeter.sources.files import child
 from cabmeter.sources.scratch import scratch_folder, working_folder
 from cabmeter.sources.tables import write_table
@@ -189,12 +189,12 @@ class _Step:
         The ``owner`` of such an n-gram is its text's row, with all bits inverted if it only fetches a backoff weight.
         """
         schema = bundle_schema([*self.words, "row"])
-        sides = [map_batches(texts, self._bundle_texts, schema), *self._ngrams(texts.sparkSession)]
+        sides = [map_short_tasks(texts, self._bundle_texts, schema), *self._ngrams(texts.sparkSession)]
         if earlier is not None:
             left_over = earlier.where(F.isnotnull("owner")).select(*self.words, F.col("owner").alias("row"))
-            sides.append(map_batches(left_over, self._bundle_left_over, schema))
+            sides.append(map_short_tasks(left_over, self._bundle_left_over, schema))
         met = _united(sides).repartition("part").sortWithinPartitions("part", F.isnotnull("row"))
-        outcome = map_batches(met, self._look_up, bundle_schema([*self.terms, *self.unsettled]))
+        outcome = map_short_tasks(met, self._look_up, bundle_schema([*self.terms, *self.unsettled]))
         columns = [*(f"{name} long" for name in self.terms), *(f"{name} {PACKED}" for name in self.unsettled)]
         return map_parts(outcome, self._add_up, ", ".join(columns))
 
@@ -218,10 +218,10 @@ class _Step:
                     grams = columns_of(rows.select(stored).rename_columns(names))
                     yield pa.record_batch(taken(grams, np.flatnonzero(self._is_due(grams))))
 
-        return map_batches(files, lambda batches: self._bundle_rows(rows_of(batches)), bundle_schema(names))
+        return map_short_tasks(files, lambda batches: self._bundle_rows(rows_of(batches)), bundle_schema(names))
 
     def _from_rows(self, rows: DataFrame) -> DataFrame:
-        return map_batches(rows, self._bundle_rows, bundle_schema(rows.columns))
+        return map_short_tasks(rows, self._bundle_rows, bundle_schema(rows.columns))
 
     def _is_due(self, grams: Columns) -> np.ndarray:
         return self.share.holds(grams[(self.context or self.words)[-1]])

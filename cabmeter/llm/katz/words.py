@@ -5,10 +5,9 @@ which changes no result but lets n-grams be stored and sent in a few bytes.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,20 +33,20 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, which of them each word is, and the texts' offsets among the words.
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and the texts' offsets among them.
 
     A to Z are lower-cased, and words end at ASCII white space.
     """
-    content, offsets = bytes_of(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
-    padded = np.insert(content, np.append(offsets, [len(content)] * _SHORT_BYTES), SPACE)
+    lowered = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))
+    content, offsets = bytes_of(pc.binary_join_element_wise("", lowered, " ", null_handling="replace"))
+    padded = np.append(content, np.full(_SHORT_BYTES + 1, SPACE, np.uint8))
     blank = (padded == SPACE) | (padded - np.uint8(9) <= 4)
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     stretches = range(_WORDS_AT_ONCE, len(starts), _WORDS_AT_ONCE)
     hashes = map(partial(_hash_words, padded), np.split(starts, stretches), np.split(ends, stretches))
-    which, distinct = pd.factorize(np.concatenate(list(hashes)), size_hint=len(starts) // 4)
-    return distinct, which, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return np.concatenate(list(hashes)), np.searchsorted(starts, offsets)
 
 
 def _hash_words(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -83,11 +82,27 @@ class Codebook:
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The codes of all words, with ``START`` before and ``END`` after those of each text."""
-        hashes, which, offsets = split_words(texts)
-        return np.insert(self.shorten(hashes)[which], np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(texts)))
+        hashes, offsets = split_words(texts)
+        return np.insert(self.shorten(hashes), np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(texts)))
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
-        """The codes of the words with these hashes."""
+        """The codes of the words with these hashes. A hash's last bits give away most; the rest are searched for."""
+        likeliest, by_code = self._guesses
+        codes = likeliest.take(hashes.view(np.int64) & len(likeliest) - 1).astype(np.uint64)
+        missed = np.flatnonzero(by_code.take(codes.view(np.int64)) != hashes)
+        codes[missed] = self._search(hashes.take(missed))
+        return codes
+
+    @cached_property
+    def _guesses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The code of the most frequent word for each value of a hash's last bits, and the hash of each code."""
+        by_code = np.arange(END + 1 + len(self.hashes), dtype=np.uint64)
+        by_code[self.codes] = self.hashes
+        likeliest = np.zeros(1 << len(by_code).bit_length(), np.uint32)
+        likeliest[by_code.view(np.int64)[::-1] & len(likeliest) - 1] = np.arange(len(by_code), dtype=np.uint32)[::-1]
+        return likeliest, by_code
+
+    def _search(self, hashes: np.ndarray) -> np.ndarray:
         codes = hashes.copy()
         if len(self.hashes):
             order = np.argsort(codes)

@@ -1,7 +1,9 @@
 """Running Python on the executors, on slices of text that fit in a worker's memory."""
 
+import ctypes
 import gc
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -23,6 +25,10 @@ from cabmeter.sources.scratch import scratch_folder
 # What a row costs beside its text. It keeps a slice of empty texts from growing without end.
 _ROW_BYTES = 256
 
+# The options of glibc's mallopt for how much freed memory is kept, and for the size from which an array bypasses that.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+_KEPT_BYTES, _LARGE_ARRAY_BYTES = 96 * 2**20, 32 * 2**20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -90,6 +96,34 @@ def map_batches(
     return rows.mapInArrow(tidy_work, schema)
 
 
+def map_short_tasks(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``map_batches`` for a long chain of short tasks that all need about the same memory.
+
+    They would spend much of their time fetching it from the system anew, so each reuses what numpy freed in the one
+    before. The next task of ``map_batches`` hands it back.
+    """
+
+    def thrifty_work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_libraries()
+        _keep_freed_memory()
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(thrifty_work, schema)
+
+
+@cache
+def _keep_freed_memory() -> None:
+    """Once per worker, let the allocator keep some freed memory for the next arrays. Only glibc's can be told to."""
+    if platform.libc_ver()[0] == "glibc":
+        libc = ctypes.CDLL(None)
+        libc.mallopt(_M_MMAP_THRESHOLD, _LARGE_ARRAY_BYTES)
+        libc.mallopt(_M_TRIM_THRESHOLD, _KEPT_BYTES)
+
+
 @cache
 def _freeze_libraries() -> None:
     """Once per worker, exempt the loaded modules from the full garbage collection that follows each of its tasks."""

@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, Share, bundled, count_passes, map_parts, packed, unbundled
+from cabmeter.llm.katz.bundles import BUNDLE_ENTRIES, Share, bundled, count_passes, map_parts, packed, summed, unbundled
 from cabmeter.llm.katz.model import KatzModel, fit_katz
 from cabmeter.llm.katz.ngrams import BLOCK_BYTES, locate_ngrams, stable_sum, word_columns
 from cabmeter.llm.katz.scoring import score_documents
@@ -138,6 +139,31 @@ def test_bundles_hold_many_ngrams_but_stay_short_in_a_hot_part():
     assert sorted((word, bundle["part"]) for bundle in bundles for word in bundle["w1"]) == list(enumerate(parts))
 
 
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 65_535, 70_000])
+def test_sums_are_exact_and_number_few_ngrams_one_by_one(monkeypatch, size):
+    numbered, factorize = [], pd.factorize
+    monkeypatch.setattr(pd, "factorize", lambda keys: numbered.append(len(keys)) or factorize(keys))
+    first, second, counts = np.random.default_rng(0).integers(-200, 200, (3, size))
+    expected = Counter()
+    for *pair, count in zip(first, second, counts):
+        expected[tuple(pair)] += count
+    found = summed({"w1": first, "w2": second, "count": counts}, ["w1", "w2"])
+    assert sorted(zip(zip(found["w1"], found["w2"]), found["count"])) == sorted(expected.items())
+    assert sum(numbered) <= size / 4
+
+
+def test_every_word_gets_its_code_and_few_are_searched_for(monkeypatch):
+    random, searched, search = np.random.default_rng(0), [], np.searchsorted
+    hashes = random.integers(2**63, 2**64, 6000, np.uint64)
+    order = np.argsort(hashes[:5000])
+    codebook = Codebook(hashes[order], (order + END + 1).astype(np.uint32))
+    ranks = np.append(np.arange(6000), random.zipf(1.3, 50_000) % 6000).tolist()
+    monkeypatch.setattr(np, "searchsorted", lambda among, some: searched.append(len(some)) or search(among, some))
+    codes = codebook.shorten(np.append(hashes[ranks], np.array([START, END], np.uint64)))
+    assert codes.tolist() == [*(rank + END + 1 if rank < 5000 else int(hashes[rank]) for rank in ranks), START, END]
+    assert sum(searched) < len(ranks) / 10
+
+
 def test_packed_bundles_lose_no_bit_and_halve_small_numbers():
     edges = [sign * 2**bits + step for bits in (0, 15, 16, 31, 32, 62) for sign in (1, -1) for step in (-1, 0, 1)]
     words = np.array([*edges, -(2**63), 2**63 - 1] * 10)

@@ -2,6 +2,7 @@
 
 import gc
 import random
+import resource
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from cabmeter.llm.support.arrays import fold
 from cabmeter.llm.support.components import connected_components
 from cabmeter.llm.support.ranks import shuffled_ranks
 from cabmeter.llm.support.tokens import Vocabulary, WordEncoder
-from cabmeter.llm.support.workers import map_batches, runs_within
+from cabmeter.llm.support.workers import map_batches, map_short_tasks, runs_within
 from cabmeter.sources.tables import local_table
 from tests.llm.brute_force import components, plain_tokenizer
 from tests.llm.corpora import ODD_TEXTS
@@ -66,6 +67,19 @@ def test_a_workers_garbage_collections_pass_over_its_libraries(spark):
     assert [task.visited for task in tasks] == [False] * 4
 
 
+def test_short_tasks_reuse_the_memory_that_they_freed(spark):
+    def look(batches):
+        for _ in batches:
+            for _ in range(2):
+                before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+                size = sum(array.nbytes for array in [np.ones(2**17) for _ in range(80)])
+            fetched = (resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before) * resource.getpagesize()
+            yield pa.record_batch({"fresh": [fetched / size]})
+
+    tasks = map_short_tasks(spark.range(4, numPartitions=4), look, "fresh double").collect()
+    assert [task.fresh < 0.1 for task in tasks] == [True] * 4
+
+
 def test_folding_keeps_the_places_of_the_original():
     folded = fold(["Äb,  C9!", "", "d"], keep_digits=True)
     assert "".join(map(chr, folded.codes)) == " äb c9 \0 \0 d \0"
